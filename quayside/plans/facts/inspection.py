@@ -25,13 +25,13 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
         .when(parse_integer(value, "bigint").isNotNull(), COLUMN_TYPES.index("bigint"))
         .otherwise(COLUMN_TYPES.index("double"))
     )
-    values = files.record_cells().select("file_id", F.posexplode("cells").alias("place", "value")).where(value != "")
+    values = files.values().where(value.isNotNull())
     columns = values.groupBy("file_id", "place").agg(F.max(narrowest).alias("widest"), F.count("*").alias("filled"))
     headers = files.files().select("file_id", F.posexplode("header").alias("place", "field"))
     return headers.join(columns, ["file_id", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
-        F.nullif("field", F.lit("")).alias("field"),
+        "field",
         F.coalesce(F.get(F.lit(COLUMN_TYPES), "widest"), F.lit("string")).alias("data_type"),
         F.coalesce("filled", F.lit(0)).alias("filled"),
     )

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.cells import cell_value, split_cells
+from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import is_blank
 from quayside.session import materialize
 from quayside.sources.files import input_paths
@@ -45,24 +47,11 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(input_paths(spark, folder), header=True, inferSchema=True, enforceSchema=False)
 
 
-def cells(line: Column, width: int) -> Column:
-    """The cells of a line as an array, of which the first ``width`` may be read with `cell`."""
-    names = [f"c{position}" for position in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_DIALECT)
-    # Passing the parsed record through a lambda makes Spark parse the line once rather than once per cell.
-    unquoted = F.flatten(F.transform(F.array(parsed), lambda record: F.array(*[record[name] for name in names])))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
-
-
-def cell(line_cells: Column, position: Column | int) -> Column:
-    """The cell at a position counted from 0, untrimmed. Null if it is empty or the line is too short."""
-    return F.nullif(F.get(line_cells, position), F.lit(""))
-
-
 def by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``file_id`` and the leading cells of every non-blank line, for files that have no header."""
-    parsed = lines.where(~is_blank(F.col("line"))).select("file_id", cells(F.col("line"), len(names)).alias("cells"))
-    return parsed.select("file_id", *[cell(F.col("cells"), at).alias(name) for at, name in enumerate(names)])
+    """``file_id`` and the leading cells of every non-blank line as text, for files that have no header."""
+    record = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
+    records = lines.where(~is_blank(F.col("line"))).select("file_id", record.alias("record"))
+    return records.select("file_id", "record.*")
 
 
 class CsvFiles:
@@ -83,39 +72,33 @@ class CsvFiles:
         )
         self._splits = materialize(_describe_splits(self._lines, numbered))
         text_bytes = F.octet_length(F.concat_ws("", F.col("file_id").cast("string"), "header"))
-        width, size = self._splits.agg(
-            F.max(F.regexp_count("header", F.lit(",")) + 1), F.sum(text_bytes + _BYTES_PER_SPLIT)
-        ).first()
-        self._width = width or 1
-        self._fits_broadcast = (size or 0) <= BROADCAST_LIMIT_BYTES
+        (size,) = self._splits.agg(sum_or_zero(text_bytes + _BYTES_PER_SPLIT)).first()
+        self._fits_broadcast = size <= BROADCAST_LIMIT_BYTES
 
     def files(self) -> DataFrame:
         """``(file_id, header, records)``: each file's header cells and its number of records."""
         per_file = self._splits.groupBy("file_id", "header").agg(F.sum("filled").alias("filled"))
         return per_file.select(
             "file_id",
-            self._header_cells().alias("header"),
+            _header_titles().alias("header"),
             F.greatest(F.col("filled") - 1, F.lit(0)).alias("records"),
         )
 
-    def record_cells(self) -> DataFrame:
-        """``(file_id, cells)`` for each record, without the cells that lie beyond its file's header."""
-        records = self._records_with(width=F.size(self._header_cells()))
-        return records.select("file_id", F.slice("cells", 1, F.col("width")).alias("cells"))
+    def values(self) -> DataFrame:
+        """``(file_id, place, value)`` for each cell of each record. Places are counted from 0."""
+        placed = self._records_with().select("file_id", F.posexplode("cells").alias("place", "value"))
+        return placed.withColumn("value", cell_value(F.col("value")))
 
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """``file_id``, ``line_no``, ``line`` and one text column per entry of ``columns`` (name → header cell).
 
         A column that a file lacks is null. If a header names a column twice, the later one is read.
         """
-        header = self._header_cells()
+        header = _header_titles()
         places = {f"{name}_at": _last_position(header, title) for name, title in columns.items()}
-        values = [cell(F.col("cells"), F.col(f"{name}_at")).alias(name) for name in columns]
+        values = [cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns]
         return self._records_with(**places).select("file_id", "line_no", "line", *values)
 
-    def _header_cells(self) -> Column:
-        return cells(F.col("header"), self._width)
-
     def _records_with(self, **from_header: Column) -> DataFrame:
         splits = self._splits.withColumns(from_header).drop("header", "filled")
         joined = self._lines.join(F.broadcast(splits) if self._fits_broadcast else splits, ["file_id", "split"], "left")
@@ -125,7 +108,7 @@ class CsvFiles:
             ~is_blank(F.col("line")) & (position + F.col("shift") > F.col("header_line_no")),
         ).otherwise(F.raise_error(F.lit("The CSV input changed while it was being read")))
         return joined.where(is_record).withColumns(
-            {"line_no": position + F.col("shift"), "cells": cells(F.col("line"), self._width)}
+            {"line_no": position + F.col("shift"), "cells": split_cells(F.col("line"))}
         )
 
 
@@ -163,6 +146,10 @@ def _describe_splits(lines: DataFrame, numbered: bool) -> DataFrame:
     )
 
 
+def _header_titles() -> Column:
+    return F.transform(split_cells(F.col("header")), cell_value)
+
+
 def _last_position(header: Column, title: str) -> Column:
     from_end = F.array_position(F.reverse(header), title)
     return F.when(from_end > 0, F.size(header) - from_end).cast("int")

@@ -44,7 +44,7 @@ class Warehouse:
     def read(self, table: str, split_by: str | None = None, bounds: tuple[object, object] | None = None) -> DataFrame:
         """Read a table; over several connections, if given a date or number column and roughly the range it spans."""
         reader = self._reader().option("dbtable", table)
-        if split_by and bounds and None not in bounds:
+        if split_by and bounds and all(bound is not None for bound in bounds):
             low, high = map(str, bounds)
             reader = reader.options(
                 partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections

@@ -34,7 +34,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the column names, the types and the rows of the statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    found = result.schema.simpleString()
+    wanted = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert found == wanted, f"found {found}, expected {wanted}"
     assert_rows(result, zip(*[column.to_pylist() for column in expected.columns], strict=True))
 
 

@@ -1,0 +1,18 @@
+"""Every query that SQL can state gives the rows of its statement, on ordinary, awkward and empty tables."""
+
+import pytest
+
+from quayside.plans.catalog import SUBJECTS, queries_in
+from tests.comparison import assert_matches_sql
+
+STATED_QUERIES = [
+    pytest.param(query, getattr(subject, f"{name.upper()}_SQL"), id=name)
+    for subject in SUBJECTS
+    for name, query in queries_in(subject).items()
+    if hasattr(subject, f"{name.upper()}_SQL")
+]
+
+
+@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)

@@ -57,6 +57,18 @@ def json_field_kinds(text: Column) -> Column:
     )
 
 
+def json_outline(text: Column) -> Column:
+    """The text with 0 for the contents of an object's leading strings and numbers.
+
+    Field names, kinds and any syntax errors stay as they were, so texts with one outline need parsing only once.
+    """
+    # \G ties each match to the end of the last, which keeps the search from ever starting inside a string.
+    key = r'\G([{,] ?"[^"\\]*+": ?)'
+    string = r'(")[^"\\\x00-\x1f]*+(")'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:(\.[0-9])[0-9]*+)?"
+    return F.regexp_replace(text, f"{key}(?:{string}|{number})", r"$1$2\0$3$4")
+
+
 def json_kind(value: Column) -> Column:
     """``null``, ``string``, ``object``, ``array``, ``boolean``, ``integer`` or ``float``."""
     return (

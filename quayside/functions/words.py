@@ -64,14 +64,16 @@ _CONNECTORS = rf"(?:{_CONNECTOR}{_MARKS})++"
 _WORD = rf"(?:{_CONNECTORS})?+{_RUN}(?:{_CONNECTORS}{_RUN}?+)*+(?:(?<={_HEBREW})'{_MARKS})?"
 _EMOJI = rf"{_PICTOGRAPH}{_MARKS}(?:(?<={_JOINER}){_PICTOGRAPH}{_MARKS})*+|(?:{_FLAG_LETTER}{_MARKS}){{2}}"
 _KEYCAP = r"[#*]\x{FE0F}?\x{20E3}" + _MARKS
+_NOT_A_WORD = rf"{_KEYCAP}|{_NOT_ASCII}(?:{_IDEOGRAPH}{_MARKS}|(?:{_UNSPACED}{_MARKS})++|{_EMOJI})"
 
-TERM_PATTERN = rf"{_WORD}|{_KEYCAP}|{_NOT_ASCII}(?:{_IDEOGRAPH}{_MARKS}|(?:{_UNSPACED}{_MARKS})++|{_EMOJI})"
+# The first choice is only a short cut for the most common kind of word.
+TERM_PATTERN = rf"[a-z]++(?=[.,]? )|(?![ .,])(?:{_WORD}|{_NOT_A_WORD})"
 
 
 def standard_terms(text: Column) -> Column:
     """All terms of the text, in order. A word longer than `MAX_TERM_LENGTH` continues in further terms."""
     # The analyzer lower-cases each character on its own, which differs from Spark for these two capitals.
-    lowered = F.lower(F.translate(text, "İΣ", "iσ"))
+    lowered = F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
     words = F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
     return F.flatten(F.transform(words, _in_pieces))
 

@@ -1,4 +1,4 @@
-"""Control over where Spark evaluates a costly expression."""
+"""Control over where, and how often, Spark evaluates a costly expression."""
 
 from __future__ import annotations
 
@@ -13,3 +13,9 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     It cannot do that with the output of a generator, so the value is exploded from an array of one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than the cluster has cores. A larger scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, row_id) if scan.rdd.getNumPartitions() < cores else scan

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import matches_any, query_tokens, tokens
-from quayside.operators.columns import with_computed_once
+from quayside.operators.columns import on_all_cores, with_computed_once
 from quayside.operators.joins import overall
 from quayside.operators.mapping import mapping_of
 from quayside.operators.ranking import top_k
@@ -39,12 +39,24 @@ def first_page(hits: DataFrame, order: Sequence[Column], size: int) -> DataFrame
 
 
 def postings(documents: DataFrame, doc_id: str, field: str, analyzer: Analyzer = tokens) -> DataFrame:
-    """``(term, doc_id, tf, doc_length)``: how often each term occurs in each document, and among how many."""
-    analyzed = with_computed_once(documents, "terms", analyzer(F.col(field)))
-    sized = analyzed.select(doc_id, F.size("terms").cast("bigint").alias("doc_length"), "terms")
-    occurrences = sized.select(doc_id, "doc_length", F.explode("terms").alias("term"))
-    counted = occurrences.groupBy("term", doc_id, "doc_length").agg(F.count("*").alias("tf"))
-    return counted.select("term", doc_id, "tf", "doc_length")
+    """``(term, doc_id, tf, doc_length)``: how often each term occurs in each document, and among how many.
+
+    A document's terms are sorted within its row and counted as runs of equal terms, so no token is shuffled.
+    """
+    texts = on_all_cores(documents.select(doc_id, field), doc_id)
+    analyzed = with_computed_once(texts, "terms", F.sort_array(analyzer(F.col(field))))
+
+    def end_of_run(term: Column, place: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get("terms", place + 1)), place + 1)
+
+    def posting(end: Column, run: Column) -> Column:
+        start = F.coalesce(F.get("ends", run - 1), F.lit(0))
+        return F.struct(F.get("terms", end - 1).alias("term"), (end - start).cast("bigint").alias("tf"))
+
+    runs = with_computed_once(analyzed, "ends", F.array_compact(F.transform("terms", end_of_run)))
+    counted = with_computed_once(runs, "postings", F.transform("ends", posting))
+    sized = counted.select(doc_id, F.size("terms").cast("bigint").alias("doc_length"), "postings")
+    return sized.select(doc_id, "doc_length", F.inline("postings")).select("term", doc_id, "tf", "doc_length")
 
 
 def bm25(tf: Column, doc_length: Column, df: Column, documents: Column, mean_length: Column) -> Column:

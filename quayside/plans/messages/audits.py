@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_or_zero
-from quayside.functions.payloads import decode_text, json_field_kinds
+from quayside.functions.payloads import decode_text, json_field_kinds, json_outline
 from quayside.operators.columns import with_computed_once
 
 PARTITION_KEY = ["topic", "partition_id"]
@@ -37,10 +37,15 @@ def dynamic_mapping(messages: DataFrame) -> DataFrame:
     An index without a mapping gives a field the kind of its first non-null value. That kind is ``mapped``, and the
     rows for the field's other kinds count the messages that disagree with it.
     """
-    parsed = with_computed_once(messages, "fields", json_field_kinds(decode_text(F.col("value"))))
-    arrival = F.struct("appended_at", "partition_id", "msg_offset").alias("arrival")
-    values = parsed.select("topic", arrival, F.inline(_last_of_each_name(F.col("fields"))))
-    kinds = values.groupBy("topic", "field", "kind").agg(F.count("*").alias("messages"), F.min("arrival").alias("first"))
+    arrival = F.struct("appended_at", "partition_id", "msg_offset")
+    outlines = messages.groupBy("topic", json_outline(decode_text(F.col("value"))).alias("outline")).agg(
+        F.count("*").alias("messages"), F.min(arrival).alias("first")
+    )
+    parsed = with_computed_once(outlines, "fields", json_field_kinds(F.col("outline")))
+    values = parsed.select("topic", "messages", "first", F.inline(_last_of_each_name(F.col("fields"))))
+    kinds = values.groupBy("topic", "field", "kind").agg(
+        F.sum("messages").alias("messages"), F.min("first").alias("first")
+    )
     # A field has at most seven kinds, so this window is tiny.
     first_kind = F.min_by("kind", F.when(F.col("kind") != "null", F.col("first")))
     mapped = F.col("kind").eqNullSafe(first_kind.over(Window.partitionBy("topic", "field")))

@@ -8,104 +8,55 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.plans import catalog, smoke
-from quayside.plans.documents import indexing
-from quayside.plans.facts import loading, publishing
-from quayside.plans.logs import centralize
-from quayside.plans.messages import round_trips
-from quayside.plans.payments import models
-from quayside.plans.sales import publishing as sales_publishing
-from quayside.session import build_session
-from quayside.sources.store import IndexStore
-from quayside.streaming import facts, logs, messages, payments, sales, sensors
-
-
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run one of the named queries over a folder of tables."""
-    return catalog.find_query(name)(spark, data_dir)
-
-
-def read_index(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a stored index."""
-    return IndexStore(spark, location).read(name)
-
-
-def verify_summaries(spark: SparkSession, location: str) -> DataFrame:
-    """Show the size and the leading documents of both published summaries."""
-    return publishing.verify_summaries(IndexStore(spark, location))
-
-
-def report_summaries(spark: SparkSession, location: str) -> DataFrame:
-    """Write the dashboard report from the published summaries."""
-    return publishing.dashboard_report(IndexStore(spark, location))
-
-
-def list_unused_folders(spark: SparkSession, location: str) -> str:
-    """List the data folders that no index uses any more, for an expiry job to remove."""
-    return "\n".join(IndexStore(spark, location).unused_folders())
-
-
-COMMANDS: dict[str, Callable] = {
-    "aggregate-and-publish": publishing.aggregate_and_publish,
-    "verify-summaries": verify_summaries,
-    "report-summaries": report_summaries,
-    "count-categories": publishing.publish_category_counts,
-    "load-and-facet": loading.load_and_facet,
-    "resume-load": loading.resume_load,
-    "load-documents": indexing.load_documents,
-    "message-round-trip": round_trips.send_and_replay_readings,
-    "publish-sales-dashboard": sales_publishing.publish_dashboard,
-    "centralize-logs": centralize.centralize_logs,
-    "save-checkout-model": models.save_checkout_model,
-    "stream-to-index": messages.index_messages,
-    "stream-topic-archive": messages.archive_messages,
-    "stream-file-arrival": facts.load_arriving_files,
-    "stream-running-summary": facts.keep_state_summary,
-    "stream-window-summary": sensors.summarize_windows,
-    "stream-sensor-alerts": sensors.raise_sensor_alerts,
-    "stream-device-latest": sensors.keep_latest_readings,
-    "stream-device-silence": sensors.detect_silences,
-    "stream-sales-dashboard": sales.keep_sales_dashboard,
-    "stream-fraud-alerts": payments.raise_fraud_alerts,
-    "stream-payment-bursts": payments.detect_bursts,
-    "stream-log-error-rate": logs.watch_error_rate,
-    "query": run_query,
-    "read-index": read_index,
-    "list-unused-folders": list_unused_folders,
-    "smoke-test": smoke.squares,
-}
-
-_ARGUMENT_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+from quayside.commands import COMMANDS
+from quayside.session import LARGE_STATE_SETTINGS, build_session
+
+
+def seconds(text: str) -> timedelta:
+    """Read a span that is given as a number of seconds."""
+    return timedelta(seconds=float(text))
+
+
+def setting(text: str) -> tuple[str, str]:
+    """Read ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_READERS = {str: str, str | None: str, int: int, float: float, datetime: datetime.fromisoformat, timedelta: seconds}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="quayside", description="Load, publish, search and check data with Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or all local cores")
+    parser.add_argument("--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write a result to this new folder as Parquet instead")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            _add_argument(command, parameter)
+        for parameter in inspect.signature(job, eval_str=True).parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_argument(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command to its end. A failed job raises, which gives the process a non-zero exit status."""
     options = vars(build_parser().parse_args(arguments))
-    command, master, rows, save = (options.pop(name) for name in ("command", "master", "rows", "save"))
+    command, master, conf, rows, save = (options.pop(name) for name in ("command", "master", "conf", "rows", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
 
-    spark = build_session(f"quayside {command}", master)
+    spark = spark or build_session(f"quayside {command}", master, {**LARGE_STATE_SETTINGS, **dict(conf or [])})
     match COMMANDS[command](spark, **options):
         case DataFrame() as result if save:
             result.write.parquet(save)
@@ -120,12 +71,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    convert = _ARGUMENT_TYPES.get(parameter.annotation)
-    if convert and parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=convert)
-    elif convert:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=_READERS[parameter.annotation])
+    else:
+        command.add_argument(
+            flag,
+            type=_READERS[parameter.annotation],
+            default=parameter.default,
+            metavar="SECONDS" if parameter.annotation is timedelta else None,
+            help="default: %(default)s",
+        )
 
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -21,6 +21,9 @@ _TAG = "s"
 _END_KEY = "end"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# An opening brace, and no string that is unclosed or badly escaped. ``from_json`` would skip just that field.
+_SOUND_STRINGS_PATTERN = r'\A[ \t\r\n]*\{(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+
 
 def encode_text(value: Column) -> Column:
     """Any value as its text in UTF-8. Null stays null."""
@@ -98,9 +101,9 @@ def json_number(value: Column) -> Column:
 
 
 def _parse_object(text: Column, element_type: DataType) -> Column:
-    tagged = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{_TAG}$1')
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
-    elements = F.from_json(F.when(text.rlike(r"\A[ \t\r\n]*\{"), framed), ArrayType(element_type), _STANDARD_JSON)
+    elements = F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(element_type), _STANDARD_JSON)
     # Passing the parsed array through a lambda makes Spark parse once, however often the result is used.
     checked = F.transform(
         F.array(elements), lambda parsed: F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
-from quayside.session import materialize
+from quayside.session import materialize, materialize_measuring
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     levels = []
     while True:
-        edges = materialize(_both_ways(edges))
-        tasks = math.ceil(edges.count() / edges_per_task)
+        edges, found = materialize_measuring(_both_ways(edges), edges=F.count("*"))
+        tasks = math.ceil(found["edges"] / edges_per_task)
         sightings = materialize(_components_per_slice(edges, max(tasks, 1), seed=len(levels)))
         if tasks <= 1:
             break

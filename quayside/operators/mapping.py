@@ -17,7 +17,7 @@ KIND_KEY = "kind"
 
 
 class FieldKind(NamedTuple):
-    """How a kind is stored, and how trimmed text becomes such a value (null if it cannot). Text kinds have no parser."""
+    """How a kind is stored, and how trimmed text becomes such a value or else null. Text kinds have no parser."""
 
     data_type: T.DataType
     parse: Callable[[Column], Column] | None = None
@@ -29,6 +29,7 @@ KINDS = {
     "integer": FieldKind(T.IntegerType(), parse_integer),
     "long": FieldKind(T.LongType(), lambda text: parse_integer(text, "bigint")),
     "float": FieldKind(T.FloatType(), parse_float),
+    "double": FieldKind(T.DoubleType(), lambda text: parse_float(text, "double")),
     "date": FieldKind(T.TimestampNTZType(), parse_time),
     "boolean": FieldKind(T.BooleanType(), lambda text: F.when(text.isin("true", "false"), text == "true")),
 }
@@ -49,16 +50,33 @@ def mapping_of(schema: T.StructType) -> dict[str, str]:
     return {field.name: field.metadata[KIND_KEY] for field in schema if KIND_KEY in field.metadata}
 
 
+def kind_of(field: T.StructField) -> str:
+    """The kind declared for a field, or else the first kind that is stored as its type."""
+    kinds = (name for name, kind in KINDS.items() if kind.data_type == field.dataType)
+    kind = field.metadata.get(KIND_KEY) or next(kinds, None)
+    if kind is None:
+        raise ValueError(f"No field kind can hold {field.simpleString()}")
+    return kind
+
+
 def apply_mapping(documents: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Type the text columns that the mapping declares as something else.
+    """Give each mapped column its kind, and type the text columns that the mapping declares as something else.
 
     Blank text becomes null. So does text that does not fit, whose field is then also named in the sorted ``errors``
     array. The map ``raw`` keeps those columns as they came.
     """
+    declared = schema_of(mapping)
     is_text = {field.name for field in documents.schema if isinstance(field.dataType, T.StringType)}
     parsers = {name: KINDS[kind].parse for name, kind in sorted(mapping.items()) if name in is_text}
     parsed = {name: parse(F.trim(name)) for name, parse in parsers.items() if parse}
+
+    def conformed(name: str) -> Column:
+        if name not in mapping:
+            return F.col(name)
+        field = declared[name]
+        return parsed.get(name, F.col(name)).cast(field.dataType).alias(name, metadata=field.metadata)
+
     raw = F.create_map(*[part for name in parsed for part in (F.lit(name), F.col(name))]).cast("map<string,string>")
-    typed = documents.withColumns({"raw": raw, **parsed})
+    typed = documents.select(*map(conformed, documents.columns), raw.alias("raw"))
     refused = [F.when(F.col(name).isNull() & ~is_blank(F.col("raw")[name]), name) for name in parsed]
     return typed.withColumn("errors", F.array_compact(F.array(*refused).cast("array<string>")))

@@ -38,7 +38,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
 def approximate_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:
-    """Like `exact_percentiles`, in one pass: each result is a value of the key, off by at most ``rank_error * n`` places."""
+    """`exact_percentiles` in one pass: each result is a value of the key, at most ``rank_error * n`` places off."""
     estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
     groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), estimates.alias("estimates"))
     return groups.select(*keys, "n", *[F.col("estimates")[at].alias(name) for at, name in enumerate(fractions)])

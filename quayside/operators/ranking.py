@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
-from quayside.session import materialize
+from quayside.session import materialize, materialize_measuring
+
+# Up to this many rows are ranked sooner by one task than by spreading them out.
+FEW_ROWS = 50_000
 
 _SLICE = "_slice"
 _QUANTILE_ACCURACY = 1000
@@ -69,6 +72,14 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return with_running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column], few_rows: int = FEW_ROWS) -> DataFrame:
+    """All rows with their ``rank``. They are counted first, and spread over the cluster unless they are few."""
+    rows, found = materialize_measuring(rows, size=F.count("*"))
+    if found["size"] <= few_rows:
+        return top_k(rows, order, found["size"])
+    return with_row_number(rows, [], order, "rank").withColumn("rank", F.col("rank").cast("int"))
+
+
 def flag_highest(rows: DataFrame, score: str, row_id: str, share: Fraction, name: str) -> DataFrame:
     """Add a flag that is true for exactly ``share`` of the rows, rounded up: those with the highest non-null score.
 

@@ -11,6 +11,8 @@ from quayside.functions.times import epoch_micros, floor_micros, micros, micros_
 from quayside.operators.joins import attach
 from quayside.operators.ranking import with_running_totals
 
+ANCHORS_PER_SALT = 32
+
 
 def with_trailing_count(rows: DataFrame, key: str, time: str, span: timedelta, name: str) -> DataFrame:
     """Add the number of the key's rows from ``span`` before this row's time up to that time, both ends included.
@@ -31,20 +33,37 @@ def with_trailing_count(rows: DataFrame, key: str, time: str, span: timedelta, n
     return attach(timed, totals.where(~F.col("expires")).select(key, "_at", name), [key, "_at"]).drop("_at")
 
 
-def preceding_rows(anchors: DataFrame, rows: DataFrame, key: str, time: str, row_id: str, span: timedelta) -> DataFrame:
+def preceding_rows(
+    anchors: DataFrame,
+    rows: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    span: timedelta,
+    anchors_per_salt: int = ANCHORS_PER_SALT,
+) -> DataFrame:
     """Pair each anchor with the rows of its key that come at most ``span`` before it in ``(time, row_id)`` order.
 
     Returns the columns of ``rows`` with ``anchor_id`` and ``micros_before``. Time is cut into slots as long as the
     span, and an anchor meets only its own slot and the one before, so a busy key is spread over all its slots.
+
+    A burst of anchors gives far more pairs than its size suggests, which Spark's skew handling cannot see. So the
+    anchors of a slot are salted in proportion to their number, and the slot's rows are copied once for each salt.
     """
-    slot = floor_micros(F.col(time), span)
+    slot, place = floor_micros(F.col(time), span), [key, "_slot"]
     probes = anchors.select(
         key,
         F.col(row_id).alias("anchor_id"),
         F.col(time).alias("_anchor_time"),
         F.explode(F.array(slot, slot - micros(span))).alias("_slot"),
     )
+    salts = probes.groupBy(*place).agg(F.ceil(F.count("*") / anchors_per_salt).alias("_salts"))
+    salted = attach(probes, salts, place).withColumn("_salt", F.pmod(F.xxhash64("anchor_id"), "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copied = attach(rows.withColumn("_slot", slot), salts, place).withColumn("_salt", every_salt)
+
     before = micros_between(F.col(time), F.col("_anchor_time"))
     comes_first = (before > 0) | ((before == 0) & (F.col(row_id) < F.col("anchor_id")))
-    pairs = rows.withColumn("_slot", slot).join(probes, [key, "_slot"]).where(comes_first & (before <= micros(span)))
+    # A broadcast would leave all copies of a row in one task and undo the salting.
+    pairs = copied.join(salted.hint("merge"), [*place, "_salt"]).where(comes_first & (before <= micros(span)))
     return pairs.select("anchor_id", *rows.columns, before.alias("micros_before"))

@@ -16,8 +16,9 @@ CORPUS = "corpus"
 
 
 def build_term_index(documents: DataFrame, field: str, store: IndexStore, shards: int = 16) -> None:
-    """Replace the index with the postings of a text field, sharded by term, and the size of the corpus."""
-    entries = store.stage(POSTINGS, with_shard(postings(documents, "doc_id", field), "term", shards), SHARD)
+    """Replace the index with the postings of a text field, sharded and sorted by term, and the size of the corpus."""
+    sharded = with_shard(postings(documents, "doc_id", field), "term", shards)
+    entries = store.stage(POSTINGS, sharded, SHARD, sort_by="term")
     lengths = store.read_staged(entries).select("doc_id", "doc_length").distinct()
     corpus = store.stage(CORPUS, lengths.agg(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length")))
     store.publish(replace=[entries, corpus])

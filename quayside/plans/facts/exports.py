@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.payloads import json_text
 from quayside.operators.batching import in_batches
-from quayside.operators.summaries import summarize
 from quayside.plans.facts.loading import FACTS
-from quayside.plans.facts.publishing import COLOR_SUMMARY, STATE_SUMMARY
-from quayside.sources.search_cluster import REQUEST_SIZE, BulkSender, bulk_requests, send_requests
+from quayside.plans.facts.publishing import SUMMARY_KEYS, publish_summaries
+from quayside.sources.search_cluster import REQUEST_SIZE, SearchCluster, replace_documents, send_documents
+from quayside.sources.store import scratch_store
 
 logger = logging.getLogger(__name__)
 
+SUMMARY_REQUEST_SIZE = 100
+
 
 @dataclass(frozen=True)
 class ExportCounts:
@@ -54,24 +56,26 @@ def read_actions(spark: SparkSession, folder: str, source: StructType) -> DataFr
     return spark.read.schema(schema).json(folder, mode="FAILFAST")
 
 
-def send_facts(facts: DataFrame, sender: BulkSender | None) -> DataFrame:
-    """Send the facts and both of their summaries to a search cluster, and account for them per index.
+def send_facts(facts: DataFrame, cluster: SearchCluster | None) -> DataFrame:
+    """Add the facts to a search cluster, replace both of their summaries there, and account for each index.
 
-    Without a sender this is a dry run: all requests are built and counted, and nothing is ``accepted``.
+    Without a cluster this is a dry run: all requests are built and counted, and nothing is ``accepted``.
     """
-    indices = {
-        FACTS: (facts, F.col("doc_id")),
-        STATE_SUMMARY: (summarize(facts, ["state"]), F.sha2(json_text(F.struct("state")), 256)),
-        COLOR_SUMMARY: (summarize(facts, ["color"]).drop("avg_count"), F.sha2(json_text(F.struct("color")), 256)),
-    }
+    receipts = {FACTS: send_documents(facts, FACTS, F.col("doc_id"), cluster)}
+    summaries = scratch_store(facts.sparkSession, "summaries")
+    publish_summaries(facts, summaries)
+    for name, key in SUMMARY_KEYS.items():
+        # A key may be null, empty or longer than an id is allowed to be.
+        document_id = F.sha2(json_text(F.struct(key)), 256)
+        receipts[name] = replace_documents(summaries.read(name), name, document_id, cluster, SUMMARY_REQUEST_SIZE)
     accounts = [
-        send_requests(bulk_requests(documents, index, document_id), sender).agg(
-            F.lit(index).alias("index_name"),
-            F.lit(sender is None).alias("dry_run"),
+        requests.agg(
+            F.lit(name).alias("index_name"),
+            F.lit(cluster is None).alias("dry_run"),
             F.count("*").alias("requests"),
-            *[sum_or_zero(name).alias(name) for name in ("documents", "accepted", "rejected", "retries")],
-            F.max("example_error").alias("example_error"),
+            *[sum_or_zero(figure).alias(figure) for figure in ("documents", "accepted", "retries")],
+            sum_or_zero(F.size("refusals")).alias("rejected"),
         )
-        for index, (documents, document_id) in indices.items()
+        for name, requests in receipts.items()
     ]
     return reduce(DataFrame.union, accounts)

@@ -66,7 +66,7 @@ def load_facts(files: CsvFiles, store: IndexStore, write_id: WriteId | None = No
     Nothing is published unless the two add up to the number of records in the files.
     """
     documents, rejects = _stage_load(files, store)
-    (read,) = files.files().agg(sum_or_zero("records")).first()
+    read = files.record_count
     if read != documents.rows + rejects.rows:
         raise LoadCheckError(f"Read {read} records, but indexed {documents.rows} and rejected {rejects.rows}")
     store.publish(append=[documents, rejects], write_id=write_id)
@@ -91,7 +91,7 @@ def index_statistics(facts: DataFrame, size: int = 5) -> DataFrame:
 def load_whole_files(files: CsvFiles, store: IndexStore) -> DataFrame:
     """Load only files that have no invalid record: ``(file_id, status, records, first_bad_line)`` for each file."""
     checked = checked_facts(files, _count_type(store))
-    bad_lines = checked.groupBy("file_id").agg(F.min(F.when(F.isnull("count"), F.col("line_no"))).alias("first_bad_line"))
+    bad_lines = checked.where(F.isnull("count")).groupBy("file_id").agg(F.min("line_no").alias("first_bad_line"))
     status = F.when(F.col("records") == 0, "empty").when(F.isnotnull("first_bad_line"), "failed").otherwise("loaded")
     per_file = files.files().join(bad_lines, "file_id", "left")
     verdicts = materialize(per_file.select("file_id", status.alias("status"), "records", "first_bad_line"))

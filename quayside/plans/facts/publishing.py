@@ -6,19 +6,19 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.formatting import with_thousands, with_two_decimals
-from quayside.functions.numbers import rate, sum_or_zero
-from quayside.operators.ranking import largest_first, top_k, top_k_per_key, with_row_number
+from quayside.functions.numbers import rate
+from quayside.operators.ranking import largest_first, top_k, with_rank
 from quayside.operators.search import first_page
 from quayside.operators.summaries import breakdowns, summarize, totals_of
 from quayside.plans.facts.loading import CSV_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, checked_facts
 from quayside.session import materialize
 from quayside.sources.csv_files import CsvFiles, scan_lines
 from quayside.sources.shards import SHARD, with_shard
-from quayside.sources.store import IndexStore, WriteId
+from quayside.sources.store import IndexStore, Staged
 from quayside.sources.upserts import merge_totals, with_outcome
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,13 @@ COLOR_SUMMARY = "color_summary"
 STATE_TOTALS = "state_totals"
 AGGREGATIONS = "aggregations"
 
+# What each summary index is grouped by, and the fields of its documents.
+SUMMARY_KEYS = {STATE_SUMMARY: "state", COLOR_SUMMARY: "color"}
+SUMMARY_FIELDS = {
+    STATE_SUMMARY: ["state", "total_records", "total_count", "avg_count", "processed_at"],
+    COLOR_SUMMARY: ["color", "total_records", "total_count", "processed_at"],
+}
+
 STATE_SHARDS = 4
 PREVIEW_ROWS = 10
 
@@ -46,36 +53,49 @@ class PublishCounts:
     color_documents: int
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """What a run read and published, with a preview of the largest totals."""
+
+    records: int
+    schema: str
+    published: PublishCounts
+    leading_states: list[Row]
+    leading_colors: list[Row]
+
+
 def ranked_summary(facts: DataFrame, key: str) -> DataFrame:
     """The totals of every value of ``key``, with its ``rank`` by ``total_count``."""
-    ranked = with_row_number(summarize(facts, [key]), [], largest_first("total_count", key), "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return with_rank(summarize(facts, [key]), largest_first("total_count", key))
 
 
-def aggregate_and_publish(spark: SparkSession, input_folder: str, output: str) -> PublishCounts:
+def aggregate_and_publish(spark: SparkSession, input_folder: str, output: str) -> RunReport:
     """Total a folder of CSV files per state and per color, and replace both summary indices.
 
     A record whose count is invalid is still a record; it just adds nothing to the totals.
     """
-    facts = checked_facts(CsvFiles(scan_lines(spark, input_folder))).select(*CSV_COLUMNS)
-    return publish_summaries(facts, IndexStore(spark, output))
+    files = CsvFiles(scan_lines(spark, input_folder))
+    facts = checked_facts(files).select(*CSV_COLUMNS)
+    store = IndexStore(spark, output)
+    published = publish_summaries(facts, store)
+    previews = [
+        store.read(name).select(key, "total_count").orderBy(*largest_first("total_count", key)).take(PREVIEW_ROWS)
+        for name, key in SUMMARY_KEYS.items()
+    ]
+    report = RunReport(files.record_count, facts.schema.simpleString(), published, *previews)
+    logger.info("Read %d records as %s", report.records, report.schema)
+    return report
 
 
 def publish_summaries(facts: DataFrame, store: IndexStore, processed_at: datetime | None = None) -> PublishCounts:
-    """Replace the state and the color summary in one step, from one scan of the facts."""
-    dimensions = {"state": F.col("state"), "color": F.col("color")}
-    summaries = materialize(breakdowns(facts, dimensions, *totals_of("count")))
-    if logger.isEnabledFor(logging.INFO):
-        _log_preview(facts, summaries)
-
-    stamp = F.lit((processed_at or datetime.now(UTC).replace(tzinfo=None)).isoformat(timespec="microseconds"))
+    """Replace the state and the color summary in one step, from one scan of the facts.
 
-    def documents(key: str, *measures: str) -> DataFrame:
-        groups = summaries.where(F.col("dimension") == key)
-        return groups.select(F.col("label").alias(key), *measures, stamp.alias("processed_at"))
-
-    states = store.stage(STATE_SUMMARY, documents("state", "total_records", "total_count", "avg_count"))
-    colors = store.stage(COLOR_SUMMARY, documents("color", "total_records", "total_count"))
+    All documents are stamped with ``processed_at``, by default the present time in UTC.
+    """
+    stamp = (processed_at or datetime.now(UTC).replace(tzinfo=None)).isoformat(timespec="microseconds")
+    groups = breakdowns(facts, {name: F.col(key) for name, key in SUMMARY_KEYS.items()}, *totals_of("count"))
+    documents = groups.withColumns({"state": F.col("label"), "color": F.col("label"), "processed_at": F.lit(stamp)})
+    states, colors = store.stage_routed(documents, F.col("dimension"), SUMMARY_FIELDS).values()
     store.publish(replace=[states, colors])
     logger.info("Published %d state documents and %d color documents", states.rows, colors.rows)
     return PublishCounts(states.rows, colors.rows)
@@ -89,7 +109,8 @@ def published_summaries(store: IndexStore) -> DataFrame:
 
 def verify_summaries(store: IndexStore, size: int = 3) -> DataFrame:
     """The leading documents of each summary index, with the number of ``documents`` that it holds."""
-    states, colors = (first_page(index, largest_first("total_count", "label"), size) for index in _labelled_indices(store))
+    order = largest_first("total_count", "label")
+    states, colors = (first_page(index, order, size) for index in _labelled_indices(store))
     leaders = states.unionByName(colors, allowMissingColumns=True).withColumnRenamed("total_hits", "documents")
     return leaders.select("index_name", "rank", "label", "total_count", "avg_count", "documents")
 
@@ -120,20 +141,16 @@ def publish_category_counts(spark: SparkSession, input_folder: str, output: str,
 
 def merge_facts(facts: DataFrame, store: IndexStore, merge_id: str) -> None:
     """Add facts to the stored totals per state, once per ``merge_id``. Earlier facts are not read again."""
-    totals = facts.groupBy("state").agg(
-        F.count("*").alias("total_records"), F.sum("count").alias("total_count"), F.count("count").alias("counted")
-    )
-    merge_totals(store, STATE_TOTALS, with_shard(totals, "state", STATE_SHARDS), [SHARD, "state"], SHARD, merge_id)
+    _merge_state_totals(facts.groupBy("state").agg(*_additive_totals()), store, merge_id)
 
 
 def merge_files(files: CsvFiles, store: IndexStore, merge_id: str) -> None:
-    """`merge_facts` for the valid records of CSV files. The others are quarantined, also just once."""
-    checked = checked_facts(files)
-    quarantining = WriteId(f"{QUARANTINE}/{merge_id}")
-    if not store.has_published(quarantining):
-        rejects = store.stage(QUARANTINE, checked.where(F.isnull("count")).select(*QUARANTINE_COLUMNS))
-        store.publish(append=[rejects], write_id=quarantining)
-    merge_facts(checked.where(F.isnotnull("count")), store, merge_id)
+    """`merge_facts` for the valid records of CSV files. The others are quarantined in the same step."""
+    # Each invalid record is a group of its own, so one pass over the files gives both the totals and the rejects.
+    reject = F.when(F.isnull("count"), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
+    groups = materialize(checked_facts(files).groupBy("state", reject).agg(*_additive_totals()))
+    rejects = store.stage(QUARANTINE, groups.where(F.isnotnull("reject")).select("reject.*"))
+    _merge_state_totals(groups.where(F.isnull("reject")).drop("reject"), store, merge_id, rejects)
 
 
 def merged_summary(store: IndexStore, merge_id: str) -> DataFrame:
@@ -146,13 +163,14 @@ def merged_summary(store: IndexStore, merge_id: str) -> DataFrame:
 def _labelled_indices(store: IndexStore) -> list[DataFrame]:
     return [
         store.read(name).withColumnRenamed(key, "label").select(F.lit(name).alias("index_name"), "*")
-        for name, key in [(STATE_SUMMARY, "state"), (COLOR_SUMMARY, "color")]
+        for name, key in SUMMARY_KEYS.items()
     ]
 
 
-def _log_preview(facts: DataFrame, summaries: DataFrame) -> None:
-    (records,) = summaries.where(F.col("dimension") == "state").agg(sum_or_zero("total_records")).first()
-    logger.info("Read %d records as %s", records, facts.schema.simpleString())
-    leaders = top_k_per_key(summaries, ["dimension"], largest_first("total_count", "label"), PREVIEW_ROWS)
-    for row in leaders.collect():
-        logger.info("%s no. %d is %r with a total of %s", row.dimension, row.rank, row.label, row.total_count)
+def _additive_totals() -> list[Column]:
+    return [F.count("*").alias("total_records"), F.sum("count").alias("total_count"), F.count("count").alias("counted")]
+
+
+def _merge_state_totals(totals: DataFrame, store: IndexStore, merge_id: str, *append: Staged) -> None:
+    sharded = with_shard(totals, "state", STATE_SHARDS)
+    merge_totals(store, STATE_TOTALS, sharded, [SHARD, "state"], SHARD, merge_id, append)

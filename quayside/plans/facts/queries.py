@@ -13,16 +13,15 @@ from quayside.operators.ranking import largest_first
 from quayside.operators.search import first_page, match
 from quayside.plans.facts import exports, inspection, loading, publishing
 from quayside.plans.facts.loading import FACTS, QUARANTINE
-from quayside.session import materialize, scratch_folder
+from quayside.plans.smoke import with_square
+from quayside.session import materialize_measuring, scratch_folder
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.ledger import FILES_PER_STEP
-from quayside.sources.search_cluster import BulkSender, HttpTransport
-from quayside.sources.shards import SHARD, with_shard
+from quayside.sources.search_cluster import configured_cluster
+from quayside.sources.shards import SHARD, look_up, with_shard
 from quayside.sources.store import IndexStore, scratch_store
 from quayside.sources.tables import read_table
 
-SEARCH_URL_SETTING = "spark.quayside.search.url"
-
 # Common table expressions that split tally_lines into headers and checked records.
 CSV_RECORDS_SQL = """
 filled AS (
@@ -147,6 +146,14 @@ FROM tallies QUALIFY rank <= 10
 """
 
 
+def derive_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact's count as ``number``, with its square: a trial of a cluster's scan speed that needs no shuffle."""
+    return with_square(read_table(spark, data_dir, "tallies").select("doc_id", F.col("count").alias("number")))
+
+
+DERIVE_SQUARED_SQL = 'SELECT doc_id, "count" AS number, "count"::BIGINT * "count" AS squared FROM tallies'
+
+
 def terms_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent states, and how many documents have another state or none."""
     return facets.terms_facet(read_table(spark, data_dir, "tallies"), "state", 10).drop("total_docs")
@@ -258,6 +265,18 @@ FROM fields LEFT JOIN cell_values USING (file_id, column_no) GROUP BY file_id, c
 """
 
 
+def fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, and return the typed documents that the index then holds."""
+    lines, store = _lines_and_empty_index(spark, data_dir)
+    loading.load_facts(CsvFiles(lines), store)
+    return store.read(FACTS)
+
+
+FACT_DOCUMENTS_SQL = f"""
+WITH {CSV_RECORDS_SQL} SELECT file_id, state, color, "count" FROM records WHERE "count" IS NOT NULL
+"""
+
+
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, and list each refused record with its line and the reason."""
     lines, store = _lines_and_empty_index(spark, data_dir)
@@ -296,8 +315,8 @@ FROM per_file
 def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a load half-way, finish it, run it once more, and total what each file gave per state."""
     lines, store = _lines_and_empty_index(spark, data_dir)
-    file_ids = materialize(lines.select("file_id").distinct())
-    half = min(max(math.ceil(file_ids.count() / 2), 1), FILES_PER_STEP)
+    file_ids, found = materialize_measuring(lines.select("file_id").distinct(), files=F.count("*"))
+    half = min(max(math.ceil(found["files"] / 2), 1), FILES_PER_STEP)
 
     def open_files(ids: Sequence[int]) -> CsvFiles:
         return CsvFiles(lines.where(F.col("file_id").isin(ids)))
@@ -352,10 +371,19 @@ FROM files LEFT JOIN records USING (file_id) GROUP BY file_id
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts in ten shards by state, ready for `quayside.sources.shards.look_up`, and show where each went."""
-    store = scratch_store(spark, "sharded-facts")
-    store.replace(FACTS, with_shard(read_table(spark, data_dir, "tallies"), "state", 10), SHARD)
-    return summaries.document_totals(store.read(FACTS), ["state", SHARD]).withColumnRenamed(SHARD, "partition_no")
+    """Store the facts in ten shards by state, and show where each state went."""
+    stored = _sharded_facts(spark, data_dir).read(FACTS)
+    return summaries.document_totals(stored, ["state", SHARD]).withColumnRenamed(SHARD, "partition_no")
+
+
+def shard_lookup(spark: SparkSession, data_dir: str, state: str | None = "CA") -> DataFrame:
+    """Store the facts in ten shards by state, then total the colors of one state by reading its shard alone."""
+    return summaries.document_totals(look_up(_sharded_facts(spark, data_dir), FACTS, [state]), ["color"])
+
+
+SHARD_LOOKUP_SQL = """
+SELECT color, count(*) AS documents, sum("count")::BIGINT AS total_count FROM tallies WHERE state = 'CA' GROUP BY color
+"""
 
 
 def bulk_actions_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,8 +401,7 @@ SELECT 'tallies_copy' AS _index, struct_pack(state, color, "count") AS _source F
 
 def search_connector_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the facts and their summaries to the cluster in ``spark.quayside.search.url``; a dry run if it is unset."""
-    url = spark.conf.get(SEARCH_URL_SETTING, None)
-    return exports.send_facts(read_table(spark, data_dir, "tallies"), BulkSender(HttpTransport(url)) if url else None)
+    return exports.send_facts(read_table(spark, data_dir, "tallies"), configured_cluster(spark))
 
 
 def _lines_and_empty_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IndexStore]:
@@ -382,3 +409,9 @@ def _lines_and_empty_index(spark: SparkSession, data_dir: str) -> tuple[DataFram
     store = scratch_store(spark, "facts")
     loading.create_fact_index(store, traced_to=lines)
     return lines, store
+
+
+def _sharded_facts(spark: SparkSession, data_dir: str) -> IndexStore:
+    store = scratch_store(spark, "sharded-facts")
+    store.replace(FACTS, with_shard(read_table(spark, data_dir, "tallies"), "state", 10), SHARD)
+    return store

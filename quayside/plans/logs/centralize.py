@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import day_of
 from quayside.plans.logs.severity import uniform_severity
 from quayside.sources.ledger import list_files, pending_steps
-from quayside.sources.store import IndexStore, Staged, partitions_of
+from quayside.sources.store import IndexStore, Staged, partitions_in
 from quayside.sources.tables import SCHEMAS, read_as
 
 logger = logging.getLogger(__name__)
@@ -53,11 +53,11 @@ def index_overview(store: IndexStore) -> DataFrame:
 
 def _add_lines(lines: DataFrame, store: IndexStore, loaded: Staged) -> None:
     timed = _as_sent(lines.where(F.isnotnull("ts")))
-    days = partitions_of(timed.select(_index_name()), INDEX_NAME)
+    days = set(timed.select(_index_name()).agg(partitions_in(INDEX_NAME)).first()[0])
     merged = _distinct_lines(timed.unionByName(store.read(LOGS, days).select(*timed.columns)))
-    indexed = store.stage(LOGS, merged, INDEX_NAME)
+    indexed = store.stage(LOGS, merged, INDEX_NAME, replacing=days)
     untimed = store.stage(QUARANTINE, lines.where(F.isnull("ts")))
-    store.publish(append=[untimed, loaded], replace=[indexed], partitions=days)
+    store.publish(append=[untimed, loaded], replace=[indexed])
     logger.info("%d daily indices now hold %d lines; %d lines quarantined", len(days), indexed.rows, untimed.rows)
 
 

@@ -48,7 +48,7 @@ def failed_traces(logs: DataFrame) -> DataFrame:
 
 
 def error_signatures(logs: DataFrame) -> DataFrame:
-    """Errors grouped by their headline with ``#`` for its numbers: how often, on how many hosts and when each occurs."""
+    """Errors grouped by their headline with ``#`` for its numbers: how often, where and when each occurs."""
     signature = F.regexp_replace(F.trim(F.substring_index("message", "\n", 1)), "[0-9]+", "#")
     groups = logs.where(is_error()).groupBy(signature.alias("signature"))
     return groups.agg(F.count("*").alias("errors"), F.count_distinct("host").alias("hosts"), *_sightings())

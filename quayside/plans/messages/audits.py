@@ -71,7 +71,8 @@ def _offset_gaps(messages: DataFrame) -> DataFrame:
     offset = F.col("msg_offset")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(63).cast("int"))
     words = messages.groupBy(*PARTITION_KEY, F.shiftright(offset, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    carries = words.select(*PARTITION_KEY, (F.col("word") + 1).alias("word"), F.getbit("bits", F.lit(63)).alias("carry"))
+    top_bit = F.getbit("bits", F.lit(63))
+    carries = words.select(*PARTITION_KEY, (F.col("word") + 1).alias("word"), top_bit.alias("carry"))
     neighbours = F.shiftleft("bits", 1).bitwiseOR(F.coalesce("carry", F.lit(0)))
     runs = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(neighbours)))
     linked = words.join(carries, [*PARTITION_KEY, "word"], "left")

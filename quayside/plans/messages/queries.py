@@ -70,7 +70,8 @@ GROUP BY topic, partition_id
 
 def topic_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every message as a typed sensor record, or with the reason why it is not one."""
-    return codec.decode_messages(read_table(spark, data_dir, "topic_messages"), strict=strict).drop("appended_at", "value")
+    messages = read_table(spark, data_dir, "topic_messages")
+    return codec.decode_messages(messages, strict=strict).drop("appended_at", "value")
 
 
 TOPIC_DECODE_SQL = f"""
@@ -102,9 +103,8 @@ DYNAMIC_MAPPING_REPORT_SQL = f"""
 WITH {JSON_FIELDS_SQL}
 SELECT topic, field, kind, count(*) AS messages, kind <> 'null' AND min(arrival) = 1 AS mapped
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY topic, field ORDER BY kind = 'null', appended_at, partition_id, msg_offset)
-                  AS arrival
-    FROM fields
+    SELECT *, row_number() OVER by_arrival AS arrival FROM fields
+    WINDOW by_arrival AS (PARTITION BY topic, field ORDER BY kind = 'null', appended_at, partition_id, msg_offset)
 )
 GROUP BY topic, field, kind
 """

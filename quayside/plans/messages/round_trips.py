@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.payloads import decode_text, encode_text
 from quayside.plans.messages.codec import decode_messages, encode_readings
-from quayside.session import materialize
+from quayside.session import materialize_measuring
 from quayside.sources.tables import read_as
 from quayside.sources.topics import open_topic
 
@@ -24,8 +24,9 @@ def send_and_replay_readings(spark: SparkSession, input_folder: str, topic: str)
     """
     replayed = _publish_and_replay(encode_readings(read_as(spark, input_folder, "readings")), topic)
     decoded = decode_messages(replayed, required=["id"], strict=True).groupBy("id", "name")
-    counted = materialize(decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages")))
-    logger.info("Consumed %d messages", *counted.agg(sum_or_zero("messages")).first())
+    readings = decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages"))
+    counted, found = materialize_measuring(readings, consumed=sum_or_zero("messages"))
+    logger.info("Consumed %d messages", found["consumed"])
     return counted
 
 

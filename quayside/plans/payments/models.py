@@ -5,21 +5,25 @@ preparation and scores a batch or a stream alike.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from fractions import Fraction
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from quayside.functions.numbers import is_finite
 from quayside.functions.times import time_literal
 from quayside.operators.copies import drop_copies
+from quayside.operators.quartiles import QUARTILES, binned_quartiles
 from quayside.operators.ranking import flag_highest
 from quayside.session import cached, materialize
 from quayside.sources.files import require_input
@@ -34,6 +38,7 @@ CHECKOUT_WEIGHTS = (1.0, -0.75, 0.5, 0.25, 0.5, -0.25)
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
+_INPUT_BIN_WIDTH = 0.01
 
 
 def linear_model(intercept: float, weights: Sequence[float]) -> PipelineModel:
@@ -67,14 +72,26 @@ def score(payments: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(*payments.columns, probability.alias("probability"), F.col("prediction").cast("boolean"))
 
 
+def score_in_python(payments: DataFrame, load: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """`score` for a model from outside Spark. Payments without a full set of finite signals get no score.
+
+    ``load`` runs once in each Python worker, and returns a function from a matrix of signals to their probabilities.
+    """
+    predict = predict_batch_udf(load, return_type=DoubleType(), batch_size=10_000, input_tensor_shapes=[[SIGNALS]])
+    is_usable = (F.size("features") == SIGNALS) & F.forall("features", is_finite)
+    # Spark passes every row to a Python function, even one inside a condition.
+    signals = F.when(is_usable, F.col("features")).otherwise(F.array_repeat(F.lit(0.0).cast("float"), SIGNALS))
+    scored = payments.withColumn("probability", F.when(is_usable, predict(signals)))
+    return scored.withColumn("prediction", F.col("probability") > 0.5)
+
+
 def train_classifier(labelled: DataFrame) -> PipelineModel:
     """Fit a logistic regression of ``is_fraud`` on the checkout signals, the amount and the channel.
 
     Missing or malformed inputs count as 0, so every payment gets a probability. Without examples of both classes
     there is nothing to learn, and the model answers with the share of frauds that it saw.
     """
-    # asinh leaves ordinary values nearly alone and keeps an absurd one from steering the fit.
-    numbers = {name: f"asinh(coalesce({value}, 0))" for name, value in _numeric_inputs().items()}
+    numbers = {name: f"coalesce({_damped(value)}, 0)" for name, value in _numeric_inputs().items()}
     selected = ", ".join(f"{value} AS {name}" for name, value in numbers.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
@@ -116,18 +133,16 @@ def fit_outlier_model(payments: DataFrame) -> PipelineModel:
     The model's ``outlier_score`` is the distance from the usual payment in units of those spreads. They are taken
     from medians and quartiles, which the outliers themselves cannot move. A missing input counts as usual.
     """
-    inputs = list(_numeric_inputs().values())
-    values = drop_copies(payments.selectExpr("tx_id", *[f"{v} AS input_{at}" for at, v in enumerate(inputs)]), "tx_id")
-    quartiles = values.agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in values.columns[1:]]).first()
+    inputs = _numeric_inputs()
+    values = drop_copies(payments.selectExpr("tx_id", *[f"{sql} AS {name}" for name, sql in inputs.items()]), "tx_id")
+    usable = values.unpivot("tx_id", list(inputs), "input", "value").where(F.isnotnull("value"))
+    bins = binned_quartiles(usable, ["input"], "value", _INPUT_BIN_WIDTH)
     squares = ["0D"]
-    for value, found in zip(inputs, quartiles, strict=True):
-        if found:
-            low, median, high = found
-            spread = (high - low) / _NORMAL_QUARTILE_RANGE or 1.0
-            squares.append(f"coalesce(pow(({value} - {_double(median)}) / {_double(spread)}, 2), 0)")
-    return PipelineModel(
-        [SQLTransformer(statement=f"SELECT *, sqrt({' + '.join(squares)}) AS outlier_score FROM __THIS__")]
-    )
+    for name, low, median, high in sorted(bins.select("input", *QUARTILES).distinct().collect()):
+        spread = (high - low) / _NORMAL_QUARTILE_RANGE or 1.0
+        squares.append(f"coalesce(pow(({inputs[name]} - {_double(median)}) / {_double(spread)}, 2), 0)")
+    statement = f"SELECT *, sqrt({' + '.join(squares)}) AS outlier_score FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def flag_outliers(payments: DataFrame, location: str, share: Fraction = Fraction(2, 100)) -> DataFrame:
@@ -145,6 +160,12 @@ def _numeric_inputs() -> dict[str, str]:
     return {**signals, "log_amount": "log1p(abs(double(amount)))"}
 
 
+def _damped(value: str) -> str:
+    """Leaves an ordinary value nearly alone, and keeps an absurd one from steering a fit."""
+    # Spark's asinh loses all precision far below 0.
+    return f"signum({value}) * asinh(abs({value}))"
+
+
 def _finite(value: str) -> str:
     return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
 

@@ -1,6 +1,6 @@
 """Forecasting each device's temperature as a level plus a daily wave.
 
-The fit needs only sums per device, so it is a pair of aggregations and no device's history is gathered in one place.
+The fit needs only sums per device and temperature bin, so it reads the history once and gathers it nowhere.
 """
 
 from __future__ import annotations
@@ -8,15 +8,17 @@ from __future__ import annotations
 import logging
 import math
 from datetime import datetime, timedelta
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import finite_or_null
 from quayside.functions.times import epoch_micros, micros, time_literal
 from quayside.operators.joins import attach
+from quayside.operators.quartiles import binned_quartiles
 from quayside.plans.sensors.telemetry import measurements, well_timed
-from quayside.session import materialize
+from quayside.session import materialize_measuring
 from quayside.sources.store import IndexStore
 
 logger = logging.getLogger(__name__)
@@ -26,6 +28,7 @@ MIN_HISTORY = 20
 
 # Readings further than this many interquartile ranges outside the quartiles are faults, and stay out of the fit.
 _FENCE = 1.5
+_BIN_DEGREES = 0.5
 
 # Flattens the wave of a device whose readings cover too little of the day to determine it.
 _RIDGE = 0.01
@@ -33,25 +36,32 @@ _RIDGE = 0.01
 
 def fit_models(history: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """``(name, median, level, sine_weight, cosine_weight)`` for each device with enough measurements."""
-    quartiles = F.percentile_approx("temperature", [0.25, 0.5, 0.75], 1000)
-    devices = history.groupBy("name").agg(F.count("*").alias("n"), quartiles.alias("quartiles"))
-    low, median, high = (F.col("quartiles")[place] for place in range(3))
-    usual = attach(history, devices.where(F.col("n") >= min_history), ["name"]).where(
-        F.col("temperature").between(low - _FENCE * (high - low), high + _FENCE * (high - low))
-    )
+    inputs = ["sine", "cosine", "temperature"]
+    pairs = combinations_with_replacement(inputs, 2)
+    products = {f"{left}_{right}": F.col(left) * F.col(right) for left, right in pairs}
+    sums = [F.sum(name).alias(name) for name in [*inputs, *products]]
+    terms = _with_time_of_day(history).withColumns(products)
+    bins = binned_quartiles(terms, ["name"], "temperature", _BIN_DEGREES, *sums).where(F.col("key_rows") >= min_history)
+    low, high = F.col("lower_quartile"), F.col("upper_quartile")
+    reach = _FENCE * (high - low)
+    usual = bins.where((F.col("highest") >= low - reach) & (F.col("lowest") <= high + reach))
+
+    def mean(name: str) -> Column:
+        return F.sum(name) / F.sum("rows")
+
+    def covariance(left: str, right: str) -> Column:
+        return mean(f"{left}_{right}") - mean(left) * mean(right)
 
     # The normal equations of a regression on two inputs, solved by Cramer's rule.
-    sine_variance, cosine_variance = F.var_pop("sine") + _RIDGE, F.var_pop("cosine") + _RIDGE
-    overlap = F.covar_pop("sine", "cosine")
-    along_sine, along_cosine = F.covar_pop("sine", "temperature"), F.covar_pop("cosine", "temperature")
+    sine_variance, cosine_variance = covariance("sine", "sine") + _RIDGE, covariance("cosine", "cosine") + _RIDGE
+    overlap = covariance("sine", "cosine")
+    along_sine, along_cosine = covariance("sine", "temperature"), covariance("cosine", "temperature")
     determinant = sine_variance * cosine_variance - overlap * overlap
     sine_weight = (along_sine * cosine_variance - along_cosine * overlap) / determinant
     cosine_weight = (along_cosine * sine_variance - along_sine * overlap) / determinant
-    level = F.avg("temperature") - sine_weight * F.avg("sine") - cosine_weight * F.avg("cosine")
-    return (
-        _with_time_of_day(usual)
-        .groupBy("name", median.alias("median"))
-        .agg(level.alias("level"), sine_weight.alias("sine_weight"), cosine_weight.alias("cosine_weight"))
+    level = mean("temperature") - sine_weight * mean("sine") - cosine_weight * mean("cosine")
+    return usual.groupBy("name", "median").agg(
+        level.alias("level"), sine_weight.alias("sine_weight"), cosine_weight.alias("cosine_weight")
     )
 
 
@@ -66,11 +76,17 @@ def backtest(readings: DataFrame, cutoff: datetime, store: IndexStore) -> DataFr
     """Fit and store the models on the readings before ``cutoff``, and forecast the later ones."""
     believable = well_timed(readings)
     is_history = F.col("ts") < time_literal(cutoff)
-    store.replace(MODELS, fit_models(materialize(measurements(believable.where(is_history)))))
+    store.replace(MODELS, fit_models(measurements(believable.where(is_history))))
+
+    def median_error(estimate: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(estimate) - F.col("temperature")), 0.5)
 
-    predicted = materialize(predict(measurements(believable.where(~is_history)), store.read(MODELS)))
-    errors = [F.percentile_approx(F.abs(F.col(name) - F.col("temperature")), 0.5) for name in ("forecast", "median")]
-    logger.info("Median absolute error: %s for the forecast, %s for the baseline", *predicted.agg(*errors).first())
+    predicted, errors = materialize_measuring(
+        predict(measurements(believable.where(~is_history)), store.read(MODELS)),
+        forecast=median_error("forecast"),
+        baseline=median_error("median"),
+    )
+    logger.info("Median absolute error: %(forecast)s for the forecast, %(baseline)s for the baseline", errors)
     return predicted.drop("median")
 
 

@@ -1,4 +1,7 @@
-"""Statistics and series per device. A reading has two times: ``ts`` from its device and ``received_at`` from the gateway."""
+"""Statistics and series per device.
+
+A reading has two times: ``ts`` from its device and ``received_at`` from the gateway.
+"""
 
 from __future__ import annotations
 
@@ -49,10 +52,9 @@ def temperature_statistics() -> list[Column]:
 def device_summaries(readings: DataFrame) -> DataFrame:
     """Each device's temperature statistics and its latest measurement by its own clock."""
     latest = F.max(F.when(F.isnotnull("ts"), F.struct("ts", "id", "temperature")))
-    return (
-        measurements(readings)
-        .groupBy("name")
-        .agg(*temperature_statistics(), latest["temperature"].alias("latest_temperature"), latest["ts"].alias("latest_ts"))
+    devices = measurements(readings).groupBy("name")
+    return devices.agg(
+        *temperature_statistics(), latest["temperature"].alias("latest_temperature"), latest["ts"].alias("latest_ts")
     )
 
 
@@ -92,7 +94,8 @@ def resample(readings: DataFrame, step: timedelta = timedelta(hours=1), moving_s
             F.when(has_readings, F.col("mean")).alias("mean"),
         )
     )
-    return filled.withColumn("moving", F.avg("mean").over(per_device.orderBy("bucket").rowsBetween(1 - moving_steps, 0)))
+    recent_buckets = per_device.orderBy("bucket").rowsBetween(1 - moving_steps, 0)
+    return filled.withColumn("moving", F.avg("mean").over(recent_buckets))
 
 
 def drift(readings: DataFrame) -> DataFrame:

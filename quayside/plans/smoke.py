@@ -1,4 +1,4 @@
-"""A job that needs no data, to see that a cluster accepts and runs work."""
+"""The simplest job there is, to see that a cluster accepts and runs work."""
 
 from __future__ import annotations
 
@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def with_square(numbers: DataFrame) -> DataFrame:
+    """Add ``squared`` to rows with a whole ``number``. It has 64 bits, so no 32-bit number overflows it."""
+    number = F.col("number").cast("bigint")
+    return numbers.withColumn("squared", number * number)
+
+
 def squares(spark: SparkSession, size: int = 100) -> DataFrame:
     """Generate the numbers below a size with their squares, to check that Spark is reachable and works."""
-    return spark.range(size).select(F.col("id").alias("number"), (F.col("id") * F.col("id")).alias("squared"))
+    return with_square(spark.range(size).toDF("number"))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from quayside.functions.cells import cell_value, split_cells
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import is_blank
-from quayside.session import materialize
+from quayside.operators.columns import with_computed_once
+from quayside.session import materialize_measuring
 from quayside.sources.files import input_paths
 
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 256 * 1024**2
 _BYTES_PER_SPLIT = 96
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -59,7 +60,8 @@ class CsvFiles:
 
     ``lines`` is either the result of `scan_lines` or a table of ``(file_id, line_no, line)``. Construction scans it
     once and keeps one row per split. The lines themselves are neither stored nor sorted, and they are not shuffled
-    unless there are so many splits that their list cannot be broadcast.
+    unless there are so many splits that their list cannot be broadcast. ``record_count`` is the number of records in
+    all files.
     """
 
     def __init__(self, lines: DataFrame) -> None:
@@ -70,19 +72,19 @@ class CsvFiles:
             (F.col("line_no") if numbered else F.monotonically_increasing_id()).alias("position"),
             "line",
         )
-        self._splits = materialize(_describe_splits(self._lines, numbered))
         text_bytes = F.octet_length(F.concat_ws("", F.col("file_id").cast("string"), "header"))
-        (size,) = self._splits.agg(sum_or_zero(text_bytes + _BYTES_PER_SPLIT)).first()
-        self._fits_broadcast = size <= BROADCAST_LIMIT_BYTES
+        self._splits, totals = materialize_measuring(
+            _describe_splits(self._lines, numbered),
+            records=sum_or_zero("records"),
+            size=sum_or_zero(text_bytes + _BYTES_PER_SPLIT),
+        )
+        self._fits_broadcast = totals["size"] <= BROADCAST_LIMIT_BYTES
+        self.record_count: int = totals["records"]
 
     def files(self) -> DataFrame:
         """``(file_id, header, records)``: each file's header cells and its number of records."""
-        per_file = self._splits.groupBy("file_id", "header").agg(F.sum("filled").alias("filled"))
-        return per_file.select(
-            "file_id",
-            _header_titles().alias("header"),
-            F.greatest(F.col("filled") - 1, F.lit(0)).alias("records"),
-        )
+        per_file = self._splits.groupBy("file_id", "header").agg(F.sum("records").alias("records"))
+        return per_file.withColumn("header", _header_titles())
 
     def values(self) -> DataFrame:
         """``(file_id, place, value)`` for each cell of each record. Places are counted from 0."""
@@ -96,11 +98,12 @@ class CsvFiles:
         """
         header = _header_titles()
         places = {f"{name}_at": _last_position(header, title) for name, title in columns.items()}
-        values = [cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns]
-        return self._records_with(**places).select("file_id", "line_no", "line", *values)
+        values = F.struct(*[cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns])
+        records = with_computed_once(self._records_with(**places), "values", values)
+        return records.select("file_id", "line_no", "line", "values.*")
 
     def _records_with(self, **from_header: Column) -> DataFrame:
-        splits = self._splits.withColumns(from_header).drop("header", "filled")
+        splits = self._splits.withColumns(from_header).drop("header", "records")
         joined = self._lines.join(F.broadcast(splits) if self._fits_broadcast else splits, ["file_id", "split"], "left")
         position = F.col("position")
         is_record = F.when(
@@ -121,9 +124,12 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 
 def _describe_splits(lines: DataFrame, numbered: bool) -> DataFrame:
-    """Per split: its file's header, and the ``shift`` that turns a line's position into its line number."""
+    """Per split: its records, its file's header, and the ``shift`` that turns a position into a line number."""
     filled_position = F.when(~is_blank(F.col("line")), F.col("position"))
-    splits = lines.groupBy("file_id", "split").agg(
+    splits = lines.groupBy("file_id", F.col("split").alias("start")).agg(
+        # The mode of a constant is that constant. Asking for it makes Spark group in a hash table of objects, where
+        # `min_by` of a string alone would make it sort all lines.
+        F.mode("split").alias("split"),
         F.count("*").alias("lines"),
         F.count(filled_position).alias("filled"),
         F.min("position").alias("first_position"),
@@ -134,14 +140,16 @@ def _describe_splits(lines: DataFrame, numbered: bool) -> DataFrame:
     so_far = Window.partitionBy("file_id").orderBy("split")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shift = F.lit(0) if numbered else F.sum("lines").over(so_far) - F.col("last_position")
+    first_filled_no = F.col("first_filled_position") + F.col("shift")
+    header_line_no = F.min(first_filled_no).over(whole_file)
     return splits.withColumn("shift", shift).select(
         "file_id",
         "split",
-        "filled",
         "first_position",
         "last_position",
         "shift",
-        F.min(F.col("first_filled_position") + F.col("shift")).over(whole_file).alias("header_line_no"),
+        (F.col("filled") - F.when(first_filled_no == header_line_no, 1).otherwise(0)).alias("records"),
+        header_line_no.alias("header_line_no"),
         F.first("first_filled_line", ignorenulls=True).over(whole_file).alias("header"),
     )
 

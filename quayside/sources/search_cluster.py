@@ -13,105 +13,140 @@ import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.functions.payloads import json_text
 from quayside.operators.batching import in_batches
+from quayside.operators.mapping import kind_of
 from quayside.session import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+URL_SETTING = "spark.quayside.search.url"
+# Spark hides the value of a setting with "token" in its name from its logs.
+TOKEN_SETTING = "spark.quayside.search.token"
+
 REQUEST_SIZE = 1000
 RETRYABLE_STATUSES = frozenset({408, 429, 502, 503, 504})
 
+# The settings of a new index, which suit bulk loads on a small cluster.
+INDEX_SETTINGS = {"number_of_shards": 3, "number_of_replicas": 1, "refresh_interval": "30s"}
+
+# What the mapping of a field says besides its kind.
+KIND_OPTIONS = {"text": {"analyzer": "standard"}, "date": {"format": "strict_date_optional_time||epoch_millis"}}
+
 _RECEIPT_SCHEMA = pa.schema(
-    {**dict.fromkeys(["documents", "accepted", "rejected", "retries"], pa.int64()), "example_error": pa.string()}
+    {
+        **dict.fromkeys(["documents", "accepted", "retries"], pa.int64()),
+        "refusals": pa.list_(pa.struct({"action": pa.string(), "error": pa.string()})),
+    }
 )
 
-Transport = Callable[[str], list[dict]]
-"""Sends one request body and returns the result for each of its documents: a ``status`` and perhaps an ``error``."""
+Transport = Callable[[str, str, str], tuple[int, str]]
+"""Sends a request, given as method, path and body, and returns the status and the body of the answer."""
 
 
-class ClusterBusyError(Exception):
-    """The request did not get through, and may if it is sent again."""
+class SearchClusterError(RuntimeError):
+    """The cluster refused a request, or stayed too busy for it."""
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Posts requests to ``<url>/_bulk``. ``headers`` is the place for authorisation."""
+    """Reaches the cluster at ``url``. ``headers`` is the place for authorisation."""
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
 
-    def __call__(self, body: str) -> list[dict]:
-        headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        request = urllib.request.Request(f"{self.url.rstrip('/')}/_bulk", body.encode(), headers)
+    def __call__(self, method: str, path: str, body: str) -> tuple[int, str]:
+        headers = {"Content-Type": "application/json", **self.headers}
+        request = urllib.request.Request(self.url.rstrip("/") + path, body.encode() or None, headers, method=method)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return [item["index"] for item in json.load(response)["items"]]
+                return response.status, response.read().decode()
         except urllib.error.HTTPError as error:
-            if error.code in RETRYABLE_STATUSES:
-                raise ClusterBusyError(f"HTTP {error.code}") from error
-            raise
+            return error.code, error.read().decode(errors="replace")
         except (OSError, http.client.HTTPException) as error:
-            raise ClusterBusyError(str(error)) from error
+            return http.HTTPStatus.SERVICE_UNAVAILABLE, str(error)
 
 
 @dataclass
 class Receipt:
-    """What became of the documents of one request."""
+    """What became of the documents of one request. Each of the ``refusals`` is an ``action`` and its ``error``."""
 
     documents: int
     accepted: int = 0
-    rejected: int = 0
     retries: int = 0
-    example_error: str | None = None
+    refusals: list[dict] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
-class BulkSender:
-    """Delivers a request, and resends with growing pauses only those documents that the cluster was too busy for."""
+class SearchCluster:
+    """A connection that repeats, with growing pauses, whatever the cluster was too busy for."""
 
     transport: Transport
     max_retries: int = 5
     first_pause_seconds: float = 1.0
 
+    def create_index(self, name: str, mapping: Mapping[str, str], settings: Mapping = INDEX_SETTINGS) -> None:
+        """Create an index with a mapping (field → kind), unless it exists."""
+        properties = {column: {"type": kind, **KIND_OPTIONS.get(kind, {})} for column, kind in mapping.items()}
+        body = {"settings": dict(settings), "mappings": {"properties": properties}}
+        self._call("PUT", f"/{name}", json.dumps(body), harmless_error="resource_already_exists_exception")
+
+    def refresh(self, name: str) -> None:
+        """Make all that was sent to an index searchable."""
+        self._call("POST", f"/{name}/_refresh", "")
+
+    def point_alias(self, alias: str, name: str) -> None:
+        """Move an alias to the index ``name`` in one step."""
+        remove = {"index": f"{alias}-*", "alias": alias, "must_exist": False}
+        actions = [{"remove": remove}, {"add": {"index": name, "alias": alias}}]
+        self._call("POST", "/_aliases", json.dumps({"actions": actions}))
+
     def deliver(self, actions: list[str]) -> Receipt:
-        """Raises `ClusterBusyError` when the retries run out, which hands the task back to Spark."""
+        """Send one bulk request. Running out of retries raises, which hands the task back to Spark."""
         receipt = Receipt(len(actions))
-        pending = self._send(actions, receipt)
-        while pending:
-            if receipt.retries == self.max_retries:
-                raise ClusterBusyError(f"{len(pending)} documents undelivered after {self.max_retries} retries")
-            time.sleep(self.first_pause_seconds * 2**receipt.retries * random.uniform(0.5, 1.0))
-            receipt.retries += 1
-            pending = self._send(pending, receipt)
-        return receipt
-
-    def _send(self, actions: list[str], receipt: Receipt) -> list[str]:
-        try:
-            results = self.transport("\n".join(actions) + "\n")
-        except ClusterBusyError:
-            return actions
-        pending = []
-        for action, result in zip(actions, results, strict=True):
-            if result["status"] in RETRYABLE_STATUSES:
-                pending.append(action)
-            elif result["status"] < 300:
-                receipt.accepted += 1
-            else:
-                receipt.rejected += 1
-                receipt.example_error = json.dumps(result.get("error"))
-        return pending
+        for attempt in self._attempts():
+            receipt.retries = attempt
+            status, answer = self.transport("POST", "/_bulk", "\n".join(actions) + "\n")
+            if status < 300:
+                actions = _settle(actions, json.loads(answer)["items"], receipt)
+            elif status not in RETRYABLE_STATUSES:
+                raise SearchClusterError(f"A bulk request failed with status {status}: {answer}")
+            if not actions:
+                return receipt
+        raise SearchClusterError(f"{len(actions)} documents undelivered after {self.max_retries} retries")
+
+    def _call(self, method: str, path: str, body: str, harmless_error: str | None = None) -> None:
+        for _ in self._attempts():
+            status, answer = self.transport(method, path, body)
+            if status < 300 or (harmless_error and harmless_error in answer):
+                return
+            if status not in RETRYABLE_STATUSES:
+                break
+        raise SearchClusterError(f"{method} {path} failed with status {status}: {answer}")
+
+    def _attempts(self) -> Iterator[int]:
+        yield 0
+        for retry in range(self.max_retries):
+            time.sleep(self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.0))
+            yield retry + 1
+
+
+def configured_cluster(spark: SparkSession) -> SearchCluster | None:
+    """The cluster named in the session's settings, if any. A token is sent as the ``Authorization`` header."""
+    url, token = spark.conf.get(URL_SETTING, None), spark.conf.get(TOKEN_SETTING, None)
+    return SearchCluster(HttpTransport(url, {"Authorization": token} if token else {})) if url else None
 
 
 def bulk_requests(documents: DataFrame, index: str, document_id: Column, size: int = REQUEST_SIZE) -> DataFrame:
@@ -121,17 +156,59 @@ def bulk_requests(documents: DataFrame, index: str, document_id: Column, size: i
     return in_batches(documents, action, size)
 
 
-def send_requests(requests: DataFrame, sender: BulkSender | None) -> DataFrame:
-    """Deliver all requests now, or only count them if there is no sender.
+def send_documents(
+    documents: DataFrame, index: str, document_id: Column, cluster: SearchCluster | None, size: int = REQUEST_SIZE
+) -> DataFrame:
+    """Add documents to an index, carrying on past those that are refused. Without a cluster, only build the requests.
 
     Returns one stored `Receipt` row per request, so reading the result sends nothing again.
     """
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            receipts = [
-                sender.deliver(actions.as_py()) if sender else Receipt(len(actions)) for actions in batch["batch"]
-            ]
+            requests = batch["batch"]
+            receipts = [cluster.deliver(actions.as_py()) if cluster else Receipt(len(actions)) for actions in requests]
             yield pa.RecordBatch.from_pylist([asdict(receipt) for receipt in receipts], _RECEIPT_SCHEMA)
 
-    return materialize(requests.mapInArrow(deliver, from_arrow_schema(_RECEIPT_SCHEMA)))
+    if cluster:
+        cluster.create_index(index, {column.name: kind_of(column) for column in documents.schema})
+    requests = bulk_requests(documents, index, document_id, size)
+    receipts = materialize(requests.mapInArrow(deliver, from_arrow_schema(_RECEIPT_SCHEMA)))
+    if cluster:
+        cluster.refresh(index)
+    return receipts
+
+
+def replace_documents(
+    documents: DataFrame, alias: str, document_id: Column, cluster: SearchCluster | None, size: int = REQUEST_SIZE
+) -> DataFrame:
+    """Fill a new index ``<alias>-<random>`` and move the alias to it, so that readers never see it half full.
+
+    One refused document fails the job and leaves the alias alone. Earlier indices are left for the cluster to expire.
+    """
+    index = f"{alias}-{uuid.uuid4().hex}"
+    receipts = send_documents(documents, index, document_id, cluster, size)
+    if cluster:
+        if refusal := refused_documents(receipts).first():
+            raise SearchClusterError(f"Kept the old {alias}, since a document was refused: {refusal.error}")
+        cluster.point_alias(alias, index)
+    return receipts
+
+
+def refused_documents(receipts: DataFrame) -> DataFrame:
+    """``(action, error)`` for every document that the cluster refused, to be corrected and sent again."""
+    return receipts.select(F.inline("refusals"))
+
+
+def _settle(actions: list[str], items: list[dict], receipt: Receipt) -> list[str]:
+    """Enter the outcome of each action in the receipt, and return those that are worth another try."""
+    pending = []
+    for action, item in zip(actions, items, strict=True):
+        outcome = item["index"]
+        if outcome["status"] < 300:
+            receipt.accepted += 1
+        elif outcome["status"] in RETRYABLE_STATUSES:
+            pending.append(action)
+        else:
+            receipt.refusals.append({"action": action, "error": json.dumps(outcome.get("error"))})
+    return pending

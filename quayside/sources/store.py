@@ -12,9 +12,11 @@ One job writes to a location at a time. Nothing is ever deleted; see `IndexStore
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from quayside.session import scratch_folder
 from quayside.sources.files import Folder
 
+SMALL_FOLDER_BYTES = 1024**3
+
 _TABLE = "_table"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,6 +37,10 @@ class MissingIndexError(LookupError):
     """The store has no index of that name."""
 
 
+class ConflictingWriteError(RuntimeError):
+    """The rows that a change was computed from are no longer part of the index."""
+
+
 @dataclass(frozen=True)
 class WriteId:
     """Names a change so that repeating it does nothing. The steps of one writer only ever go up."""
@@ -43,12 +51,16 @@ class WriteId:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written for an index but not yet visible in it."""
+    """Rows that are written for an index but not yet visible in it.
+
+    If they replace only a part of the index, ``supersedes`` lists the folders of that part.
+    """
 
     name: str
     schema: StructType
     folders: tuple[str, ...]
     rows: int
+    supersedes: tuple[str, ...] | None = None
 
     @property
     def partitions(self) -> set[str]:
@@ -56,10 +68,9 @@ class Staged:
         return {_partition(folder) for folder in self.folders}
 
 
-def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that the rows fall in. Partition columns are dates or shard numbers, so there are few."""
-    names = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
-    return {name for (name,) in rows.select(column).distinct().select(names).collect()}
+def partitions_in(column: str) -> Column:
+    """Aggregate: the partitions that the rows fall in. Partitions are dates or shard numbers, so there are few."""
+    return F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
 
 
 class IndexStore:
@@ -89,7 +100,7 @@ class IndexStore:
 
     def partitions(self, name: str) -> set[str]:
         """The partitions in which a partitioned index has rows."""
-        return {_partition(folder) for folder in self._entry(name)["folders"]}
+        return {_partition(folder) for folder in self._folders(name)}
 
     def has_published(self, write_id: WriteId | None) -> bool:
         """Whether the change with this id is already part of the store."""
@@ -97,9 +108,7 @@ class IndexStore:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The index as it is now, unaffected by later changes. With ``partitions``, no other folder is even listed."""
-        entry = self._entry(name)
-        folders = [folder for folder in entry["folders"] if partitions is None or _partition(folder) in partitions]
-        return self._scan(StructType.fromJson(entry["schema"]), folders)
+        return self._scan(self.schema(name), self._folders(name, partitions))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them or to derive another index from them before publishing."""
@@ -114,7 +123,7 @@ class IndexStore:
 
     def redeclare(self, name: str, schema: StructType) -> None:
         """Give the index wider column types or more columns. Its files stay as they are."""
-        self.publish(replace=[Staged(name, schema, tuple(self._entry(name)["folders"]), 0)])
+        self.publish(replace=[Staged(name, schema, self._folders(name), 0)])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows, creating the index with their schema if need be. Returns their number."""
@@ -128,11 +137,25 @@ class IndexStore:
         self.publish(replace=[staged])
         return staged.rows
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
-        """Write rows for one index, in a folder per value of the date or integer column ``partition_by``."""
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        sort_by: str | None = None,
+        replacing: Collection[str] | None = None,
+    ) -> Staged:
+        """Write rows for one index, in a folder per value of the date or integer column ``partition_by``.
+
+        Sorting the files by ``sort_by`` lets a look-up on that column skip most of them. With ``replacing``, the rows
+        are meant to take the place of just those partitions.
+        """
         folder = f"{_new_write()}/{_TABLE}={name}"
-        counts = self._write(_balanced(rows, partition_by), folder, [partition_by], {name: F.count("*")})
-        return Staged(name, rows.schema, self._leaves(folder, partition_by, counts[name]), counts[name])
+        balanced = _balanced(rows, partition_by)
+        written = self._write(balanced, folder, [partition_by], {name: F.count("*")}, sort_by)[name]
+        supersedes = None if replacing is None else self._folders(name, replacing)
+        return Staged(name, rows.schema, self._leaves(folder, partition_by, written), written, supersedes)
 
     def stage_routed(
         self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]], partition_by: str | None = None
@@ -162,31 +185,34 @@ class IndexStore:
         }
 
     def publish(
-        self,
-        append: Iterable[Staged] = (),
-        replace: Iterable[Staged] = (),
-        partitions: Collection[str] | None = None,
-        write_id: WriteId | None = None,
+        self, append: Iterable[Staged] = (), replace: Iterable[Staged] = (), write_id: WriteId | None = None
     ) -> None:
-        """Make staged rows visible, all at once, unless ``write_id`` has been published before.
-
-        With ``partitions``, the rows in ``replace`` take the place of those partitions only.
-        """
+        """Make staged rows visible, all at once, unless ``write_id`` has been published before."""
         with self._lock:
             if self.has_published(write_id):
                 return
             current = self._current()
             indices = dict(current["indices"])
             for staged in append:
-                indices[staged.name] = _extended(indices.get(staged.name), staged, dropping=())
+                indices[staged.name] = _extended(indices.get(staged.name), staged)
             for staged in replace:
-                kept = None if partitions is None else indices.get(staged.name)
-                indices[staged.name] = _extended(kept, staged, dropping=partitions or ())
+                indices[staged.name] = _extended(None if staged.supersedes is None else indices[staged.name], staged)
             writers = {**current["writers"], **({write_id.writer: write_id.step} if write_id else {})}
             manifest = {"indices": indices, "writers": writers}
             self._manifests.write_text(_manifest_name(self._version + 1), json.dumps(manifest))
             self._version, self._manifest = self._version + 1, manifest
 
+    def compact(self, name: str, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Merge the small folders that many appends leave in a partition. Returns how many folders were merged."""
+        small = [folder for folder in self._folders(name) if self._data.size(folder) < small_bytes]
+        per_partition = Counter(map(_partition, small))
+        crowded = tuple(folder for folder in small if per_partition[_partition(folder)] > 1)
+        if crowded:
+            rows = self._scan(self.schema(name), crowded).hint("rebalance")
+            merged = self.stage(name, rows, _partition_column(crowded[0]))
+            self.publish(replace=[dataclasses.replace(merged, supersedes=crowded)])
+        return len(crowded)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes. They can be expired once no running job uses them."""
         entries = self._current()["indices"].values()
@@ -206,6 +232,10 @@ class IndexStore:
             raise MissingIndexError(f"No index named {name!r} in {self.location}")
         return entry
 
+    def _folders(self, name: str, partitions: Collection[str] | None = None) -> tuple[str, ...]:
+        folders = self._entry(name)["folders"]
+        return tuple(folder for folder in folders if partitions is None or _partition(folder) in partitions)
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
@@ -214,12 +244,19 @@ class IndexStore:
         return reader.parquet(*[f"{self._data.location}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, folder: str, layout: Sequence[str | None], counts: Mapping[str, Column]
+        self,
+        rows: DataFrame,
+        folder: str,
+        layout: Sequence[str | None],
+        counts: Mapping[str, Column],
+        sort_by: str | None = None,
     ) -> dict[str, int]:
+        subfolders = [column for column in layout if column]
         # Counted in the stage that writes, where Spark takes each task's figures once however often it ran.
         observation = Observation()
         counted = rows.observe(observation, *[count.alias(name) for name, count in counts.items()])
-        counted.write.partitionBy([column for column in layout if column]).parquet(f"{self._data.location}/{folder}")
+        ordered = counted.sortWithinPartitions(*subfolders, sort_by) if sort_by else counted
+        ordered.write.partitionBy(subfolders).parquet(f"{self._data.location}/{folder}")
         return observation.get
 
     def _leaves(self, folder: str, partition_by: str | None, rows: int) -> tuple[str, ...]:
@@ -247,17 +284,25 @@ def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _partition_column(folder: str) -> str | None:
+    column = folder.rpartition("/")[2].partition("=")[0]
+    return None if column == _TABLE else column
+
+
 def _balanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Gather a small partition into one file, and spread a large one over many tasks."""
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
-def _extended(entry: dict | None, staged: Staged, dropping: Collection[str]) -> dict:
-    """A manifest entry without the partitions in ``dropping`` and with the staged folders."""
+def _extended(entry: dict | None, staged: Staged) -> dict:
+    """A manifest entry with the staged folders and without those that they supersede."""
     if entry is None:
         return {"schema": staged.schema.jsonValue(), "folders": list(staged.folders)}
     declared, offered = StructType.fromJson(entry["schema"]).simpleString(), staged.schema.simpleString()
     if declared != offered:
         raise ValueError(f"Index {staged.name!r} holds {declared} and cannot take {offered}")
-    kept = [folder for folder in entry["folders"] if _partition(folder) not in dropping]
+    superseded = set(staged.supersedes or ())
+    if not superseded <= set(entry["folders"]):
+        raise ConflictingWriteError(f"Another job changed index {staged.name!r} while this one was rewriting it")
+    kept = [folder for folder in entry["folders"] if folder not in superseded]
     return {"schema": entry["schema"], "folders": [*kept, *staged.folders]}

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.copies import drop_copies
-from quayside.session import cached
-from quayside.sources.store import IndexStore, Staged, WriteId, partitions_of
+from quayside.operators.joins import attach
+from quayside.session import materialize_measuring
+from quayside.sources.store import IndexStore, Staged, WriteId, partitions_in
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes the stored rows and the changes, and returns the rows to store."""
 
 
+def stage_upsert(store: IndexStore, name: str, changes: DataFrame, partition_by: str, combine: Combine) -> Staged:
+    """The new contents of the partitions that ``changes`` touch, to be published as a replacement.
+
+    The changes must have one row per key: if those partitions are still empty, they are stored as they are.
+    """
+    changes, found = materialize_measuring(changes, touched=partitions_in(partition_by))
+    touched = set(found["touched"])
+    if touched & store.partitions(name):
+        changes = combine(store.read(name, touched), changes).select(*changes.columns)
+    return store.stage(name, changes, partition_by, replacing=touched)
+
+
 def upsert(
     store: IndexStore,
     name: str,
@@ -23,34 +36,16 @@ def upsert(
     partition_by: str,
     combine: Combine,
     write_id: WriteId | None = None,
-    extracts: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> None:
-    """Merge ``changes`` into an existing index.
-
-    ``extracts`` names further indices that are computed from this one, partition by partition. They are renewed in
-    the same step, so they never disagree with it.
-    """
-    if store.has_published(write_id):
-        return
-    with cached(changes):
-        touched = partitions_of(changes, partition_by)
-        if not touched:
-            return
-        merged = store.stage(name, combine(store.read(name, touched), changes).select(*changes.columns), partition_by)
-    derived = [
-        store.stage(extract_name, extract(store.read_staged(merged)), partition_by)
-        for extract_name, extract in (extracts or {}).items()
-    ]
-    store.publish(replace=[merged, *derived], partitions=touched, write_id=write_id)
+    """Merge ``changes`` into an existing index, unless ``write_id`` has been published before."""
+    store.publish(replace=[stage_upsert(store, name, changes, partition_by, combine)], write_id=write_id)
 
 
 def overwrite_by(*keys: str) -> Combine:
     """A changed row takes the place of the stored row with the same keys. Null keys match."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(*[F.col(key).alias(f"changed_{key}") for key in keys])
-        same = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-        return stored.join(changed, same, "left_anti").unionByName(changes)
+        return attach(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
     return combine
 
@@ -65,9 +60,18 @@ def add_up_by(*keys: str) -> Combine:
 
 
 def merge_totals(
-    store: IndexStore, name: str, totals: DataFrame, keys: Sequence[str], partition_by: str, merge_id: str
+    store: IndexStore,
+    name: str,
+    totals: DataFrame,
+    keys: Sequence[str],
+    partition_by: str,
+    merge_id: str,
+    append: Iterable[Staged] = (),
 ) -> None:
-    """Add ``totals`` to an index once per ``merge_id``, noting which merge created and which last changed each row."""
+    """Add ``totals`` to an index once per ``merge_id``, noting which merge created and which last changed each row.
+
+    The rows in ``append`` become visible in the same step, and also just once.
+    """
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         is_new = F.col("changed_by") == merge_id
@@ -78,9 +82,12 @@ def merge_totals(
             F.max_by("changed_by", is_new).alias("changed_by"),
         )
 
+    write_id = WriteId(f"{name}/{merge_id}")
+    if store.has_published(write_id):
+        return
     changes = totals.withColumns({"created_by": F.lit(merge_id), "changed_by": F.lit(merge_id)})
     store.create(name, changes.schema)
-    upsert(store, name, changes, partition_by, combine, WriteId(f"{name}/{merge_id}"))
+    store.publish(append, [stage_upsert(store, name, changes, partition_by, combine)], write_id)
 
 
 def with_outcome(merged: DataFrame, merge_id: str) -> DataFrame:
@@ -95,12 +102,15 @@ def stage_unseen(
     """`IndexStore.stage_routed` for one copy of each row whose key none of those indices holds yet.
 
     Copies of a row are equal in all columns, so an earlier copy can only lie in the same partition. The stored rows
-    thus serve as the memory of what was seen: no state grows, and no copy is too late to be recognised.
+    thus serve as the memory of what was seen: no state grows, and no copy is too late to be recognised. Of those
+    partitions only the key is read, and files whose keys all lie outside the offered range are skipped.
     """
-    with cached(drop_copies(rows, key)) as offered:
-        touched = partitions_of(offered, partition_by)
-        seen = reduce(DataFrame.union, [store.read(name, touched).select(key) for name in columns])
-        return store.stage_routed(offered.join(seen, key, "left_anti"), route, columns, partition_by)
+    offered, found = materialize_measuring(
+        drop_copies(rows, key), touched=partitions_in(partition_by), lowest=F.min(key), highest=F.max(key)
+    )
+    stored = reduce(DataFrame.union, [store.read(name, set(found["touched"])).select(key) for name in columns])
+    seen = stored.where(F.col(key).between(found["lowest"], found["highest"]))
+    return store.stage_routed(offered.join(seen, key, "left_anti"), route, columns, partition_by)
 
 
 def _sums(rows: DataFrame, keys: Sequence[str]) -> list[Column]:

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.session import materialize, runs_in_one_process
+from quayside.session import materialize_measuring, runs_in_one_process
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ class Warehouse:
         A task that commits and then loses its executor is run again and inserts its rows twice. The load is
         therefore counted in the warehouse, and repeated if the count is off.
         """
-        rows = materialize(rows)
-        expected = rows.count()
+        rows, measured = materialize_measuring(rows, size=F.count("*"))
+        expected = measured["size"]
         for _ in range(attempts):
             self._load(table, rows, column_types)
             (found,) = self._single_row(f"SELECT COUNT(*) AS n FROM {table}")
@@ -76,4 +77,5 @@ def embedded_warehouse(spark: SparkSession) -> Warehouse:
         raise RuntimeError(f"Executors on a cluster cannot reach an embedded database; set {URL_SETTING}.")
     # Derby would otherwise write a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    # It cannot compare unbounded text, so filters are left to Spark.
+    return Warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"pushDownPredicate": "false"})

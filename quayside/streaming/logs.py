@@ -11,7 +11,7 @@ from quayside.functions.times import day_of
 from quayside.plans.logs.severity import is_error
 from quayside.sources.store import IndexStore, WriteId
 from quayside.sources.topics import open_topic
-from quayside.sources.upserts import add_up_by, upsert
+from quayside.sources.upserts import add_up_by, stage_upsert
 from quayside.streaming.runner import start_job
 
 WINDOW_COUNTS = "window_counts"
@@ -53,6 +53,8 @@ def watch_error_rate(
     store.create(ALERTS, alerts(counts(lines)).schema)
 
     def publish(batch: DataFrame, write_id: WriteId) -> None:
-        upsert(store, WINDOW_COUNTS, counts(batch), "day", add_up_by(*keys), write_id, extracts={ALERTS: alerts})
+        windows = stage_upsert(store, WINDOW_COUNTS, counts(batch), "day", add_up_by(*keys))
+        raised = store.stage(ALERTS, alerts(store.read_staged(windows)), "day", replacing=windows.partitions)
+        store.publish(replace=[windows, raised], write_id=write_id)
 
     return start_job(lines, store, progress, publish, every)

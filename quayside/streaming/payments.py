@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.numbers import sum_money
-from quayside.functions.times import day_of
+from quayside.functions.times import day_of, shifted
 from quayside.operators.spans import merge_spans, slot_spans
 from quayside.plans.payments.models import load_model, score
-from quayside.sources.store import IndexStore, WriteId
+from quayside.sources.store import IndexStore, WriteId, partitions_in
 from quayside.sources.topics import open_topic
 from quayside.sources.upserts import stage_unseen
 from quayside.streaming.runner import declare_indices, start_job
@@ -36,8 +36,8 @@ def raise_fraud_alerts(
     """
     payments = open_topic(spark, source).stream_rows("payments").withColumn("day", day_of(F.col("ts")))
     scored = score(payments, load_model(spark, model))
-    alert_columns = [*_PAYMENT, "probability", "day"]
-    columns = {SCORES: [*alert_columns, "prediction"], QUARANTINE: payments.columns}
+    alert_columns = [*_PAYMENT, "probability"]
+    columns = {SCORES: [*alert_columns, "prediction", "day"], QUARANTINE: payments.columns}
     route = F.when(F.isnull("probability"), QUARANTINE).otherwise(SCORES)
     store = IndexStore(spark, output)
     declare_indices(store, scored, {**columns, ALERTS: alert_columns})
@@ -45,7 +45,7 @@ def raise_fraud_alerts(
     def append(batch: DataFrame, write_id: WriteId) -> None:
         staged = stage_unseen(store, batch, "tx_id", "day", route, columns)
         alerts = store.read_staged(staged[SCORES]).where("prediction").select(*alert_columns)
-        store.publish(append=[*staged.values(), store.stage(ALERTS, alerts, "day")], write_id=write_id)
+        store.publish(append=[*staged.values(), store.stage(ALERTS, alerts)], write_id=write_id)
 
     return start_job(scored, store, progress, append, every)
 
@@ -63,7 +63,7 @@ def detect_bursts(
     """Keep a table of bursts: sessions of at least ``min_payments`` by one user, at most ``pause`` apart.
 
     A late payment may extend an old session or join two, which rules out a watermark. So all sessions are kept in a
-    stored table, filed under the day on which they end, and a batch rewrites the days from its oldest payment on.
+    stored table, filed under the day on which they end, and a batch rewrites only the days that it can change.
     """
     feed = open_topic(spark, source).stream_rows("payments").where(F.isnotnull("user_id"))
     payments = feed.select(*_PAYMENT, day_of(F.col("ts")).alias("day"))
@@ -83,12 +83,23 @@ def detect_bursts(
         new = stage_unseen(store, batch, "tx_id", "day", F.lit(COUNTED), {COUNTED: payments.columns})[COUNTED]
         if not new.rows:
             return
-        earliest = (datetime.fromisoformat(min(new.partitions)) - pause).date().isoformat()
-        days = {day for day in store.partitions(SESSIONS) if day >= earliest}
+        days = new.partitions | _neighbouring_days(store, new.partitions, pause)
         pieces = store.read(SESSIONS, days).drop("day").unionByName(spans(store.read_staged(new)))
         merged = merge_spans(pieces, "user_id", pause, F.sum("n").alias("n"), sum_money("total").alias("total"))
-        sessions = store.stage(SESSIONS, filed(merged), "day")
-        bursts = store.stage(BURSTS, store.read_staged(sessions).where(F.col("n") >= min_payments), "day")
-        store.publish(append=[new], replace=[sessions, bursts], partitions=days, write_id=write_id)
+        sessions = store.stage(SESSIONS, filed(merged), "day", replacing=days)
+        busy = store.read_staged(sessions).where(F.col("n") >= min_payments)
+        bursts = store.stage(BURSTS, busy, "day", replacing=days)
+        store.publish(append=[new], replace=[sessions, bursts], write_id=write_id)
 
     return start_job(payments, store, progress, extend_sessions, every)
+
+
+def _neighbouring_days(store: IndexStore, days: set[str], pause: timedelta) -> set[str]:
+    """The other days that have a session which comes within ``pause`` of one of ``days``."""
+    earliest = (datetime.fromisoformat(min(days)) - pause).date().isoformat()
+    candidates = {day for day in store.partitions(SESSIONS) - days if day >= earliest}
+    if not candidates:
+        return set()
+    first, last = day_of(shifted(F.col("started_at"), -pause)), day_of(shifted(F.col("ended_at"), pause))
+    comes_near = F.exists(F.lit(sorted(days)).cast("array<date>"), lambda day: day.between(first, last))
+    return set(store.read(SESSIONS, candidates).where(comes_near).agg(partitions_in("day")).first()[0])

@@ -19,9 +19,8 @@ START = datetime(2025, 3, 9)
 
 STATES = ["CA"] * 6 + ["TX", "NV", "ca", " CA", "CA ", "", None, "null", "Ñu", "ß", "😀", "\uffee", "a/b=c%", "x" * 300]
 COLORS = ["Red", "Red", "red", "RED", "Blue", "", None, 'a "b", c', "back\\slash", "CA", "weiß", "WEISS", "%s"]
-COUNT_TEXTS = ["1", "7", "7", " 8 ", "+3", "-4", "007", "", "  ", "7.0", "1e3", "1_000", "abc", "\t5", "٣", "-", "5f"] + [
-    str(number) for number in (INT_MAX, INT_MAX + 1, -INT_MAX - 1, -INT_MAX - 2, 2**63 - 1, 2**63)
-]
+COUNT_TEXTS = ["1", "7", "7", " 8 ", "+3", "-4", "007", "", "  ", "7.0", "1e3", "1_000", "abc", "\t5", "٣", "-", "5f"]
+COUNT_TEXTS += [str(number) for number in (INT_MAX, INT_MAX + 1, -INT_MAX - 1, -INT_MAX - 2, 2**63 - 1, 2**63)]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -53,9 +52,10 @@ def tally_lines(random: Random) -> list[tuple]:
         return [",".join(cell(random.choice(pool)) for pool in pools) for _ in range(size)]
 
     strays = ["", "   ", "\t", ",,", "# note", "CA", "CA,Red", "CA,Red,1,x,y,z,w", "State,Color,Count"]
+    weights = ["1.5", ".5", "2.", "1E5", ""]
     files = {
         -5: ["", "  ", "State,Color,Count", *records([STATES, COLORS, COUNT_TEXTS], 150), *strays],
-        1: ['"Count",Weight,State,"Color"', *records([COUNT_TEXTS, ["1.5", ".5", "2.", "1E5", ""], STATES, COLORS], 60)],
+        1: ['"Count",Weight,State,"Color"', *records([COUNT_TEXTS, weights, STATES, COLORS], 60)],
         2: ["State,Color,Count", *records([STATES, COLORS, ["1", "2", str(INT_MAX)]], 40)],
         3: ["State,Color,Count"],
         4: ["", " "],
@@ -86,8 +86,10 @@ def _prose(random: Random) -> str | None:
 
 
 def raw_docs(random: Random) -> list[tuple]:
-    numbers = [None, "", "1.5", " -2 ", ".5", "5.", "1e2", "1E-50", "3.4e38", "4e39", "NaN", "Infinity", "2.5f", "1,5", "."]
-    times = [None, "", " 2024 ", "2024-11", "2024-02-29", "2023-02-29", "2024-13", "2024-2-3", "20241105", "0", "-1", "+1"]
+    numbers = [None, "", "1.5", " -2 ", ".5", "5.", "1e2", "1E-50", "3.4e38", "4e39"]
+    numbers += ["NaN", "Infinity", "2.5f", "1,5", "."]
+    times = [None, "", " 2024 ", "2024-11", "2024-02-29", "2023-02-29", "2024-13", "2024-2-3"]
+    times += ["20241105", "0", "-1", "+1"]
     times += ["2025-03-09T02", "2025-03-09T02:30Z", "2024-12-31T23:59:59.999999999-03:00", "2024-01-01T00:10+05:30"]
     times += ["2024-01-01T24:00", "2024-01-01T10:00:60", "2024-01-01 10:00", "2024-01-01Z", "2024-01-01T", "2024\n"]
     times += ["1582-10-10", "2024-05-09T10-01:00", "1741487400000", "9" * 13, "9" * 14, "2024-01-01T10:00:00.5"]
@@ -109,16 +111,19 @@ def readings(random: Random) -> list[tuple]:
     names = ["hot"] * 5 + ["Hot", "swapped", "open", "nan", "câmara 😀", 'q"\\\n', "", "unregistered", None]
     temperatures = [5.0, 9.5, 10.0, 15.25, 20.0, 20.1, 25.0, 1 / 3, -0.0, 1e5, None, NAN, INF, -INF]
     hour, week = timedelta(hours=1), timedelta(days=7)
-    delays = [timedelta(0)] * 8 + [sign * span + extra * MICROSECOND for sign in (1, -1) for span in (hour, week) for extra in (0, sign)]
-    places = [(12.4, 34.6), (12.6, 34.4), (13.1, 35.2), (12.9, 34.9), (0.0, 0.0), (-0.1, -0.1), (90.0, 180.0), (90.0, -180.0)]
-    places += [(-12.4, -145.4), (90.1, 0.0), (NAN, 1.0), (None, 1.0), (None, None), None]
+    delays = [timedelta(0)] * 8
+    delays += [sign * span + extra * MICROSECOND for sign in (1, -1) for span in (hour, week) for extra in (0, sign)]
+    places = [(12.4, 34.6), (12.6, 34.4), (13.1, 35.2), (12.9, 34.9), (0.0, 0.0), (-0.1, -0.1), (90.0, 180.0)]
+    places += [(90.0, -180.0), (-12.4, -145.4), (90.1, 0.0), (NAN, 1.0), (None, 1.0), (None, None), None]
     rows, received = [], START
     for reading_id in range(700):
         received += random.choice([timedelta(0)] * 6 + [timedelta(minutes=15)] * 12 + [6 * hour])
         ts = random.choice([received - random.choice(delays)] * 20 + [None, datetime(2000, 1, 1)])
-        rows.append((2**62 - reading_id, random.choice(names), random.choice(temperatures), ts, received, random.choice(places)))
+        name, temperature, place = map(random.choice, (names, temperatures, places))
+        rows.append((2**62 - reading_id, name, temperature, ts, received, place))
     rows += [(1, "single", 1.0, START, START, None), (2, "flat", 0.1, START, START, None)]
-    rows += [(3, "flat", 0.1, START + 6 * hour, START + 6 * hour, None), (4, None, None, None, received + 6 * hour, None)]
+    rows += [(3, "flat", 0.1, START + 6 * hour, START + 6 * hour, None)]
+    rows += [(4, None, None, None, received + 6 * hour, None)]
     return _with_copies(random, rows)
 
 
@@ -165,10 +170,12 @@ def topic_messages(random: Random) -> list[tuple]:
         b'{"id": 1, "name": "a", "temperature": [1]}',
     ]
     rows = []
-    for topic, partition, offset in [("t", 0, -70), ("t", 1, 2**40), ("T", 0, 0), ("a/b é", 7, 60), ("", 0, 5), ("12", 0, 1)]:
+    starts = [("t", 0, -70), ("t", 1, 2**40), ("T", 0, 0), ("a/b é", 7, 60), ("", 0, 5), ("12", 0, 1)]
+    for topic, partition, offset in starts:
         for _ in range(300 if (topic, partition) == ("t", 0) else 60):
             offset += random.choice([1] * 20 + [2, 64, 65])
-            rows.append((topic, partition, offset, START + timedelta(hours=random.randrange(50)), random.choice(payloads)))
+            appended_at = START + timedelta(hours=random.randrange(50))
+            rows.append((topic, partition, offset, appended_at, random.choice(payloads)))
     return [*rows, ("silent", 0, 0, START, None)]
 
 
@@ -191,7 +198,8 @@ def payments(random: Random) -> list[tuple]:
     steps = [0 * minutes] * 30 + [minutes] * 12 + [5 * minutes] * 4 + [timedelta(days=1)]
     amounts = [Decimal(text) for text in ("10.00", "10.01", "12.50", "0.00", "-3.00") * 8 + ("9999999999.99",)] + [None]
     usual = [0.5, -1.0, 0.25, 0.0, 1.0, 2.0]
-    signals = [usual, [3.0, 0, 0, 0, 0, 0], [3.5, 0, 0, 0, 0, 0], [3e38] * 6, [-3e38] * 6, None, [], usual[:5], [*usual, 1.0]]
+    signals = [usual, [3.0, 0, 0, 0, 0, 0], [3.5, 0, 0, 0, 0, 0], [3e38] * 6, [-3e38] * 6]
+    signals += [None, [], usual[:5], [*usual, 1.0]]
     signals += [[odd, *usual[1:]] for odd in (None, NAN, INF)]
     rows, ts = [], START
     for tx_id in random.sample(range(900), 900):
@@ -200,8 +208,8 @@ def payments(random: Random) -> list[tuple]:
         handset = random.choice([None, "", f"h{user}", f"h{(user or 0) + 1}"])
         memo = random.choice([_prose(random), "URGENT, transfer; urgent urgent_transfer", "transfer urgent"])
         label = random.choice([None, True, False, False])
-        channel = random.choice(["web", None])
-        rows.append((tx_id, user, ts, random.choice(amounts), "CA", channel, handset, memo, random.choice(signals), label))
+        channel, amount, features = map(random.choice, (["web", None], amounts, signals))
+        rows.append((tx_id, user, ts, amount, "CA", channel, handset, memo, features, label))
     steady = [START + place * 5 * minutes + place // 6 * MICROSECOND for place in range(12)]
     rows += [(1000 + place, 7, ts, Decimal("0.10"), *[None] * 6) for place, ts in enumerate(steady)]
     return _with_copies(random, rows)
@@ -211,7 +219,8 @@ def app_logs(random: Random) -> list[tuple]:
     severities = ["INFO"] * 6 + ["ERROR", " error ", "Fatal", "warning", "WARN", "", " ", None, "ERRORS", "\tERROR"]
     messages = ["GET /v1/basket/42?page=2 200", "GET /1/2/2fa/3/ 503", "PUT / 599", "GET /a?b?/7 600", "GET //7 404"]
     messages += ["get /a 200", "GET /a 200\n", " GET /a 200", "GET /a b 200", "GET /a 2000", "GET /٣ 200", "", None]
-    messages += ["read_timeout after 30 ms", " TIMEOUT 7 \n\tat a.b(line 3)", "timeouts 12", "\nfirst line empty", "é\r\n1"]
+    messages += ["read_timeout after 30 ms", " TIMEOUT 7 \n\tat a.b(line 3)", "timeouts 12"]
+    messages += ["\nfirst line empty", "é\r\n1"]
     pools = [["h1", "h1", "h2", "H1", "", None], ["api", "api", "db", "", None], severities, messages]
     pools += [[None, 0.0, 1.5, 1.5, 20.0, 999.9, -1.0, NAN, INF], ["t1"] * 6 + [*"abcdefghij", "", None]]
     rows, ts = [], START + timedelta(hours=1.9)

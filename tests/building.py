@@ -1,28 +1,43 @@
-"""Writing the rows of a test to disk as tables and files."""
+"""Turning the rows of a test into DataFrames, tables and files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.sources.tables import SCHEMAS, table_path
 
+Rows = Iterable[tuple | dict]
+"""A row that is given as a dict may leave out its null columns."""
 
-def write_rows(path: Path, table: str, rows: Iterable[tuple | dict]) -> str:
-    """Write one Parquet file with the table's schema. A row given as a dict may leave out its null columns."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
+    """The rows with the given columns, or with those of the table that ``schema`` names."""
+    columns = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(columns, rows), columns)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function gives for each value. The shuffle keeps Spark from working that out while planning."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(1)
+    return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
+
+
+def write_rows(path: Path, table: str, rows: Rows) -> str:
+    """Write one Parquet file with the table's schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
     return str(path)
 
 
-def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+def write_tables(folder: Path, **tables: Rows) -> str:
     """Write a folder of tables."""
     for table, rows in tables.items():
         write_rows(Path(table_path(str(folder), table)), table, rows)
@@ -35,3 +50,9 @@ def write_files(folder: Path, **texts: str) -> str:
     for name, text in texts.items():
         (folder / f"{name}.csv").write_bytes(text.encode())
     return str(folder)
+
+
+def _arrow_table(columns: str, rows: Rows) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)

@@ -48,6 +48,12 @@ def assert_rows(result: DataFrame, expected: Iterable) -> None:
     assert len(found) == len(wanted), f"surplus: {found[len(wanted):][:3]}, missing: {wanted[len(found):][:3]}"
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that Spark settled on while computing the result."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

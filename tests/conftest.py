@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from quayside.session import build_session, session_setting
+from quayside.session import build_session, session_settings
 from quayside.sources.store import IndexStore
 from quayside.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
@@ -18,8 +20,12 @@ from tests.building import write_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A zone with daylight saving time shows up any step that treats the tables' UTC times as local ones.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("quayside tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -51,11 +57,36 @@ def store(spark, tmp_path) -> IndexStore:
     return IndexStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def log(caplog) -> pytest.LogCaptureFixture:
+    """What the jobs report."""
+    caplog.set_level(logging.INFO, "quayside")
+    return caplog
+
+
+@pytest.fixture
+def crash_on_publish(monkeypatch) -> Callable[[], AbstractContextManager]:
+    """Gives a block in which a job has to die at the worst moment: its rows are written but not yet published."""
+    publish = IndexStore.publish
+
+    def crash(store, append=(), replace=(), write_id=None) -> None:
+        append, replace = list(append), list(replace)
+        if any(staged.rows for staged in append + replace):
+            raise ConnectionError("crashed before publishing")
+        publish(store, append, replace, write_id)
+
+    @contextmanager
+    def block() -> Iterator[None]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before publishing"):
+            patch.setattr(IndexStore, "publish", crash)
+            yield
+
+    return block
+
+
 @pytest.fixture
 def many_tasks(spark) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that a few rows are spread over tasks as many would be."""
-    with (
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        session_setting(spark, "spark.sql.shuffle.partitions", "13"),
-    ):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    with session_settings(spark, settings):
         yield

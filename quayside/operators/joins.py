@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A join side is marked for broadcast only after it was measured to be at most this large.
+BROADCAST_LIMIT_BYTES = 256 * 1024**2
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of ``per_key``, which has one row for each key, to ``rows``. Null keys match each other.
+
+def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of ``figures``, which has one row for each key, to ``rows``. Null keys match each other.
 
     This stands in for a window over the key, which would put all rows of a hot key in one task. Spark broadcasts
-    ``per_key`` if it turns out small, and otherwise splits the hot key among tasks as a skewed join. It does the
+    ``figures`` if it turns out small, and otherwise splits the hot key among tasks as a skewed join. It does the
     latter only if both sides come straight from a shuffle. The null-safe condition sees to that as well: it joins on
     derived keys, for which the partitioning left by an earlier ``groupBy`` is of no use.
     """
     aliases = {key: f"_attached_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+    return rows.join(figures.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

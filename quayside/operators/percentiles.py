@@ -10,17 +10,45 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
 from quayside.operators.ranking import with_running_totals
+from quayside.operators.skew import per_key
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """The keys, ``n`` and one linearly interpolated percentile per entry of ``fractions`` (name → 0 to 1).
+def exact_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """The key, ``n`` and one linearly interpolated percentile per entry of ``fractions`` (name → 0 to 1).
 
-    Spark's own ``percentile`` holds all distinct values of a key in the memory of one task. Here the values are
-    counted and their positions come from a running total, so a key of any size is spread over the cluster.
+    Spark's own ``percentile`` holds all distinct values of a key in the memory of one task, so it is used only for
+    keys of ordinary size.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    placed = with_running_totals(histogram, keys, [value], _through=F.col("_rows"))
-    sizes = placed.groupBy(*keys).agg(F.sum("_rows").alias("n"))
+    in_memory = F.percentile(value, list(fractions.values()))
+    return per_key(
+        rows.where(F.col(value).isNotNull()),
+        key,
+        ordinary=lambda part: _as_columns(part, [key], value, in_memory, fractions),
+        hot=lambda part: _by_position(part, key, value, fractions),
+    )
+
+
+def approximate_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], rank_error: float = 0.001
+) -> DataFrame:
+    """`exact_percentiles` in one pass: each result is a value of the key, at most ``rank_error * n`` places off."""
+    estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
+    return _as_columns(rows, keys, value, estimates, fractions)
+
+
+def _as_columns(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Column, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Aggregate to an array of percentiles, and give each its own column."""
+    groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), percentiles.alias("percentiles"))
+    return groups.select(*keys, "n", *[F.col("percentiles")[at].alias(name) for at, name in enumerate(fractions)])
+
+
+def _by_position(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Count each value and take its positions from a running total, which spreads a key over the cluster."""
+    histogram = rows.groupBy(key, value).agg(F.count("*").alias("_rows"))
+    placed = with_running_totals(histogram, [key], [value], _through=F.col("_rows"))
+    sizes = placed.groupBy(key).agg(F.sum("_rows").alias("n"))
 
     def value_at(position: Column) -> Column:
         covers = (F.col("_through") - F.col("_rows") <= position) & (position < F.col("_through"))
@@ -32,13 +60,4 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
         return below + (above - below) * (position - F.floor(position))
 
     percentiles = [percentile(fraction).alias(name) for name, fraction in fractions.items()]
-    return attach(placed, sizes, keys).groupBy(*keys, "n").agg(*percentiles)
-
-
-def approximate_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], rank_error: float = 0.001
-) -> DataFrame:
-    """`exact_percentiles` in one pass: each result is a value of the key, at most ``rank_error * n`` places off."""
-    estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
-    groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), estimates.alias("estimates"))
-    return groups.select(*keys, "n", *[F.col("estimates")[at].alias(name) for at, name in enumerate(fractions)])
+    return attach(placed, sizes, [key]).groupBy(key, "n").agg(*percentiles)

@@ -42,19 +42,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "latest.*").select(*rows.columns)
 
 
-def with_running_totals(
+def with_windowed_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
     """Add, for each named amount, its sum over the key's rows up to and including this one.
 
-    ``order`` has to be unique within a key, and amounts must not be null. The result is that of a window over the
-    key, but no task gets more than an even slice of the rows. They are range-partitioned on key and order, summed
-    within each slice, and then raised by what their key gathered in earlier slices.
+    ``order`` has to be unique within a key, and amounts must not be null. All rows of a key meet in one task.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in amounts.items()})
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """`with_windowed_totals` for keys of any size: no task gets more than an even slice of the rows.
+
+    They are range-partitioned on key and order, summed within each slice, and then raised by what their key gathered
+    in earlier slices.
     """
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    # Left to itself, the window would hash the slices and give some tasks several of them.
+    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
     # The slice boundaries come from a sample, so they are fixed on disk before the slices are read twice.
-    local = materialize(sliced.withColumns({name: F.sum(value).over(within_slice) for name, value in amounts.items()}))
+    local = materialize(with_windowed_totals(one_per_task, [_SLICE, *keys], order, **amounts))
 
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = local.groupBy(_SLICE, *keys).agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
@@ -73,24 +84,26 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column], few_rows: int = FEW_ROWS) -> DataFrame:
-    """All rows with their ``rank``. They are counted first, and spread over the cluster unless they are few."""
+    """All rows with their 64-bit ``rank``. They are counted first, and spread over the cluster unless they are few."""
     rows, found = materialize_measuring(rows, size=F.count("*"))
     if found["size"] <= few_rows:
-        return top_k(rows, order, found["size"])
-    return with_row_number(rows, [], order, "rank").withColumn("rank", F.col("rank").cast("int"))
+        return top_k(rows, order, found["size"]).withColumn("rank", F.col("rank").cast("bigint"))
+    return with_row_number(rows, [], order, "rank")
 
 
 def flag_highest(rows: DataFrame, score: str, row_id: str, share: Fraction, name: str) -> DataFrame:
     """Add a flag that is true for exactly ``share`` of the rows, rounded up: those with the highest non-null score.
 
     Ties go to the lower ``row_id``. A quantile sketch gives a score that is certain to lie at or below the cut, so
-    only the few rows from there up have to be numbered. ``rows`` is read several times.
+    only the few rows from there up have to be ranked.
     """
     safe_quantile = max(0.0, 1 - float(share) - 2 / _QUANTILE_ACCURACY)
-    total, floor = rows.agg(F.count("*"), F.percentile_approx(score, safe_quantile, _QUANTILE_ACCURACY)).first()
-    candidates = rows.where(F.col(score) >= F.lit(floor)).select(score, row_id)
-    numbered = with_row_number(candidates, [], largest_first(score, row_id), "_place")
-    last = numbered.where(F.col("_place") == math.ceil(total * share)).first()
+    rows, found = materialize_measuring(
+        rows, size=F.count("*"), floor=F.percentile_approx(score, safe_quantile, _QUANTILE_ACCURACY)
+    )
+    candidates = rows.where(F.col(score) >= F.lit(found["floor"])).select(score, row_id)
+    ranked = with_rank(candidates, largest_first(score, row_id))
+    last = ranked.where(F.col("rank") == math.ceil(found["size"] * share)).first()
     if last is None:
         return rows.withColumn(name, F.lit(False))
     wins_tie = (F.col(score) == last[score]) & (F.col(row_id) <= last[row_id])

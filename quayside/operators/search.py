@@ -15,7 +15,7 @@ from quayside.operators.columns import on_all_cores, with_computed_once
 from quayside.operators.joins import overall
 from quayside.operators.mapping import mapping_of
 from quayside.operators.ranking import top_k
-from quayside.session import materialize
+from quayside.session import materialize_measuring
 
 # How quickly repeats of a term stop counting, and how much a long document is discounted.
 K1 = 1.2
@@ -78,20 +78,13 @@ def most_relevant(documents: DataFrame, doc_id: str, field: str, query: str, siz
     """
     terms = sorted(set(query_tokens(query)))
     analyzed = with_computed_once(documents, "terms", tokens(F.col(field))).where(F.size("terms") > 0)
-    counts = [F.size("terms") - F.size(F.array_remove("terms", term)) for term in terms]
-    profiles = materialize(
-        analyzed.select(doc_id, F.size("terms").alias("length"), F.array(*counts).cast("array<int>").alias("tf"))
+    counts = {f"tf_{at}": F.size("terms") - F.size(F.array_remove("terms", term)) for at, term in enumerate(terms)}
+    profiles, corpus = materialize_measuring(
+        analyzed.withColumns({"length": F.size("terms"), **counts}).select(doc_id, "length", *counts),
+        documents=F.count("*"),
+        mean_length=F.avg("length"),
+        **{tf: F.count(F.when(F.col(tf) > 0, True)) for tf in counts},
     )
-    places = range(len(terms))
-    corpus = F.struct(
-        F.count("*").alias("documents"),
-        F.avg("length").alias("mean_length"),
-        F.array(*[F.count_if(F.col("tf")[at] > 0) for at in places]).alias("df"),
-    )
-    weights = [
-        bm25(F.col("tf")[at], F.col("length"), F.col("df")[at], F.col("documents"), F.col("mean_length"))
-        for at in places
-    ]
-    hits = profiles.where(F.array_max("tf") > 0).withColumn("corpus", overall(profiles, corpus))
-    scored = hits.select("*", "corpus.*").select(doc_id, sum(weights, F.lit(0.0)).alias("score"))
-    return best_scored(scored, doc_id, size)
+    sizes = F.lit(corpus["documents"]), F.lit(corpus["mean_length"])
+    score = sum((bm25(F.col(tf), F.col("length"), F.lit(corpus[tf]), *sizes) for tf in counts), F.lit(0.0))
+    return best_scored(profiles.select(doc_id, score.alias("score")).where(F.col("score") > 0), doc_id, size)

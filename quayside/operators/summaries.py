@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import attach, with_share
+from quayside.operators.joins import with_share
 from quayside.operators.ranking import largest_first, top_k_per_key
-from quayside.session import materialize
+from quayside.session import materialize, materialize_measuring
 
 
 def totals_of(measure: str) -> list[Column]:
@@ -38,8 +38,13 @@ def breakdowns(rows: DataFrame, dimensions: Mapping[str, Column], *aggregates: C
 
 def count_breakdowns(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``(dimension, label, documents, distinct_values)``: rows per value of each field, and its number of values."""
-    groups = materialize(breakdowns(rows, {field: F.col(field) for field in fields}, F.count("*").alias("documents")))
-    return attach(groups, groups.groupBy("dimension").agg(F.count("*").alias("distinct_values")), ["dimension"])
+    is_of = {field: F.col("dimension") == field for field in fields}
+    groups, sizes = materialize_measuring(
+        breakdowns(rows, {field: F.col(field) for field in fields}, F.count("*").alias("documents")),
+        **{field: F.count(F.when(is_of[field], True)) for field in fields},
+    )
+    size = F.coalesce(*[F.when(is_of[field], sizes[field]) for field in fields])
+    return groups.withColumn("distinct_values", size.cast("bigint"))
 
 
 def drill_down(rows: DataFrame, outer: str, inner: str, size: int, measure: str = "count") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -54,10 +55,12 @@ def load_documents(spark: SparkSession, input_folder: str, output: str) -> LoadC
 
 def append_documents(documents: DataFrame, store: IndexStore) -> LoadCounts:
     """Append by the mapping that the index was created with. Rejects keep their ``raw`` values and ``errors``."""
+    started = time.monotonic()
     conforming, rejects = _stage(documents, store)
     store.publish(append=[conforming, rejects])
-    logger.info("Indexed %d documents and quarantined %d", conforming.rows, rejects.rows)
-    return LoadCounts(conforming.rows, rejects.rows)
+    counts = LoadCounts(conforming.rows, rejects.rows)
+    logger.info("Loaded documents: %s", counts.describe(time.monotonic() - started))
+    return counts
 
 
 def replace_if_clean(documents: DataFrame, store: IndexStore) -> Replacement:

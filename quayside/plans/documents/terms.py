@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import query_tokens
 from quayside.operators.joins import attach, overall
 from quayside.operators.search import best_scored, bm25, postings
-from quayside.sources.shards import SHARD, look_up, with_shard
+from quayside.sources.shards import SHARD, look_up, stage_sharded
 from quayside.sources.store import IndexStore
 
 POSTINGS = "postings"
@@ -17,8 +17,7 @@ CORPUS = "corpus"
 
 def build_term_index(documents: DataFrame, field: str, store: IndexStore, shards: int = 16) -> None:
     """Replace the index with the postings of a text field, sharded and sorted by term, and the size of the corpus."""
-    sharded = with_shard(postings(documents, "doc_id", field), "term", shards)
-    entries = store.stage(POSTINGS, sharded, SHARD, sort_by="term")
+    entries = stage_sharded(store, POSTINGS, postings(documents, "doc_id", field), "term", shards, sort=True)
     lengths = store.read_staged(entries).select("doc_id", "doc_length").distinct()
     corpus = store.stage(CORPUS, lengths.agg(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length")))
     store.publish(replace=[entries, corpus])
@@ -39,4 +38,5 @@ def search_term_index(store: IndexStore, query: str, size: int = 10) -> DataFram
 
 
 def _with_document_frequency(entries: DataFrame) -> DataFrame:
-    return attach(entries.drop(SHARD), entries.groupBy("term").agg(F.count("*").alias("df")), ["term"])
+    # As the left side of an outer join, the postings are never broadcast, however well they compress.
+    return attach(entries.drop(SHARD), entries.groupBy("term").agg(F.count("*").alias("df")), ["term"], "left")

@@ -7,6 +7,7 @@ Equal records are separate facts, so nothing here removes repeats by content.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -48,6 +49,12 @@ class LoadCounts:
     indexed: int
     rejected: int
 
+    def describe(self, seconds: float) -> str:
+        """The key figures of a load that took this long, for its log."""
+        error_rate = self.rejected / max(self.indexed + self.rejected, 1)
+        speed = f"in {seconds:.1f} s, {self.indexed / seconds:,.0f} documents per second"
+        return f"{self.indexed} indexed and {self.rejected} rejected ({error_rate:.1%}) {speed}"
+
 
 def create_fact_index(store: IndexStore, traced_to: DataFrame | None = None) -> bool:
     """Create the index unless it exists. With ``traced_to``, documents also keep the ``file_id`` that it has."""
@@ -65,13 +72,15 @@ def load_facts(files: CsvFiles, store: IndexStore, write_id: WriteId | None = No
 
     Nothing is published unless the two add up to the number of records in the files.
     """
+    started = time.monotonic()
     documents, rejects = _stage_load(files, store)
     read = files.record_count
     if read != documents.rows + rejects.rows:
         raise LoadCheckError(f"Read {read} records, but indexed {documents.rows} and rejected {rejects.rows}")
     store.publish(append=[documents, rejects], write_id=write_id)
-    logger.info("Read %d records: %d indexed, %d rejected", read, documents.rows, rejects.rows)
-    return LoadCounts(documents.rows, rejects.rows)
+    counts = LoadCounts(documents.rows, rejects.rows)
+    logger.info("Read %d records: %s", read, counts.describe(time.monotonic() - started))
+    return counts
 
 
 def load_and_facet(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
@@ -172,7 +181,8 @@ def reconcile(files: CsvFiles, store: IndexStore, fail_if_empty: bool = False) -
         raise LoadCheckError(f"No document was indexed in {store.location}")
     per_file = files.files().select("file_id", F.col("records").alias("records_read"))
     per_file = with_rows_per_file(per_file, documents, "written")
-    per_file = with_rows_per_file(per_file, store.read(QUARANTINE), "rejected")
+    rejects = store.read(QUARANTINE) if store.exists(QUARANTINE) else documents.limit(0)
+    per_file = with_rows_per_file(per_file, rejects, "rejected")
     balanced = F.col("records_read") == F.col("written") + F.col("rejected")
     return per_file.withColumn("passed", (F.col("written") > 0) & balanced)
 

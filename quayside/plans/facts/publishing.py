@@ -66,7 +66,8 @@ class RunReport:
 
 def ranked_summary(facts: DataFrame, key: str) -> DataFrame:
     """The totals of every value of ``key``, with its ``rank`` by ``total_count``."""
-    return with_rank(summarize(facts, [key]), largest_first("total_count", key))
+    ranked = with_rank(summarize(facts, [key]), largest_first("total_count", key))
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def aggregate_and_publish(spark: SparkSession, input_folder: str, output: str) -> RunReport:

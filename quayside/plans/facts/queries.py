@@ -18,7 +18,7 @@ from quayside.session import materialize_measuring, scratch_folder
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.ledger import FILES_PER_STEP
 from quayside.sources.search_cluster import configured_cluster
-from quayside.sources.shards import SHARD, look_up, with_shard
+from quayside.sources.shards import SHARD, look_up, stage_sharded
 from quayside.sources.store import IndexStore, scratch_store
 from quayside.sources.tables import read_table
 
@@ -413,5 +413,5 @@ def _lines_and_empty_index(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def _sharded_facts(spark: SparkSession, data_dir: str) -> IndexStore:
     store = scratch_store(spark, "sharded-facts")
-    store.replace(FACTS, with_shard(read_table(spark, data_dir, "tallies"), "state", 10), SHARD)
+    store.publish(replace=[stage_sharded(store, FACTS, read_table(spark, data_dir, "tallies"), "state", 10)])
     return store

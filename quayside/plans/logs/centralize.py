@@ -19,6 +19,9 @@ LOGS = "logs"
 QUARANTINE = "quarantine"
 INDEX_NAME = "index_name"
 
+# Every step rewrites the days that it touches, so a backlog is taken in as few steps as its list of paths allows.
+FILES_PER_STEP = 200_000
+
 # Lines that agree in all of these are one line that was sent again. The severity is compared as it was sent.
 CONTENT = ["ts", "host", "service", "sent_severity", "message", "latency_ms", "trace_id"]
 
@@ -32,7 +35,7 @@ def centralize_logs(spark: SparkSession, log_folder: str, output: str, file_form
     files = list_files(spark, log_folder)
     store = IndexStore(spark, output)
     store.create(LOGS, _distinct_lines(_as_sent(spark.createDataFrame([], SCHEMAS["app_logs"]))).schema)
-    for paths, loaded in pending_steps(store, LOGS, files):
+    for paths, loaded in pending_steps(store, LOGS, files, FILES_PER_STEP):
         _add_lines(read_as(spark, paths, "app_logs", file_format), store, loaded)
 
 

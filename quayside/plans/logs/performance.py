@@ -26,7 +26,7 @@ def severity_counts(logs: DataFrame) -> DataFrame:
 
 def service_latency(logs: DataFrame) -> DataFrame:
     """Exact latency percentiles and the maximum for each service."""
-    return exact_percentiles(logs.where(_has_latency()), ["service"], "latency_ms", {**PERCENTILES, "max_ms": 1.0})
+    return exact_percentiles(logs.where(_has_latency()), "service", "latency_ms", {**PERCENTILES, "max_ms": 1.0})
 
 
 def daily_latency(logs: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -7,10 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import sum_or_zero
 from quayside.functions.payloads import decode_text, encode_text
 from quayside.plans.messages.codec import decode_messages, encode_readings
-from quayside.session import materialize_measuring
 from quayside.sources.tables import read_as
 from quayside.sources.topics import open_topic
 
@@ -20,14 +18,11 @@ logger = logging.getLogger(__name__)
 def send_and_replay_readings(spark: SparkSession, input_folder: str, topic: str) -> DataFrame:
     """Publish a folder of readings as JSON, then decode the whole topic and count the messages of each reading.
 
-    A message that cannot be decoded fails the job.
+    A message that cannot be decoded fails the query before it gives any row.
     """
     replayed = _publish_and_replay(encode_readings(read_as(spark, input_folder, "readings")), topic)
     decoded = decode_messages(replayed, required=["id"], strict=True).groupBy("id", "name")
-    readings = decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages"))
-    counted, found = materialize_measuring(readings, consumed=sum_or_zero("messages"))
-    logger.info("Consumed %d messages", found["consumed"])
-    return counted
+    return decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages"))
 
 
 def send_and_replay_text(rows: DataFrame, column: str, topic: str) -> DataFrame:
@@ -42,5 +37,7 @@ def _publish_and_replay(messages: DataFrame, location: str) -> DataFrame:
     topic = open_topic(messages.sparkSession, location)
     topic.create()
     produced = topic.publish(messages)
+    replayed = topic.replay()
     logger.info("Produced %d messages", produced)
-    return topic.replay()
+    logger.info("Consumed %d messages", replayed.count())
+    return replayed

@@ -5,14 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import logistic, rate, sum_money
 from quayside.functions.text import phrase_count
+from quayside.functions.times import epoch_micros, micros
 from quayside.operators.copies import drop_copies
 from quayside.operators.joins import attach
 from quayside.operators.ranking import with_row_number
+from quayside.operators.skew import per_key
 from quayside.operators.trailing import with_trailing_count
 from quayside.session import materialize
 
@@ -45,14 +47,31 @@ def user_profiles(payments: DataFrame) -> DataFrame:
 
 def amount_anomalies(payments: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Payments that lie more than ``deviations`` standard deviations from their user's mean, in either direction."""
-    return _with_zscore(_attributed(payments)).where(F.abs("zscore") > deviations)
+    attributed = _attributed(payments)
+    measured = attach(attributed, attributed.groupBy("user_id").agg(*_mean_and_spread()), ["user_id"])
+    return measured.select(*attributed.columns, _zscore().alias("zscore")).where(F.abs("zscore") > deviations)
 
 
 def risk_scores(payments: DataFrame, weights: RiskWeights = RiskWeights()) -> DataFrame:
     """A ``score`` from 0 to 1 for each payment, which rises with its ``zscore`` and its user's ``recent`` payments."""
-    attributed = materialize(_attributed(payments, "ts"))
-    busy = with_trailing_count(attributed, "user_id", "ts", weights.recent_span, "recent")
-    scored = _with_zscore(busy, population=attributed).fillna({"zscore": 0.0})
+
+    def by_windows(rows: DataFrame) -> DataFrame:
+        history = Window.partitionBy("user_id").orderBy(epoch_micros(F.col("ts")))
+        # Spark counts a sliding frame anew for every row, but extends a growing one.
+        so_far, expired = (
+            F.count("*").over(history.rangeBetween(Window.unboundedPreceding, end))
+            for end in (0, -micros(weights.recent_span) - 1)
+        )
+        profile = _mean_and_spread(Window.partitionBy("user_id"))
+        return _attributed(rows, "ts").select("*", (so_far - expired).alias("recent"), *profile)
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        attributed = materialize(_attributed(rows, "ts"))
+        busy = with_trailing_count(attributed, "user_id", "ts", weights.recent_span, "recent")
+        return attach(busy, attributed.groupBy("user_id").agg(*_mean_and_spread()), ["user_id"])
+
+    measured = per_key(payments, "user_id", ordinary=by_windows, hot=by_joins)
+    scored = measured.withColumn("zscore", F.coalesce(_zscore(), F.lit(0.0)))
     margin = weights.base + weights.per_deviation * F.col("zscore") + weights.per_recent_payment * F.col("recent")
     return scored.select("tx_id", "user_id", "zscore", "recent", logistic(margin).alias("score"))
 
@@ -70,20 +89,18 @@ def search_memos(payments: DataFrame, phrase: str) -> DataFrame:
 def _attributed(payments: DataFrame, *columns: str) -> DataFrame:
     """Each payment that has a user and an amount, once."""
     known = payments.where(F.isnotnull("user_id") & F.isnotnull("amount"))
-    return drop_copies(known.select("tx_id", "user_id", "amount", *columns), "tx_id")
+    return drop_copies(known.select("tx_id", "user_id", "amount", *columns), "tx_id", "user_id")
 
 
-def _mean_and_spread() -> list[Column]:
+def _mean_and_spread(window: WindowSpec | None = None) -> list[Column]:
+    """The ``mean`` and ``stddev`` of the amounts in a group, or in a window."""
+    aggregates = [function("amount") for function in (F.count, F.sum, F.min, F.max, F.stddev_samp)]
+    size, total, lowest, highest, spread = (value.over(window) if window else value for value in aggregates)
     # Equal amounts must give a spread of exactly 0, which floating-point sums do not promise.
-    all_equal = (F.count("*") > 1) & (F.min("amount") == F.max("amount"))
-    return [
-        rate(F.sum("amount"), F.count("*")).alias("mean"),
-        F.when(all_equal, 0.0).otherwise(F.stddev_samp("amount")).alias("stddev"),
-    ]
-
-
-def _with_zscore(payments: DataFrame, population: DataFrame | None = None) -> DataFrame:
-    """Add ``zscore``, which is null for a user whose amounts do not vary."""
-    users = (payments if population is None else population).groupBy("user_id").agg(*_mean_and_spread())
-    zscore = rate(F.col("amount") - F.col("mean"), F.col("stddev"))
-    return attach(payments, users, ["user_id"]).select(*payments.columns, zscore.alias("zscore"))
+    all_equal = (size > 1) & (lowest == highest)
+    return [rate(total, size).alias("mean"), F.when(all_equal, 0.0).otherwise(spread).alias("stddev")]
+
+
+def _zscore() -> Column:
+    """Null for a user whose amounts do not vary."""
+    return rate(F.col("amount") - F.col("mean"), F.col("stddev"))

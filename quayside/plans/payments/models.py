@@ -25,7 +25,7 @@ from quayside.functions.times import time_literal
 from quayside.operators.copies import drop_copies
 from quayside.operators.quartiles import QUARTILES, binned_quartiles
 from quayside.operators.ranking import flag_highest
-from quayside.session import cached, materialize
+from quayside.session import materialize, materialize_measuring
 from quayside.sources.files import require_input
 
 logger = logging.getLogger(__name__)
@@ -99,13 +99,15 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=[*numbers, "channels"], outputCol="inputs"),
     ]
     prepared = PipelineModel(preparation).transform(labelled)
-    with cached(prepared.select("inputs", F.col("is_fraud").cast("double").alias("label"))) as examples:
-        (share,) = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
-        if share in (0.0, 1.0):
-            constant = f"SELECT *, {_double(share)} AS probability, {share == 1.0} AS prediction FROM __THIS__"
-            return PipelineModel([SQLTransformer(statement=constant)])
-        regression = LogisticRegression(featuresCol="inputs", regParam=1e-3, maxIter=50, tol=1e-4)
-        return PipelineModel([*preparation, regression.fit(examples)])
+    examples, found = materialize_measuring(
+        prepared.select("inputs", F.col("is_fraud").cast("double").alias("label")), share=F.avg("label")
+    )
+    share = found["share"] or 0.0
+    if share in (0.0, 1.0):
+        constant = f"SELECT *, {_double(share)} AS probability, {share == 1.0} AS prediction FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
+    regression = LogisticRegression(featuresCol="inputs", regParam=1e-3, maxIter=50, tol=1e-4)
+    return PipelineModel([*preparation, regression.fit(examples)])
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -149,7 +151,7 @@ def flag_outliers(payments: DataFrame, location: str, share: Fraction = Fraction
     """Fit and save the outlier model, score every payment, and mark the most unusual ``share`` as ``flagged``."""
     model = fit_outlier_model(payments)
     model.save(location)
-    scored = materialize(drop_copies(model.transform(payments).select("tx_id", "outlier_score", "is_fraud"), "tx_id"))
+    scored = drop_copies(model.transform(payments).select("tx_id", "outlier_score", "is_fraud"), "tx_id")
     flagged = flag_highest(scored, "outlier_score", "tx_id", share, "flagged")
     return flagged.select("tx_id", "outlier_score", "flagged", "is_fraud")
 

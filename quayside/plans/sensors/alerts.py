@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import finite_or_null
 from quayside.operators.copies import drop_copies
-from quayside.operators.ranking import with_running_totals
+from quayside.operators.ranking import with_running_totals, with_windowed_totals
+from quayside.operators.skew import per_key
 from quayside.plans.sensors.telemetry import measurements
 
 LOW = "low"
@@ -35,13 +38,29 @@ def threshold_alerts(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def episodes(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row per unbroken run of a device's measurements on the same side of its limits.
+    """One row per unbroken run of a device's measurements on the same side of its limits."""
+    return per_key(
+        readings,
+        "name",
+        ordinary=lambda rows: _episodes(rows, devices, with_windowed_totals),
+        hot=lambda rows: _episodes(rows, devices, with_running_totals),
+    )
 
-    Two readings belong to one run exactly if as many readings off their side came before either of them.
-    """
+
+def alerts_per_device(alerts: DataFrame) -> DataFrame:
+    """Stored alerts summed up per device and side."""
+    return alerts.groupBy("name", "side", "model").agg(
+        F.count("*").alias("alerts"),
+        _extreme_temperature().alias("worst"),
+        F.min("received_at").alias("first_received_at"),
+    )
+
+
+def _episodes(readings: DataFrame, devices: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    """Two readings belong to one run exactly if as many readings off their side came before either of them."""
     timeline = with_limits(measurements(readings.where(F.isnotnull("ts"))), devices).where("registered")
     breaks = {f"not_{side}": (~F.col("side").eqNullSafe(side)).cast("int") for side in (LOW, HIGH)}
-    counted = with_running_totals(
+    counted = with_totals(
         timeline.select("id", "name", "ts", "temperature", "side"), ["name"], ["ts", "id"], place=F.lit(1), **breaks
     )
     run = F.when(F.col("side") == LOW, F.col("not_low")).otherwise(F.col("not_high")).alias("run")
@@ -55,14 +74,5 @@ def episodes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     ).select("first_id", "name", "side", "started_at", "ended_at", "n", "peak")
 
 
-def alerts_per_device(alerts: DataFrame) -> DataFrame:
-    """Stored alerts summed up per device and side."""
-    return alerts.groupBy("name", "side", "model").agg(
-        F.count("*").alias("alerts"),
-        _extreme_temperature().alias("worst"),
-        F.min("received_at").alias("first_received_at"),
-    )
-
-
 def _extreme_temperature() -> Column:
     return F.when(F.col("side") == LOW, F.min("temperature")).otherwise(F.max("temperature"))

@@ -17,6 +17,7 @@ from quayside.functions.numbers import finite_or_null
 from quayside.functions.times import epoch_micros, micros, time_literal
 from quayside.operators.joins import attach
 from quayside.operators.quartiles import binned_quartiles
+from quayside.operators.skew import per_key
 from quayside.plans.sensors.telemetry import measurements, well_timed
 from quayside.session import materialize_measuring
 from quayside.sources.store import IndexStore
@@ -36,39 +37,26 @@ _RIDGE = 0.01
 
 def fit_models(history: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """``(name, median, level, sine_weight, cosine_weight)`` for each device with enough measurements."""
-    inputs = ["sine", "cosine", "temperature"]
-    pairs = combinations_with_replacement(inputs, 2)
-    products = {f"{left}_{right}": F.col(left) * F.col(right) for left, right in pairs}
-    sums = [F.sum(name).alias(name) for name in [*inputs, *products]]
-    terms = _with_time_of_day(history).withColumns(products)
-    bins = binned_quartiles(terms, ["name"], "temperature", _BIN_DEGREES, *sums).where(F.col("key_rows") >= min_history)
-    low, high = F.col("lower_quartile"), F.col("upper_quartile")
-    reach = _FENCE * (high - low)
-    usual = bins.where((F.col("highest") >= low - reach) & (F.col("lowest") <= high + reach))
-
-    def mean(name: str) -> Column:
-        return F.sum(name) / F.sum("rows")
 
     def covariance(left: str, right: str) -> Column:
-        return mean(f"{left}_{right}") - mean(left) * mean(right)
+        return F.col(f"{left}_{right}") - F.col(left) * F.col(right)
 
     # The normal equations of a regression on two inputs, solved by Cramer's rule.
     sine_variance, cosine_variance = covariance("sine", "sine") + _RIDGE, covariance("cosine", "cosine") + _RIDGE
     overlap = covariance("sine", "cosine")
     along_sine, along_cosine = covariance("sine", "temperature"), covariance("cosine", "temperature")
     determinant = sine_variance * cosine_variance - overlap * overlap
-    sine_weight = (along_sine * cosine_variance - along_cosine * overlap) / determinant
-    cosine_weight = (along_cosine * sine_variance - along_sine * overlap) / determinant
-    level = mean("temperature") - sine_weight * mean("sine") - cosine_weight * mean("cosine")
-    return usual.groupBy("name", "median").agg(
-        level.alias("level"), sine_weight.alias("sine_weight"), cosine_weight.alias("cosine_weight")
-    )
+    weights = {
+        "sine_weight": (along_sine * cosine_variance - along_cosine * overlap) / determinant,
+        "cosine_weight": (along_cosine * sine_variance - along_sine * overlap) / determinant,
+    }
+    level = (F.col("temperature") - _wave()).alias("level")
+    return _usual_means(history, min_history).withColumns(weights).select("name", "median", level, *weights)
 
 
 def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add the ``forecast`` for each row's ``name`` and ``ts``, and the device's ``median`` as a baseline."""
-    wave = F.col("level") + F.col("sine_weight") * F.col("sine") + F.col("cosine_weight") * F.col("cosine")
-    forecast = F.coalesce(finite_or_null(wave), "median").alias("forecast")
+    forecast = F.coalesce(finite_or_null(F.col("level") + _wave()), "median").alias("forecast")
     return attach(_with_time_of_day(rows), models, ["name"]).select(*rows.columns, forecast, "median")
 
 
@@ -76,7 +64,11 @@ def backtest(readings: DataFrame, cutoff: datetime, store: IndexStore) -> DataFr
     """Fit and store the models on the readings before ``cutoff``, and forecast the later ones."""
     believable = well_timed(readings)
     is_history = F.col("ts") < time_literal(cutoff)
-    store.replace(MODELS, fit_models(measurements(believable.where(is_history))))
+
+    def fit(rows: DataFrame) -> DataFrame:
+        return fit_models(measurements(rows.where(is_history)))
+
+    store.replace(MODELS, per_key(believable, "name", ordinary=fit, hot=fit))
 
     def median_error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.col(estimate) - F.col("temperature")), 0.5)
@@ -90,6 +82,26 @@ def backtest(readings: DataFrame, cutoff: datetime, store: IndexStore) -> DataFr
     return predicted.drop("median")
 
 
+def _usual_means(history: DataFrame, min_history: int) -> DataFrame:
+    """Per device, the means of the regression's variables and of their products, leaving out faulty readings."""
+    variables = ["sine", "cosine", "temperature"]
+    pairs = combinations_with_replacement(variables, 2)
+    products = {f"{left}_{right}": F.col(left) * F.col(right) for left, right in pairs}
+    terms = [*variables, *products]
+    rows = _with_time_of_day(history).withColumns(products)
+    bins = binned_quartiles(rows, ["name"], "temperature", _BIN_DEGREES, *[F.sum(term).alias(term) for term in terms])
+
+    low, high = F.col("lower_quartile"), F.col("upper_quartile")
+    reach = _FENCE * (high - low)
+    is_usual = (F.col("highest") >= low - reach) & (F.col("lowest") <= high + reach)
+    devices = bins.where(is_usual & (F.col("key_rows") >= min_history)).groupBy("name", "median")
+    return devices.agg(*[(F.sum(term) / F.sum("rows")).alias(term) for term in terms])
+
+
+def _wave() -> Column:
+    return F.col("sine_weight") * F.col("sine") + F.col("cosine_weight") * F.col("cosine")
+
+
 def _with_time_of_day(rows: DataFrame) -> DataFrame:
     day = micros(timedelta(days=1))
     angle = F.pmod(epoch_micros(F.col("ts")), F.lit(day)) * (2 * math.pi / day)

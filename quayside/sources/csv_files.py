@@ -16,13 +16,13 @@ from quayside.functions.cells import cell_value, split_cells
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import is_blank
 from quayside.operators.columns import with_computed_once
+from quayside.operators.joins import BROADCAST_LIMIT_BYTES
 from quayside.session import materialize_measuring
 from quayside.sources.files import input_paths
 
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-BROADCAST_LIMIT_BYTES = 256 * 1024**2
 _BYTES_PER_SPLIT = 96
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.store import IndexStore
+from quayside.sources.store import IndexStore, Staged
 
 SHARD = "shard"
 
@@ -22,6 +22,11 @@ def with_shard(rows: DataFrame, key: str, shards: int) -> DataFrame:
     return rows.select("*", shard_of(F.col(key), shards).alias(SHARD, metadata={"key": key, "shards": shards}))
 
 
+def stage_sharded(store: IndexStore, name: str, rows: DataFrame, key: str, shards: int, sort: bool = False) -> Staged:
+    """Write rows in shards, optionally sorted by their key. Nothing is shuffled, so a hot key slows down no task."""
+    return store.stage(name, with_shard(rows, key, shards), SHARD, gather=False, sort_by=key if sort else None)
+
+
 def look_up(store: IndexStore, name: str, values: Sequence[object]) -> DataFrame:
     """The rows whose key is one of ``values``, which may include None. Other shards are not read."""
     schema = store.schema(name)

@@ -143,17 +143,19 @@ class IndexStore:
         rows: DataFrame,
         partition_by: str | None = None,
         *,
+        gather: bool = True,
         sort_by: str | None = None,
         replacing: Collection[str] | None = None,
     ) -> Staged:
         """Write rows for one index, in a folder per value of the date or integer column ``partition_by``.
 
-        Sorting the files by ``sort_by`` lets a look-up on that column skip most of them. With ``replacing``, the rows
-        are meant to take the place of just those partitions.
+        Without ``gather`` they are not shuffled, and each task writes a file to every partition that it has rows for.
+        Sorting the files by ``sort_by`` lets a look-up on that column skip most of their pages. With ``replacing``,
+        the rows are meant to take the place of just those partitions.
         """
         folder = f"{_new_write()}/{_TABLE}={name}"
-        balanced = _balanced(rows, partition_by)
-        written = self._write(balanced, folder, [partition_by], {name: F.count("*")}, sort_by)[name]
+        placed = _gathered(rows, partition_by) if gather else rows
+        written = self._write(placed, folder, [partition_by], {name: F.count("*")}, sort_by)[name]
         supersedes = None if replacing is None else self._folders(name, replacing)
         return Staged(name, rows.schema, self._leaves(folder, partition_by, written), written, supersedes)
 
@@ -169,7 +171,7 @@ class IndexStore:
         kept = [F.when(F.col(_TABLE).isin(names), F.col(c)).alias(c) for c, names in keepers.items() if names]
         write = _new_write()
         counts = self._write(
-            _balanced(routed.select(_TABLE, *kept), partition_by),
+            _gathered(routed.select(_TABLE, *kept), partition_by),
             write,
             [_TABLE, partition_by],
             {name: F.count(F.when(F.col(_TABLE) == name, True)) for name in columns},
@@ -289,7 +291,7 @@ def _partition_column(folder: str) -> str | None:
     return None if column == _TABLE else column
 
 
-def _balanced(rows: DataFrame, partition_by: str | None) -> DataFrame:
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Gather a small partition into one file, and spread a large one over many tasks."""
     return rows.hint("rebalance", partition_by) if partition_by else rows
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import day_of, from_instant, micros, shifted
-from quayside.operators.joins import overall
+from quayside.functions.times import day_of, epoch_micros, from_instant, micros
 from quayside.operators.ranking import latest_per_key
 from quayside.operators.spans import slot_spans, with_pause_before
 from quayside.plans.sensors.alerts import with_limits
 from quayside.plans.sensors.telemetry import delay_micros, is_measurement, temperature_statistics
-from quayside.session import cached
+from quayside.session import materialize_measuring
 from quayside.sources.shards import SHARD, with_shard
 from quayside.sources.store import IndexStore, WriteId
 from quayside.sources.tables import read_as
@@ -84,23 +83,27 @@ def raise_sensor_alerts(
 ) -> StreamingQuery:
     """Append each reading that breaks its device's limits to the alert index, once, however late or often it comes.
 
-    Readings of devices that are not in the registry are quarantined.
+    Readings of devices that are not in the registry are quarantined. The registry is read anew for each batch.
     """
     readings = _with_day_received(open_topic(spark, source).stream_rows("readings"))
-    judged = with_limits(readings, read_as(spark, registry, "devices"))
-    notable = judged.where(~F.col("registered") | F.isnotnull("side"))
+
+    def notable(batch: DataFrame) -> DataFrame:
+        judged = with_limits(batch, read_as(spark, registry, "devices"))
+        return judged.where(~F.col("registered") | F.isnotnull("side"))
+
     columns = {
         ALERTS: ["id", "name", "model", "side", "temperature", "ts", "received_at", "day"],
         QUARANTINE: readings.columns,
     }
     route = F.when(F.col("registered"), ALERTS).otherwise(QUARANTINE)
     store = IndexStore(spark, output)
-    declare_indices(store, notable, columns)
+    declare_indices(store, notable(readings), columns)
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        store.publish(append=stage_unseen(store, batch, "id", "day", route, columns).values(), write_id=write_id)
+        staged = stage_unseen(store, notable(batch), "id", "day", route, columns)
+        store.publish(append=staged.values(), write_id=write_id)
 
-    return start_job(notable, store, progress, append, every)
+    return start_job(readings, store, progress, append, every)
 
 
 def keep_latest_readings(
@@ -155,18 +158,18 @@ def read_silences(store: IndexStore) -> DataFrame:
 def _track(receipts: DataFrame, store: IndexStore, pause: timedelta, write_id: WriteId) -> None:
     # A device's past is one span with no start. Nameless readings are tracked too, since they move the clock.
     spans = slot_spans(receipts, "name", "received_at", pause).unionByName(store.read(LAST_SEEN), True)
+    ended_at = epoch_micros(F.col("ended_at"))
+    timeline, found = materialize_measuring(with_pause_before(spans, "name", pause), now=F.max(ended_at))
     is_device = F.isnotnull("name")
-    with cached(with_pause_before(spans, "name", pause)) as timeline:
-        resumed = timeline.where(is_device & F.isnotnull("paused_since"))
-        closed = resumed.select("name", "paused_since", "started_at").toDF("name", "silent_from", "resumed_at")
-        last_seen = timeline.groupBy("name").agg(F.max("ended_at").alias("ended_at"))
-        is_overdue = shifted(F.col("ended_at"), pause) < overall(timeline, F.max("ended_at"))
-        still_open = last_seen.where(is_device & is_overdue).toDF("name", "silent_from")
-        store.publish(
-            append=[store.stage(CLOSED_SILENCES, closed)],
-            replace=[store.stage(LAST_SEEN, last_seen), store.stage(OPEN_SILENCES, still_open)],
-            write_id=write_id,
-        )
+    resumed = timeline.where(is_device & F.isnotnull("paused_since"))
+    closed = resumed.select("name", "paused_since", "started_at").toDF("name", "silent_from", "resumed_at")
+    last_seen = timeline.groupBy("name").agg(F.max("ended_at").alias("ended_at"))
+    still_open = last_seen.where(is_device & (ended_at + micros(pause) < found["now"])).toDF("name", "silent_from")
+    store.publish(
+        append=[store.stage(CLOSED_SILENCES, closed)],
+        replace=[store.stage(LAST_SEEN, last_seen), store.stage(OPEN_SILENCES, still_open)],
+        write_id=write_id,
+    )
 
 
 def _with_day_received(readings: DataFrame) -> DataFrame:

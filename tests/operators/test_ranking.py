@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quayside.operators import ranking
 from quayside.operators.percentiles import exact_percentiles
 from quayside.operators.quartiles import QUARTILES, binned_quartiles
+from quayside.operators.skew import HOT_KEY_SETTING
+from quayside.session import session_settings
 from tests.building import frame
 from tests.comparison import assert_rows
 
@@ -43,7 +45,7 @@ def test_rank_is_the_same_in_one_task_and_in_many(spark, rows, few_rows):
     rows = [(row_id, key, value or None) for row_id, key, value in rows]
     ordered = sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[0]))
     result = ranking.with_rank(frame(spark, SCHEMA, rows), ranking.largest_first("value", "id"), few_rows)
-    assert result.dtypes[-1] == ("rank", "int")
+    assert result.dtypes[-1] == ("rank", "bigint")
     assert_rows(result, [(*row, rank) for rank, row in enumerate(ordered, start=1)])
 
 
@@ -64,13 +66,15 @@ def test_exactly_the_highest_share_is_flagged(spark, rows, share):
     assert_rows(ranking.flag_highest(frame(spark, SCHEMA, rows), "value", "id", share, "flagged"), expected)
 
 
-def test_exact_percentiles_interpolate_like_numpy(spark, rows):
+@pytest.mark.parametrize("hot_key_rows", ["0", "100"])
+def test_exact_percentiles_interpolate_like_numpy(spark, rows, hot_key_rows):
     rows = [*rows, (-1, "single", 3)]
     values = {key: [row[2] for row in rows if row[1] == key] for key in [*KEYS, "single"]}
     fractions = {"lowest": 0.0, "p37": 0.37, "p99": 0.99, "highest": 1.0}
     expected = [(key, len(own), *np.quantile(own, list(fractions.values())).tolist()) for key, own in values.items()]
     with_null = frame(spark, SCHEMA, [*rows, (-2, "hot", None)])
-    assert_rows(exact_percentiles(with_null, ["key"], "value", fractions), expected)
+    with session_settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+        assert_rows(exact_percentiles(with_null, "key", "value", fractions), expected)
 
 
 def test_binned_quartiles_are_close_and_independent_of_row_order(spark):

@@ -68,8 +68,9 @@ def test_category_counts_are_appended(spark, landed, store):
     assert_rows(store.read(AGGREGATIONS), [("Red", 4), ("Red, dark", 1), ("Blue", 2), (None, 7)])
 
 
-def test_a_second_load_appends_the_same_facts_again(spark, landed, store):
+def test_a_second_load_appends_the_same_facts_again(spark, landed, store, log):
     loading.load_and_facet(spark, landed, store.location)
+    assert "Read 7 records: 4 indexed and 3 rejected (42.9%)" in log.text
     facets = loading.load_and_facet(spark, landed, store.location)
     assert_rows(store.read(FACTS), VALID_FACTS * 2)
     rejects = [(3, "7.5,Blue,TX", "not_integer"), (5, "2147483648,Red,WA", "out_of_range"), (6, ",Red", "missing")]

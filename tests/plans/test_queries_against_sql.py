@@ -2,7 +2,9 @@
 
 import pytest
 
+from quayside.operators import skew
 from quayside.plans.catalog import SUBJECTS, queries_in
+from quayside.session import session_settings
 from tests.comparison import assert_matches_sql
 
 STATED_QUERIES = [
@@ -11,8 +13,18 @@ STATED_QUERIES = [
     for name, query in queries_in(subject).items()
     if hasattr(subject, f"{name.upper()}_SQL")
 ]
+SPLIT_BY_KEY_SIZE = {"alert_episodes", "log_latency", "risk_score", "time_series"}
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("broadcast_limit", [skew.BROADCAST_LIMIT_BYTES, 0], ids=["few", "too many to broadcast"])
+@pytest.mark.parametrize(("query", "sql"), [case for case in STATED_QUERIES if case.id in SPLIT_BY_KEY_SIZE])
+def test_hot_keys_take_another_way_to_the_same_rows(spark, awkward_dir, monkeypatch, query, sql, broadcast_limit):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    with session_settings(spark, {skew.HOT_KEY_SETTING: "100"}):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)

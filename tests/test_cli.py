@@ -6,6 +6,7 @@ import pytest
 
 from quayside.cli import build_parser, main
 from quayside.commands import COMMANDS
+from quayside.sources.tables import table_path
 from tests.building import write_files, write_rows
 from tests.comparison import assert_rows
 
@@ -46,6 +47,26 @@ def test_publishing_and_reporting(run, tmp_path):
     assert "1. CA: 1,201 (média: 600.50)" in run("report-summaries", tmp_path / "out")
 
 
+def test_loading_and_exploring_facts(run, tmp_path):
+    landed = write_files(tmp_path / "landed", facts="State,Color,Count\nCA,Red,1\nCA,Teal,2\nTX,Blue,30\n")
+    out = tmp_path / "out"
+    assert "|Count|int" in run("inspect-files", landed)
+    assert "|loaded|" in run("load-strictly", landed, out)
+    assert "|Blue" in run("find-documents", out, "facts", "state", "TX")
+    assert "|Teal" not in run("top-documents", out, "facts", "count", "--size", 1)
+    assert "|CA   |2 " in run("facet", out, "facts", "state")
+    assert "|true" in run("check-load", landed, out)
+    assert "actions=3" in run("export-index", out, "facts", "copy", tmp_path / "actions")
+    assert "|inserted|" in run("merge-summary", landed, out, "march")
+
+
+def test_training_and_scoring(run, tmp_path, awkward_dir):
+    payments, readings = table_path(awkward_dir, "payments"), table_path(awkward_dir, "readings")
+    assert "|probability" in run("train-fraud-model", payments, tmp_path / "model", "2025-03-18")
+    assert "|prediction" in run("score-payments", payments, tmp_path / "model")
+    assert "|forecast" in run("forecast-temperatures", readings, tmp_path / "out", "2025-03-18")
+
+
 def test_streaming_files_in_and_tidying_up(run, tmp_path):
     for name in ("first", "second"):
         landed = write_files(tmp_path / "landed", **{name: "State,Color,Count\nCA,Red,1\nCA,Red,9999999999\n"})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.commands import COMMANDS
-from quayside.session import LARGE_STATE_SETTINGS, build_session
+from quayside.session import build_session
 
 
 def seconds(text: str) -> timedelta:
@@ -56,7 +56,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
 
-    spark = spark or build_session(f"quayside {command}", master, {**LARGE_STATE_SETTINGS, **dict(conf or [])})
+    spark = spark or build_session(f"quayside {command}", master, dict(conf or []))
     match COMMANDS[command](spark, **options):
         case DataFrame() as result if save:
             result.write.parquet(save)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from quayside.functions.numbers import INTEGER_PATTERN, parse_float, parse_integer
 
@@ -40,22 +40,31 @@ def json_text(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def json_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields, for use with `json_field`. Null unless the text is exactly one JSON object."""
-    keys = [_TAG + name for name in names] + [_END_KEY]
-    return _parse_object(text, StructType([StructField(key, StringType()) for key in keys]))
+def parse_json(text: Column, names: Sequence[str] | None = None) -> Column:
+    """Parse the named top-level fields, or all of them. Compute this once, and read it with `json_object`."""
+    if names is None:
+        fields = MapType(StringType(), StringType())
+    else:
+        fields = StructType([StructField(key, StringType()) for key in [*(_TAG + name for name in names), _END_KEY]])
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
+    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
+    return F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(fields), _STANDARD_JSON)
+
+
+def json_object(parsed: Column) -> Column:
+    """The fields that `parse_json` found. Null unless the text was exactly one JSON object."""
+    return F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))
 
 
 def json_field(fields: Column, name: str) -> Column:
-    """One value out of `json_fields`, to be passed to `json_kind`, `json_string`, `json_integer` or `json_number`."""
+    """One value out of `json_object`, to be passed to `json_kind`, `json_string`, `json_integer` or `json_number`."""
     return fields[_TAG + name]
 
 
-def json_field_kinds(text: Column) -> Column:
-    """``(field, kind)`` for each top-level field as written, repeats included. Null unless the text is one object."""
-    entries = F.map_entries(_parse_object(text, MapType(StringType(), StringType())))
+def json_field_kinds(fields: Column) -> Column:
+    """``(field, kind)`` for each field of a `json_object` that was parsed without names, repeats included."""
     return F.transform(
-        entries,
+        F.map_entries(fields),
         lambda entry: F.struct(json_string(entry["key"]).alias("field"), json_kind(entry["value"]).alias("kind")),
     )
 
@@ -98,14 +107,3 @@ def json_integer(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The value if it was sent as a number within the range of a double, otherwise null."""
     return parse_float(value, "double")
-
-
-def _parse_object(text: Column, element_type: DataType) -> Column:
-    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
-    elements = F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(element_type), _STANDARD_JSON)
-    # Passing the parsed array through a lambda makes Spark parse once, however often the result is used.
-    checked = F.transform(
-        F.array(elements), lambda parsed: F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))
-    )
-    return F.get(checked, 0)

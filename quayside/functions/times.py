@@ -21,7 +21,6 @@ ISO_PATTERN = (
 )
 EPOCH_MILLIS_PATTERN = r"\A-?[0-9]{1,13}\z"
 
-_ZONE_PATTERN = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 _LOWEST_FIELDS = "0001-01-01T00:00:00"
 
 
@@ -83,12 +82,13 @@ def month_of(time: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 date with optional time and zone, in UTC. Null for other text and for days that do not exist."""
-    local = F.regexp_replace(text, _ZONE_PATTERN, "")
-    completed = F.concat(local, F.substr(F.lit(_LOWEST_FIELDS), F.length(local) + 1))
-    zone = F.regexp_extract(text, _ZONE_PATTERN, 0)
-    zone_minutes = F.coalesce(zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int"), F.lit(0))
-    minutes_to_utc = F.when(zone.startswith("+"), -zone_minutes).when(zone.startswith("-"), zone_minutes).otherwise(0)
-    in_utc = F.timestamp_add("MINUTE", minutes_to_utc, completed.try_cast("timestamp_ntz"))
+    # Where the pattern holds, an offset can only be the last six characters.
+    sign, hours, colon, minutes = text.substr(-6, 1), text.substr(-5, 2), text.substr(-3, 1), text.substr(-2, 2)
+    has_offset = sign.isin("+", "-") & (colon == ":")
+    offset = F.when(sign == "+", 1).otherwise(-1) * (hours.try_cast("int") * 60 + minutes.try_cast("int"))
+    local = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
+    completed = F.concat(local, F.substr(F.lit(_LOWEST_FIELDS), F.length(local) + 1)).try_cast("timestamp_ntz")
+    in_utc = F.timestamp_add("MINUTE", F.when(has_offset, -offset).otherwise(0), completed)
     return F.when(text.rlike(ISO_PATTERN), in_utc)
 
 

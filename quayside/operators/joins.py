@@ -1,4 +1,4 @@
-"""Joining per-key figures back onto the rows they were computed from."""
+"""Joining per-key figures back onto the rows they were computed from, and judging what may be broadcast."""
 
 from __future__ import annotations
 
@@ -7,9 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A join side is marked for broadcast only after it was measured to be at most this large.
+from quayside.functions.numbers import sum_or_zero
+
 BROADCAST_LIMIT_BYTES = 256 * 1024**2
 
+# An allowance for a row's few numbers and its place in a hash table.
+_BYTES_PER_ROW = 96
+
+
+def estimated_bytes(*texts: str) -> Column:
+    """Aggregate: about how much memory the rows take, given their columns of varying width."""
+    together = F.concat_ws("", *[F.col(name).cast("string") for name in texts])
+    return sum_or_zero(F.octet_length(together) + _BYTES_PER_ROW)
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether rows whose `estimated_bytes` came to ``size`` may be sent to every executor."""
+    return size <= BROADCAST_LIMIT_BYTES
+
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``figures``, which has one row for each key, to ``rows``. Null keys match each other.

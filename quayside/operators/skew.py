@@ -7,15 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import sum_or_zero
-from quayside.operators.joins import BROADCAST_LIMIT_BYTES, attach
+from quayside.operators.joins import attach, estimated_bytes, fits_broadcast
 from quayside.session import materialize_measuring
 
 HOT_KEY_SETTING = "spark.quayside.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
-_BYTES_PER_KEY = 32
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -28,11 +25,10 @@ def per_key(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> D
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     large = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(key)
-    key_bytes = F.octet_length(F.concat_ws("", F.col(key).cast("string"))) + _BYTES_PER_KEY
-    hot_keys, found = materialize_measuring(large, size=sum_or_zero(key_bytes))
+    hot_keys, found = materialize_measuring(large, size=estimated_bytes(key))
     if found["size"] == 0:
         return ordinary(rows.repartition(key))
-    if found["size"] > BROADCAST_LIMIT_BYTES:
+    if not fits_broadcast(found["size"]):
         return hot(rows)
     ordinary_rows, hot_rows = (attach(rows, F.broadcast(hot_keys), [key], how) for how in ("left_anti", "left_semi"))
     return ordinary(ordinary_rows.repartition(key)).unionByName(hot(hot_rows))

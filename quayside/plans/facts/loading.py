@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.numbers import integer_problem, parse_integer, sum_or_zero
 from quayside.operators.facets import multi_facet
-from quayside.operators.joins import attach
+from quayside.operators.joins import attach, estimated_bytes, fits_broadcast
 from quayside.operators.mapping import schema_of
-from quayside.session import materialize
+from quayside.session import materialize_measuring
 from quayside.sources.csv_files import CsvFiles, scan_lines
 from quayside.sources.ledger import FILES_PER_STEP, list_files, pending_steps
 from quayside.sources.store import IndexStore, Staged, WriteId
@@ -103,10 +103,13 @@ def load_whole_files(files: CsvFiles, store: IndexStore) -> DataFrame:
     bad_lines = checked.where(F.isnull("count")).groupBy("file_id").agg(F.min("line_no").alias("first_bad_line"))
     status = F.when(F.col("records") == 0, "empty").when(F.isnotnull("first_bad_line"), "failed").otherwise("loaded")
     per_file = files.files().join(bad_lines, "file_id", "left")
-    verdicts = materialize(per_file.select("file_id", status.alias("status"), "records", "first_bad_line"))
+    verdicts, found = materialize_measuring(
+        per_file.select("file_id", status.alias("status"), "records", "first_bad_line"), size=estimated_bytes("file_id")
+    )
 
     clean = verdicts.where(F.col("status") == "loaded").select("file_id")
-    store.append(FACTS, attach(checked, clean, ["file_id"]).select(*store.schema(FACTS).names))
+    accepted = attach(checked, F.broadcast(clean) if fits_broadcast(found["size"]) else clean, ["file_id"], "left_semi")
+    store.append(FACTS, accepted.select(*store.schema(FACTS).names))
     for failure in verdicts.where(F.col("status") == "failed").take(_LOGGED_FAILURES):
         logger.warning("File %s was not loaded: line %d is invalid", failure.file_id, failure.first_bad_line)
     return verdicts

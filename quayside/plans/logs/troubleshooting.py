@@ -57,17 +57,19 @@ def error_signatures(logs: DataFrame) -> DataFrame:
 def discover_patterns(
     logs: DataFrame, rare_below: float = 0.001, new_within: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """The templates behind all lines of all messages, stack traces included.
+    """The templates behind all lines of all messages, stack traces included, and how many lines were ``errors``.
 
     A template is ``rare`` if its share of the lines is below ``rare_below``, and ``new`` if it first appeared within
     ``new_within`` of the end of the log.
     """
-    texts = logs.select("log_id", "ts", F.explode(F.split("message", "\n")).alias("text"))
-    distinct = texts.where(F.col("text").rlike(r"\S")).groupBy("text").agg(F.count("*").alias("lines"), *_sightings())
+    texts = logs.withColumn("text", F.explode(F.split("message", "\n"))).where(F.col("text").rlike(r"\S"))
+    counts = [F.count("*").alias("lines"), F.count_if(is_error()).alias("errors")]
+    distinct = texts.groupBy("text").agg(*counts, *_sightings())
     groups = with_template(materialize(distinct), "text").groupBy("template")
     templates = materialize(
         groups.agg(
             F.sum("lines").alias("lines"),
+            F.sum("errors").alias("errors"),
             F.count("*").alias("variants"),
             *_sightings("first_seen", "last_seen", "example_id"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import sum_or_zero
-from quayside.functions.payloads import decode_text, json_field_kinds, json_outline
+from quayside.functions.payloads import decode_text, json_field_kinds, json_object, json_outline, parse_json
 from quayside.operators.columns import with_computed_once
 
 PARTITION_KEY = ["topic", "partition_id"]
@@ -41,8 +41,9 @@ def dynamic_mapping(messages: DataFrame) -> DataFrame:
     outlines = messages.groupBy("topic", json_outline(decode_text(F.col("value"))).alias("outline")).agg(
         F.count("*").alias("messages"), F.min(arrival).alias("first")
     )
-    parsed = with_computed_once(outlines, "fields", json_field_kinds(F.col("outline")))
-    values = parsed.select("topic", "messages", "first", F.inline(_last_of_each_name(F.col("fields"))))
+    parsed = with_computed_once(outlines, "parsed", parse_json(F.col("outline")))
+    listed = with_computed_once(parsed, "fields", json_field_kinds(json_object(F.col("parsed"))))
+    values = listed.select("topic", "messages", "first", F.inline(_last_of_each_name(F.col("fields"))))
     kinds = values.groupBy("topic", "field", "kind").agg(
         F.sum("messages").alias("messages"), F.min("first").alias("first")
     )

@@ -18,6 +18,9 @@ from quayside.operators.skew import per_key
 from quayside.operators.trailing import with_trailing_count
 from quayside.session import materialize
 
+# A payment that lies exactly on a limit may be computed to lie this much beyond it.
+_FLOAT_NOISE = 1e-11
+
 
 @dataclass(frozen=True)
 class RiskWeights:
@@ -49,7 +52,8 @@ def amount_anomalies(payments: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Payments that lie more than ``deviations`` standard deviations from their user's mean, in either direction."""
     attributed = _attributed(payments)
     measured = attach(attributed, attributed.groupBy("user_id").agg(*_mean_and_spread()), ["user_id"])
-    return measured.select(*attributed.columns, _zscore().alias("zscore")).where(F.abs("zscore") > deviations)
+    scored = measured.select(*attributed.columns, _zscore().alias("zscore"))
+    return scored.where(F.abs("zscore") > deviations + _FLOAT_NOISE)
 
 
 def risk_scores(payments: DataFrame, weights: RiskWeights = RiskWeights()) -> DataFrame:

@@ -41,7 +41,7 @@ def alerts(
 ) -> DataFrame:
     """``(rule, job_name, run_id, attempt, observed)`` for each broken rule.
 
-    ``slow`` and ``error_rate`` judge single attempts. ``failures`` judges a job by its runs whose last attempt failed.
+    ``slow`` and ``error_rate`` apply to single attempts. ``failures`` counts a job's runs whose last attempt failed.
     """
 
     def check(rule: str, figure: str, broken: Column) -> Column:

@@ -16,14 +16,13 @@ from quayside.functions.cells import cell_value, split_cells
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import is_blank
 from quayside.operators.columns import with_computed_once
-from quayside.operators.joins import BROADCAST_LIMIT_BYTES
+from quayside.operators.joins import estimated_bytes, fits_broadcast
 from quayside.session import materialize_measuring
 from quayside.sources.files import input_paths
 
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_BYTES_PER_SPLIT = 96
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -42,9 +41,12 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return _as_lines(reader.text(folder))
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that share one header, with column types inferred from all records. A different header is an error."""
-    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True)
+def read_inferred(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
+    """Files that share one header, with column types inferred from all records. A different header is an error.
+
+    ``options`` go to Spark's CSV reader.
+    """
+    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).options(**options)
     return reader.csv(input_paths(spark, folder), header=True, inferSchema=True, enforceSchema=False)
 
 
@@ -72,13 +74,12 @@ class CsvFiles:
             (F.col("line_no") if numbered else F.monotonically_increasing_id()).alias("position"),
             "line",
         )
-        text_bytes = F.octet_length(F.concat_ws("", F.col("file_id").cast("string"), "header"))
         self._splits, totals = materialize_measuring(
             _describe_splits(self._lines, numbered),
             records=sum_or_zero("records"),
-            size=sum_or_zero(text_bytes + _BYTES_PER_SPLIT),
+            size=estimated_bytes("file_id", "header"),
         )
-        self._fits_broadcast = totals["size"] <= BROADCAST_LIMIT_BYTES
+        self._fits_broadcast = fits_broadcast(totals["size"])
         self.record_count: int = totals["records"]
 
     def files(self) -> DataFrame:

@@ -18,6 +18,9 @@ QUARANTINE = "quarantine"
 
 _POSITION = ["topic", "partition_id", "msg_offset"]
 
+# Spark's own escaping may triple a name, and most file systems allow 255 bytes.
+_LONGEST_FOLDER_NAME = 80
+
 
 def index_messages(
     spark: SparkSession, source: str, output: str, progress: str, every: str | None = None
@@ -44,7 +47,9 @@ def archive_messages(
     """
     messages = open_topic(spark, source).stream_messages()
     # A folder name cannot hold every string, so the exact topic also stays in the files.
-    placed = messages.withColumns({"topic_folder": F.url_encode("topic"), "day": day_of(F.col("appended_at"))})
+    encoded = F.url_encode("topic")
+    folder = F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(F.sha2("topic", 256))
+    placed = messages.withColumns({"topic_folder": folder, "day": day_of(F.col("appended_at"))})
     return writer_for(placed, progress, every).format("parquet").partitionBy("topic_folder", "day").start(output)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +96,8 @@ def detect_bursts(
 
 def _neighbouring_days(store: IndexStore, days: set[str], pause: timedelta) -> set[str]:
     """The other days that have a session which comes within ``pause`` of one of ``days``."""
-    earliest = (datetime.fromisoformat(min(days)) - pause).date().isoformat()
-    candidates = {day for day in store.partitions(SESSIONS) - days if day >= earliest}
+    earliest, reach = date.fromisoformat(min(days)), pause + timedelta(days=1)
+    candidates = {day for day in store.partitions(SESSIONS) - days if earliest - date.fromisoformat(day) <= reach}
     if not candidates:
         return set()
     first, last = day_of(shifted(F.col("started_at"), -pause)), day_of(shifted(F.col("ended_at"), pause))

@@ -51,4 +51,4 @@ def keep_sales_dashboard(
     def publish(batch: DataFrame, write_id: WriteId) -> None:
         upsert(store, DASHBOARD, totals(batch), "month", add_up_by(*keys), write_id)
 
-    return start_job(lines, store, progress, publish, every)
+    return start_job(lines, store, progress, publish, every, large_state=True)

@@ -73,7 +73,7 @@ def summarize_windows(
         store.publish(append=staged.values(), write_id=write_id)
 
     return [
-        start_job(windows, store, f"{progress}/{WINDOWS}", publish, every, "update"),
+        start_job(windows, store, f"{progress}/{WINDOWS}", publish, every, "update", large_state=True),
         start_job(untimely, store, f"{progress}/{UNTIMELY}", set_aside, every),
     ]
 

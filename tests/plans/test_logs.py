@@ -67,14 +67,15 @@ def test_frequent_messages_are_all_found_and_nearly_counted(spark, data_dir):
 def test_rare_and_new_templates_are_pointed_out(spark):
     usual = [line(number, START + timedelta(hours=number), f"job {number:x} done\n\nsaved") for number in range(100)]
     odd = [line(100, None, "clock not set"), line(101, START + timedelta(hours=90), "disk is on fire")]
+    odd[-1]["severity"] = "Fatal"
     patterns = troubleshooting.discover_patterns(frame(spark, "app_logs", usual + odd), rare_below=0.01)
     expected = [
-        ("job <*> done", 100, False, False),
-        ("saved", 100, False, False),
-        ("clock not set", 1, True, False),
-        ("disk is on fire", 1, True, True),
+        ("job <*> done", 100, 0, False, False),
+        ("saved", 100, 0, False, False),
+        ("clock not set", 1, 0, True, False),
+        ("disk is on fire", 1, 1, True, True),
     ]
-    assert_rows(patterns.select("template", "lines", "rare", "new"), expected)
+    assert_rows(patterns.select("template", "lines", "errors", "rare", "new"), expected)
 
 
 def test_every_line_of_every_message_falls_under_one_template(spark, data_dir):

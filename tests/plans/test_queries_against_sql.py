@@ -1,8 +1,10 @@
 """Every query that SQL can state gives the rows of its statement, on ordinary, awkward and empty tables."""
 
+import threading
+
 import pytest
 
-from quayside.operators import skew
+from quayside.operators import joins, skew
 from quayside.plans.catalog import SUBJECTS, queries_in
 from quayside.session import session_settings
 from tests.comparison import assert_matches_sql
@@ -14,6 +16,7 @@ STATED_QUERIES = [
     if hasattr(subject, f"{name.upper()}_SQL")
 ]
 SPLIT_BY_KEY_SIZE = {"alert_episodes", "log_latency", "risk_score", "time_series"}
+MANY_STAGES = {"linked_accounts", "load_resume", "risk_score", "sales_monthly_upsert"}
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
@@ -22,9 +25,33 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("broadcast_limit", [skew.BROADCAST_LIMIT_BYTES, 0], ids=["few", "too many to broadcast"])
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0], ids=["few", "too many to broadcast"])
 @pytest.mark.parametrize(("query", "sql"), [case for case in STATED_QUERIES if case.id in SPLIT_BY_KEY_SIZE])
 def test_hot_keys_take_another_way_to_the_same_rows(spark, awkward_dir, monkeypatch, query, sql, broadcast_limit):
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    with session_settings(spark, {skew.HOT_KEY_SETTING: "100"}):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Make Spark forget all shuffle output three times, as if its executors had died. It gives a stage four tries."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(3):
+            if not finished.wait(timeout=0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
+@pytest.mark.usefixtures("many_tasks", "losing_executors")
+@pytest.mark.parametrize(("query", "sql"), [case for case in STATED_QUERIES if case.id in MANY_STAGES])
+def test_lost_executors_change_no_row(spark, awkward_dir, query, sql):
     with session_settings(spark, {skew.HOT_KEY_SETTING: "100"}):
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)

@@ -5,8 +5,8 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import joins
 from quayside.session import session_settings
-from quayside.sources import csv_files
 from quayside.sources.csv_files import CsvFiles, by_position, read_inferred, scan_lines
 from tests.building import write_files
 from tests.comparison import assert_rows
@@ -41,9 +41,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert files.record_count == len(expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [csv_files.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
 def test_a_file_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(csv_files, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     lines = [" " * 99] * 30 + ["Count,State"] + [f"{line_no},CA" for line_no in range(32, 2000)]
     folder = write_files(tmp_path, large="\n".join(lines))
     with session_settings(spark, {**SMALL_SPLITS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -49,7 +49,7 @@ def test_each_message_is_indexed_or_quarantined_exactly_once(rig_for, store, cra
 
 
 def test_the_archive_keeps_every_byte_in_a_folder_per_topic_and_day(spark, rig_for, store, tmp_path):
-    records = [("a/b", 0, 1, MONDAY, b"\xff"), ("t", 0, 1, MONDAY, None), ("t", 0, 2, TUESDAY, b"")]
+    records = [("a/b", 0, 1, MONDAY, b"\xff"), ("t", 0, 1, MONDAY, None), ("é" * 300, 0, 2, TUESDAY, b"")]
     rig = rig_for(messages.archive_messages, "topic_messages")
     rig.feed(records[:2])
     rig.feed(records[2:])

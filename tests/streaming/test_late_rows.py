@@ -27,7 +27,7 @@ def test_a_late_line_updates_the_day_of_its_sale(rig_for, store, tmp_path):
     products = write_rows(tmp_path / "products.parquet", "products", [(7, "Lamp", "home")])
     state_codes = write_rows(tmp_path / "state_codes.parquet", "state_codes", [("TX", "South")])
     rig = rig_for(sales.keep_sales_dashboard, "purchases", products=products, state_codes=state_codes)
-    rig.feed([line(1, 0, 0), line(2, 40, 40)])
+    rig.feed([line(1, 0, -30_000), line(2, 40, 40)])
     rig.repeat_last_batch()
     rig.feed([line(2, 40, 40), line(3, 0, 40)])
     expected = [

@@ -19,7 +19,7 @@ from quayside.session import materialize
 from quayside.sources.csv_files import CsvFiles, scan_lines
 from quayside.sources.shards import SHARD, with_shard
 from quayside.sources.store import IndexStore, Staged
-from quayside.sources.upserts import merge_totals, with_outcome
+from quayside.sources.upserts import has_merged, merge_totals, with_outcome
 
 logger = logging.getLogger(__name__)
 
@@ -147,6 +147,8 @@ def merge_facts(facts: DataFrame, store: IndexStore, merge_id: str) -> None:
 
 def merge_files(files: CsvFiles, store: IndexStore, merge_id: str) -> None:
     """`merge_facts` for the valid records of CSV files. The others are quarantined in the same step."""
+    if has_merged(store, STATE_TOTALS, merge_id):
+        return
     # Each invalid record is a group of its own, so one pass over the files gives both the totals and the rejects.
     reject = F.when(F.isnull("count"), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
     groups = materialize(checked_facts(files).groupBy("state", reject).agg(*_additive_totals()))

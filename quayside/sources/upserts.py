@@ -82,12 +82,16 @@ def merge_totals(
             F.max_by("changed_by", is_new).alias("changed_by"),
         )
 
-    write_id = WriteId(f"{name}/{merge_id}")
-    if store.has_published(write_id):
+    if has_merged(store, name, merge_id):
         return
     changes = totals.withColumns({"created_by": F.lit(merge_id), "changed_by": F.lit(merge_id)})
     store.create(name, changes.schema)
-    store.publish(append, [stage_upsert(store, name, changes, partition_by, combine)], write_id)
+    store.publish(append, [stage_upsert(store, name, changes, partition_by, combine)], _merge_write(name, merge_id))
+
+
+def has_merged(store: IndexStore, name: str, merge_id: str) -> bool:
+    """Whether `merge_totals` has already added the totals with this id to the index."""
+    return store.has_published(_merge_write(name, merge_id))
 
 
 def with_outcome(merged: DataFrame, merge_id: str) -> DataFrame:
@@ -113,6 +117,10 @@ def stage_unseen(
     return store.stage_routed(offered.join(seen, key, "left_anti"), route, columns, partition_by)
 
 
+def _merge_write(name: str, merge_id: str) -> WriteId:
+    return WriteId(f"{name}/{merge_id}")
+
+
 def _sums(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     measures = [field for field in rows.schema if field.name not in keys]
     return [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]

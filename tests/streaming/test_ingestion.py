@@ -5,7 +5,7 @@ from datetime import datetime
 from quayside.plans.facts.loading import FACTS, QUARANTINE
 from quayside.plans.facts.publishing import STATE_SUMMARY
 from quayside.sources.shards import SHARD
-from quayside.streaming import facts, messages
+from quayside.streaming import facts, messages, runner
 from tests.building import write_files
 from tests.comparison import assert_rows
 
@@ -48,6 +48,16 @@ def test_each_message_is_indexed_or_quarantined_exactly_once(rig_for, store, cra
     assert_rows(store.read(messages.QUARANTINE), [("t", 0, 2, MONDAY, "bad_utf8", b"\xff")])
 
 
+def test_a_long_running_job_merges_its_small_folders(rig_for, store, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    rig = rig_for(messages.index_messages, "topic_messages")
+    for offset in (1, 2):
+        rig.feed([("t", 0, offset, MONDAY, PAYLOAD)])
+    rig.repeat_last_batch()
+    assert len(store.read(messages.MESSAGES).inputFiles()) == 1
+    assert_rows(store.read(messages.MESSAGES).select("msg_offset"), [(1,), (2,)])
+
+
 def test_the_archive_keeps_every_byte_in_a_folder_per_topic_and_day(spark, rig_for, store, tmp_path):
     records = [("a/b", 0, 1, MONDAY, b"\xff"), ("t", 0, 1, MONDAY, None), ("é" * 300, 0, 2, TUESDAY, b"")]
     rig = rig_for(messages.archive_messages, "topic_messages")

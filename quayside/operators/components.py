@@ -25,14 +25,17 @@ from quayside.session import materialize, materialize_measuring
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_TASK_SETTING = "spark.quayside.edgesPerTask"
 EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """``(node, component)`` for every node that has a neighbour, given undirected ``(src, dst)`` edges of bigints.
 
-    A component is named after one of its nodes; which one is arbitrary.
+    A component is named after one of its nodes; which one is arbitrary. The size of a slice defaults to the setting
+    ``spark.quayside.edgesPerTask``.
     """
+    edges_per_task = edges_per_task or int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(EDGES_PER_TASK)))
     levels = []
     while True:
         edges, found = materialize_measuring(_both_ways(edges), edges=F.count("*"))
@@ -66,8 +69,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _components_per_slice(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """``(node, root, is_source)`` for each node of each slice; ``is_source`` if the slice has edges that leave it."""
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    sliced = edges.repartitionByRange(tasks, "src", "dst").withColumns(priorities)
-    return sliced.mapInArrow(_label_slice, "node bigint, root bigint, is_source boolean")
+    sliced = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
+    return sliced.withColumns(priorities).mapInArrow(_label_slice, "node bigint, root bigint, is_source boolean")
 
 
 def _label_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@ each cast here stands behind a pattern.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 
 MONEY_TYPE = "decimal(30,2)"
 
+# A power of two, so that scaling by it is exact. It leaves room for sums and for products with counts or times.
+_HEADROOM = 2.0**200
+
 
 def is_finite(number: Column) -> Column:
     """True for real numbers, false for NaN and the infinities, null for null."""
@@ -54,6 +60,17 @@ def logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def without_overflow(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """An aggregate that grows in proportion to its finite values, taken on a smaller scale if its sums overflow."""
+    return F.coalesce(finite_or_null(aggregate(value)), aggregate(value / _HEADROOM) * _HEADROOM)
+
+
+def mean(value: Column, average: Callable[[Column], Column] = F.avg) -> Column:
+    """Aggregate: the plain or some other ``average`` of finite values, which is finite however large they are."""
+    result = without_overflow(average, value)
+    return F.coalesce(finite_or_null(result), F.signum(result) * sys.float_info.max)
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -61,7 +61,7 @@ def floor_micros(time: Column, step: timedelta) -> Column:
 
 
 def as_instant(time: Column) -> Column:
-    """The same moment as a zoned ``timestamp``, which is the only type that a watermark accepts."""
+    """The same moment as a zoned ``timestamp``."""
     return F.timestamp_micros(epoch_micros(time))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import logistic, rate, sum_money
+from quayside.functions.numbers import MONEY_TYPE, logistic, rate
 from quayside.functions.text import phrase_count
 from quayside.functions.times import epoch_micros, micros
 from quayside.operators.copies import drop_copies
@@ -18,8 +19,7 @@ from quayside.operators.skew import per_key
 from quayside.operators.trailing import with_trailing_count
 from quayside.session import materialize
 
-# A payment that lies exactly on a limit may be computed to lie this much beyond it.
-_FLOAT_NOISE = 1e-11
+_WHOLE = "decimal(38,0)"
 
 
 @dataclass(frozen=True)
@@ -34,26 +34,20 @@ class RiskWeights:
 
 def user_profiles(payments: DataFrame) -> DataFrame:
     """The number, total, mean, spread, maximum and time range of each user's payments."""
-    return (
-        _attributed(payments, "ts")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n"),
-            sum_money("amount").alias("total"),
-            *_mean_and_spread(),
-            F.max("amount").alias("max_amount"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
+    extent = [F.max("amount").alias("max_amount"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    users = _centred(_attributed(payments, "ts").groupBy("user_id").agg(*_moments(), *extent))
+    figures = [rate(F.col("total"), F.col("n")).alias("mean"), (F.col("spread") / 100).alias("stddev")]
+    return users.select("user_id", "n", "total", *figures, "max_amount", "first_ts", "last_ts")
 
 
 def amount_anomalies(payments: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Payments that lie more than ``deviations`` standard deviations from their user's mean, in either direction."""
+    """Payments that lie more than ``deviations`` standard deviations from their user's mean, in either direction.
+
+    That is decided in whole numbers, so a payment exactly on the limit is never flagged, whatever its size.
+    """
     attributed = _attributed(payments)
-    measured = attach(attributed, attributed.groupBy("user_id").agg(*_mean_and_spread()), ["user_id"])
-    scored = measured.select(*attributed.columns, _zscore().alias("zscore"))
-    return scored.where(F.abs("zscore") > deviations + _FLOAT_NOISE)
+    measured = attach(attributed, _centred(attributed.groupBy("user_id").agg(*_moments())), ["user_id"])
+    return measured.where(_lies_beyond(deviations)).select(*attributed.columns, _zscore().alias("zscore"))
 
 
 def risk_scores(payments: DataFrame, weights: RiskWeights = RiskWeights()) -> DataFrame:
@@ -66,13 +60,13 @@ def risk_scores(payments: DataFrame, weights: RiskWeights = RiskWeights()) -> Da
             F.count("*").over(history.rangeBetween(Window.unboundedPreceding, end))
             for end in (0, -micros(weights.recent_span) - 1)
         )
-        profile = _mean_and_spread(Window.partitionBy("user_id"))
-        return _attributed(rows, "ts").select("*", (so_far - expired).alias("recent"), *profile)
+        profile = _moments(Window.partitionBy("user_id"))
+        return _centred(_attributed(rows, "ts").select("*", (so_far - expired).alias("recent"), *profile))
 
     def by_joins(rows: DataFrame) -> DataFrame:
         attributed = materialize(_attributed(rows, "ts"))
         busy = with_trailing_count(attributed, "user_id", "ts", weights.recent_span, "recent")
-        return attach(busy, attributed.groupBy("user_id").agg(*_mean_and_spread()), ["user_id"])
+        return attach(busy, _centred(attributed.groupBy("user_id").agg(*_moments())), ["user_id"])
 
     measured = per_key(payments, "user_id", ordinary=by_windows, hot=by_joins)
     scored = measured.withColumn("zscore", F.coalesce(_zscore(), F.lit(0.0)))
@@ -96,15 +90,46 @@ def _attributed(payments: DataFrame, *columns: str) -> DataFrame:
     return drop_copies(known.select("tx_id", "user_id", "amount", *columns), "tx_id", "user_id")
 
 
-def _mean_and_spread(window: WindowSpec | None = None) -> list[Column]:
-    """The ``mean`` and ``stddev`` of the amounts in a group, or in a window."""
-    aggregates = [function("amount") for function in (F.count, F.sum, F.min, F.max, F.stddev_samp)]
-    size, total, lowest, highest, spread = (value.over(window) if window else value for value in aggregates)
-    # Equal amounts must give a spread of exactly 0, which floating-point sums do not promise.
-    all_equal = (size > 1) & (lowest == highest)
-    return [rate(total, size).alias("mean"), F.when(all_equal, 0.0).otherwise(spread).alias("stddev")]
+def _cents() -> Column:
+    return (F.col("amount") * 100).cast("bigint")
+
+
+def _moments(window: WindowSpec | None = None) -> list[Column]:
+    """The exact count ``n``, ``total`` and sum of ``squares`` in cents of the amounts in a group, or in a window."""
+    aggregates = [F.count("amount"), F.sum("amount"), F.sum(_cents().cast(_WHOLE) * _cents())]
+    size, total, squares = (value.over(window) if window else value for value in aggregates)
+    return [size.alias("n"), total.cast(MONEY_TYPE).alias("total"), squares.alias("squares")]
+
+
+def _centred(moments: DataFrame) -> DataFrame:
+    """Add, in cents, the mean as a whole ``centre`` plus ``excess / n``, and the standard deviation ``spread``.
+
+    ``scatter``, the sum of squared distances from the centre, is exact, so large amounts cancel without error.
+    """
+    size, total = F.col("n"), (F.col("total") * 100).cast(_WHOLE)
+    excess = F.col("excess").cast("double")
+    return (
+        moments.withColumn("centre", F.round(rate(total, size)).cast("bigint"))
+        .withColumn("excess", (total - F.col("centre").cast(_WHOLE) * size).cast("bigint"))
+        .withColumn("scatter", F.col("squares") - (total + F.col("excess")) * F.col("centre"))
+        .withColumn("spread", F.sqrt(rate(F.col("scatter") - excess * excess / size, size - 1)))
+    )
 
 
 def _zscore() -> Column:
     """Null for a user whose amounts do not vary."""
-    return rate(F.col("amount") - F.col("mean"), F.col("stddev"))
+    return rate(_cents() - F.col("centre") - F.col("excess") / F.col("n"), F.col("spread"))
+
+
+def _lies_beyond(deviations: float) -> Column:
+    """Whether ``(n - 1) * (distance - excess / n)^2 > deviations^2 * (scatter - excess^2 / n)``, exactly.
+
+    Multiplied by ``n^2``, the difference of the two sides is a polynomial in ``n``. Where that overflows, its leading
+    coefficient outweighs the others and gives the sign. Payments nowhere near the limit are spared the arithmetic.
+    """
+    above, below = (Fraction(str(deviations)) ** 2).as_integer_ratio()
+    size, excess, distance = F.col("n"), F.col("excess").cast(_WHOLE), (_cents() - F.col("centre")).cast(_WHOLE)
+    leading = below * distance * (distance * (size - 1) - 2 * excess) - above * F.col("scatter")
+    rest = excess * (2 * below * distance + (below + above) * excess) * size - below * excess * excess
+    difference = F.try_add(F.try_multiply(leading, size.cast(_WHOLE) * size), rest)
+    return F.when(F.abs(_zscore()) >= deviations / 2, F.coalesce(difference, leading) > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.geo import distance_km, grid_cell, is_on_globe
-from quayside.functions.numbers import finite_or_null
+from quayside.functions.numbers import finite_or_null, mean
 from quayside.operators.components import connected_components, with_component
 from quayside.operators.copies import drop_copies
 from quayside.operators.joins import attach
@@ -30,7 +30,7 @@ def heat_map(readings: DataFrame, degrees: float = 0.5) -> DataFrame:
     return cells.agg(
         F.count("*").alias("n"),
         F.count_distinct("name").alias("devices"),
-        F.avg(finite_or_null(F.col("temperature"))).alias("mean_temperature"),
+        mean(finite_or_null(F.col("temperature"))).alias("mean_temperature"),
     )
 
 

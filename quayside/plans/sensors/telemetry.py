@@ -6,16 +6,14 @@ A reading has two times: ``ts`` from its device and ``received_at`` from the gat
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import is_finite
+from quayside.functions.numbers import is_finite, mean, without_overflow
 from quayside.functions.times import floor_micros, from_epoch_micros, micros, micros_between
 from quayside.operators.copies import drop_copies
 from quayside.operators.joins import overall
-from quayside.operators.skew import per_key
 
 # A device clock that is further than this from the gateway's has been reset, and its times mean nothing.
 MAX_CLOCK_ERROR = timedelta(days=7)
@@ -47,7 +45,7 @@ def temperature_statistics() -> list[Column]:
         F.count("*").alias("n"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        F.avg("temperature").alias("mean_temperature"),
+        mean(F.col("temperature")).alias("mean_temperature"),
     ]
 
 
@@ -75,30 +73,12 @@ def delivery_audit(readings: DataFrame, late_after: timedelta = timedelta(hours=
 
 
 def resample(readings: DataFrame, step: timedelta = timedelta(hours=1), moving_steps: int = 6) -> DataFrame:
-    """Each device's mean per ``bucket`` from its first reading to its last, gaps included, with a ``moving`` mean."""
-    series = partial(_resample, step=step, moving_steps=moving_steps)
-    return per_key(readings, "name", ordinary=series, hot=series)
+    """Each device's mean per ``bucket`` from its first reading to its last, gaps included, with a ``moving`` mean.
 
-
-def drift(readings: DataFrame) -> DataFrame:
-    """The least-squares trend of each device's temperature, in degrees per day."""
-    # Measuring time from a moment within the data keeps the microseconds from being lost in the running means.
-    elapsed = micros_between(overall(readings, F.max("received_at")), F.col("ts")).cast("double")
-    slope = (
-        F.when(F.min("ts") == F.max("ts"), None)
-        .when(F.min("temperature") == F.max("temperature"), 0.0)
-        .otherwise(F.regr_slope("temperature", "elapsed") * micros(timedelta(days=1)))
-    )
-    devices = measurements(well_timed(readings)).withColumn("elapsed", elapsed).groupBy("name")
-    return devices.agg(
-        F.count("*").alias("n"), F.avg("temperature").alias("mean_temperature"), slope.alias("slope_per_day")
-    )
-
-
-def _resample(readings: DataFrame, step: timedelta, moving_steps: int) -> DataFrame:
-    """Readings are averaged first, so the windows see one row per bucket however often a device reports."""
+    Readings are averaged first, so the windows see one row per bucket however often a device reports.
+    """
     groups = measurements(well_timed(readings)).groupBy("name", floor_micros(F.col("ts"), step).alias("start"))
-    buckets = groups.agg(F.count("*").alias("n"), F.avg("temperature").alias("mean"))
+    buckets = groups.agg(F.count("*").alias("n"), mean(F.col("temperature")).alias("mean"))
 
     per_device = Window.partitionBy("name")
     before_next = F.coalesce(F.lead("start").over(per_device.orderBy("start")) - micros(step), "start")
@@ -115,4 +95,20 @@ def _resample(readings: DataFrame, step: timedelta, moving_steps: int) -> DataFr
         )
     )
     recent_buckets = per_device.orderBy("bucket").rowsBetween(1 - moving_steps, 0)
-    return filled.withColumn("moving", F.avg("mean").over(recent_buckets))
+    return filled.withColumn("moving", mean(F.col("mean"), lambda value: F.avg(value).over(recent_buckets)))
+
+
+def drift(readings: DataFrame) -> DataFrame:
+    """The least-squares trend of each device's temperature, in degrees per day."""
+    # Measuring time from a moment within the data keeps the microseconds from being lost in the running means.
+    elapsed = micros_between(overall(readings, F.max("received_at")), F.col("ts")).cast("double")
+    per_microsecond = without_overflow(lambda value: F.regr_slope(value, "elapsed"), F.col("temperature"))
+    slope = (
+        F.when(F.min("ts") == F.max("ts"), None)
+        .when(F.min("temperature") == F.max("temperature"), 0.0)
+        .otherwise(per_microsecond * micros(timedelta(days=1)))
+    )
+    devices = measurements(well_timed(readings)).withColumn("elapsed", elapsed).groupBy("name")
+    return devices.agg(
+        F.count("*").alias("n"), mean(F.col("temperature")).alias("mean_temperature"), slope.alias("slope_per_day")
+    )

@@ -53,6 +53,16 @@ def test_the_classifier_separates_held_out_payments_without_their_labels(spark,
     assert_rows(rescored.drop("is_fraud"), [(row.tx_id, row.probability) for row in scored])
 
 
+def test_both_payment_models_find_the_frauds_of_the_sample(spark, sample_dir):
+    scored = payment_queries.fraud_model_train(spark, sample_dir).dropna().collect()
+    frauds, others = (np.array([row.probability for row in scored if row.is_fraud is label]) for label in (True, False))
+    assert (frauds[:, None] > others).mean() >= 0.7
+    assert mean(row.probability for row in scored) == pytest.approx(len(frauds) / len(scored), abs=0.03)
+
+    labelled = payment_queries.payment_outlier_model(spark, sample_dir).dropna().collect()
+    assert mean(row.is_fraud for row in labelled if row.flagged) >= 3 * mean(row.is_fraud for row in labelled)
+
+
 @pytest.mark.parametrize(("label", "share"), [(True, 1.0), (False, 0.0), (None, 0.0)])
 def test_training_on_one_class_gives_its_share(spark, tmp_path, label, share):
     rows = [{"tx_id": 1, "ts": CUTOFF - timedelta(days=1), "is_fraud": label}, {"tx_id": 2, "ts": CUTOFF}]

@@ -1,19 +1,33 @@
 """Anomalies that lie on or next to the limit."""
 
+from datetime import datetime
 from decimal import Decimal
 
-from quayside.plans.payments.behaviour import amount_anomalies
+import pytest
+
+from quayside.plans.payments.behaviour import amount_anomalies, risk_scores
 from tests.building import frame
 from tests.comparison import assert_rows
 
 
-def test_a_payment_exactly_three_deviations_away_is_no_anomaly(spark):
+@pytest.mark.parametrize("usual", [1999, 19_990_000, -999_999_999_900])
+def test_a_payment_exactly_three_deviations_away_is_no_anomaly(spark, usual):
     def history(usual_payments: int, step: int) -> list[Decimal]:
-        return [Decimal(cents) / 100 for cents in [1999] * usual_payments + [1999 - step, 1999 + step]]
+        return [Decimal(cents) / 100 for cents in [usual] * usual_payments + [usual - step, usual + step]]
 
     # Beside 17 equal payments, the two others lie exactly three deviations away. Beside 18 they lie further.
     histories = {step: history(17, step) for step in range(1, 60)} | {0: history(18, 1)}
     rows = [(user_id, amount) for user_id, amounts in histories.items() for amount in amounts]
-    numbered = [(tx_id, *row) for tx_id, row in enumerate(rows)]
-    anomalies = amount_anomalies(frame(spark, "tx_id bigint, user_id bigint, amount decimal(12,2)", numbered))
-    assert_rows(anomalies.select("user_id", "amount"), [(0, Decimal("19.98")), (0, Decimal("20.00"))])
+    numbered = [(tx_id, *row, datetime(2025, 3, 1)) for tx_id, row in enumerate(rows)]
+    payments = frame(spark, "tx_id bigint, user_id bigint, amount decimal(12,2), ts timestamp_ntz", numbered)
+    expected = [(0, Decimal(usual + side) / 100, side * 9.5**0.5) for side in (-1, 1)]
+    assert_rows(amount_anomalies(payments).drop("tx_id"), expected)
+    assert_rows(risk_scores(payments).where("user_id = 1").select("zscore").distinct(), [(-3.0,), (0.0,), (3.0,)])
+
+
+@pytest.mark.parametrize("outlier", [1, 7, 999_999_999_999])
+def test_the_limit_is_exact_where_the_mean_is_no_whole_number_of_cents(spark, outlier):
+    # One payment beside three equal ones lies exactly 1.5 deviations away.
+    rows = [(tx_id, 1, Decimal(cents) / 100) for tx_id, cents in enumerate([0, 0, 0, outlier])]
+    payments = frame(spark, "tx_id bigint, user_id bigint, amount decimal(12,2)", rows)
+    assert [amount_anomalies(payments, deviations).count() for deviations in (1.5, 1.499)] == [0, 1]

@@ -5,27 +5,44 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach
-from quayside.operators.ranking import with_running_totals
-from quayside.operators.skew import per_key
+from quayside.operators.skew import hot_key_rows
+
+_SKETCH_ACCURACY = 10_000
 
 
 def exact_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
     """The key, ``n`` and one linearly interpolated percentile per entry of ``fractions`` (name → 0 to 1).
 
-    Spark's own ``percentile`` holds all distinct values of a key in the memory of one task, so it is used only for
-    keys of ordinary size.
+    Spark's own ``percentile`` holds all distinct values of a key in the memory of one task. Here a first scan finds,
+    for each large key, a narrow bracket that is certain to hold each percentile. The second counts rows by value, with
+    all values between two brackets as one, so only about a thousandth of a large key is shuffled and sorted.
     """
-    in_memory = F.percentile(value, list(fractions.values()))
-    return per_key(
-        rows.where(F.col(value).isNotNull()),
-        key,
-        ordinary=lambda part: _as_columns(part, [key], value, in_memory, fractions),
-        hot=lambda part: _by_position(part, key, value, fractions),
-    )
+    known = rows.where(F.col(value).isNotNull()).select(key, value)
+    bracketed = attach(known, _brackets(known, key, value, sorted(fractions.values())), [key], "left")
+    raised = [
+        F.when(F.col(value) <= F.col("_edges")[2 * at + 1], F.greatest(value, F.col("_edges")[2 * at]))
+        for at in range(len(fractions))
+    ]
+    lowered = F.least(value, F.col("_edges")[2 * len(fractions) - 1])
+    histogram = bracketed.groupBy(key, F.coalesce(*raised, lowered).alias(value)).agg(F.count("*").alias("_rows"))
+
+    so_far = Window.partitionBy(key).orderBy(value)
+    whole_key = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = histogram.withColumns({"_through": F.sum("_rows").over(so_far), "n": F.sum("_rows").over(whole_key)})
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(position < F.col("_through"), F.col(value)))
+
+    def percentile(fraction: float) -> Column:
+        position = (F.col("n") - 1) * fraction
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * (position - F.floor(position))
+
+    return placed.groupBy(key, "n").agg(*[percentile(fraction).alias(name) for name, fraction in fractions.items()])
 
 
 def approximate_percentiles(
@@ -33,31 +50,15 @@ def approximate_percentiles(
 ) -> DataFrame:
     """`exact_percentiles` in one pass: each result is a value of the key, at most ``rank_error * n`` places off."""
     estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
-    return _as_columns(rows, keys, value, estimates, fractions)
-
-
-def _as_columns(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Column, fractions: Mapping[str, float]
-) -> DataFrame:
-    """Aggregate to an array of percentiles, and give each its own column."""
-    groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), percentiles.alias("percentiles"))
+    groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), estimates.alias("percentiles"))
     return groups.select(*keys, "n", *[F.col("percentiles")[at].alias(name) for at, name in enumerate(fractions)])
 
 
-def _by_position(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Count each value and take its positions from a running total, which spreads a key over the cluster."""
-    histogram = rows.groupBy(key, value).agg(F.count("*").alias("_rows"))
-    placed = with_running_totals(histogram, [key], [value], _through=F.col("_rows"))
-    sizes = placed.groupBy(key).agg(F.sum("_rows").alias("n"))
-
-    def value_at(position: Column) -> Column:
-        covers = (F.col("_through") - F.col("_rows") <= position) & (position < F.col("_through"))
-        return F.max(F.when(covers, F.col(value)))
-
-    def percentile(fraction: float) -> Column:
-        position = (F.col("n") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
-    percentiles = [percentile(fraction).alias(name) for name, fraction in fractions.items()]
-    return attach(placed, sizes, [key]).groupBy(key, "n").agg(*percentiles)
+def _brackets(rows: DataFrame, key: str, value: str, fractions: Sequence[float]) -> DataFrame:
+    """For each large key, ``_edges``: a value from below and one from above each of the percentiles in turn."""
+    limit = max(hot_key_rows(rows.sparkSession), 1)
+    # Room for the sketch's error, and for the neighbours that a percentile is interpolated between.
+    margin = 2 / _SKETCH_ACCURACY + 3 / limit
+    ranks = [min(max(fraction + side * margin, 0.0), 1.0) for fraction in fractions for side in (-1, 1)]
+    edges = F.percentile_approx(value, ranks, _SKETCH_ACCURACY).alias("_edges")
+    return rows.groupBy(key).agg(edges, F.count("*").alias("_rows")).where(F.col("_rows") > limit).drop("_rows")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,13 +61,12 @@ def with_running_totals(
     """`with_windowed_totals` for keys of any size: no task gets more than an even slice of the rows.
 
     They are range-partitioned on key and order, summed within each slice, and then raised by what their key gathered
-    in earlier slices.
+    in earlier slices. That takes one shuffle. The amounts must be whole numbers.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    # Left to itself, the window would hash the slices and give some tasks several of them.
-    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+    sliced = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    summed = sliced.withColumns({_SLICE: F.spark_partition_id(), "_totals": _totals_in_task(keys, amounts)})
     # The slice boundaries come from a sample, so they are fixed on disk before the slices are read twice.
-    local = materialize(with_windowed_totals(one_per_task, [_SLICE, *keys], order, **amounts))
+    local = materialize(summed.withColumns({name: F.col("_totals")[name] for name in amounts}).drop("_totals"))
 
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = local.groupBy(_SLICE, *keys).agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
@@ -108,3 +109,25 @@ def flag_highest(rows: DataFrame, score: str, row_id: str, share: Fraction, name
         return rows.withColumn(name, F.lit(False))
     wins_tie = (F.col(score) == last[score]) & (F.col(row_id) <= last[row_id])
     return rows.withColumn(name, (F.col(score) > last[score]) | wins_tie)
+
+
+def _totals_in_task(keys: Sequence[str], amounts: Mapping[str, Column]) -> Column:
+    """Running totals over a task's rows as they come, starting anew with each key. A window would shuffle again."""
+    names = list(amounts)
+
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, carried = None, 0
+        for batch in batches:
+            key, *values = batch.flatten()
+            steps = np.array([value.to_numpy() for value in values], dtype=np.int64)
+            runs = key.dictionary_encode().indices.to_numpy()
+            totals = np.cumsum(steps, axis=1)
+            totals -= (totals - steps)[:, np.searchsorted(runs, runs)]
+            if key[0].as_py() == last_key:
+                totals[:, runs == 0] += carried
+            last_key, carried = key[-1].as_py(), totals[:, -1:]
+            yield pa.StructArray.from_arrays([pa.array(total) for total in totals], names)
+
+    key = F.to_json(F.struct(F.lit(0).alias("_any"), *keys)).alias("_key")
+    running = F.arrow_udf(accumulate, ", ".join(f"{name} bigint" for name in names)).asNondeterministic()
+    return running(F.struct(key, *[value.alias(name) for name, value in amounts.items()]))

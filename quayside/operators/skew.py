@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach, estimated_bytes, fits_broadcast
@@ -16,6 +16,11 @@ HOT_KEY_ROWS = 50_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is too large for one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def per_key(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
     """Compute something for each key on its own, in one of two ways that must give the same result.
 
@@ -23,7 +28,7 @@ def per_key(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> D
     go to ``hot``, which has to cope with a key of any size. All other rows go to ``ordinary`` already partitioned by
     key, so its windows are small, and none of its steps on that key needs another shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     large = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(key)
     hot_keys, found = materialize_measuring(large, size=estimated_bytes(key))
     if found["size"] == 0:

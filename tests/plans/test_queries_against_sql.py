@@ -15,7 +15,7 @@ STATED_QUERIES = [
     for name, query in queries_in(subject).items()
     if hasattr(subject, f"{name.upper()}_SQL")
 ]
-SPLIT_BY_KEY_SIZE = {"alert_episodes", "log_latency", "risk_score", "time_series"}
+SPLIT_BY_KEY_SIZE = {"alert_episodes", "log_latency", "risk_score"}
 MANY_STAGES = {"linked_accounts", "load_resume", "risk_score", "sales_monthly_upsert"}
 
 

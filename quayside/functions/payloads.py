@@ -5,6 +5,9 @@ field as text it no longer shows whether ``7`` or ``"7"`` was sent. One step bef
 string of the payload, keys included, gets `_TAG` as its first character, so that strings can be told from other
 values afterwards. The payload is then parsed as the first element of an array whose second element has an untagged
 key, which no payload can imitate. The parser reaches that element only if the payload was exactly one value.
+
+The parser also refuses valid numbers of over 1,000 digits and over 1,000 levels of nesting. The rare payloads that
+could hold either are first rewritten so that they do not.
 """
 
 from __future__ import annotations
@@ -24,6 +27,19 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # An opening brace, and no string that is unclosed or badly escaped. ``from_json`` would skip just that field.
 _SOUND_STRINGS_PATTERN = r'\A[ \t\r\n]*\{(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
 
+_PARSER_LIMIT = 900
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# An array or an object whose members are scalars or empty.
+_SPACE = r"[ \t\r\n]*+"
+_ELEMENT = rf"{_SPACE}(?>{_STRING}|{_NUMBER}|true|false|null|\[]|\{{}}){_SPACE}"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_ELEMENT}"
+_FLAT_PATTERN = rf"\A(?:\[(?:{_ELEMENT}(?:,{_ELEMENT})*+|{_SPACE})]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})}})\z"
+
+# Marks where each container that is still open begins. JSON cannot hold this character unescaped.
+_OPEN = "\x00"
+
 
 def encode_text(value: Column) -> Column:
     """Any value as its text in UTF-8. Null stays null."""
@@ -46,11 +62,25 @@ def parse_json(text: Column, names: Sequence[str] | None = None) -> Column:
         fields = MapType(StringType(), StringType())
     else:
         fields = StructType([StructField(key, StringType()) for key in [*(_TAG + name for name in names), _END_KEY]])
-    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
+    tagged = F.regexp_replace(_within_limits(text), r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
     return F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(fields), _STANDARD_JSON)
 
 
+def with_short_numbers(text: Column) -> Column:
+    """The text with a short number in the place of each very long one, of the same kind and the same double."""
+
+    def shortened(token: Column) -> Column:
+        as_double = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+        short = F.when(token.rlike(INTEGER_PATTERN), F.left(token, F.lit(_PARSER_LIMIT))).otherwise(as_double)
+        is_long_number = (F.octet_length(token) > _PARSER_LIMIT) & token.rlike(rf"\A{_NUMBER}\z")
+        return F.when(is_long_number, short).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s){_STRING}|[-+.0-9eE]++|[^-+.0-9eE"]++|".*'), 0)
+    rewritten = F.array_join(F.transform(tokens, shortened), "")
+    return F.when(F.octet_length(text) > _PARSER_LIMIT, rewritten).otherwise(text)
+
+
 def json_object(parsed: Column) -> Column:
     """The fields that `parse_json` found. Null unless the text was exactly one JSON object."""
     return F.when(F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))
@@ -107,3 +137,27 @@ def json_integer(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The value if it was sent as a number within the range of a double, otherwise null."""
     return parse_float(value, "double")
+
+
+def _within_limits(text: Column) -> Column:
+    tamed = F.transform(F.array(with_short_numbers(text)), _without_depth)[0]
+    return F.when(F.octet_length(text) > _PARSER_LIMIT, tamed).otherwise(text)
+
+
+def _without_depth(text: Column) -> Column:
+    """An object with very many brackets, with each nested container emptied. One that is malformed becomes ``?``."""
+
+    def take(seen: Column, piece: Column) -> Column:
+        innermost = F.substring_index(seen, _OPEN, -1)
+        outer = F.left(seen, F.length(seen) - F.length(innermost) - 1)
+        emptied = F.when(F.concat(innermost, piece).rlike(_FLAT_PATTERN), F.concat(innermost.substr(1, 1), piece))
+        return (
+            F.when(piece.isin("[", "{"), F.concat(seen, F.lit(_OPEN), piece))
+            .when(piece.isin("]", "}") & seen.contains(_OPEN), F.concat(outer, emptied.otherwise("?")))
+            .otherwise(F.concat(seen, piece))
+        )
+
+    inside = F.substr(text, F.instr(text, "{") + 1)
+    pieces = F.regexp_extract_all(inside, F.lit(rf'(?s)(?:[^"\[\]{{}}]++|{_STRING})++|.'), 0)
+    is_deep = (F.regexp_count(text, F.lit(r"[\[{]")) > _PARSER_LIMIT) & ~text.contains(_OPEN)
+    return F.when(is_deep, F.aggregate(pieces, F.lit("{"), take)).otherwise(text)

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import sum_or_zero
 from quayside.functions.payloads import decode_text, encode_text
 from quayside.plans.messages.codec import decode_messages, encode_readings
+from quayside.session import materialize_measuring
 from quayside.sources.tables import read_as
 from quayside.sources.topics import open_topic
 
@@ -22,13 +24,14 @@ def send_and_replay_readings(spark: SparkSession, input_folder: str, topic: str)
     """
     replayed = _publish_and_replay(encode_readings(read_as(spark, input_folder, "readings")), topic)
     decoded = decode_messages(replayed, required=["id"], strict=True).groupBy("id", "name")
-    return decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages"))
+    counted = decoded.agg(F.max("temperature").alias("temperature"), F.count("*").alias("messages"))
+    return _consumed(counted, "messages")
 
 
 def send_and_replay_text(rows: DataFrame, column: str, topic: str) -> DataFrame:
     """Publish a column as plain UTF-8, then count the ``deliveries`` of each payload in the whole topic."""
     replayed = _publish_and_replay(rows.select(encode_text(F.col(column)).alias("value")), topic)
-    counted = replayed.groupBy("value").agg(F.count("*").alias("deliveries"))
+    counted = _consumed(replayed.groupBy("value").agg(F.count("*").alias("deliveries")), "deliveries")
     payload = F.col("value")
     return counted.select(decode_text(payload).alias(column), F.length(payload).alias("payload_bytes"), "deliveries")
 
@@ -36,8 +39,12 @@ def send_and_replay_text(rows: DataFrame, column: str, topic: str) -> DataFrame:
 def _publish_and_replay(messages: DataFrame, location: str) -> DataFrame:
     topic = open_topic(messages.sparkSession, location)
     topic.create()
-    produced = topic.publish(messages)
-    replayed = topic.replay()
-    logger.info("Produced %d messages", produced)
-    logger.info("Consumed %d messages", replayed.count())
-    return replayed
+    logger.info("Produced %d messages", topic.publish(messages))
+    return topic.replay()
+
+
+def _consumed(counted: DataFrame, count: str) -> DataFrame:
+    """Run the replay, once, and report the messages that it counted."""
+    stored, found = materialize_measuring(counted, messages=sum_or_zero(count))
+    logger.info("Consumed %d messages", found["messages"])
+    return stored

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import attach
+from quayside.operators.joins import attach, overall
 from quayside.session import materialize
 
 WILDCARD = "<*>"
@@ -36,6 +36,29 @@ def with_template(lines: DataFrame, text: str, max_choices: int = 12) -> DataFra
     return with_rules.select(*lines.columns, F.array_join(F.transform("_words", masked), " ").alias("template"))
 
 
+def with_completed_template(templates: DataFrame, min_share: float, times_as_many: int = 10) -> DataFrame:
+    """Add ``completed``: the common template that a ``template`` is a cut-off beginning of, or else the same one.
+
+    The whole one must have ``times_as_many`` times the ``lines``, and ``min_share`` of all lines. So there are at most
+    ``1 / min_share`` of them to compare with, and the most frequent that fits is taken.
+    """
+    split = templates.withColumn("_words", F.split("template", " "))
+    common = split.where(F.col("lines") >= min_share * overall(templates, F.sum("lines")))
+    wholes = overall(common, F.sort_array(F.collect_list(F.struct("lines", "template", "_words")), asc=False))
+
+    def begins(whole: Column) -> Column:
+        def fits(word: Column, place: Column) -> Column:
+            full = F.get(whole["_words"], place)
+            is_stump = (place == F.size("_words") - 1) & (full.startswith(word) | (word == WILDCARD) & (place > 0))
+            return full.isNotNull() & ((full == word) | (full == WILDCARD) & (place > 0) | is_stump)
+
+        is_commoner = whole["lines"] >= times_as_many * F.col("lines")
+        return is_commoner & ~F.array_contains(F.transform("_words", fits), False)
+
+    completed = F.coalesce(F.get(F.filter("_wholes", begins), 0)["template"], "template")
+    return split.withColumn("_wholes", wholes).select(*templates.columns, completed.alias("completed"))
+
+
 def _families(lines: DataFrame) -> DataFrame:
     """Each line's ``_family``: its length together with the placed word that the most lines of that length share."""
     sized = lines.select("_line", F.size("_words").alias("length"), "_words")

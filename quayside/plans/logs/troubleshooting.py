@@ -11,7 +11,7 @@ from quayside.functions.text import matches_any
 from quayside.functions.times import micros_between, shifted
 from quayside.operators.joins import attach, overall
 from quayside.operators.search import first_page
-from quayside.operators.templates import with_template
+from quayside.operators.templates import with_completed_template, with_template
 from quayside.operators.trailing import preceding_rows
 from quayside.plans.logs.severity import is_error
 from quayside.session import materialize
@@ -60,20 +60,16 @@ def discover_patterns(
     """The templates behind all lines of all messages, stack traces included, and how many lines were ``errors``.
 
     A template is ``rare`` if its share of the lines is below ``rare_below``, and ``new`` if it first appeared within
-    ``new_within`` of the end of the log.
+    ``new_within`` of the end of the log. Lines that were cut off count towards the common template that they begin.
     """
     texts = logs.withColumn("text", F.explode(F.split("message", "\n"))).where(F.col("text").rlike(r"\S"))
     counts = [F.count("*").alias("lines"), F.count_if(is_error()).alias("errors")]
     distinct = texts.groupBy("text").agg(*counts, *_sightings())
-    groups = with_template(materialize(distinct), "text").groupBy("template")
-    templates = materialize(
-        groups.agg(
-            F.sum("lines").alias("lines"),
-            F.sum("errors").alias("errors"),
-            F.count("*").alias("variants"),
-            *_sightings("first_seen", "last_seen", "example_id"),
-        )
-    )
+    totals = [F.sum(name).alias(name) for name in ("lines", "errors", "variants")]
+    totals += _sightings("first_seen", "last_seen", "example_id")
+    learnt = with_template(materialize(distinct), "text").withColumn("variants", F.lit(1))
+    completed = with_completed_template(materialize(learnt.groupBy("template").agg(*totals)), rare_below)
+    templates = materialize(completed.groupBy(F.col("completed").alias("template")).agg(*totals))
     whole = overall(templates, F.struct(F.sum("lines").alias("lines"), F.max("last_seen").alias("end")))
     share = F.col("lines") / F.col("whole.lines")
     is_new = F.coalesce(F.col("first_seen") > shifted(F.col("whole.end"), -new_within), F.lit(False))

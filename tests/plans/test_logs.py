@@ -78,6 +78,15 @@ def test_rare_and_new_templates_are_pointed_out(spark):
     assert_rows(patterns.select("template", "lines", "errors", "rare", "new"), expected)
 
 
+def test_a_cut_off_line_counts_towards_the_template_that_it_begins(spark):
+    texts = [f"Timeout waiting for host{number} to answer" for number in range(100)]
+    last_texts = ["Timeout waiting for", "Timeout waiting for host7 t", "Timeo", "Timeout ignored"]
+    rows = [line(1, START, text) for text in texts] + [line(2, START + timedelta(days=9), text) for text in last_texts]
+    patterns = troubleshooting.discover_patterns(frame(spark, "app_logs", rows), rare_below=0.02)
+    expected = [("Timeout waiting for <*> to answer", 103, False, False), ("Timeout ignored", 1, True, True)]
+    assert_rows(patterns.select("template", "lines", "rare", "new"), expected)
+
+
 def test_every_line_of_every_message_falls_under_one_template(spark, data_dir):
     messages = sql_rows(data_dir, "SELECT message FROM app_logs WHERE message IS NOT NULL")
     texts = [text for (message,) in messages for text in message.split("\n") if text.strip()]

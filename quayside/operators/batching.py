@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
+MAX_BATCH_BYTES = 8 * 1024**2
 
-def in_batches(rows: DataFrame, text: Column, size: int) -> DataFrame:
-    """One row per ``batch``, an array of at most ``size`` texts. Each task batches its own rows, with no shuffle."""
+
+def in_batches(rows: DataFrame, text: Column, size: int, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """One row per ``batch``, an array of at most ``size`` texts. Each task batches its own rows, with no shuffle.
+
+    With a line break after each, the texts of a batch take at most ``max_bytes``. A longer text is a batch of its own.
+    """
     if size < 1:
         raise ValueError("size must be at least 1")
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            bounds = pa.array([*range(0, chunk.num_rows, size), chunk.num_rows], pa.int32())
+            lengths = pc.binary_length(chunk.column(0)).fill_null(0).to_numpy() + 1
+            before, bounds = np.concatenate([[0], np.cumsum(lengths)]), [0]
+            while (start := bounds[-1]) < chunk.num_rows:
+                fitting = int(np.searchsorted(before, before[start] + max_bytes, side="right")) - 1
+                bounds.append(max(start + 1, min(start + size, fitting)))
             yield pa.record_batch([pa.ListArray.from_arrays(bounds, chunk.column(0))], ["batch"])
 
     return rows.select(text.alias("text")).mapInArrow(cut, "batch array<string>")

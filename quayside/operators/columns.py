@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.sources.files import file_listing
+
+_SMALL_SCAN_BYTES = 128 * 1024**2
+_SMALL_SCAN_TASKS = 8
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing.
@@ -15,7 +22,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
-    """Deal out the rows of a scan that has fewer splits than the cluster has cores. A larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, row_id) if scan.rdd.getNumPartitions() < cores else scan
+def spread_if_small(scan: DataFrame, row_id: str) -> DataFrame:
+    """Deal out the rows of a few small files, which Spark would read in a task or two. No larger scan is shuffled."""
+    files = [unquote(url) for url in scan.inputFiles()]
+    if not 0 < len(files) < _SMALL_SCAN_TASKS:
+        return scan
+    size = sum(file.length for file in file_listing(scan.sparkSession, files).select("length").collect())
+    return scan.repartition(_SMALL_SCAN_TASKS, row_id) if size <= _SMALL_SCAN_BYTES else scan

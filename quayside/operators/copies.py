@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -18,18 +15,3 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
     varying = (StringType, BinaryType, ArrayType, StructType)
     wide = [field.name for field in rows.schema if isinstance(field.dataType, varying) and field.name not in key]
     return rows.dropDuplicates([*key, *wide])
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Merge the equal rows within each Arrow batch of a task. The columns must not be nested.
-
-    On a stream, Spark shuffles rows before it drops duplicates. This step keeps the many copies of one row from all
-    being sent to the same task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import matches_any, query_tokens, tokens
-from quayside.operators.columns import on_all_cores, with_computed_once
+from quayside.operators.columns import spread_if_small, with_computed_once
 from quayside.operators.joins import overall
 from quayside.operators.mapping import mapping_of
 from quayside.operators.ranking import top_k
@@ -39,11 +39,12 @@ def first_page(hits: DataFrame, order: Sequence[Column], size: int) -> DataFrame
 
 
 def postings(documents: DataFrame, doc_id: str, field: str, analyzer: Analyzer = tokens) -> DataFrame:
-    """``(term, doc_id, tf, doc_length)``: how often each term occurs in each document, and among how many.
+    """``(term, doc_id, tf, doc_length, is_first)``: how often each term occurs in each document, and among how many.
 
-    A document's terms are sorted within its row and counted as runs of equal terms, so no token is shuffled.
+    A document's terms are sorted within its row and counted as runs of equal terms, so no token is shuffled. One of
+    its postings ``is_first``, so that documents can be counted without collecting their ids.
     """
-    texts = on_all_cores(documents.select(doc_id, field), doc_id)
+    texts = spread_if_small(documents.select(doc_id, field), doc_id)
     analyzed = with_computed_once(texts, "terms", F.sort_array(analyzer(F.col(field))))
 
     def end_of_run(term: Column, place: Column) -> Column:
@@ -56,7 +57,8 @@ def postings(documents: DataFrame, doc_id: str, field: str, analyzer: Analyzer =
     runs = with_computed_once(analyzed, "ends", F.array_compact(F.transform("terms", end_of_run)))
     counted = with_computed_once(runs, "postings", F.transform("ends", posting))
     sized = counted.select(doc_id, F.size("terms").cast("bigint").alias("doc_length"), "postings")
-    return sized.select(doc_id, "doc_length", F.inline("postings")).select("term", doc_id, "tf", "doc_length")
+    placed = sized.select(doc_id, "doc_length", F.posexplode("postings").alias("place", "posting"))
+    return placed.select("posting.term", doc_id, "posting.tf", "doc_length", (F.col("place") == 0).alias("is_first"))
 
 
 def bm25(tf: Column, doc_length: Column, df: Column, documents: Column, mean_length: Column) -> Column:

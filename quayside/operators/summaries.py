@@ -12,13 +12,17 @@ from quayside.operators.ranking import largest_first, top_k_per_key
 from quayside.session import materialize, materialize_measuring
 
 
-def totals_of(measure: str) -> list[Column]:
-    """Aggregates: ``total_records`` counts every row, while ``total_count`` and ``avg_count`` skip null measures."""
-    return [F.count("*").alias("total_records"), F.sum(measure).alias("total_count"), F.avg(measure).alias("avg_count")]
+def totals_of(measure: str, weight: str | None = None) -> list[Column]:
+    """Aggregates: ``total_records`` counts every row, while ``total_count`` and ``avg_count`` skip null measures.
+
+    With ``weight``, that column says how many records a row counts for.
+    """
+    records = F.sum(weight) if weight else F.count("*")
+    return [records.alias("total_records"), F.sum(measure).alias("total_count"), F.avg(measure).alias("avg_count")]
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], measure: str = "count") -> DataFrame:
-    """`totals_of` the measure for each combination of keys, in batch or on a stream. Null is a group."""
+    """`totals_of` the measure for each combination of keys. Null is a group."""
     return rows.groupBy(*keys).agg(*totals_of(measure))
 
 

@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.plans.datasets import queries as datasets
 from quayside.plans.documents import queries as documents
 from quayside.plans.facts import queries as facts
 from quayside.plans.logs import queries as logs
@@ -19,7 +20,7 @@ from quayside.plans.sensors import queries as sensors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-SUBJECTS = (facts, documents, messages, quality, sales, payments, sensors, logs)
+SUBJECTS = (facts, documents, messages, quality, sales, payments, sensors, logs, datasets)
 
 
 def all_queries() -> dict[str, Query]:

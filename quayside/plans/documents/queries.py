@@ -156,7 +156,7 @@ FROM occurrences GROUP BY term, doc_id
 
 def standard_analyzer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of every description as a search cluster's standard analyzer makes them, with their frequencies."""
-    return postings(read_table(spark, data_dir, "raw_docs"), "doc_id", "description", standard_terms)
+    return postings(read_table(spark, data_dir, "raw_docs"), "doc_id", "description", standard_terms).drop("is_first")
 
 
 def fulltext_search(spark: SparkSession, data_dir: str, query: str = "Frozen crate café") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import rate, sum_or_zero
 from quayside.functions.text import query_tokens
 from quayside.operators.joins import attach, overall
 from quayside.operators.search import best_scored, bm25, postings
@@ -12,31 +13,38 @@ from quayside.sources.shards import SHARD, look_up, stage_sharded
 from quayside.sources.store import IndexStore
 
 POSTINGS = "postings"
+TERMS = "terms"
 CORPUS = "corpus"
 
 
 def build_term_index(documents: DataFrame, field: str, store: IndexStore, shards: int = 16) -> None:
-    """Replace the index with the postings of a text field, sharded and sorted by term, and the size of the corpus."""
+    """Replace the index with the postings of a text field, each term's frequency, and the size of the corpus.
+
+    Postings and terms are sharded and sorted by term. The texts are tokenised once, and the postings read back once.
+    """
     entries = stage_sharded(store, POSTINGS, postings(documents, "doc_id", field), "term", shards, sort=True)
-    lengths = store.read_staged(entries).select("doc_id", "doc_length").distinct()
-    corpus = store.stage(CORPUS, lengths.agg(F.count("*").alias("documents"), F.avg("doc_length").alias("mean_length")))
-    store.publish(replace=[entries, corpus])
+    totals = [F.count("*").alias("df"), F.sum("tf").alias("occurrences"), F.count_if("is_first").alias("first_in")]
+    counted = store.read_staged(entries).groupBy("term").agg(*totals)
+    terms = stage_sharded(store, TERMS, counted, "term", shards, sort=True)
+    size = sum_or_zero("first_in")
+    corpus = store.read_staged(terms).agg(size, rate(F.sum("occurrences"), size)).toDF("documents", "mean_length")
+    store.publish(replace=[entries, terms, store.stage(CORPUS, corpus)])
 
 
 def term_table(store: IndexStore) -> DataFrame:
     """The whole index as ``(term, doc_id, tf, doc_length, df)``."""
-    return _with_document_frequency(store.read(POSTINGS))
+    return _with_document_frequency(store.read(POSTINGS), store.read(TERMS))
 
 
 def search_term_index(store: IndexStore, query: str, size: int = 10) -> DataFrame:
     """``(rank, doc_id, score)`` of the best matches by BM25. Only the shards of the query's terms are read."""
-    hits = _with_document_frequency(look_up(store, POSTINGS, query_tokens(query)))
+    hits = _with_document_frequency(*[look_up(store, name, query_tokens(query)) for name in (POSTINGS, TERMS)])
     corpus = overall(store.read(CORPUS), F.first(F.struct("documents", "mean_length")))
     weight = bm25(*map(F.col, ["tf", "doc_length", "df", "corpus.documents", "corpus.mean_length"]))
     scored = hits.withColumn("corpus", corpus).groupBy("doc_id").agg(F.sum(weight).alias("score"))
     return best_scored(scored, "doc_id", size)
 
 
-def _with_document_frequency(entries: DataFrame) -> DataFrame:
+def _with_document_frequency(entries: DataFrame, terms: DataFrame) -> DataFrame:
     # As the left side of an outer join, the postings are never broadcast, however well they compress.
-    return attach(entries.drop(SHARD), entries.groupBy("term").agg(F.count("*").alias("df")), ["term"], "left")
+    return attach(entries.drop(SHARD, "is_first"), terms.select("term", "df"), ["term"], "left")

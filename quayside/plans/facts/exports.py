@@ -13,13 +13,18 @@ from pyspark.sql.types import StructType
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.payloads import json_text
 from quayside.operators.batching import in_batches
-from quayside.plans.facts.loading import FACTS
+from quayside.plans.facts.loading import CSV_COLUMNS, FACTS, QUARANTINE, create_fact_index, load_in_steps
 from quayside.plans.facts.publishing import SUMMARY_KEYS, publish_summaries
-from quayside.sources.search_cluster import REQUEST_SIZE, SearchCluster, replace_documents, send_documents
-from quayside.sources.store import scratch_store
+from quayside.sources import search_cluster
+from quayside.sources.csv_files import scan_lines
+from quayside.sources.files import read_files
+from quayside.sources.ledger import list_files
+from quayside.sources.search_cluster import REQUEST_SIZE, Destination, DocumentsRefusedError, DryRun, open_destination
+from quayside.sources.store import IndexStore
 
 logger = logging.getLogger(__name__)
 
+REFUSED = "refused_documents"
 SUMMARY_REQUEST_SIZE = 100
 
 
@@ -53,29 +58,105 @@ def export_actions(
 def read_actions(spark: SparkSession, folder: str, source: StructType) -> DataFrame:
     """Exported actions as ``(_index, _source)``, given the schema of their documents."""
     schema = StructType().add("_index", "string").add("_source", source)
-    return spark.read.schema(schema).json(folder, mode="FAILFAST")
+    return read_files(spark.read.format("json").schema(schema).option("mode", "FAILFAST"), folder)
 
 
-def send_facts(facts: DataFrame, cluster: SearchCluster | None) -> DataFrame:
-    """Add the facts to a search cluster, replace both of their summaries there, and account for each index.
+def load_and_send(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    url: str | None = None,
+    dry_run_folder: str | None = None,
+    line_separator: str | None = None,
+) -> DataFrame:
+    """Load the new CSV files of a folder, publish both summaries, and send all three indices to a search cluster.
 
-    Without a cluster this is a dry run: all requests are built and counted, and nothing is ``accepted``.
+    Running it again doubles nothing, in the store or in the cluster. With a dry run folder, requests go there instead.
     """
-    receipts = {FACTS: send_documents(facts, FACTS, F.col("doc_id"), cluster)}
-    summaries = scratch_store(facts.sparkSession, "summaries")
-    publish_summaries(facts, summaries)
+    destination, file_ids = open_destination(spark, url, dry_run_folder), list_files(spark, input_folder)
+    store = IndexStore(spark, output)
+    create_fact_index(store)
+    load_in_steps(file_ids, lambda paths: scan_lines(spark, paths, line_separator), store, "search cluster")
+    records = store.read(FACTS).select(*CSV_COLUMNS)
+    if store.exists(QUARANTINE):
+        records = records.unionByName(store.read(QUARANTINE).select("state", "color"), allowMissingColumns=True)
+    publish_summaries(records, store)
+    return _send_with_summaries(store.read(FACTS), None, store, destination)
+
+
+def send_index(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    url: str | None = None,
+    dry_run_folder: str | None = None,
+    id_column: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Add any stored index to its namesake in a search cluster, or replace that. Sending again doubles nothing.
+
+    Without an id column, documents get ids from their contents, and equal ones stay separate.
+    """
+    destination, store = open_destination(spark, url, dry_run_folder), IndexStore(spark, location)
+    return _send(store.read(name), name, F.col(id_column) if id_column else None, store, destination, replace)
+
+
+def send_facts(facts: DataFrame, store: IndexStore, destination: Destination) -> DataFrame:
+    """Send facts under their ``doc_id``, publish and send both of their summaries, and account for each index."""
+    publish_summaries(facts, store)
+    return _send_with_summaries(facts, F.col("doc_id"), store, destination)
+
+
+def summarize_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per index, state and color: the ``actions`` of a dry run, and the ``documents`` and total they would leave."""
+    source = F.from_json("_source", "state string, color string, count bigint, total_count bigint").alias("source")
+    alias = F.regexp_replace("_index", r"-[0-9a-f]{32}\z", "").alias("index_name")
+    actions = DryRun(folder).actions(spark).select(alias, "_id", source).select("index_name", "_id", "source.*")
+    keys = ["index_name", "state", "color"]
+    documents = actions.groupBy(*keys, "_id").agg(
+        F.count("*").alias("actions"), F.max(F.coalesce("count", "total_count")).alias("total_count")
+    )
+    return documents.groupBy(*keys).agg(
+        F.sum("actions").alias("actions"), F.count("*").alias("documents"), F.sum("total_count").alias("total_count")
+    )
+
+
+def _send_with_summaries(
+    facts: DataFrame, fact_id: Column | None, store: IndexStore, destination: Destination
+) -> DataFrame:
+    accounts = [_send(facts, FACTS, fact_id, store, destination)]
     for name, key in SUMMARY_KEYS.items():
         # A key may be null, empty or longer than an id is allowed to be.
         document_id = F.sha2(json_text(F.struct(key)), 256)
-        receipts[name] = replace_documents(summaries.read(name), name, document_id, cluster, SUMMARY_REQUEST_SIZE)
-    accounts = [
-        requests.agg(
-            F.lit(name).alias("index_name"),
-            F.lit(cluster is None).alias("dry_run"),
-            F.count("*").alias("requests"),
-            *[sum_or_zero(figure).alias(figure) for figure in ("documents", "accepted", "retries")],
-            sum_or_zero(F.size("refusals")).alias("rejected"),
-        )
-        for name, requests in receipts.items()
-    ]
+        accounts.append(_send(store.read(name), name, document_id, store, destination, True, SUMMARY_REQUEST_SIZE))
     return reduce(DataFrame.union, accounts)
+
+
+def _send(
+    documents: DataFrame,
+    name: str,
+    document_id: Column | None,
+    store: IndexStore,
+    destination: Destination,
+    replace: bool = False,
+    size: int = REQUEST_SIZE,
+) -> DataFrame:
+    """Send one index and account for it. What the cluster refuses is added to the index `REFUSED`, with the reason."""
+
+    def keep(refused: DataFrame) -> None:
+        store.append(REFUSED, refused.select(F.lit(name).alias("index_name"), "*"))
+
+    send = search_cluster.replace_documents if replace else search_cluster.send_documents
+    try:
+        receipts = send(documents, name, document_id, destination, size)
+    except DocumentsRefusedError as error:
+        keep(error.refused)
+        raise
+    keep(search_cluster.refused_documents(receipts))
+    return receipts.agg(
+        F.lit(name).alias("index_name"),
+        F.lit(isinstance(destination, DryRun)).alias("dry_run"),
+        F.count("*").alias("requests"),
+        *[sum_or_zero(figure).alias(figure) for figure in ("documents", "accepted", "retries")],
+        sum_or_zero(F.size("refusals")).alias("rejected"),
+    )

@@ -21,7 +21,7 @@ from quayside.operators.facets import multi_facet
 from quayside.operators.joins import attach, estimated_bytes, fits_broadcast
 from quayside.operators.mapping import schema_of
 from quayside.session import materialize_measuring
-from quayside.sources.csv_files import CsvFiles, scan_lines
+from quayside.sources.csv_files import CsvFiles, open_csv, scan_lines
 from quayside.sources.ledger import FILES_PER_STEP, list_files, pending_steps
 from quayside.sources.store import IndexStore, Staged, WriteId
 
@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 FACTS = "facts"
 QUARANTINE = "quarantine"
+FILE_VERDICTS = "file_verdicts"
 
 # The fields of the fact index, with their kinds and the CSV columns they are read from.
 FACT_MAPPING = {"state": "keyword", "color": "keyword", "count": "integer"}
@@ -67,28 +68,33 @@ def checked_facts(files: CsvFiles, count_type: str = "int") -> DataFrame:
     return _with_typed_count(files.records(CSV_COLUMNS).withColumnRenamed("count", "count_text"), count_type)
 
 
+def stage_load(files: CsvFiles, store: IndexStore) -> tuple[Staged, Staged]:
+    """The valid records for the index and the others for the quarantine. Fails unless they add up to all records."""
+    documents, rejects = _stage_checked(checked_facts(files, _count_type(store)), store)
+    if (read := files.record_count) != documents.rows + rejects.rows:
+        raise LoadCheckError(f"Read {read} records, but indexed {documents.rows} and rejected {rejects.rows}")
+    return documents, rejects
+
+
 def load_facts(files: CsvFiles, store: IndexStore, write_id: WriteId | None = None) -> LoadCounts:
     """Append the valid records to the index and the others to the quarantine, in one pass and one step.
 
     Nothing is published unless the two add up to the number of records in the files.
     """
     started = time.monotonic()
-    documents, rejects = _stage_load(files, store)
-    read = files.record_count
-    if read != documents.rows + rejects.rows:
-        raise LoadCheckError(f"Read {read} records, but indexed {documents.rows} and rejected {rejects.rows}")
+    documents, rejects = stage_load(files, store)
     store.publish(append=[documents, rejects], write_id=write_id)
     counts = LoadCounts(documents.rows, rejects.rows)
-    logger.info("Read %d records: %s", read, counts.describe(time.monotonic() - started))
+    logger.info("Read %d records: %s", files.record_count, counts.describe(time.monotonic() - started))
     return counts
 
 
-def load_and_facet(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+def load_and_facet(spark: SparkSession, input_folder: str, output: str, line_separator: str | None = None) -> DataFrame:
     """Append a folder of CSV files to the fact index, then report its size and its leading states and colors."""
-    files = CsvFiles(scan_lines(spark, input_folder))
     store = IndexStore(spark, output)
-    create_fact_index(store)
-    load_facts(files, store)
+    with open_csv(scan_lines(spark, input_folder, line_separator)) as files:
+        create_fact_index(store)
+        load_facts(files, store)
     return index_statistics(store.read(FACTS))
 
 
@@ -98,18 +104,26 @@ def index_statistics(facts: DataFrame, size: int = 5) -> DataFrame:
 
 
 def load_whole_files(files: CsvFiles, store: IndexStore) -> DataFrame:
-    """Load only files that have no invalid record: ``(file_id, status, records, first_bad_line)`` for each file."""
+    """Load only files that have no invalid record: ``(file_id, status, records, first_bad_line)`` for each file.
+
+    These verdicts are also stored, in the same step as the documents.
+    """
     checked = checked_facts(files, _count_type(store))
     bad_lines = checked.where(F.isnull("count")).groupBy("file_id").agg(F.min("line_no").alias("first_bad_line"))
     status = F.when(F.col("records") == 0, "empty").when(F.isnotnull("first_bad_line"), "failed").otherwise("loaded")
     per_file = files.files().join(bad_lines, "file_id", "left")
     verdicts, found = materialize_measuring(
-        per_file.select("file_id", status.alias("status"), "records", "first_bad_line"), size=estimated_bytes("file_id")
+        per_file.select("file_id", status.alias("status"), "records", "first_bad_line"),
+        size=estimated_bytes("file_id"),
+        failed=F.count("first_bad_line"),
     )
 
     clean = verdicts.where(F.col("status") == "loaded").select("file_id")
     accepted = attach(checked, F.broadcast(clean) if fits_broadcast(found["size"]) else clean, ["file_id"], "left_semi")
-    store.append(FACTS, accepted.select(*store.schema(FACTS).names))
+    documents = store.stage(FACTS, accepted.select(*store.schema(FACTS).names))
+    store.publish(append=[documents, store.stage(FILE_VERDICTS, verdicts)])
+    if found["failed"]:
+        logger.warning("%d files were not loaded; the index %s lists them all", found["failed"], FILE_VERDICTS)
     for failure in verdicts.where(F.col("status") == "failed").take(_LOGGED_FAILURES):
         logger.warning("File %s was not loaded: line %d is invalid", failure.file_id, failure.first_bad_line)
     return verdicts
@@ -117,7 +131,7 @@ def load_whole_files(files: CsvFiles, store: IndexStore) -> DataFrame:
 
 def load_in_steps(
     file_ids: DataFrame,
-    open_files: Callable[[Sequence], CsvFiles],
+    lines_of: Callable[[Sequence], DataFrame],
     store: IndexStore,
     load_id: str,
     files_per_step: int = FILES_PER_STEP,
@@ -125,24 +139,27 @@ def load_in_steps(
 ) -> LoadCounts:
     """Load the files that ``load_id`` has not loaded yet, publishing them ``files_per_step`` at a time.
 
-    Each step publishes its documents, rejects and file names together. So a stop costs one step at most, and
-    running a finished load again adds nothing. ``open_files`` reads the files with the given ids.
+    Each step is reconciled, and publishes its documents, rejects and file names together. So a stop costs one step at
+    most, and running a finished load again adds nothing. ``lines_of`` reads the files with the given ids.
     """
     indexed = rejected = 0
     for names, loaded in islice(pending_steps(store, load_id, file_ids, files_per_step), max_steps):
-        documents, rejects = _stage_load(open_files(names), store)
+        with open_csv(lines_of(names)) as files:
+            documents, rejects = stage_load(files, store)
         store.publish(append=[documents, rejects, loaded])
         logger.info("Load %s: %d files, %d indexed, %d rejected", load_id, len(names), documents.rows, rejects.rows)
         indexed, rejected = indexed + documents.rows, rejected + rejects.rows
     return LoadCounts(indexed, rejected)
 
 
-def resume_load(spark: SparkSession, input_folder: str, output: str, load_id: str) -> LoadCounts:
+def resume_load(
+    spark: SparkSession, input_folder: str, output: str, load_id: str, line_separator: str | None = None
+) -> LoadCounts:
     """Load a folder of CSV files under a load id, skipping the files that earlier runs with that id finished."""
     file_ids = list_files(spark, input_folder)
     store = IndexStore(spark, output)
     create_fact_index(store, traced_to=file_ids)
-    return load_in_steps(file_ids, lambda paths: CsvFiles(scan_lines(spark, paths)), store, load_id)
+    return load_in_steps(file_ids, lambda paths: scan_lines(spark, paths, line_separator), store, load_id)
 
 
 def widen_count(store: IndexStore) -> None:
@@ -200,10 +217,6 @@ def _with_typed_count(records: DataFrame, count_type: str) -> DataFrame:
     return typed.withColumn("reason", F.when(F.isnull("count"), integer_problem(text)))
 
 
-def _stage_load(files: CsvFiles, store: IndexStore) -> tuple[Staged, Staged]:
-    return _stage_checked(checked_facts(files, _count_type(store)), store)
-
-
 def _stage_checked(checked: DataFrame, store: IndexStore) -> tuple[Staged, Staged]:
     route = F.when(F.isnull("reason"), FACTS).otherwise(QUARANTINE)
     staged = store.stage_routed(checked, route, {FACTS: store.schema(FACTS).names, QUARANTINE: QUARANTINE_COLUMNS})

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.formatting import with_thousands, with_two_decimals
-from quayside.functions.numbers import rate
+from quayside.functions.numbers import parse_integer, rate, sum_or_zero
 from quayside.operators.ranking import largest_first, top_k, with_rank
 from quayside.operators.search import first_page
 from quayside.operators.summaries import breakdowns, summarize, totals_of
 from quayside.plans.facts.loading import CSV_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, checked_facts
 from quayside.session import materialize
-from quayside.sources.csv_files import CsvFiles, scan_lines
+from quayside.sources.csv_files import CsvFiles, scan_lines, weighted_records
 from quayside.sources.shards import SHARD, with_shard
 from quayside.sources.store import IndexStore, Staged
 from quayside.sources.upserts import has_merged, merge_totals, with_outcome
@@ -70,31 +70,38 @@ def ranked_summary(facts: DataFrame, key: str) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def aggregate_and_publish(spark: SparkSession, input_folder: str, output: str) -> RunReport:
+def aggregate_and_publish(
+    spark: SparkSession, input_folder: str, output: str, line_separator: str | None = None
+) -> RunReport:
     """Total a folder of CSV files per state and per color, and replace both summary indices.
 
     A record whose count is invalid is still a record; it just adds nothing to the totals.
     """
-    files = CsvFiles(scan_lines(spark, input_folder))
-    facts = checked_facts(files).select(*CSV_COLUMNS)
+    records = weighted_records(scan_lines(spark, input_folder, line_separator), CSV_COLUMNS)
+    facts = records.withColumn("count", parse_integer(F.trim("count")))
     store = IndexStore(spark, output)
-    published = publish_summaries(facts, store)
+    published = publish_summaries(facts, store, weight="weight")
     previews = [
         store.read(name).select(key, "total_count").orderBy(*largest_first("total_count", key)).take(PREVIEW_ROWS)
         for name, key in SUMMARY_KEYS.items()
     ]
-    report = RunReport(files.record_count, facts.schema.simpleString(), published, *previews)
+    (read,) = store.read(STATE_SUMMARY).agg(sum_or_zero("total_records")).first()
+    report = RunReport(read, facts.drop("weight").schema.simpleString(), published, *previews)
     logger.info("Read %d records as %s", report.records, report.schema)
     return report
 
 
-def publish_summaries(facts: DataFrame, store: IndexStore, processed_at: datetime | None = None) -> PublishCounts:
+def publish_summaries(
+    facts: DataFrame, store: IndexStore, processed_at: datetime | None = None, weight: str | None = None
+) -> PublishCounts:
     """Replace the state and the color summary in one step, from one scan of the facts.
 
-    All documents are stamped with ``processed_at``, by default the present time in UTC.
+    All documents are stamped with ``processed_at``, by default the present time in UTC. For ``weight``, see
+    `totals_of`.
     """
     stamp = (processed_at or datetime.now(UTC).replace(tzinfo=None)).isoformat(timespec="microseconds")
-    groups = breakdowns(facts, {name: F.col(key) for name, key in SUMMARY_KEYS.items()}, *totals_of("count"))
+    groups = breakdowns(facts, {name: F.col(key) for name, key in SUMMARY_KEYS.items()}, *totals_of("count", weight))
+    groups = groups.where(F.col("total_records") > 0)
     documents = groups.withColumns({"state": F.col("label"), "color": F.col("label"), "processed_at": F.lit(stamp)})
     states, colors = store.stage_routed(documents, F.col("dimension"), SUMMARY_FIELDS).values()
     store.publish(replace=[states, colors])
@@ -134,15 +141,29 @@ def dashboard_report(store: IndexStore, top_states: int = 5, top_colors: int = 1
     )
 
 
-def publish_category_counts(spark: SparkSession, input_folder: str, output: str, column: str) -> int:
+def publish_category_counts(
+    spark: SparkSession, input_folder: str, output: str, column: str, line_separator: str | None = None
+) -> int:
     """Count the records of a folder of CSV files per value of a column, and append the counts to an index."""
-    records = CsvFiles(scan_lines(spark, input_folder)).records({"category": column})
-    return IndexStore(spark, output).append(AGGREGATIONS, records.groupBy("category").count())
+    records = weighted_records(scan_lines(spark, input_folder, line_separator), {"category": column})
+    counts = records.groupBy("category").agg(F.sum("weight").alias("count"))
+    return IndexStore(spark, output).append(AGGREGATIONS, counts.where(F.col("count") > 0))
+
+
+def additive_totals() -> list[Column]:
+    """Aggregates of facts that can be added up later: ``counted`` is what the average divides ``total_count`` by."""
+    return [F.count("*").alias("total_records"), F.sum("count").alias("total_count"), F.count("count").alias("counted")]
+
+
+def with_average(totals: DataFrame) -> DataFrame:
+    """Turn the ``counted`` of `additive_totals` into ``avg_count``."""
+    averaged = totals.withColumn("counted", rate(F.col("total_count"), F.col("counted")))
+    return averaged.withColumnRenamed("counted", "avg_count")
 
 
 def merge_facts(facts: DataFrame, store: IndexStore, merge_id: str) -> None:
     """Add facts to the stored totals per state, once per ``merge_id``. Earlier facts are not read again."""
-    _merge_state_totals(facts.groupBy("state").agg(*_additive_totals()), store, merge_id)
+    _merge_state_totals(facts.groupBy("state").agg(*additive_totals()), store, merge_id)
 
 
 def merge_files(files: CsvFiles, store: IndexStore, merge_id: str) -> None:
@@ -151,16 +172,15 @@ def merge_files(files: CsvFiles, store: IndexStore, merge_id: str) -> None:
         return
     # Each invalid record is a group of its own, so one pass over the files gives both the totals and the rejects.
     reject = F.when(F.isnull("count"), F.struct(*QUARANTINE_COLUMNS)).alias("reject")
-    groups = materialize(checked_facts(files).groupBy("state", reject).agg(*_additive_totals()))
+    groups = materialize(checked_facts(files).groupBy("state", reject).agg(*additive_totals()))
     rejects = store.stage(QUARANTINE, groups.where(F.isnotnull("reject")).select("reject.*"))
     _merge_state_totals(groups.where(F.isnull("reject")).drop("reject"), store, merge_id, rejects)
 
 
 def merged_summary(store: IndexStore, merge_id: str) -> DataFrame:
     """The stored totals per state, with the ``outcome`` that the latest merge had for each."""
-    average = rate(F.col("total_count"), F.col("counted")).alias("avg_count")
-    totals = with_outcome(store.read(STATE_TOTALS), merge_id)
-    return totals.select("state", "total_records", "total_count", average, "outcome")
+    totals = with_average(with_outcome(store.read(STATE_TOTALS), merge_id))
+    return totals.select("state", "total_records", "total_count", "avg_count", "outcome")
 
 
 def _labelled_indices(store: IndexStore) -> list[DataFrame]:
@@ -170,10 +190,6 @@ def _labelled_indices(store: IndexStore) -> list[DataFrame]:
     ]
 
 
-def _additive_totals() -> list[Column]:
-    return [F.count("*").alias("total_records"), F.sum("count").alias("total_count"), F.count("count").alias("counted")]
-
-
 def _merge_state_totals(totals: DataFrame, store: IndexStore, merge_id: str, *append: Staged) -> None:
     sharded = with_shard(totals, "state", STATE_SHARDS)
     merge_totals(store, STATE_TOTALS, sharded, [SHARD, "state"], SHARD, merge_id, append)

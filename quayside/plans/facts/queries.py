@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import facets, summaries
-from quayside.operators.ranking import largest_first
+from quayside.operators.ranking import largest_first, with_rank
 from quayside.operators.search import first_page, match
 from quayside.plans.facts import exports, inspection, loading, publishing
 from quayside.plans.facts.loading import FACTS, QUARANTINE
 from quayside.plans.smoke import with_square
-from quayside.session import materialize_measuring, scratch_folder
+from quayside.session import materialize, materialize_measuring, scratch_folder
 from quayside.sources.csv_files import CsvFiles
+from quayside.sources.files import read_files
 from quayside.sources.ledger import FILES_PER_STEP
-from quayside.sources.search_cluster import configured_cluster
+from quayside.sources.search_cluster import open_destination
 from quayside.sources.shards import SHARD, look_up, stage_sharded
 from quayside.sources.store import IndexStore, scratch_store
 from quayside.sources.tables import read_table
@@ -317,14 +318,10 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, store = _lines_and_empty_index(spark, data_dir)
     file_ids, found = materialize_measuring(lines.select("file_id").distinct(), files=F.count("*"))
     half = min(max(math.ceil(found["files"] / 2), 1), FILES_PER_STEP)
-
-    def open_files(ids: Sequence[int]) -> CsvFiles:
-        return CsvFiles(lines.where(F.col("file_id").isin(ids)))
-
-    loading.load_in_steps(file_ids, open_files, store, "drill", files_per_step=half, max_steps=1)
-    for _ in ("restart", "retry"):
+    lines_of = _laid_out_by_step(lines, file_ids, half)
+    for max_steps in (1, None, None):
         store = IndexStore(spark, store.location)
-        loading.load_in_steps(file_ids, open_files, store, "drill")
+        loading.load_in_steps(file_ids, lines_of, store, "drill", half, max_steps)
     return summaries.document_totals(store.read(FACTS), ["file_id", "state"])
 
 
@@ -399,9 +396,24 @@ SELECT 'tallies_copy' AS _index, struct_pack(state, color, "count") AS _source F
 """
 
 
-def search_connector_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the facts and their summaries to the cluster in ``spark.quayside.search.url``; a dry run if it is unset."""
-    return exports.send_facts(read_table(spark, data_dir, "tallies"), configured_cluster(spark))
+def search_connector_write(spark: SparkSession, data_dir: str, dry_run: bool = True) -> DataFrame:
+    """Rehearse sending the facts and their summaries to a search cluster: all requests are built, stored and counted.
+
+    Without ``dry_run`` they go to the cluster in ``spark.quayside.search.url``, and it is an error if that is unset.
+    """
+    destination = open_destination(spark, dry_run_folder=scratch_folder(spark, "requests") if dry_run else None)
+    return exports.send_facts(read_table(spark, data_dir, "tallies"), scratch_store(spark, "summaries"), destination)
+
+
+def _laid_out_by_step(lines: DataFrame, file_ids: DataFrame, files_per_step: int) -> Callable[[Sequence], DataFrame]:
+    """Write the lines once, in a folder for each step of a load. Returns what reads a step's folder and no other."""
+    spark, folder = lines.sparkSession, scratch_folder(lines.sparkSession, "steps")
+    step = F.expr(f"(rank - 1) div {files_per_step}").alias("step")
+    steps = materialize(with_rank(file_ids, [F.asc("file_id")]).select("file_id", step))
+    lines.join(steps, "file_id").write.partitionBy("step").parquet(folder)
+    by_first_file = dict(steps.groupBy("step").agg(F.min("file_id").alias("first")).select("first", "step").collect())
+    reader = spark.read.format("parquet").schema(lines.schema)
+    return lambda ids: read_files(reader, f"{folder}/step={by_first_file[min(ids)]}")
 
 
 def _lines_and_empty_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IndexStore]:

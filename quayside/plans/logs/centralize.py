@@ -11,7 +11,7 @@ from quayside.functions.times import day_of
 from quayside.plans.logs.severity import uniform_severity
 from quayside.sources.ledger import list_files, pending_steps
 from quayside.sources.store import IndexStore, Staged, partitions_in
-from quayside.sources.tables import SCHEMAS, read_as
+from quayside.sources.tables import empty_table, read_as
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def centralize_logs(spark: SparkSession, log_folder: str, output: str, file_form
     """
     files = list_files(spark, log_folder)
     store = IndexStore(spark, output)
-    store.create(LOGS, _distinct_lines(_as_sent(spark.createDataFrame([], SCHEMAS["app_logs"]))).schema)
+    store.create(LOGS, _distinct_lines(_as_sent(empty_table(spark, "app_logs"))).schema)
     for paths, loaded in pending_steps(store, LOGS, files, FILES_PER_STEP):
         _add_lines(read_as(spark, paths, "app_logs", file_format), store, loaded)
 

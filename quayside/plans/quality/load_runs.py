@@ -33,6 +33,15 @@ def attempt_metrics(load_log: DataFrame) -> DataFrame:
     )
 
 
+def flagged_metrics(load_log: DataFrame) -> DataFrame:
+    """`attempt_metrics` with ``error_alert`` and ``slow_alert``: whether the attempt breaks each of the two limits."""
+    broken = {
+        "error_alert": F.col("error_rate") > MAX_ERROR_RATE,
+        "slow_alert": F.col("docs_per_second") < MIN_DOCS_PER_SECOND,
+    }
+    return attempt_metrics(load_log).withColumns({name: value.eqNullSafe(True) for name, value in broken.items()})
+
+
 def alerts(
     load_log: DataFrame,
     max_failed_runs: int = MAX_FAILED_RUNS,

@@ -50,12 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session falls back on a temporary folder.
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not configured and not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    # A Spark Connect session has no context. Its server takes the setting from its own configuration.
+    context = getattr(spark, "sparkContext", None)
+    if context is not None and context.getCheckpointDir() is None and (configured or runs_in_one_process(spark)):
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quayside-"))
-    return configured or context.getCheckpointDir()
+    folder = configured or (context and context.getCheckpointDir())
+    if not folder:
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -85,7 +87,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

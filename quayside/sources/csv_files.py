@@ -3,13 +3,19 @@
 Spark's CSV reader applies one column order to all files and does not say which line a record came from. Landed files
 differ in their headers, and a refused record has to be traceable, so `CsvFiles` scans lines and pairs each with the
 header of its own file. A record may not span lines.
+
+A line ends at LF or CRLF, unless another ``line_separator`` is given; any other carriage return is part of its line.
+A byte order mark at the very start of a file belongs to the encoding. Anywhere else, as in a table of lines that were
+decoded before, it is a character like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.cells import cell_value, split_cells
@@ -17,28 +23,57 @@ from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import is_blank
 from quayside.operators.columns import with_computed_once
 from quayside.operators.joins import estimated_bytes, fits_broadcast
-from quayside.session import materialize_measuring
-from quayside.sources.files import input_paths
+from quayside.session import materialize_measuring, session_settings
+from quayside.sources.files import literal_path, read_files
 
 # Quotes inside a quoted cell are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+_INPUT_CHANGED = "The CSV input changed while it was being read"
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
+# Makes every file of up to a terabyte one task: it is neither cut nor packed together with another.
+_TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**40))
+
 
-def scan_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, source: str | Sequence[str], line_separator: str | None = None) -> DataFrame:
     """``(file_id, split, line)`` for each line in a folder or a list of files. ``split`` is a byte offset."""
-    # By default the split size follows the number of live executors. `CsvFiles` scans twice and needs the same
-    # splits both times, so the default is frozen at its present value.
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, str(spark.sparkContext.defaultParallelism))
-    return _as_lines(spark.read.option("recursiveFileLookup", "true").text(input_paths(spark, source)))
+    reader = spark.read.format("text").options(recursiveFileLookup=True, lineSep=line_separator or "\n")
+    return _as_lines(read_files(reader, source), line_separator)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int, line_separator: str | None = None) -> DataFrame:
     """The streaming form of `scan_lines`. All lines of a file arrive in the same batch."""
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _as_lines(reader.text(literal_path(folder), lineSep=line_separator or "\n"), line_separator)
+
+
+@contextmanager
+def open_csv(lines: DataFrame) -> Iterator[CsvFiles]:
+    """`CsvFiles` for the length of a block, in which all scans of a file are cut into the same splits.
+
+    Outside one, the size of splits follows the number of live executors, and a change between scans fails the job.
+    """
+    settings = lines.sparkSession.conf
+    splits = settings.get(_SPLIT_COUNT_SETTING, None) or settings.get("spark.sql.shuffle.partitions")
+    with session_settings(lines.sparkSession, {_SPLIT_COUNT_SETTING: splits}):
+        yield CsvFiles(lines)
+
+
+def weighted_records(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The named cells of `scan_lines`, for jobs that only add records up and can therefore scan the files just once.
+
+    Each file is first opened for its header alone. The scan cannot tell that line from a record that repeats it, so it
+    gives every non-blank line with a ``weight`` of 1, and each header follows once more with a weight of -1.
+    """
+    filled = lines.where(~is_blank(F.col("line"))).select("file_id", "line")
+    first_lines = _first_lines(filled)
+    headers = lines.sparkSession.createDataFrame(first_lines)
+    places = headers.withColumns({**_places(columns), "header": F.lit(True)})
+    weighted = filled.withColumn("weight", F.lit(1)).union(headers.withColumn("weight", F.lit(-1)))
+    placed = weighted.join(F.broadcast(places) if fits_broadcast(first_lines.nbytes) else places, "file_id", "left")
+    cells = F.when(F.col("header"), split_cells(F.col("line"))).otherwise(F.raise_error(F.lit(_INPUT_CHANGED)))
+    return _with_values(placed.withColumn("cells", cells), columns).select("values.*", "weight")
 
 
 def read_inferred(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
@@ -46,24 +81,23 @@ def read_inferred(spark: SparkSession, folder: str, **options: str | bool) -> Da
 
     ``options`` go to Spark's CSV reader.
     """
-    reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True).options(**options)
-    return reader.csv(input_paths(spark, folder), header=True, inferSchema=True, enforceSchema=False)
+    reader = spark.read.format("csv").options(**CSV_DIALECT, recursiveFileLookup=True).options(**options)
+    return read_files(reader.options(header=True, inferSchema=True, enforceSchema=False), folder)
 
 
 def by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """``file_id`` and the leading cells of every non-blank line as text, for files that have no header."""
-    record = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
-    records = lines.where(~is_blank(F.col("line"))).select("file_id", record.alias("record"))
-    return records.select("file_id", "record.*")
+    records = with_computed_once(lines.where(~is_blank(F.col("line"))), "cells", split_cells(F.col("line")))
+    return records.select("file_id", *[cell_value(F.get("cells", at)).alias(name) for at, name in enumerate(names)])
 
 
 class CsvFiles:
     """CSV files whose first non-blank line is their header.
 
-    ``lines`` is either the result of `scan_lines` or a table of ``(file_id, line_no, line)``. Construction scans it
-    once and keeps one row per split. The lines themselves are neither stored nor sorted, and they are not shuffled
-    unless there are so many splits that their list cannot be broadcast. ``record_count`` is the number of records in
-    all files.
+    ``lines`` is a table of ``(file_id, line_no, line)`` or, by way of `open_csv`, the result of `scan_lines`.
+    Construction scans it once and keeps one row per split. The lines themselves are neither stored nor sorted, and
+    they are not shuffled unless there are so many splits that their list cannot be broadcast. ``record_count`` is the
+    number of records in all files.
     """
 
     def __init__(self, lines: DataFrame) -> None:
@@ -97,10 +131,7 @@ class CsvFiles:
 
         A column that a file lacks is null. If a header names a column twice, the later one is read.
         """
-        header = _header_titles()
-        places = {f"{name}_at": _last_position(header, title) for name, title in columns.items()}
-        values = F.struct(*[cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns])
-        records = with_computed_once(self._records_with(**places), "values", values)
+        records = _with_values(self._records_with(**_places(columns)), columns)
         return records.select("file_id", "line_no", "line", "values.*")
 
     def _records_with(self, **from_header: Column) -> DataFrame:
@@ -110,20 +141,46 @@ class CsvFiles:
         is_record = F.when(
             position.between(F.col("first_position"), F.col("last_position")),
             ~is_blank(F.col("line")) & (position + F.col("shift") > F.col("header_line_no")),
-        ).otherwise(F.raise_error(F.lit("The CSV input changed while it was being read")))
+        ).otherwise(F.raise_error(F.lit(_INPUT_CHANGED)))
         return joined.where(is_record).withColumns(
             {"line_no": position + F.col("shift"), "cells": split_cells(F.col("line"))}
         )
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
+def _as_lines(text: DataFrame, line_separator: str | None) -> DataFrame:
+    line = F.col("value")
+    if line_separator is None:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+        line.alias("line"),
     )
 
 
+def _first_lines(lines: DataFrame) -> pa.Table:
+    """``(file_id, header)`` with the first line of each file, read without the rest.
+
+    A limit stops every task after its first row and then keeps just one of those, so they are observed on their way.
+    """
+    observation = Observation()
+    numbered = lines.select(F.struct(F.monotonically_increasing_id(), "file_id", "line").alias("entry"))
+    with session_settings(lines.sparkSession, _TASK_PER_FILE):
+        watched = numbered.observe(observation, F.collect_set("entry").alias("entries"))
+        watched.limit(1).write.format("noop").mode("append").save()
+    headers = {file_id: line for _, file_id, line in sorted(observation.get.get("entries", []), reverse=True)}
+    return pa.table({"file_id": pa.array(headers, pa.string()), "header": pa.array(headers.values(), pa.string())})
+
+
+def _places(columns: Mapping[str, str]) -> dict[str, Column]:
+    return {f"{name}_at": _last_position(_header_titles(), title) for name, title in columns.items()}
+
+
+def _with_values(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    values = F.struct(*[cell_value(F.get("cells", f"{name}_at")).alias(name) for name in columns])
+    return with_computed_once(records, "values", values)
+
+
 def _describe_splits(lines: DataFrame, numbered: bool) -> DataFrame:
     """Per split: its records, its file's header, and the ``shift`` that turns a position into a line number."""
     filled_position = F.when(~is_blank(F.col("line")), F.col("position"))

@@ -9,7 +9,8 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 class Folder:
@@ -73,9 +74,24 @@ def require_input(spark: SparkSession, location: str, what: str = "Input") -> No
         raise FileNotFoundError(f"{what} not found: {location}")
 
 
-def input_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
-    """What to give Spark's readers for a folder that must exist, or for listed files. Names are taken literally."""
-    if isinstance(source, str):
-        require_input(spark, source)
-        source = [source]
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in source]
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it so as not to take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_files(reader: DataFrameReader, source: str | Sequence[str]) -> DataFrame:
+    """Load a folder or a list of files, which must exist. Names are taken literally."""
+    try:
+        rows = reader.load([literal_path(path) for path in ([source] if isinstance(source, str) else source)])
+        # Through Spark Connect, nothing is looked up until the columns are asked for.
+        _ = rows.columns
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"Input not found: {error.getMessageParameters()['path']}") from None
+        raise
+    return rows
+
+
+def file_listing(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """``path`` and ``length`` of each non-empty file at or below the locations. Spark lists them, and opens none."""
+    return read_files(spark.read.format("binaryFile").option("recursiveFileLookup", "true"), source)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.files import require_input
+from quayside.sources.files import file_listing
 from quayside.sources.store import IndexStore, Staged
 
 LEDGER = "loaded_files"
@@ -16,9 +16,7 @@ FILES_PER_STEP = 10_000
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The path of every non-empty file in the folder, as ``file_id``. No file is opened."""
-    require_input(spark, folder)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.select(F.col("path").alias("file_id"))
+    return file_listing(spark, folder).select(F.col("path").alias("file_id"))
 
 
 def pending_steps(

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.functions.payloads import json_text
-from quayside.operators.batching import in_batches
-from quayside.operators.mapping import kind_of
+from quayside.operators.batching import MAX_BATCH_BYTES, in_batches
+from quayside.operators.mapping import KINDS, kind_of
 from quayside.session import materialize
+from quayside.sources.files import read_files
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +39,8 @@ TOKEN_SETTING = "spark.quayside.search.token"
 REQUEST_SIZE = 1000
 RETRYABLE_STATUSES = frozenset({408, 429, 502, 503, 504})
 
+_COPIES_PER_TASK = 1_000_000
+
 # The settings of a new index, which suit bulk loads on a small cluster.
 INDEX_SETTINGS = {"number_of_shards": 3, "number_of_replicas": 1, "refresh_interval": "30s"}
 
@@ -59,6 +62,14 @@ class SearchClusterError(RuntimeError):
     """The cluster refused a request, or stayed too busy for it."""
 
 
+class DocumentsRefusedError(SearchClusterError):
+    """An index was not replaced, because the cluster refused the documents in ``refused``."""
+
+    def __init__(self, message: str, refused: DataFrame) -> None:
+        super().__init__(message)
+        self.refused = refused
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Reaches the cluster at ``url``. ``headers`` is the place for authorisation."""
@@ -114,19 +125,36 @@ class SearchCluster:
         self._call("POST", "/_aliases", json.dumps({"actions": actions}))
 
     def deliver(self, actions: list[str]) -> Receipt:
-        """Send one bulk request. Running out of retries raises, which hands the task back to Spark."""
+        """Send one bulk request, or its halves if it is too large.
+
+        Running out of retries raises, which hands the task back to Spark.
+        """
         receipt = Receipt(len(actions))
+        self._deliver(actions, receipt)
+        return receipt
+
+    def _deliver(self, actions: list[str], receipt: Receipt) -> None:
         for attempt in self._attempts():
-            receipt.retries = attempt
+            receipt.retries += bool(attempt)
             status, answer = self.transport("POST", "/_bulk", "\n".join(actions) + "\n")
+            if status == http.HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
+                self._deliver_halves(actions, receipt)
+                return
             if status < 300:
                 actions = _settle(actions, json.loads(answer)["items"], receipt)
             elif status not in RETRYABLE_STATUSES:
                 raise SearchClusterError(f"A bulk request failed with status {status}: {answer}")
             if not actions:
-                return receipt
+                return
         raise SearchClusterError(f"{len(actions)} documents undelivered after {self.max_retries} retries")
 
+    def _deliver_halves(self, actions: list[str], receipt: Receipt) -> None:
+        if len(actions) == 1:
+            receipt.refusals.append({"action": actions[0], "error": json.dumps("too large for a request")})
+        else:
+            self._deliver(actions[: len(actions) // 2], receipt)
+            self._deliver(actions[len(actions) // 2 :], receipt)
+
     def _call(self, method: str, path: str, body: str, harmless_error: str | None = None) -> None:
         for _ in self._attempts():
             status, answer = self.transport(method, path, body)
@@ -143,55 +171,92 @@ class SearchCluster:
             yield retry + 1
 
 
-def configured_cluster(spark: SparkSession) -> SearchCluster | None:
-    """The cluster named in the session's settings, if any. A token is sent as the ``Authorization`` header."""
-    url, token = spark.conf.get(URL_SETTING, None), spark.conf.get(TOKEN_SETTING, None)
-    return SearchCluster(HttpTransport(url, {"Authorization": token} if token else {})) if url else None
+@dataclass(frozen=True)
+class DryRun:
+    """Takes the place of a cluster: each bulk request is stored in ``folder`` instead of being sent."""
+
+    folder: str
+
+    def actions(self, spark: SparkSession) -> DataFrame:
+        """``(_index, _id, _source)`` for each document of each stored request, with ``_source`` as JSON."""
+        reader = spark.read.format("parquet").schema("batch array<string>").option("recursiveFileLookup", "true")
+        actions = read_files(reader, self.folder).select(F.explode("batch").alias("action"))
+        target = F.from_json(F.substring_index("action", "\n", 1), "index struct<_index: string, _id: string>")
+        parts = actions.select(target.alias("target"), F.substring_index("action", "\n", -1).alias("_source"))
+        return parts.select("target.index.*", "_source")
 
 
-def bulk_requests(documents: DataFrame, index: str, document_id: Column, size: int = REQUEST_SIZE) -> DataFrame:
-    """One row per request; ``batch`` holds the two-line indexing actions of at most ``size`` documents."""
-    target = F.struct(F.lit(index).alias("_index"), document_id.cast("string").alias("_id"))
-    action = F.concat(json_text(F.struct(target.alias("index"))), F.lit("\n"), json_text(F.struct("*")))
-    return in_batches(documents, action, size)
+Destination = SearchCluster | DryRun
+
+
+def open_destination(spark: SparkSession, url: str | None = None, dry_run_folder: str | None = None) -> Destination:
+    """A dry run if one is asked for, and else the cluster at ``url`` or in ``spark.quayside.search.url``.
+
+    ``spark.quayside.search.token`` is sent as the ``Authorization`` header.
+    """
+    if dry_run_folder:
+        return DryRun(dry_run_folder)
+    url, token = url or spark.conf.get(URL_SETTING, None), spark.conf.get(TOKEN_SETTING, None)
+    if not url:
+        raise ValueError(f"No search cluster: give its address, set {URL_SETTING}, or ask for a dry run.")
+    return SearchCluster(HttpTransport(url, {"Authorization": token} if token else {}))
+
+
+def bulk_requests(
+    documents: DataFrame,
+    index: str,
+    document_id: Column | None,
+    size: int = REQUEST_SIZE,
+    max_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """One row per request; ``batch`` holds two-line indexing actions, at most ``size`` and ``max_bytes`` of them.
+
+    Without ``document_id``, an id is a digest of the document and its number among equal ones. Such ids do not depend
+    on where or when a document was stored, so they survive later loads and compactions.
+    """
+    source = json_text(F.struct("*")).alias("source")
+    identified = _numbered(documents.select(source)) if document_id is None else documents.select(source, document_id)
+    target = F.struct(F.lit(index).alias("_index"), F.col("id").cast("string").alias("_id"))
+    action = F.concat(json_text(F.struct(target.alias("index"))), F.lit("\n"), "source")
+    return in_batches(identified.toDF("source", "id"), action, size, max_bytes)
 
 
 def send_documents(
-    documents: DataFrame, index: str, document_id: Column, cluster: SearchCluster | None, size: int = REQUEST_SIZE
+    documents: DataFrame, index: str, document_id: Column | None, destination: Destination, size: int = REQUEST_SIZE
 ) -> DataFrame:
-    """Add documents to an index, carrying on past those that are refused. Without a cluster, only build the requests.
+    """Add documents to an index, carrying on past those that are refused. In a dry run, none is ``accepted``.
 
     Returns one stored `Receipt` row per request, so reading the result sends nothing again.
     """
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            requests = batch["batch"]
-            receipts = [cluster.deliver(actions.as_py()) if cluster else Receipt(len(actions)) for actions in requests]
-            yield pa.RecordBatch.from_pylist([asdict(receipt) for receipt in receipts], _RECEIPT_SCHEMA)
+            receipts = [asdict(destination.deliver(actions.as_py())) for actions in batch["batch"]]
+            yield pa.RecordBatch.from_pylist(receipts, _RECEIPT_SCHEMA)
 
-    if cluster:
-        cluster.create_index(index, {column.name: kind_of(column) for column in documents.schema})
     requests = bulk_requests(documents, index, document_id, size)
+    if isinstance(destination, DryRun):
+        return _store_requests(requests, f"{destination.folder}/{uuid.uuid4().hex}")
+    destination.create_index(index, _mapping(documents))
     receipts = materialize(requests.mapInArrow(deliver, from_arrow_schema(_RECEIPT_SCHEMA)))
-    if cluster:
-        cluster.refresh(index)
+    destination.refresh(index)
     return receipts
 
 
 def replace_documents(
-    documents: DataFrame, alias: str, document_id: Column, cluster: SearchCluster | None, size: int = REQUEST_SIZE
+    documents: DataFrame, alias: str, document_id: Column | None, destination: Destination, size: int = REQUEST_SIZE
 ) -> DataFrame:
     """Fill a new index ``<alias>-<random>`` and move the alias to it, so that readers never see it half full.
 
     One refused document fails the job and leaves the alias alone. Earlier indices are left for the cluster to expire.
     """
     index = f"{alias}-{uuid.uuid4().hex}"
-    receipts = send_documents(documents, index, document_id, cluster, size)
-    if cluster:
-        if refusal := refused_documents(receipts).first():
-            raise SearchClusterError(f"Kept the old {alias}, since a document was refused: {refusal.error}")
-        cluster.point_alias(alias, index)
+    receipts = send_documents(documents, index, document_id, destination, size)
+    if isinstance(destination, SearchCluster):
+        refused = refused_documents(receipts)
+        if refusal := refused.first():
+            raise DocumentsRefusedError(f"Kept the old {alias}, since a document was refused: {refusal.error}", refused)
+        destination.point_alias(alias, index)
     return receipts
 
 
@@ -200,6 +265,32 @@ def refused_documents(receipts: DataFrame) -> DataFrame:
     return receipts.select(F.inline("refusals"))
 
 
+def _mapping(documents: DataFrame) -> dict[str, str]:
+    """The kind of each field that has one. The cluster maps any others as it sees them."""
+    storable = [kind.data_type for kind in KINDS.values()]
+    return {column.name: kind_of(column) for column in documents.schema if column.dataType in storable}
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Each ``source`` with an id. The copies of one that occurs very often are dealt over several tasks."""
+    counted = documents.groupBy("source").agg(F.count("*").alias("copies"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_TASK))))
+    is_frequent = F.col("copies") > _COPIES_PER_TASK
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = runs.where(~is_frequent).union(runs.where(is_frequent).repartition(tasks, "source", "first"))
+    numbers = F.sequence("first", F.least("copies", F.col("first") + _COPIES_PER_TASK - 1))
+    digest = F.left(F.sha2("source", 256), F.lit(32))
+    copies = dealt.withColumn("digest", digest).withColumn("number", F.explode(numbers))
+    return copies.select("source", F.concat_ws("-", "digest", "number"))
+
+
+def _store_requests(requests: DataFrame, folder: str) -> DataFrame:
+    requests.write.parquet(folder)
+    stored = read_files(requests.sparkSession.read.format("parquet").schema(requests.schema), folder)
+    receipt = F.struct(F.size("batch"), F.lit(0), F.lit(0), F.array()).cast(from_arrow_schema(_RECEIPT_SCHEMA))
+    return stored.select(receipt.alias("receipt")).select("receipt.*")
+
+
 def _settle(actions: list[str], items: list[dict], receipt: Receipt) -> list[str]:
     """Enter the outcome of each action in the receipt, and return those that are worth another try."""
     pending = []

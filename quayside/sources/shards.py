@@ -23,8 +23,12 @@ def with_shard(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
 
 def stage_sharded(store: IndexStore, name: str, rows: DataFrame, key: str, shards: int, sort: bool = False) -> Staged:
-    """Write rows in shards, optionally sorted by their key. Nothing is shuffled, so a hot key slows down no task."""
-    return store.stage(name, with_shard(rows, key, shards), SHARD, gather=False, sort_by=key if sort else None)
+    """Write rows in shards. A hot key slows down no task.
+
+    As they come, nothing is shuffled and each task writes to every shard. With ``sort``, each task gets one shard or
+    a part of a large one, and writes it in the order of the key.
+    """
+    return store.stage(name, with_shard(rows, key, shards), SHARD, gather=sort, sort_by=key if sort else None)
 
 
 def look_up(store: IndexStore, name: str, values: Sequence[object]) -> DataFrame:

@@ -5,18 +5,16 @@ which folders make up each index. Hence a stopped job leaves the indices as they
 together, and nothing relies on renaming folders, which object stores cannot do atomically::
 
     <location>/data/_write=<random>/_table=<index>/[<column>=<value>/]*.parquet
-    <location>/manifests/<version>.json
+    <location>/manifests/<version without its last two digits>/<version>.json
 
-One job writes to a location at a time. Nothing is ever deleted; see `IndexStore.unused_folders`.
+One job writes to a location at a time. Nothing is ever deleted; see `compaction.removable`.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.session import scratch_folder
-from quayside.sources.files import Folder
-
-SMALL_FOLDER_BYTES = 1024**3
+from quayside.sources.files import Folder, file_listing, read_files
 
+_VERSIONS_PER_FOLDER = 100
 _TABLE = "_table"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,7 +50,8 @@ class WriteId:
 class Staged:
     """Rows that are written for an index but not yet visible in it.
 
-    If they replace only a part of the index, ``supersedes`` lists the folders of that part.
+    If they replace only a part of the index, ``supersedes`` lists the folders of that part. A single file may stand
+    in the place of a folder.
     """
 
     name: str
@@ -65,11 +63,22 @@ class Staged:
     @property
     def partitions(self) -> set[str]:
         """The partitions in which there are rows, if they were written partitioned."""
-        return {_partition(folder) for folder in self.folders}
+        return {partition_of(folder) for folder in self.folders}
+
+
+def partition_of(path: str) -> str:
+    """The partition that a folder or file of an index lies in. An index without partitions has just one."""
+    return path.rpartition("=")[2].partition("/")[0]
+
+
+def partition_column_of(path: str) -> str | None:
+    """The column, if any, by which the index of a folder or file is partitioned."""
+    column = path.rpartition("=")[0].rpartition("/")[2]
+    return None if column == _TABLE else column
 
 
 def partitions_in(column: str) -> Column:
-    """Aggregate: the partitions that the rows fall in. Partitions are dates or shard numbers, so there are few."""
+    """Aggregate: the partitions that the rows fall in. Partitions are days, hours or shards, so there are few."""
     return F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
 
 
@@ -82,8 +91,8 @@ class IndexStore:
         self._data = Folder(spark, f"{self.location}/data")
         self._manifests = Folder(spark, f"{self.location}/manifests")
         self._lock = threading.RLock()
-        versions = [int(name.removesuffix(".json")) for name in self._manifests.entries() if name.endswith(".json")]
-        self._version = max(versions, default=1) - 1
+        newest = next(filter(None, map(self._versions_in, reversed(self._manifests.entries()))), [1])
+        self._version = max(newest) - 1
         self._manifest = {"indices": {}, "writers": {}}
 
     def names(self) -> list[str]:
@@ -100,7 +109,20 @@ class IndexStore:
 
     def partitions(self, name: str) -> set[str]:
         """The partitions in which a partitioned index has rows."""
-        return {_partition(folder) for folder in self._folders(name)}
+        return {partition_of(folder) for folder in self.folders(name)}
+
+    def files(self, name: str) -> DataFrame:
+        """``(url, file, length)`` of the data files of an index. ``file`` is relative to the store's data folder."""
+        folders = [f"{self._data.location}/{folder}" for folder in self.folders(name)]
+        if not folders:
+            return self._scan(StructType.fromDDL("url string, file string, length bigint"), ())
+        file = F.regexp_extract("path", ".*/(_write=.*)", 1).alias("file")
+        return file_listing(self.spark, folders).select(F.col("_metadata.file_path").alias("url"), file, "length")
+
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> tuple[str, ...]:
+        """What makes up the index, or some of its partitions, relative to the store's data folder."""
+        folders = self._entry(name)["folders"]
+        return tuple(folder for folder in folders if partitions is None or partition_of(folder) in partitions)
 
     def has_published(self, write_id: WriteId | None) -> bool:
         """Whether the change with this id is already part of the store."""
@@ -108,7 +130,7 @@ class IndexStore:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The index as it is now, unaffected by later changes. With ``partitions``, no other folder is even listed."""
-        return self._scan(self.schema(name), self._folders(name, partitions))
+        return self._scan(self.schema(name), self.folders(name, partitions))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them or to derive another index from them before publishing."""
@@ -123,7 +145,7 @@ class IndexStore:
 
     def redeclare(self, name: str, schema: StructType) -> None:
         """Give the index wider column types or more columns. Its files stay as they are."""
-        self.publish(replace=[Staged(name, schema, self._folders(name), 0)])
+        self.publish(replace=[Staged(name, schema, self.folders(name), 0)])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows, creating the index with their schema if need be. Returns their number."""
@@ -156,9 +178,13 @@ class IndexStore:
         folder = f"{_new_write()}/{_TABLE}={name}"
         placed = _gathered(rows, partition_by) if gather else rows
         written = self._write(placed, folder, [partition_by], {name: F.count("*")}, sort_by)[name]
-        supersedes = None if replacing is None else self._folders(name, replacing)
+        supersedes = None if replacing is None else self.folders(name, replacing)
         return Staged(name, rows.schema, self._leaves(folder, partition_by, written), written, supersedes)
 
+    def stage_removal(self, name: str, partitions: Collection[str]) -> Staged:
+        """A replacement that leaves those partitions empty."""
+        return Staged(name, self.schema(name), (), 0, self.folders(name, partitions))
+
     def stage_routed(
         self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]], partition_by: str | None = None
     ) -> dict[str, Staged]:
@@ -204,23 +230,20 @@ class IndexStore:
             self._manifests.write_text(_manifest_name(self._version + 1), json.dumps(manifest))
             self._version, self._manifest = self._version + 1, manifest
 
-    def compact(self, name: str, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
-        """Merge the small folders that many appends leave in a partition. Returns how many folders were merged."""
-        small = [folder for folder in self._folders(name) if self._data.size(folder) < small_bytes]
-        per_partition = Counter(map(_partition, small))
-        crowded = tuple(folder for folder in small if per_partition[_partition(folder)] > 1)
-        if crowded:
-            rows = self._scan(self.schema(name), crowded).hint("rebalance")
-            merged = self.stage(name, rows, _partition_column(crowded[0]))
-            self.publish(replace=[dataclasses.replace(merged, supersedes=crowded)])
-        return len(crowded)
-
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes. They can be expired once no running job uses them."""
         entries = self._current()["indices"].values()
         used = {folder.partition("/")[0] for entry in entries for folder in entry["folders"]}
         return [f"{self._data.location}/{write}" for write in self._data.entries() if write not in used]
 
+    def superseded_versions(self) -> list[str]:
+        """All manifests but the present one, as whole folders where possible. They expire like `unused_folders`."""
+        self._current()
+        present = _manifest_name(self._version).partition("/")[0]
+        groups = [group for group in self._manifests.entries() if group < present]
+        singles = [_manifest_name(version) for version in self._versions_in(present) if version < self._version]
+        return [f"{self._manifests.location}/{name}" for name in [*groups, *singles]]
+
     def _current(self) -> dict:
         with self._lock:
             while self._manifests.exists(_manifest_name(self._version + 1)):
@@ -234,16 +257,15 @@ class IndexStore:
             raise MissingIndexError(f"No index named {name!r} in {self.location}")
         return entry
 
-    def _folders(self, name: str, partitions: Collection[str] | None = None) -> tuple[str, ...]:
-        folders = self._entry(name)["folders"]
-        return tuple(folder for folder in folders if partitions is None or _partition(folder) in partitions)
+    def _versions_in(self, group: str) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._manifests.entries(group) if name.endswith(".json")]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.location)
-        return reader.parquet(*[f"{self._data.location}/{folder}" for folder in folders]).select(*schema.names)
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self._data.location)
+        return read_files(reader, [f"{self._data.location}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
         self,
@@ -279,16 +301,7 @@ def _new_write() -> str:
 
 
 def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _partition_column(folder: str) -> str | None:
-    column = folder.rpartition("/")[2].partition("=")[0]
-    return None if column == _TABLE else column
+    return f"{version // _VERSIONS_PER_FOLDER:010d}/{version:012d}.json"
 
 
 def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:

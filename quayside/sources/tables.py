@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.files import input_paths
+from quayside.sources.files import read_files
 
 # All times mean UTC.
 SCHEMAS = {
@@ -43,6 +43,20 @@ SCHEMAS = {
     ),
 }
 
+# The columns that are never null in the tables that arrive as streams.
+REQUIRED = {
+    "tallies": ("doc_id",),
+    "readings": ("id", "received_at"),
+    "purchases": ("order_id", "line_no", "logged_at"),
+    "payments": ("tx_id", "ts"),
+    "app_logs": ("log_id",),
+}
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, with the columns of the named table: enough to work out the columns of a result."""
+    return spark.createDataFrame([], SCHEMAS[name])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the named one."""
@@ -51,8 +65,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_as(spark: SparkSession, source: str | Sequence[str], name: str, file_format: str = "parquet") -> DataFrame:
     """Read a folder or a list of files with the schema of the named table. An unparsable record is an error."""
-    reader = spark.read.schema(SCHEMAS[name]).option("mode", "FAILFAST")
-    return reader.format(file_format).load(input_paths(spark, source))
+    return read_files(spark.read.format(file_format).schema(SCHEMAS[name]).option("mode", "FAILFAST"), source)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

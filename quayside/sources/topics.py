@@ -1,7 +1,8 @@
 """Topics: append-only logs of keyless messages.
 
 A location such as ``kafka://host:9092,other:9092/telemetry`` names a Kafka topic and needs Spark's Kafka connector
-on the class path. Any other location is a folder of Parquet files.
+on the class path. Any other location is a folder of Parquet files. To a job that wants typed rows, a folder is taken
+to hold such rows, unless it is written ``messages:<folder>``: then it holds raw broker records, as an archive does.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import from_instant
-from quayside.sources.files import Folder, require_input
+from quayside.sources.files import Folder, literal_path, require_input
 from quayside.sources.tables import SCHEMAS
 
+# How much of a backlog one batch takes. No job's result depends on where batches are cut.
 FILES_PER_BATCH = 10_000
 MESSAGES_PER_BATCH = 100_000_000
 
+_RAW_FOLDER = "messages:"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -26,6 +30,7 @@ class FolderTopic:
 
     spark: SparkSession
     location: str
+    holds_rows: bool = True
 
     def create(self) -> None:
         """Create the topic unless it exists."""
@@ -40,7 +45,7 @@ class FolderTopic:
     def replay(self) -> DataFrame:
         """The ``value`` of every message, from the earliest to the present end."""
         require_input(self.spark, self.location, "Topic")
-        return self.spark.read.schema("value binary").option("recursiveFileLookup", "true").parquet(self.location)
+        return self.spark.read.schema("value binary").parquet(literal_path(self.location), recursiveFileLookup=True)
 
     def stream_messages(self) -> DataFrame:
         """Undecoded broker records from the earliest on, shaped like ``topic_messages``."""
@@ -48,17 +53,18 @@ class FolderTopic:
 
     def stream_rows(self, table: str) -> DataFrame:
         """Rows with the declared schema of ``table``, from the earliest on."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).parquet(self.location)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        return reader.parquet(literal_path(self.location), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on Kafka brokers, with the methods of `FolderTopic`. Typed rows travel as JSON."""
+    """A topic on Kafka brokers, with the methods that `FolderTopic` has for messages."""
 
     spark: SparkSession
     servers: str
     name: str
+    holds_rows = False
 
     def create(self) -> None:
         """Nothing to do: brokers create a missing topic on the first write, if their policy allows it."""
@@ -83,10 +89,6 @@ class KafkaTopic:
             "value",
         )
 
-    def stream_rows(self, table: str) -> DataFrame:
-        row = F.from_json(F.col("value").cast("string"), SCHEMAS[table], {"mode": "FAILFAST"})
-        return self.stream_messages().where(F.col("value").isNotNull()).select(row.alias("row")).select("row.*")
-
     def _from_earliest(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
 
@@ -96,7 +98,7 @@ def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"))
-    return FolderTopic(spark, location)
+    return FolderTopic(spark, location.removeprefix(_RAW_FOLDER), holds_rows=not location.startswith(_RAW_FOLDER))
 
 
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:

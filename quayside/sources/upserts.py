@@ -13,6 +13,8 @@ from quayside.operators.joins import attach
 from quayside.session import materialize_measuring
 from quayside.sources.store import IndexStore, Staged, WriteId, partitions_in
 
+FOLDERS_BEFORE_FOLDING = 8
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes the stored rows and the changes, and returns the rows to store."""
 
@@ -101,22 +103,39 @@ def with_outcome(merged: DataFrame, merge_id: str) -> DataFrame:
 
 
 def stage_unseen(
-    store: IndexStore, rows: DataFrame, key: str, partition_by: str, route: Column, columns: Mapping[str, Sequence[str]]
+    store: IndexStore,
+    rows: DataFrame,
+    key: str | Sequence[str],
+    partition_by: str,
+    route: Column,
+    columns: Mapping[str, Sequence[str]],
 ) -> dict[str, Staged]:
     """`IndexStore.stage_routed` for one copy of each row whose key none of those indices holds yet.
 
     Copies of a row are equal in all columns, so an earlier copy can only lie in the same partition. The stored rows
     thus serve as the memory of what was seen: no state grows, and no copy is too late to be recognised. Of those
-    partitions only the key is read, and files whose keys all lie outside the offered range are skipped.
+    partitions only the key is read, and files in which its first column lies outside the offered range are skipped.
     """
+    key = [key] if isinstance(key, str) else list(key)
     offered, found = materialize_measuring(
-        drop_copies(rows, key), touched=partitions_in(partition_by), lowest=F.min(key), highest=F.max(key)
+        drop_copies(rows, *key), touched=partitions_in(partition_by), lowest=F.min(key[0]), highest=F.max(key[0])
     )
-    stored = reduce(DataFrame.union, [store.read(name, set(found["touched"])).select(key) for name in columns])
-    seen = stored.where(F.col(key).between(found["lowest"], found["highest"]))
+    stored = reduce(DataFrame.union, [store.read(name, set(found["touched"])).select(*key) for name in columns])
+    seen = stored.where(F.col(key[0]).between(found["lowest"], found["highest"]))
     return store.stage_routed(offered.join(seen, key, "left_anti"), route, columns, partition_by)
 
 
+def fold_if_due(store: IndexStore, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Tidy an index to which changes are appended, and whose readers apply ``fold`` to get its present rows.
+
+    It is rewritten only once the changes outweigh the rest, so a batch costs on average what it changes.
+    """
+    if len(store.folders(name)) >= FOLDERS_BEFORE_FOLDING:
+        writes = store.files(name).groupBy(F.substring_index("file", "/", 1)).agg(F.sum("length").alias("length"))
+        if writes.agg(F.sum("length") > 2 * F.max("length")).first()[0]:
+            store.replace(name, fold(store.read(name)))
+
+
 def _merge_write(name: str, merge_id: str) -> WriteId:
     return WriteId(f"{name}/{merge_id}")
 

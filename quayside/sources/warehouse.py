@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,8 +27,8 @@ class Warehouse:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace(self, table: str, rows: DataFrame, column_types: str, attempts: int = 3) -> int:
-        """Create the table anew with the declared column types and load it. Returns the number of rows.
+    def replace(self, table: str, rows: DataFrame, column_types: str | None = None, attempts: int = 3) -> int:
+        """Create the table anew and load it. Returns the number of rows. Undeclared column types follow the rows'.
 
         A task that commits and then loses its executor is run again and inserts its rows twice. The load is
         therefore counted in the warehouse, and repeated if the count is off.
@@ -42,6 +43,27 @@ class Warehouse:
             logger.warning("%s holds %d rows instead of %d; loading it again", table, found, expected)
         raise RuntimeError(f"Could not load exactly {expected} rows into {table} in {attempts} attempts")
 
+    def create(self, table: str, like: DataFrame) -> None:
+        """Create an empty table with the columns of ``like``, unless it exists."""
+        like.limit(0).write.format("jdbc").mode("ignore").options(**self.options, url=self.url, dbtable=table).save()
+
+    def replace_by(self, table: str, rows: DataFrame, column: str) -> int:
+        """Put the rows in the place of those that share a non-null value of ``column`` with them, all at once.
+
+        They are loaded into ``<table>_staging``, and the warehouse moves them over in one transaction. Doing that
+        again changes nothing. Returns the number of rows.
+        """
+        staging = f"{table}_staging"
+        loaded = self.replace(staging, rows)
+        name = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        self._transact(
+            [
+                f"DELETE FROM {table} WHERE {name} IN (SELECT {name} FROM {staging})",
+                f"INSERT INTO {table} SELECT * FROM {staging}",
+            ]
+        )
+        return loaded
+
     def read(self, table: str, split_by: str | None = None, bounds: tuple[object, object] | None = None) -> DataFrame:
         """Read a table; over several connections, if given a date or number column and roughly the range it spans."""
         reader = self._reader().option("dbtable", table)
@@ -52,10 +74,25 @@ class Warehouse:
             )
         return reader.load()
 
-    def _load(self, table: str, rows: DataFrame, column_types: str) -> None:
-        options = {"batchsize": "10000", "numPartitions": self.connections, **self.options}
-        writer = rows.write.format("jdbc").mode("overwrite").options(**options)
-        writer.options(url=self.url, dbtable=table, createTableColumnTypes=column_types).save()
+    def _load(self, table: str, rows: DataFrame, column_types: str | None) -> None:
+        declared = {"createTableColumnTypes": column_types} if column_types else {}
+        options = {"batchsize": "10000", "numPartitions": self.connections, **self.options, **declared}
+        rows.write.format("jdbc").mode("overwrite").options(**options, url=self.url, dbtable=table).save()
+
+    def _transact(self, statements: Sequence[str]) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _reader(self) -> DataFrameReader:
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}

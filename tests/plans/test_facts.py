@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from quayside.plans.facts import exports, inspection, loading, publishing, queries
+from quayside.plans.facts import exports, inspection, loading, monitoring, publishing, queries
 from quayside.plans.facts.loading import FACTS, QUARANTINE, LoadCheckError, LoadCounts
 from quayside.plans.facts.publishing import AGGREGATIONS, COLOR_SUMMARY, STATE_SUMMARY, PublishCounts
 from quayside.sources.csv_files import CsvFiles, scan_lines
@@ -92,6 +92,8 @@ def test_one_bad_record_keeps_its_whole_file_out(files, store, log):
     verdicts = loading.load_whole_files(files, store)
     assert_rows(verdicts.drop("file_id"), [("loaded", 3, None), ("failed", 4, 3), ("empty", 0, None)])
     assert_rows(store.read(FACTS), VALID_FACTS[:3])
+    assert_rows(store.read(loading.FILE_VERDICTS), verdicts.collect())
+    assert "1 files were not loaded" in log.text
     assert "dirty.csv was not loaded: line 3" in log.text
 
 
@@ -99,7 +101,7 @@ def test_an_interrupted_load_resumes_without_loss_or_doubles(spark, landed, stor
     file_ids = list_files(spark, landed)
     loading.create_fact_index(store, traced_to=file_ids)
     first_step = loading.load_in_steps(
-        file_ids, lambda paths: CsvFiles(scan_lines(spark, paths)), store, "march", files_per_step=2, max_steps=1
+        file_ids, lambda paths: scan_lines(spark, paths), store, "march", files_per_step=2, max_steps=1
     )
     assert first_step == LoadCounts(3, 0)
     with crash_on_publish():
@@ -112,8 +114,37 @@ def test_an_interrupted_load_resumes_without_loss_or_doubles(spark, landed, stor
     assert loading.resume_load(spark, landed, store.location, "april") == LoadCounts(4, 3)
 
 
+def test_a_step_that_lost_a_record_is_not_published(spark, landed, store, monkeypatch):
+    checked_facts = loading.checked_facts
+    with monkeypatch.context() as patch, pytest.raises(LoadCheckError, match="Read 7 records"):
+        patch.setattr(loading, "checked_facts", lambda *arguments: checked_facts(*arguments).where("line_no != 6"))
+        loading.resume_load(spark, landed, store.location, "march")
+    assert loading.resume_load(spark, landed, store.location, "march") == LoadCounts(4, 3)
+
+
+def test_a_load_logs_its_runs_and_alerts_above_five_percent_only(spark, tmp_path, store):
+    texts = {"limit": HEADER + "CA,Red,1\n" * 19 + "x", "beyond": HEADER + "CA,Red,1\n" * 18 + "x", "bare": HEADER}
+    folder = write_files(tmp_path / "landed", **texts)
+    runs = monitoring.load_with_log(spark, folder, store.location, str(tmp_path / "log"), "nightly")
+    figures = runs.select("documents_indexed", "documents_rejected", "error_rate", "error_alert")
+    assert_rows(figures, [(19, 1, 0.05, False), (18, 1, 1 / 19, True), (0, 0, None, False)])
+    assert runs.where("seconds > 0 and slow_alert").count() == 3
+    assert_rows(store.read(monitoring.LOAD_ALERTS).where("rule != 'slow'").select("observed"), [(1 / 19,)])
+    assert (store.read(FACTS).count(), store.read(QUARANTINE).count()) == (37, 2)
+
+
+def test_a_load_that_breaks_is_logged_as_failed(spark, tmp_path, landed, store, crash_on_publish):
+    with crash_on_publish():
+        monitoring.load_with_log(spark, landed, store.location, str(tmp_path / "log"), "nightly")
+    runs = monitoring.load_with_log(spark, landed, store.location, str(tmp_path / "log"), "nightly")
+    assert_rows(runs.groupBy("failed").sum("documents_indexed"), [(True, 0), (False, 4)])
+    failures = store.read(monitoring.LOAD_ALERTS).where("rule = 'failures'")
+    assert_rows(failures, [("failures", "nightly", None, None, 3.0)])
+
+
 def test_files_with_odd_names_are_resumed_too(spark, tmp_path, store):
-    folder = write_files(tmp_path / "são paulo", **{"100% [new] #1+2": HEADER + "CA,Red,1\n"})
+    write_files(tmp_path / "são paulo 1", sibling=HEADER + "TX,Red,1\nTX,Red,2\n")
+    folder = write_files(tmp_path / "são paulo [1]", **{"100% [new] #1+2": HEADER + "CA,Red,1\n"})
     runs = [loading.resume_load(spark, folder, store.location, "march") for _ in range(2)]
     assert runs == [LoadCounts(1, 0), LoadCounts(0, 0)]
 

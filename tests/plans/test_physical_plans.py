@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import ranking
 from quayside.operators.joins import attach
+from quayside.operators.skew import HOT_KEY_SETTING
 from quayside.plans.catalog import find_query
 from quayside.session import session_settings
 from quayside.sources.shards import SHARD, with_shard
@@ -60,6 +62,42 @@ def test_a_leader_board_does_not_sort_all_rows(plan_of, name):
     assert "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize(("name", "scans", "shuffles"), [("log_latency", 2, 3), ("time_series", 1, 3)])
+def test_a_hot_key_costs_no_further_pass(spark, plan_of, name, scans, shuffles):
+    with session_settings(spark, {HOT_KEY_SETTING: "100"}):
+        plan = plan_of(name)
+    assert (plan.count("FileScan"), plan.count("Exchange hash"), plan.count("ExistingRDD")) == (scans, shuffles, 0)
+
+
+def test_the_forecast_reads_the_history_once_and_the_rest_once(spark, sample_dir, monkeypatch):
+    frame_type, scans = type(spark.range(0)), []
+    observe = frame_type.observe
+
+    def counting(rows, *arguments):
+        scans.append(len(re.findall(r"FileScan.*readings\.parquet", executed_plan(rows))))
+        return observe(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "observe", counting)
+    with session_settings(spark, {HOT_KEY_SETTING: "100"}):
+        find_query("temperature_forecast")(spark, sample_dir)
+    assert scans == [1, 1]
+
+
+def test_reading_the_term_index_counts_nothing(spark, awkward_dir):
+    plan = executed_plan(find_query("term_index")(spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("Aggregate")) == (2, 0)
+
+
+def test_running_totals_shuffle_their_rows_once(spark, skewed_rows, monkeypatch):
+    materialize, plans = ranking.materialize, []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        numbered = ranking.with_row_number(skewed_rows.where("value % 10 = 0"), ["key"], ["value"], "place")
+    places = numbered.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("value", "place")))["place"].alias("got"))
+    assert places.where("got != sequence(1L, size(got))").isEmpty()
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_leaders_per_key_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_colors_per_state"))
 

@@ -18,7 +18,7 @@ TEXTS = [None, "", " ", "null", " padded ", 'a "b", c', "back\\", "two\r\nlines\
 
 @pytest.mark.parametrize("file_format", lake.FORMATS)
 def test_only_the_last_complete_landing_is_read(spark, tmp_path, file_format):
-    rows, place = frame(spark, "id int, text string", enumerate(TEXTS)), (str(tmp_path), "texts", file_format)
+    rows, place = frame(spark, "id int, text string", enumerate(TEXTS)), (str(tmp_path), "texts [1]", file_format)
     with pytest.raises(FileNotFoundError):
         lake.read_landed(spark, *place, rows.schema)
     lake.land(rows.limit(2), *place)
@@ -51,9 +51,17 @@ def test_a_warehouse_load_that_doubled_rows_is_repeated(spark, monkeypatch):
     assert_rows(warehouse.read("numbers"), [(0,), (1,)])
 
 
+def test_an_update_that_the_warehouse_refuses_changes_nothing(spark):
+    warehouse = embedded_warehouse(spark)
+    warehouse.replace("numbers", spark.range(2))
+    with pytest.raises(Exception, match="number of values"):
+        warehouse.replace_by("numbers", spark.range(1).withColumn("surplus", F.lit(1)), "id")
+    assert_rows(warehouse.read("numbers"), [(0,), (1,)])
+
+
 def test_a_topic_keeps_all_that_was_ever_published(spark, tmp_path):
     payloads = [(None,), (b"",), (b"\xff\n",)]
-    topic = open_topic(spark, str(tmp_path / "topic"))
+    topic = open_topic(spark, str(tmp_path / "topic [1]"))
     with pytest.raises(FileNotFoundError, match="Topic"):
         topic.replay()
     for _ in range(2):
@@ -74,5 +82,5 @@ def test_kafka_records_take_the_shape_of_the_tables(spark):
     topic = open_topic(session, "kafka://one.invalid:9092,two.invalid:9092/facts")
     assert topic == KafkaTopic(session, "one.invalid:9092,two.invalid:9092", "facts")
     assert_rows(topic.stream_messages().limit(1), [("facts", 2, 40, datetime(2025, 3, 9, 2, 30), payload)])
-    assert_rows(topic.stream_rows("tallies"), [(7, "CA", None, 3)])
+    assert not topic.holds_rows
     assert configure.call_args.kwargs["startingOffsets"] == "earliest"

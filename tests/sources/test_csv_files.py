@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators import joins
 from quayside.session import session_settings
-from quayside.sources.csv_files import CsvFiles, by_position, read_inferred, scan_lines
+from quayside.sources.csv_files import CsvFiles, by_position, open_csv, read_inferred, scan_lines, weighted_records
 from tests.building import write_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 
 COLUMNS = {"state": "State", "count": "Count"}
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000"}
@@ -55,6 +55,39 @@ def test_a_file_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path
     assert files.record_count == 2000 - 32
 
 
+def test_only_line_feeds_end_lines_unless_told_otherwise(spark, tmp_path):
+    folder = write_files(tmp_path, facts='\ufeff\ufeffa\r\nCA,"Re\rd",5\n\ufeffb\r\r\n')
+    assert_rows(scan_lines(spark, folder).select("line"), [("\ufeffa",), ('CA,"Re\rd",5',), ("\ufeffb\r",)])
+    assert_rows(by_position(scan_lines(spark, folder), ["c0", "c1"]).select("c1"), [(None,), ("Re\rd",), (None,)])
+    assert scan_lines(spark, folder, "\n").first().line == "\ufeffa\r"
+    assert scan_lines(spark, folder, "\r").count() == 5
+
+
+def test_reading_leaves_the_settings_of_the_session_alone(spark, tmp_path):
+    settings = spark.conf.getAll
+    lines = scan_lines(spark, write_files(tmp_path, facts="State,Count\nCA,1\n"))
+    with open_csv(lines) as files:
+        assert files.record_count == 1
+    weighted_records(lines, COLUMNS)
+    assert spark.conf.getAll == settings
+
+
+def test_weighted_records_add_up_to_the_records_in_one_scan(spark, tmp_path):
+    large = "\n \nState,Count\n" + "CA,1\n" * 500 + "State,Count"
+    texts = {"large": large, "swapped": "Count,State\n1,CA", "blank": " "}
+    with session_settings(spark, SMALL_SPLITS):
+        records = weighted_records(scan_lines(spark, write_files(tmp_path, **texts)), COLUMNS)
+        totals = records.groupBy(*COLUMNS).sum("weight")
+        assert_rows(totals, [("CA", "1", 501), ("State", "Count", 1)])
+        assert executed_plan(totals).count("FileScan") == 1
+
+
+def test_looking_for_headers_does_not_read_files_to_their_end(spark, tmp_path):
+    lines = scan_lines(spark, write_files(tmp_path, large="State,Count\n" + "CA,1\n" * 5_000_000 + "the end"))
+    guarded = F.when(F.col("line") == "the end", F.raise_error(F.lit("read too far"))).otherwise(F.col("line"))
+    assert weighted_records(lines.withColumn("line", guarded), COLUMNS).columns == [*COLUMNS, "weight"]
+
+
 def test_a_change_of_splits_is_noticed(spark, tmp_path):
     files = CsvFiles(scan_lines(spark, write_files(tmp_path, large="State,Count\n" + "CA,1\n" * 500)))
     with session_settings(spark, SMALL_SPLITS), pytest.raises(Exception, match="changed"):

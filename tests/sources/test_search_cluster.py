@@ -13,8 +13,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from quayside.plans.facts.exports import send_facts
+from quayside.plans.facts import exports
+from quayside.sources import search_cluster
+from quayside.sources.compaction import compact
 from quayside.sources.search_cluster import (
+    DryRun,
     HttpTransport,
     Receipt,
     SearchCluster,
@@ -23,7 +26,7 @@ from quayside.sources.search_cluster import (
     replace_documents,
     send_documents,
 )
-from tests.building import frame
+from tests.building import frame, write_files
 from tests.comparison import assert_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,6 +61,20 @@ class Recorder:
         return {(action["index"]["_index"], action["index"]["_id"]): document for action, document in pairs}
 
 
+@pytest.fixture
+def recorder(tmp_path, monkeypatch) -> Recorder:
+    """Stands behind every address that a job is given."""
+    (tmp_path / "requests").mkdir()
+    transport = Recorder(tmp_path / "requests")
+    monkeypatch.setattr(search_cluster, "HttpTransport", lambda *_: transport)
+    return transport
+
+
+def test_a_request_that_is_too_large_is_halved_until_one_document_is_to_blame():
+    cluster = scripted((413, ""), bulk_answer(201), (413, ""), (413, ""), bulk_answer(201))
+    assert cluster.deliver(["a", "b", "c"]) == Receipt(3, 2, 0, [{"action": "b", "error": '"too large for a request"'}])
+
+
 def test_only_documents_that_met_a_busy_cluster_are_sent_again():
     cluster = scripted((503, "busy"), bulk_answer(201, 429, 400), bulk_answer(200))
     receipt = cluster.deliver(["a", "b", "c"])
@@ -126,11 +143,48 @@ def test_the_alias_moves_only_after_a_load_without_refusals(spark, tmp_path):
 
 
 @pytest.mark.parametrize("dry_run", [True, False])
-def test_facts_and_summaries_are_accounted_for(spark, tmp_path, dry_run):
+def test_facts_and_summaries_are_accounted_for(spark, tmp_path, store, recorder, dry_run):
     facts = frame(spark, "tallies", [(1, "CA", "Red", 5), (2, "CA", "Red", 5), (3, None, "", None), (4, "", "", 1)])
-    recorder = Recorder(tmp_path)
-    accounts = send_facts(facts, None if dry_run else SearchCluster(recorder))
+    accounts = exports.send_facts(facts, store, DryRun(str(tmp_path / "dry")) if dry_run else SearchCluster(recorder))
     sizes = {"facts": 4, "state_summary": 3, "color_summary": 2}
     expected = [(name, dry_run, size, 0 if dry_run else size, 0, 0) for name, size in sizes.items()]
     assert_rows(accounts.drop("requests"), expected)
     assert len(recorder.documents()) == (0 if dry_run else sum(sizes.values()))
+
+
+def test_a_job_without_an_address_fails_unless_it_is_a_dry_run(spark, tmp_path, store):
+    with pytest.raises(ValueError, match="No search cluster"):
+        exports.load_and_send(spark, write_files(tmp_path / "landed", facts="State,Color,Count\n"), store.location)
+    assert store.names() == []
+
+
+def test_equal_documents_keep_separate_ids_through_loads_and_compactions(spark, store, recorder, monkeypatch):
+    monkeypatch.setattr(search_cluster, "_COPIES_PER_TASK", 2)
+    sent = []
+    for rows in ([("a", None)] * 3 + [(None, None)], [("a", None)] * 2):
+        store.append("texts", frame(spark, "text string, day date", rows))
+        compact(store, "texts")
+        exports.send_index(spark, store.location, "texts", "https://search.invalid")
+        sent.append(recorder.documents())
+    assert [len(documents) for documents in sent] == [4, 6]
+
+
+@pytest.mark.parametrize("color", ["Red", "unwanted"])
+def test_csv_files_end_in_the_cluster_once_and_refusals_are_stored(spark, tmp_path, store, recorder, color):
+    folder = write_files(tmp_path / "landed", facts=f"State,Color,Count\nCA,{color},1\nCA,{color},1\nTX,Blue,x\n")
+
+    def run() -> None:
+        exports.load_and_send(spark, folder, store.location, "https://search.invalid")
+
+    if color == "unwanted":
+        with pytest.raises(SearchClusterError, match="Kept the old color_summary"):
+            run()
+        refusals = [("facts", '"no"'), ("facts", '"no"'), ("color_summary", '"no"')]
+        assert_rows(store.read(exports.REFUSED).drop("action"), refusals)
+    else:
+        run()
+        run()
+        assert len(recorder.bodies("/_aliases")) == 4
+    facts = [document for (index, _), document in recorder.documents().items() if index == "facts"]
+    assert facts == [{"state": "CA", "color": color, "count": 1}] * 2
+    assert_rows(store.read("state_summary").select("state", "total_count"), [("CA", 2), ("TX", None)])

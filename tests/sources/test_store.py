@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.mapping import mapping_of, schema_of
+from quayside.sources.files import Folder
 from quayside.sources.shards import SHARD, look_up, with_shard
 from quayside.sources.store import ConflictingWriteError, IndexStore, MissingIndexError, WriteId
 from quayside.sources.upserts import add_up_by, overwrite_by, stage_unseen, stage_upsert, upsert
@@ -110,13 +111,19 @@ def test_rows_that_are_stored_already_are_not_staged_again(spark, store, rows):
     assert_rows(store.read_staged(staged["seen"]), [("d", 4, MONDAY)])
 
 
-@pytest.mark.parametrize(("partition_by", "merged", "files"), [(None, 3, 1), ("day", 9, 3)])
-def test_compaction_merges_small_folders_only(store, rows, partition_by, merged, files):
-    for _ in range(3):
-        store.append("totals", rows, partition_by)
-    assert [store.compact("totals", small_bytes=1), store.compact("totals"), store.compact("totals")] == [0, merged, 0]
-    assert len(store.read("totals").inputFiles()) == files
-    assert_rows(store.read("totals"), ROWS * 3)
+def test_a_store_opens_from_its_newest_manifests_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("quayside.sources.store._VERSIONS_PER_FOLDER", 3)
+    store = IndexStore(spark, str(tmp_path / "odd [1] *"))
+    for number in range(6):
+        store.create(f"index_{number}", rows.schema)
+    store.append("index_0", rows)
+    *folders, single = store.superseded_versions()
+    assert (len(folders), single[-6:]) == (2, "6.json")
+
+    entries, listed = Folder.entries, []
+    monkeypatch.setattr(Folder, "entries", lambda folder, name="": listed.append(name) or entries(folder, name))
+    assert_rows(IndexStore(spark, store.location).read("index_0"), ROWS)
+    assert listed == ["", "0000000002"]
 
 
 @pytest.mark.parametrize("key", ["key 7", "", None])

@@ -6,13 +6,33 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.components import _label_slice
-from quayside.session import CHECKPOINT_SETTING, materialize_measuring, scratch_folder
+from quayside.plans.catalog import find_query
+from quayside.session import CHECKPOINT_SETTING, materialize_measuring, scratch_folder, session_settings, shared_folder
 from quayside.sources.search_cluster import HttpTransport, SearchCluster
 from quayside.sources.warehouse import configured_warehouse
 
+# One query for each way of reading, ranking, joining or keeping intermediate results.
+READ_ONLY_QUERIES = [
+    "state_summary",
+    "shared_scan_summaries",
+    "match_keyword",
+    "multi_facet",
+    "csv_schema_report",
+    "fulltext_search",
+    "standard_analyzer_terms",
+    "topic_decode",
+    "load_alerts",
+    "sales_by_region",
+    "risk_score",
+    "payment_history_search",
+    "linked_accounts",
+    "log_latency",
+]
+
 
 def cluster_session(**settings: str) -> MagicMock:
     session = MagicMock(conf={"spark.master": "yarn", **settings})
@@ -33,6 +53,22 @@ def test_a_cluster_never_falls_back_on_what_only_one_machine_sees():
         configured_warehouse(cluster_session())
 
 
+@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
+def test_a_read_only_query_needs_nothing_that_spark_connect_lacks(spark, awkward_dir, monkeypatch, name):
+    def refusing(instance, attribute: str):
+        """Like a Spark Connect session or frame, as far as the library can tell."""
+        is_local_only = attribute in ("sparkContext", "rdd") or attribute.startswith(("_j", "_sc"))
+        if is_local_only and sys._getframe(1).f_globals["__name__"].startswith("quayside"):
+            raise AttributeError(attribute)
+        return object.__getattribute__(instance, attribute)
+
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: shared_folder(spark)}
+    with session_settings(spark, settings), monkeypatch.context() as patch:
+        for kind in (SparkSession, type(spark.range(0))):
+            patch.setattr(kind, "__getattribute__", refusing)
+        assert find_query(name)(spark, awkward_dir).columns
+
+
 def test_materialized_rows_are_computed_once_and_measured_on_the_way(spark):
     tickets = spark.range(5).select(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("ticket"))
     stored, found = materialize_measuring(tickets, size=F.count("*"), highest=F.max("ticket"))

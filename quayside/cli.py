@@ -64,8 +64,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.show(rows, truncate=False)
         case StreamingQuery() as query:
             query.awaitTermination()
-        case list() as queries:
-            _await_all(queries)
         case report if report is not None:
             print(report)
 
@@ -84,9 +82,3 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
             metavar="SECONDS" if parameter.annotation is timedelta else None,
             help="default: %(default)s",
         )
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries, but raise as soon as any of them fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(timeout=1)]

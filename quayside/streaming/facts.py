@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.summaries import summarize
 from quayside.plans.facts.loading import create_fact_index, load_facts
-from quayside.plans.facts.publishing import STATE_SHARDS, STATE_SUMMARY
-from quayside.sources.csv_files import CsvFiles, watch_lines
+from quayside.plans.facts.publishing import STATE_SHARDS, STATE_SUMMARY, additive_totals, with_average
+from quayside.sources.csv_files import open_csv, watch_lines
 from quayside.sources.files import Folder
 from quayside.sources.shards import SHARD, with_shard
 from quayside.sources.store import IndexStore, WriteId
-from quayside.sources.topics import FILES_PER_BATCH, open_topic
-from quayside.sources.upserts import overwrite_by, upsert
+from quayside.sources.tables import empty_table
+from quayside.sources.topics import FILES_PER_BATCH
+from quayside.sources.upserts import add_up_by, stage_upsert
 from quayside.streaming.runner import start_job
+from quayside.streaming.typed import start_typed_job
+
+RUNNING_TOTALS = "running_totals"
 
 
 def load_arriving_files(
-    spark: SparkSession, source: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    *,
+    line_separator: str | None = None,
 ) -> StreamingQuery:
     """Watch a folder and load each CSV file once, by its own header. Files must be moved in complete."""
     Folder(spark, source).create()
@@ -26,21 +35,27 @@ def load_arriving_files(
     create_fact_index(store)
 
     def load(batch: DataFrame, write_id: WriteId) -> None:
-        load_facts(CsvFiles(batch), store, write_id)
+        with open_csv(batch) as files:
+            load_facts(files, store, write_id)
 
-    return start_job(watch_lines(spark, source, FILES_PER_BATCH), store, progress, load, every)
+    return start_job(watch_lines(spark, source, FILES_PER_BATCH, line_separator), store, progress, load, every)
 
 
 def keep_state_summary(
-    spark: SparkSession, source: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, progress: str, every: str | None = None, *, strict: bool = False
 ) -> StreamingQuery:
     """Keep the totals per state current. Each batch upserts just the states that it changed."""
-    totals = summarize(open_topic(spark, source).stream_rows("tallies"), ["state"])
-    sharded = with_shard(totals, "state", STATE_SHARDS)
-    store = IndexStore(spark, output)
-    store.create(STATE_SUMMARY, sharded.schema)
 
-    def publish(changed: DataFrame, write_id: WriteId) -> None:
-        upsert(store, STATE_SUMMARY, changed, SHARD, overwrite_by("state"), write_id)
+    def totals(facts: DataFrame) -> DataFrame:
+        return with_shard(facts.groupBy("state").agg(*additive_totals()), "state", STATE_SHARDS)
+
+    store, nothing = IndexStore(spark, output), totals(empty_table(spark, "tallies"))
+    store.create(RUNNING_TOTALS, nothing.schema)
+    store.create(STATE_SUMMARY, with_average(nothing).schema)
+
+    def publish(batch: DataFrame, write_id: WriteId) -> None:
+        sums = stage_upsert(store, RUNNING_TOTALS, totals(batch), SHARD, add_up_by("state", SHARD))
+        summary = store.stage(STATE_SUMMARY, with_average(store.read_staged(sums)), SHARD, replacing=sums.partitions)
+        store.publish(replace=[sums, summary], write_id=write_id)
 
-    return start_job(sharded, store, progress, publish, every, "update")
+    return start_typed_job(source, "tallies", store, progress, publish, every, strict)

@@ -10,9 +10,9 @@ from quayside.functions.numbers import rate
 from quayside.functions.times import day_of
 from quayside.plans.logs.severity import is_error
 from quayside.sources.store import IndexStore, WriteId
-from quayside.sources.topics import open_topic
+from quayside.sources.tables import empty_table
 from quayside.sources.upserts import add_up_by, stage_upsert
-from quayside.streaming.runner import start_job
+from quayside.streaming.typed import start_typed_job
 
 WINDOW_COUNTS = "window_counts"
 ALERTS = "alerts"
@@ -29,18 +29,18 @@ def watch_error_rate(
     slide: str = "5 minutes",
     max_error_rate: float = 0.05,
     min_errors: int = 3,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Keep a table of the sliding windows in which a service logs too many errors.
 
     A late line still counts, and can raise or withdraw the alert of an old window. Without a watermark, streaming
     state would grow for ever, so the counts live in a stored table of which a batch touches only its own days.
     """
-    feed = open_topic(spark, source).stream_rows("app_logs").where(F.isnotnull("ts"))
-    lines = feed.select("service", "ts", is_error().alias("is_error"))
     keys = ["service", "window_start", "day"]
 
     def counts(batch: DataFrame) -> DataFrame:
-        windowed = batch.withColumn("window_start", F.window("ts", length, slide)["start"])
+        lines = batch.where(F.isnotnull("ts")).select("service", "ts", is_error().alias("is_error"))
+        windowed = lines.withColumn("window_start", F.window("ts", length, slide)["start"])
         groups = windowed.withColumn("day", day_of(F.col("window_start"))).groupBy(*keys)
         return groups.agg(F.count("*").alias("lines"), F.count_if("is_error").alias("errors"))
 
@@ -48,13 +48,13 @@ def watch_error_rate(
         rated = windows.withColumn("error_rate", rate(F.col("errors"), F.col("lines")))
         return rated.where((F.col("errors") >= min_errors) & (F.col("error_rate") > max_error_rate))
 
-    store = IndexStore(spark, output)
-    store.create(WINDOW_COUNTS, counts(lines).schema)
-    store.create(ALERTS, alerts(counts(lines)).schema)
+    store, nothing = IndexStore(spark, output), counts(empty_table(spark, "app_logs"))
+    store.create(WINDOW_COUNTS, nothing.schema)
+    store.create(ALERTS, alerts(nothing).schema)
 
     def publish(batch: DataFrame, write_id: WriteId) -> None:
         windows = stage_upsert(store, WINDOW_COUNTS, counts(batch), "day", add_up_by(*keys))
         raised = store.stage(ALERTS, alerts(store.read_staged(windows)), "day", replacing=windows.partitions)
         store.publish(replace=[windows, raised], write_id=write_id)
 
-    return start_job(lines, store, progress, publish, every)
+    return start_typed_job(source, "app_logs", store, progress, publish, every, strict)

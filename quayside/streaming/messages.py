@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import day_of
 from quayside.plans.messages.codec import FIELDS, OK, decode_messages
+from quayside.plans.sensors.alerts import with_limits
 from quayside.sources.store import IndexStore, WriteId
-from quayside.sources.tables import SCHEMAS
+from quayside.sources.tables import SCHEMAS, empty_table, read_as
 from quayside.sources.topics import open_topic
 from quayside.streaming.runner import declare_indices, start_job, writer_for
+from quayside.streaming.typed import DEAD_LETTER_COLUMNS, DEAD_LETTERS, POSITION, start_decoding_job
 
 MESSAGES = "messages"
 QUARANTINE = "quarantine"
+ALERTS = "alerts"
 
-_POSITION = ["topic", "partition_id", "msg_offset"]
+_OFFSETS_PER_FILE = 4_000_000
 
 # Spark's own escaping may triple a name, and most file systems allow 255 bytes.
 _LONGEST_FOLDER_NAME = 80
@@ -27,7 +30,7 @@ def index_messages(
 ) -> StreamingQuery:
     """Decode sensor messages into an index as they arrive, and quarantine the bad ones with their bytes."""
     decoded = decode_messages(open_topic(spark, source).stream_messages())
-    columns = {MESSAGES: [*_POSITION, *FIELDS], QUARANTINE: [*_POSITION, "appended_at", "status", "value"]}
+    columns = {MESSAGES: [*POSITION, *FIELDS], QUARANTINE: DEAD_LETTER_COLUMNS}
     route = F.when(F.col("status") == OK, MESSAGES).otherwise(QUARANTINE)
     store = IndexStore(spark, output)
     declare_indices(store, decoded, columns)
@@ -38,19 +41,55 @@ def index_messages(
     return start_job(decoded, store, progress, append, every)
 
 
+def raise_message_alerts(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    *,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Append each sensor message that breaks its device's limits to the alert index, and keep the dead letters."""
+
+    def alerts(messages: DataFrame) -> DataFrame:
+        judged = with_limits(messages, read_as(spark, registry, "devices"))
+        return judged.where(F.isnotnull("side")).select(*POSITION, *FIELDS, "side")
+
+    store = IndexStore(spark, output)
+    store.create(ALERTS, alerts(decode_messages(empty_table(spark, "topic_messages"))).schema)
+
+    def append(batch: DataFrame, write_id: WriteId) -> None:
+        store.publish(append=[store.stage(ALERTS, alerts(batch))], write_id=write_id)
+
+    messages = open_topic(spark, source).stream_messages()
+    return start_decoding_job(messages, decode_messages, store, progress, append, every, strict)
+
+
+def message_outcomes(store: IndexStore) -> DataFrame:
+    """Every message that `raise_message_alerts` stored, as ``low``, ``high``, ``empty`` or ``undecodable``."""
+    fault = F.when(F.col("status") == "empty", "empty").otherwise("undecodable").alias("outcome")
+    letters = store.read(DEAD_LETTERS).select(*POSITION, fault, F.length("value").alias("payload_bytes"))
+    alerts = store.read(ALERTS).select(*POSITION, F.col("side").alias("outcome"), "name", "temperature")
+    return letters.unionByName(alerts, allowMissingColumns=True)
+
+
 def archive_messages(
     spark: SparkSession, source: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Copy every message undecoded to the lake, in a folder per topic and day.
 
-    Spark's file sink keeps its own log of finished batches, which makes the archive exact across restarts.
+    Spark's file sink keeps its own log of finished batches, which makes the archive exact across restarts. Each run
+    of a partition's offsets goes to one task, so the number of files follows the messages and not the input's tasks.
     """
     messages = open_topic(spark, source).stream_messages()
     # A folder name cannot hold every string, so the exact topic also stays in the files.
     encoded = F.url_encode("topic")
     folder = F.when(F.length(encoded) <= _LONGEST_FOLDER_NAME, encoded).otherwise(F.sha2("topic", 256))
     placed = messages.withColumns({"topic_folder": folder, "day": day_of(F.col("appended_at"))})
-    return writer_for(placed, progress, every).format("parquet").partitionBy("topic_folder", "day").start(output)
+    dealt = placed.repartition("topic_folder", "day", "partition_id", F.floor(F.col("msg_offset") / _OFFSETS_PER_FILE))
+    return writer_for(dealt, progress, every).format("parquet").partitionBy("topic_folder", "day").start(output)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:

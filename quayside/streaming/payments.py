@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.numbers import sum_money
 from quayside.functions.times import day_of, shifted
+from quayside.operators.changes import as_changes, changes_between, present_rows
 from quayside.operators.spans import merge_spans, slot_spans
 from quayside.plans.payments.models import load_model, score
+from quayside.session import materialize_measuring
 from quayside.sources.store import IndexStore, WriteId, partitions_in
-from quayside.sources.topics import open_topic
+from quayside.sources.tables import empty_table
 from quayside.sources.upserts import stage_unseen
-from quayside.streaming.runner import declare_indices, start_job
+from quayside.streaming.runner import declare_indices
+from quayside.streaming.typed import start_typed_job
 
 SCORES = "scores"
 ALERTS = "alerts"
@@ -28,26 +31,36 @@ _PAYMENT = ["tx_id", "user_id", "ts", "amount"]
 
 
 def raise_fraud_alerts(
-    spark: SparkSession, source: str, model: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    model: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    *,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Score each payment once with a saved model, index the score, and alert if the model predicts fraud.
 
     A payment that the model cannot score is quarantined.
     """
-    payments = open_topic(spark, source).stream_rows("payments").withColumn("day", day_of(F.col("ts")))
-    scored = score(payments, load_model(spark, model))
+    payments, loaded = empty_table(spark, "payments"), load_model(spark, model)
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return score(batch.withColumn("day", day_of(F.col("ts"))), loaded)
+
     alert_columns = [*_PAYMENT, "probability"]
-    columns = {SCORES: [*alert_columns, "prediction", "day"], QUARANTINE: payments.columns}
+    columns = {SCORES: [*alert_columns, "prediction", "day"], QUARANTINE: [*payments.columns, "day"]}
     route = F.when(F.isnull("probability"), QUARANTINE).otherwise(SCORES)
     store = IndexStore(spark, output)
-    declare_indices(store, scored, {**columns, ALERTS: alert_columns})
+    declare_indices(store, scored(payments), {**columns, ALERTS: alert_columns})
 
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        staged = stage_unseen(store, batch, "tx_id", "day", route, columns)
+        staged = stage_unseen(store, scored(batch), "tx_id", "day", route, columns)
         alerts = store.read_staged(staged[SCORES]).where("prediction").select(*alert_columns)
         store.publish(append=[*staged.values(), store.stage(ALERTS, alerts)], write_id=write_id)
 
-    return start_job(scored, store, progress, append, every)
+    return start_typed_job(source, "payments", store, progress, append, every, strict)
 
 
 def detect_bursts(
@@ -59,47 +72,52 @@ def detect_bursts(
     *,
     pause: timedelta = timedelta(minutes=5),
     min_payments: int = 5,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Keep a table of bursts: sessions of at least ``min_payments`` by one user, at most ``pause`` apart.
 
-    A late payment may extend an old session or join two, which rules out a watermark. So all sessions are kept in a
-    stored table, filed under the day on which they end, and a batch rewrites only the days that it can change.
+    A late payment may extend an old session or join two. So all sessions are stored, under the day on which they end.
+    A batch merges only the nearby sessions of its own users, and appends what that changes.
     """
-    feed = open_topic(spark, source).stream_rows("payments").where(F.isnotnull("user_id"))
-    payments = feed.select(*_PAYMENT, day_of(F.col("ts")).alias("day"))
+
+    def attributed(batch: DataFrame) -> DataFrame:
+        return batch.where(F.isnotnull("user_id")).select(*_PAYMENT, day_of(F.col("ts")).alias("day"))
 
     def spans(rows: DataFrame) -> DataFrame:
         return slot_spans(rows, "user_id", "ts", pause, F.count("*").alias("n"), sum_money("amount").alias("total"))
 
-    def filed(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("day", day_of(F.col("ended_at")))
-
-    store = IndexStore(spark, output)
+    store, payments = IndexStore(spark, output), attributed(empty_table(spark, "payments"))
     store.create(COUNTED, payments.schema)
-    for name in (SESSIONS, BURSTS):
-        store.create(name, filed(spans(payments)).schema)
+    store.create(SESSIONS, as_changes(_filed(spans(payments))).schema)
+    store.create(BURSTS, _filed(spans(payments)).schema)
 
     def extend_sessions(batch: DataFrame, write_id: WriteId) -> None:
-        new = stage_unseen(store, batch, "tx_id", "day", F.lit(COUNTED), {COUNTED: payments.columns})[COUNTED]
+        columns = {COUNTED: payments.columns}
+        new = stage_unseen(store, attributed(batch), "tx_id", "day", F.lit(COUNTED), columns)[COUNTED]
         if not new.rows:
             return
-        days = new.partitions | _neighbouring_days(store, new.partitions, pause)
-        pieces = store.read(SESSIONS, days).drop("day").unionByName(spans(store.read_staged(new)))
-        merged = merge_spans(pieces, "user_id", pause, F.sum("n").alias("n"), sum_money("total").alias("total"))
-        sessions = store.stage(SESSIONS, filed(merged), "day", replacing=days)
+        sessions = store.stage(SESSIONS, _session_changes(store, spans(store.read_staged(new)), pause), "day")
         busy = store.read_staged(sessions).where(F.col("n") >= min_payments)
-        bursts = store.stage(BURSTS, busy, "day", replacing=days)
-        store.publish(append=[new], replace=[sessions, bursts], write_id=write_id)
+        days = set(busy.agg(partitions_in("day")).first()[0])
+        bursts = present_rows(as_changes(store.read(BURSTS, days)).unionByName(busy))
+        store.publish([new, sessions], [store.stage(BURSTS, bursts, "day", replacing=days)], write_id)
+
+    return start_typed_job(source, "payments", store, progress, extend_sessions, every, strict)
+
 
-    return start_job(payments, store, progress, extend_sessions, every)
+def _filed(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", day_of(F.col("ended_at")))
 
 
-def _neighbouring_days(store: IndexStore, days: set[str], pause: timedelta) -> set[str]:
-    """The other days that have a session which comes within ``pause`` of one of ``days``."""
-    earliest, reach = date.fromisoformat(min(days)), pause + timedelta(days=1)
-    candidates = {day for day in store.partitions(SESSIONS) - days if earliest - date.fromisoformat(day) <= reach}
-    if not candidates:
-        return set()
-    first, last = day_of(shifted(F.col("started_at"), -pause)), day_of(shifted(F.col("ended_at"), pause))
-    comes_near = F.exists(F.lit(sorted(days)).cast("array<date>"), lambda day: day.between(first, last))
-    return set(store.read(SESSIONS, candidates).where(comes_near).agg(partitions_in("day")).first()[0])
+def _session_changes(store: IndexStore, spans: DataFrame, pause: timedelta) -> DataFrame:
+    """The stored sessions that new spans supersede, and those that take their place."""
+    first, last = shifted(F.min("started_at"), -pause), shifted(F.max("ended_at"), pause)
+    bounds = {"day": day_of(first), "first": first, "last": last}
+    spans, reach = materialize_measuring(spans, **{name: value.cast("string") for name, value in bounds.items()})
+    first, last = (F.lit(reach[name]).cast("timestamp_ntz") for name in ("first", "last"))
+    stored = store.read(SESSIONS, {day for day in store.partitions(SESSIONS) if day >= reach["day"]})
+    near = stored.where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
+    before = present_rows(near.join(spans, "user_id", "left_semi"))
+    totals = [F.sum("n").alias("n"), sum_money("total").alias("total")]
+    after = merge_spans(before.drop("day").unionByName(spans), "user_id", pause, *totals)
+    return changes_between(before, _filed(after))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +10,12 @@ from quayside.functions.numbers import sum_money
 from quayside.functions.times import day_of, month_of
 from quayside.plans.sales.lines import LINE_KEY, with_category, with_region, with_revenue
 from quayside.sources.store import IndexStore, WriteId
-from quayside.sources.tables import read_as
-from quayside.sources.topics import open_topic
-from quayside.sources.upserts import add_up_by, upsert
-from quayside.streaming.runner import drop_stream_copies, start_job
+from quayside.sources.tables import empty_table, read_as
+from quayside.sources.upserts import add_up_by, stage_unseen, stage_upsert
+from quayside.streaming.typed import start_typed_job
 
 DASHBOARD = "daily_sales"
+COUNTED = "counted_lines"
 
 
 def keep_sales_dashboard(
@@ -29,26 +27,32 @@ def keep_sales_dashboard(
     progress: str,
     every: str | None = None,
     *,
-    disorder: timedelta = timedelta(days=1),
+    strict: bool = False,
 ) -> StreamingQuery:
     """Keep lines and revenue per day, region and category current. A late line updates its own day, however old.
 
-    The source must be in the order of ``logged_at``, give or take ``disorder``, which is how long a line is
-    remembered to recognise its copies. The totals themselves live in the stored table and take no streaming state.
+    Lines may come in any order. Those counted so far are stored by the day on which they were logged, and a batch
+    looks for its copies in its own days only.
     """
-    lines = drop_stream_copies(open_topic(spark, source).stream_rows("purchases"), LINE_KEY, "logged_at", disorder)
     keys = ["day", "region", "category", "month"]
 
+    def by_day_logged(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("logged_on", day_of(F.col("logged_at"))).drop("logged_at", "buyer_id")
+
     def totals(batch: DataFrame) -> DataFrame:
         catalog, regions = read_as(spark, products, "products"), read_as(spark, state_codes, "state_codes")
         dated = with_revenue(batch).withColumns({"day": day_of(F.col("ts")), "month": month_of(F.col("ts"))})
         groups = with_category(with_region(dated, regions), catalog).groupBy(*keys)
         return groups.agg(F.count("*").alias("lines"), sum_money("revenue").alias("revenue"))
 
-    store = IndexStore(spark, output)
-    store.create(DASHBOARD, totals(lines).schema)
+    store, nothing = IndexStore(spark, output), by_day_logged(empty_table(spark, "purchases"))
+    store.create(COUNTED, nothing.schema)
+    store.create(DASHBOARD, totals(nothing).schema)
 
     def publish(batch: DataFrame, write_id: WriteId) -> None:
-        upsert(store, DASHBOARD, totals(batch), "month", add_up_by(*keys), write_id)
+        columns = {COUNTED: nothing.columns}
+        new = stage_unseen(store, by_day_logged(batch), LINE_KEY, "logged_on", F.lit(COUNTED), columns)[COUNTED]
+        changed = stage_upsert(store, DASHBOARD, totals(store.read_staged(new)), "month", add_up_by(*keys))
+        store.publish(append=[new], replace=[changed], write_id=write_id)
 
-    return start_job(lines, store, progress, publish, every, large_state=True)
+    return start_typed_job(source, "purchases", store, progress, publish, every, strict)

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import logging
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import day_of, epoch_micros, from_instant, micros
+from quayside.functions.numbers import mean
+from quayside.functions.times import day_of, epoch_micros, floor_micros, from_epoch_micros, micros
+from quayside.operators.changes import as_changes, changes_between, net_changes, present_rows
 from quayside.operators.ranking import latest_per_key
-from quayside.operators.spans import slot_spans, with_pause_before
+from quayside.operators.spans import merge_spans, slot_spans
 from quayside.plans.sensors.alerts import with_limits
 from quayside.plans.sensors.telemetry import delay_micros, is_measurement, temperature_statistics
-from quayside.session import materialize_measuring
-from quayside.sources.shards import SHARD, with_shard
+from quayside.session import materialize
 from quayside.sources.store import IndexStore, WriteId
-from quayside.sources.tables import read_as
-from quayside.sources.topics import open_topic
-from quayside.sources.upserts import overwrite_by, stage_unseen, upsert
-from quayside.streaming.runner import EVENT_TIME, declare_indices, drop_stream_copies, start_job
+from quayside.sources.tables import empty_table, read_as
+from quayside.sources.upserts import fold_if_due, stage_unseen, stage_upsert
+from quayside.streaming.runner import declare_indices
+from quayside.streaming.typed import start_typed_job
+
+logger = logging.getLogger(__name__)
 
 WINDOWS = "windows"
+RECENT = "recent_readings"
 UNTIMELY = "untimely"
+OVERDUE = "overdue"
 ALERTS = "alerts"
 QUARANTINE = "quarantine"
 LATEST = "latest"
-LAST_SEEN = "last_seen"
-OPEN_SILENCES = "open_silences"
-CLOSED_SILENCES = "closed_silences"
+ACTIVITY = "activity"
+SILENCES = "silences"
 
-DEVICE_SHARDS = 8
+# Windows are stored in a partition for each start, given in seconds since 1970.
+WINDOW_SLOT = "slot"
 
 
 def summarize_windows(
@@ -40,55 +46,69 @@ def summarize_windows(
     progress: str,
     every: str | None = None,
     *,
-    length: str = "1 hour",
+    length: timedelta = timedelta(hours=1),
     tolerance: timedelta = timedelta(hours=1),
-    disorder: timedelta = timedelta(minutes=10),
-) -> list[StreamingQuery]:
+    disorder: timedelta = timedelta(days=1),
+    strict: bool = False,
+) -> StreamingQuery:
     """Keep temperature statistics per device and hour of device time, and set untimely readings aside.
 
-    A reading is timely if its time is within ``tolerance`` of its receipt. Only those reach the watermark, so a
-    clock that runs ahead cannot close windows early. The source must be in order of receipt, give or take
-    ``disorder``. Windows are published while still open, and their state is dropped once they cannot change.
+    A reading is timely if its time is within ``tolerance`` of its receipt. Windows are published while still open, and
+    a batch rewrites only its own hours. To recognise copies, the readings of a day are remembered until the receipts
+    are ``disorder`` past it. One that turns up after that may be a copy or not, and goes to the index ``overdue``.
     """
-    readings = open_topic(spark, source).stream_rows("readings")
+    readings = _with_day_received(empty_table(spark, "readings"))
     is_timely = F.coalesce(F.abs(delay_micros()) <= micros(tolerance), F.lit(False))
-    store = IndexStore(spark, output)
+    memory = disorder + timedelta(days=1)
 
-    # The newest time seen may be one tolerance ahead of the gateway's clock, and the next reading one behind it.
-    timely = readings.where(is_timely & is_measurement()).select("id", "name", "ts", "temperature")
-    distinct = drop_stream_copies(timely, ["id"], "ts", 2 * tolerance + disorder)
-    groups = distinct.groupBy("name", F.window(EVENT_TIME, length)).agg(*temperature_statistics())
-    start = from_instant(F.col("window.start"))
-    windows = groups.withColumns({"window": start, "day": day_of(start)}).withColumnRenamed("window", "window_start")
-    store.create(WINDOWS, windows.schema)
+    def windows(rows: DataFrame) -> DataFrame:
+        start = floor_micros(F.col("ts"), length)
+        groups = rows.groupBy("name", from_epoch_micros(start).alias("window_start")).agg(*temperature_statistics())
+        return groups.withColumn(WINDOW_SLOT, F.floor(epoch_micros(F.col("window_start")) / 1e6))
 
-    def publish(changed: DataFrame, write_id: WriteId) -> None:
-        upsert(store, WINDOWS, changed, "day", overwrite_by("name", "window_start"), write_id)
+    def has_expired(day: str, days: set[str]) -> bool:
+        return date.fromisoformat(max(days)) - date.fromisoformat(day) >= memory
 
-    untimely = _with_day_received(readings.where(~is_timely))
-    store.create(UNTIMELY, untimely.schema)
+    store = IndexStore(spark, output)
+    measurement = ["id", "name", "ts", "temperature", "day"]
+    columns = {RECENT: measurement, UNTIMELY: readings.columns, OVERDUE: readings.columns}
+    declare_indices(store, readings, columns)
+    store.create(WINDOWS, windows(readings).schema)
 
-    def set_aside(batch: DataFrame, write_id: WriteId) -> None:
-        staged = stage_unseen(store, batch, "id", "day", F.lit(UNTIMELY), {UNTIMELY: untimely.columns})
-        store.publish(append=staged.values(), write_id=write_id)
+    def publish(batch: DataFrame, write_id: WriteId) -> None:
+        remembered = store.partitions(RECENT)
+        age = F.lit(max(remembered, default=None)).cast("date") - F.col("day")
+        route = F.when(~is_timely, UNTIMELY).when(age >= memory, OVERDUE).otherwise(RECENT)
+        notable = _with_day_received(batch.where(~is_timely | is_measurement()))
+        staged = stage_unseen(store, notable, "id", "day", route, columns)
+        changed = stage_upsert(store, WINDOWS, windows(store.read_staged(staged[RECENT])), WINDOW_SLOT, _merge_windows)
+        days = remembered | staged[RECENT].partitions
+        forgotten = store.stage_removal(RECENT, {day for day in remembered if has_expired(day, days)})
+        store.publish(append=staged.values(), replace=[changed, forgotten], write_id=write_id)
+        if staged[OVERDUE].rows:
+            logger.warning("%d readings came too far out of order; see the index %s", staged[OVERDUE].rows, OVERDUE)
 
-    return [
-        start_job(windows, store, f"{progress}/{WINDOWS}", publish, every, "update", large_state=True),
-        start_job(untimely, store, f"{progress}/{UNTIMELY}", set_aside, every),
-    ]
+    return start_typed_job(source, "readings", store, progress, publish, every, strict)
 
 
 def raise_sensor_alerts(
-    spark: SparkSession, source: str, registry: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    *,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Append each reading that breaks its device's limits to the alert index, once, however late or often it comes.
 
     Readings of devices that are not in the registry are quarantined. The registry is read anew for each batch.
     """
-    readings = _with_day_received(open_topic(spark, source).stream_rows("readings"))
+    readings = _with_day_received(empty_table(spark, "readings"))
 
     def notable(batch: DataFrame) -> DataFrame:
-        judged = with_limits(batch, read_as(spark, registry, "devices"))
+        judged = with_limits(_with_day_received(batch), read_as(spark, registry, "devices"))
         return judged.where(~F.col("registered") | F.isnotnull("side"))
 
     columns = {
@@ -103,29 +123,35 @@ def raise_sensor_alerts(
         staged = stage_unseen(store, notable(batch), "id", "day", route, columns)
         store.publish(append=staged.values(), write_id=write_id)
 
-    return start_job(readings, store, progress, append, every)
+    return start_typed_job(source, "readings", store, progress, append, every, strict)
 
 
 def keep_latest_readings(
-    spark: SparkSession, source: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, progress: str, every: str | None = None, *, strict: bool = False
 ) -> StreamingQuery:
     """Keep each device's latest reading by its own clock, whatever order the readings arrive in.
 
-    A reading that is dated after its receipt is ignored, as it would block all true ones until its time came.
+    A reading that is dated after its receipt is ignored, as it would block all true ones until its time came. A batch
+    upserts by appending one row for each of its devices, and `read_latest` gives the row that counts.
     """
-    readings = open_topic(spark, source).stream_rows("readings")
-    plausible = readings.where(F.isnotnull("name") & (F.col("ts") <= F.col("received_at")))
-    sharded = with_shard(plausible.select("name", "id", "ts", "temperature", "location.*"), "name", DEVICE_SHARDS)
-    store = IndexStore(spark, output)
-    store.create(LATEST, sharded.schema)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["name", SHARD], ["ts", "id"])
+    def candidates(batch: DataFrame) -> DataFrame:
+        plausible = batch.where(F.isnotnull("name") & (F.col("ts") <= F.col("received_at")))
+        return _latest(plausible.select("name", "id", "ts", "temperature", "location.*"))
+
+    store = IndexStore(spark, output)
+    store.create(LATEST, candidates(empty_table(spark, "readings")).schema)
 
     def publish(batch: DataFrame, write_id: WriteId) -> None:
-        upsert(store, LATEST, latest(batch), SHARD, lambda stored, new: latest(stored.unionByName(new)), write_id)
+        store.publish(append=[store.stage(LATEST, candidates(batch))], write_id=write_id)
+        fold_if_due(store, LATEST, _latest)
 
-    return start_job(sharded, store, progress, publish, every)
+    return start_typed_job(source, "readings", store, progress, publish, every, strict)
+
+
+def read_latest(store: IndexStore) -> DataFrame:
+    """``(name, id, ts, temperature, lat, lon)`` of each device's latest reading."""
+    return _latest(store.read(LATEST))
 
 
 def detect_silences(
@@ -136,41 +162,73 @@ def detect_silences(
     every: str | None = None,
     *,
     pause: timedelta = timedelta(hours=6),
+    strict: bool = False,
 ) -> StreamingQuery:
     """Record each time that nothing is received from a device for longer than ``pause``, and when it comes back.
 
-    The source must be in order of receipt. The clock is the latest receipt from any device, so replaying old data
-    gives the same silences as watching it live.
+    The clock is the latest receipt from any device, so replaying old data gives the same silences as watching it live.
+    A receipt that comes out of order shortens, splits or withdraws the silence that it falls in. A batch appends only
+    the activity of its own devices and the silences that changed.
     """
-    receipts = open_topic(spark, source).stream_rows("readings").select("name", "received_at")
-    store = IndexStore(spark, output)
-    store.create(LAST_SEEN, receipts.toDF("name", "ended_at").schema)
-    silence = receipts.select("*", "received_at").toDF("name", "silent_from", "resumed_at")
-    declare_indices(store, silence, {OPEN_SILENCES: ["name", "silent_from"], CLOSED_SILENCES: silence.columns})
-    return start_job(receipts, store, progress, lambda batch, write_id: _track(batch, store, pause, write_id), every)
+
+    def merged(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, "name", pause)
+
+    def activity(batch: DataFrame) -> DataFrame:
+        # Nameless readings are tracked too, since they move the clock.
+        return merged(slot_spans(batch, "name", "received_at", pause))
+
+    store, nothing = IndexStore(spark, output), activity(empty_table(spark, "readings"))
+    store.create(ACTIVITY, nothing.schema)
+    store.create(SILENCES, as_changes(_silences(nothing, pause, now=0)).schema)
+
+    def publish(batch: DataFrame, write_id: WriteId) -> None:
+        new = store.stage(ACTIVITY, activity(batch))
+        changes = _silence_changes(store, store.read_staged(new), pause)
+        store.publish(append=[new, store.stage(SILENCES, changes)], write_id=write_id)
+        fold_if_due(store, ACTIVITY, merged)
+        fold_if_due(store, SILENCES, net_changes)
+
+    return start_typed_job(source, "readings", store, progress, publish, every, strict)
 
 
 def read_silences(store: IndexStore) -> DataFrame:
     """``(name, silent_from, resumed_at)`` of all silences. One that is still open has no ``resumed_at``."""
-    return store.read(CLOSED_SILENCES).unionByName(store.read(OPEN_SILENCES), allowMissingColumns=True)
+    return present_rows(store.read(SILENCES))
 
 
-def _track(receipts: DataFrame, store: IndexStore, pause: timedelta, write_id: WriteId) -> None:
-    # A device's past is one span with no start. Nameless readings are tracked too, since they move the clock.
-    spans = slot_spans(receipts, "name", "received_at", pause).unionByName(store.read(LAST_SEEN), True)
-    ended_at = epoch_micros(F.col("ended_at"))
-    timeline, found = materialize_measuring(with_pause_before(spans, "name", pause), now=F.max(ended_at))
-    is_device = F.isnotnull("name")
-    resumed = timeline.where(is_device & F.isnotnull("paused_since"))
-    closed = resumed.select("name", "paused_since", "started_at").toDF("name", "silent_from", "resumed_at")
-    last_seen = timeline.groupBy("name").agg(F.max("ended_at").alias("ended_at"))
-    still_open = last_seen.where(is_device & (ended_at + micros(pause) < found["now"])).toDF("name", "silent_from")
-    store.publish(
-        append=[store.stage(CLOSED_SILENCES, closed)],
-        replace=[store.stage(LAST_SEEN, last_seen), store.stage(OPEN_SILENCES, still_open)],
-        write_id=write_id,
+def _merge_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    overall_mean = mean(F.col("mean_temperature"), lambda part: F.sum(part * F.col("n")) / F.sum("n"))
+    groups = stored.unionByName(new).groupBy("name", "window_start", WINDOW_SLOT)
+    return groups.agg(
+        F.sum("n").alias("n"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+        overall_mean.alias("mean_temperature"),
     )
 
 
+def _latest(readings: DataFrame) -> DataFrame:
+    return latest_per_key(readings, ["name"], ["ts", "id"])
+
+
+def _silence_changes(store: IndexStore, arrived: DataFrame, pause: timedelta) -> DataFrame:
+    """Work out anew the silences of the devices that reported, and of those whose time ran out since the last batch."""
+    earlier = store.read(ACTIVITY)
+    ended_at = epoch_micros(F.col("ended_at"))
+    activity = earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    then, now = activity.agg(F.max(F.when(~F.col("is_new"), ended_at)), F.max(ended_at)).first()
+    concerned = activity.where(F.col("is_new") | (ended_at + micros(pause)).between(then, now))
+    devices = materialize(concerned.select("name").dropna().distinct())
+    before = present_rows(store.read(SILENCES).join(devices, "name", "left_semi"))
+    return changes_between(before, _silences(activity.join(devices, "name", "left_semi"), pause, now))
+
+
+def _silences(activity: DataFrame, pause: timedelta, now: int | None) -> DataFrame:
+    resumed_at = F.lead("started_at").over(Window.partitionBy("name").orderBy("started_at")).alias("resumed_at")
+    gaps = merge_spans(activity, "name", pause).select("name", F.col("ended_at").alias("silent_from"), resumed_at)
+    return gaps.where(epoch_micros(F.col("silent_from")) + micros(pause) < F.lit(now))
+
+
 def _with_day_received(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", day_of(F.col("received_at")))

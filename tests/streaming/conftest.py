@@ -6,9 +6,11 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.session import session_settings
+from quayside.sources import topics
 from quayside.sources.store import IndexStore
 from tests.building import Rows, write_rows
 
@@ -17,22 +19,30 @@ class Rig:
     """One job with its source, output and progress folders."""
 
     def __init__(self, store: IndexStore, home: Path, job: Callable, table: str | None, **options) -> None:
-        self.source, self.progress = home / "source", home / "progress"
+        self.source, self.progress = home / "source [1]", home / "progress"
         self._store, self._job, self._table, self._options = store, job, table, options
         self._deliveries = 0
 
-    def feed(self, rows: Rows) -> None:
-        """Add the rows to the source and let the job catch up."""
-        self._deliveries += 1
-        write_rows(self.source / f"{self._deliveries}.parquet", self._table, rows)
+    def feed(self, *files: Rows) -> None:
+        """Add a file for each set of rows to the source, and let the job catch up."""
+        for rows in files:
+            self._deliveries += 1
+            path = write_rows(self.source / f"{self._deliveries}.parquet", self._table, rows)
+            os.utime(path, (self._deliveries, self._deliveries))
         self.run()
 
+    def rows_written_by(self, rows: Rows) -> int:
+        """How many rows, in all indices, the job writes when it is fed these."""
+        data = Path(self._store.location)
+        before = set(data.rglob("*.parquet"))
+        self.feed(rows)
+        return sum(pq.read_metadata(path).num_rows for path in set(data.rglob("*.parquet")) - before)
+
     def run(self) -> None:
         """Start the job, let it catch up and wait for it to stop."""
-        places = {"source": str(self.source), "output": self._store.location, "progress": str(self.progress)}
-        started = self._job(self._store.spark, **places, **self._options)
-        for query in started if isinstance(started, list) else [started]:
-            assert query.awaitTermination(timeout=120)
+        source = f"messages:{self.source}" if self._table == "topic_messages" else str(self.source)
+        places = {"source": source, "output": self._store.location, "progress": str(self.progress)}
+        assert self._job(self._store.spark, **places, **self._options).awaitTermination(timeout=120)
 
     def repeat_last_batch(self) -> None:
         """Run the job as if it had died between publishing its last batch and noting that batch as done."""
@@ -49,3 +59,8 @@ def rig_for(spark, store, tmp_path):
         yield lambda job, table=None, **options: Rig(store, tmp_path, job, table, **options)
     for query in spark.streams.active:
         query.stop()
+
+
+@pytest.fixture(params=[topics.FILES_PER_BATCH, 1], ids=["one batch", "a batch per file"])
+def any_batch_size(request, monkeypatch) -> None:
+    monkeypatch.setattr(topics, "FILES_PER_BATCH", request.param)

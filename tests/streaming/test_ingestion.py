@@ -4,6 +4,7 @@ from datetime import datetime
 
 from quayside.plans.facts.loading import FACTS, QUARANTINE
 from quayside.plans.facts.publishing import STATE_SUMMARY
+from quayside.session import session_settings
 from quayside.sources.shards import SHARD
 from quayside.streaming import facts, messages, runner
 from tests.building import write_files
@@ -66,3 +67,10 @@ def test_the_archive_keeps_every_byte_in_a_folder_per_topic_and_day(spark, rig_f
     rig.repeat_last_batch()
     assert_rows(messages.read_archive(spark, store.location).drop("topic_folder", "day"), records)
     assert len(list(tmp_path.glob("store/topic_folder=*/day=*"))) == 3
+
+
+def test_the_number_of_archived_files_does_not_follow_the_number_of_input_tasks(spark, rig_for, tmp_path):
+    rig = rig_for(messages.archive_messages, "topic_messages")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        rig.feed(*[[("t", 0, offset, MONDAY, PAYLOAD), ("t", 0, 50 + offset, TUESDAY, None)] for offset in range(12)])
+    assert len(list(tmp_path.glob("store/*/*/*.parquet"))) == 2

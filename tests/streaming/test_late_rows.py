@@ -4,6 +4,8 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from quayside.plans.payments.models import save_checkout_model
 from quayside.streaming import logs, payments, sales
 from tests.building import write_rows
@@ -20,16 +22,17 @@ def payment(minute: int, user_id: int | None = 1, features: list | None = None)
     return {"tx_id": minute, "user_id": user_id, "ts": at(minute), "amount": Decimal("1.50"), "features": features}
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_a_late_line_updates_the_day_of_its_sale(rig_for, store, tmp_path):
-    def line(order_id: int, sold: int, logged: int) -> tuple:
-        return order_id, 1, at(sold * DAY), at(logged * DAY), None, "CA", 7, 2, Decimal("1.25")
+    def line(line_no: int, sold: int, logged: int) -> tuple:
+        return 1, line_no, at(sold * DAY), at(logged * DAY), None, "CA", 7, 2, Decimal("1.25")
 
     products = write_rows(tmp_path / "products.parquet", "products", [(7, "Lamp", "home")])
     state_codes = write_rows(tmp_path / "state_codes.parquet", "state_codes", [("TX", "South")])
     rig = rig_for(sales.keep_sales_dashboard, "purchases", products=products, state_codes=state_codes)
-    rig.feed([line(1, 0, -30_000), line(2, 40, 40)])
+    rig.feed([line(2, 40, 40)], [line(1, 0, -30_000)])
     rig.repeat_last_batch()
-    rig.feed([line(2, 40, 40), line(3, 0, 40)])
+    rig.feed([line(2, 40, 40), line(3, 0, 40), line(1, 0, -30_000)])
     expected = [
         (date(2025, 3, 10), None, "home", 2, Decimal("5.00")),
         (date(2025, 4, 19), None, "home", 1, Decimal("2.50")),
@@ -72,6 +75,13 @@ def test_a_session_of_several_days_takes_payments_in_its_middle_and_after_its_en
     assert_rows(bursts, [(at(3), at(3 * DAY + 3), len(minutes) + 2)])
 
 
+def test_one_more_payment_rewrites_no_other_session_of_its_day(rig_for):
+    rig = rig_for(payments.detect_bursts, "payments")
+    rig.feed(payment(minute, user_id=minute) for minute in range(1000))
+    # The payment, the withdrawal of its user's session, and the longer session.
+    assert rig.rows_written_by([payment(1001, user_id=999)]) == 3
+
+
 def test_late_lines_withdraw_an_alert(rig_for, store):
     def lines(size: int, minute: int, severity: str) -> list[dict]:
         return [{"log_id": number, "ts": at(minute), "severity": severity} for number in range(size)]

@@ -7,6 +7,7 @@ import pytest
 from quayside.cli import build_parser, main
 from quayside.commands import COMMANDS
 from quayside.sources.tables import table_path
+from quayside.sources.warehouse import embedded_warehouse
 from tests.building import write_files, write_rows
 from tests.comparison import assert_rows
 
@@ -72,9 +73,9 @@ def test_streaming_files_in_and_tidying_up(run, tmp_path):
         landed = write_files(tmp_path / "landed", **{name: "State,Color,Count\nCA,Red,1\nCA,Red,9999999999\n"})
         run("stream-file-arrival", landed, tmp_path / "out", tmp_path / "progress")
     run("retry-rejects", tmp_path / "out")
-    assert run("compact-indices", tmp_path / "out") == "{'facts': 3, 'quarantine': 0}\n"
+    assert "files_after=1" in run("compact-indices", tmp_path / "out", "--name", "facts")
     assert run("count-documents", tmp_path / "out") == "{'facts': 4, 'quarantine': 0}\n"
-    assert len(run("list-unused-folders", tmp_path / "out").split()) == 3
+    assert run("list-removable", tmp_path / "out").count("/data/") == 3
 
 
 def test_loading_and_searching_documents(run, tmp_path):
@@ -86,6 +87,18 @@ def test_loading_and_searching_documents(run, tmp_path):
     assert "|4712" not in hits
 
 
+def test_any_dataset_goes_to_the_lake_and_the_warehouse_once(spark, run, tmp_path):
+    warehouse, lake = embedded_warehouse(spark), tmp_path / "lake"
+    with pytest.raises(FileNotFoundError):
+        run("land-dataset", tmp_path / "absent", "csv", lake, "prices")
+    assert not lake.exists()
+    source = write_files(tmp_path / "upload", prices='id,net price,name\n1,2.5,"two\nlines "\n1,,\n')
+    run("land-dataset", source, "csv", lake, "prices")
+    assert run("load-warehouse", lake, "prices", warehouse.url, "prices") == "2\n"
+    assert run("onboard-dataset", source, "csv", lake, "prices", warehouse.url).count("|net price") == 2
+    assert_rows(warehouse.read("prices"), [(1, 2.5, "two\nlines "), (1, None, None)])
+
+
 def test_an_unknown_query_lists_the_known_ones(run):
     with pytest.raises(LookupError, match="state_summary"):
         run("query", "state_sumary", "tables")

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import scratch_folder
-from quayside.sources.files import input_paths
+from quayside.sources.files import read_files
 from quayside.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table out of a folder of tables, with whatever columns it has."""
-    return spark.read.parquet(*input_paths(spark, table_path(data_dir, name)))
+    return read_files(spark.read.format("parquet"), table_path(data_dir, name))
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_folder(spark, label)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(*input_paths(spark, [location]))
+    return read_files(spark.read.format("parquet").schema(rows.schema), location)
 
 
 def private_name() -> str:

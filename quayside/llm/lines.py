@@ -30,7 +30,7 @@ from quayside.llm.cuckoo import CuckooFilter, FilterFull
 from quayside.llm.frames import private_name, row_key, stored, with_results
 from quayside.llm.words import as_bytes
 from quayside.operators.joins import attach
-from quayside.sources.files import Folder, input_paths
+from quayside.sources.files import Folder, read_files
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
@@ -77,7 +77,7 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LineIndex:
         """Open what `save` wrote."""
-        tables = [spark.read.parquet(*input_paths(spark, f"{location}/{name}")) for name in _TABLES]
+        tables = [read_files(spark.read.format("parquet"), f"{location}/{name}") for name in _TABLES]
         return cls(*tables, **json.loads(Folder(spark, location).read_text("settings.json")))
 
     def save(self, location: str) -> None:

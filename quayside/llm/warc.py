@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quayside.llm.frames import stored
 from quayside.llm.warc_format import EMPTY_FRAME, Record, compress_archive, format_record, read_archive, sha1_digest
-from quayside.sources.files import Folder, input_paths
+from quayside.sources.files import Folder, read_files
 
 ARCHIVE_BYTES = 32 * 1024**2
 SUFFIX = ".warc.zst"
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, location: str, strict: bool = False) -> D
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(group, schema) for group in _in_groups(rows(batches), _BATCH_BYTES))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(input_paths(spark, location))
+    files = read_files(spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}"), location)
     return files.select("path", "content").mapInArrow(unpack, _RECORDS)
 
 

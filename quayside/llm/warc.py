@@ -55,7 +55,8 @@ def write_archives(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
+    content = F.unhex(F.sha2(payload, 256)).alias("content")
+    rows = pages.select("page_id", F.col("url").cast("binary"), payload.alias("payload"), content)
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("first")
     repeated = rows.groupBy("content").agg(first, F.count("*").alias("pages")).where("pages > 1").drop("pages")
     marked = rows.join(stored(repeated, "repeated-payloads"), "content", "left")
@@ -119,16 +120,16 @@ def _in_groups(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[list
         yield group
 
 
-def _uri(url: str | None) -> str:
+def _uri(url: bytes | None) -> str:
     return quote(url or "about:blank", safe=_URI_PUNCTUATION)
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
+def _record_id(page_id: int | None, url: bytes | None, digest: str) -> str:
     """Derived from the page, so that a revisit can name a response that another task writes."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {_uri(url)} {digest}').urn}>"
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> bytes:
+def _page_record(date: str, page_id: int | None, url: bytes | None, payload: bytes, original: dict | None) -> bytes:
     digest = sha1_digest(payload)
     header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     fields = {

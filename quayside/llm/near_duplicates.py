@@ -4,9 +4,9 @@
 2. Documents with equal sets become one *node*, so exact copies cost nothing further, however many they are.
 3. In each bucket, every node is compared with one *leader*, the node that shares the most buckets with others. For a
    group of near copies, that takes about as many comparisons as the group has members.
-4. A bucket whose other nodes still lie in different components stays *open*. There, counting the shingles that a node
-   shares with any other component rules out most pairs unseen, such as documents that merely quote one passage. The
-   pairs that this bound cannot rule out are compared as well, so no bucket is capped.
+4. A bucket whose other nodes still lie in different components stays *open*. Its nodes are paired only if they share
+   one of their rarest shingles, which every linked pair does. That rules out, unseen, documents that merely quote one
+   passage and copies with too many edits of their own. The pairs that are left are compared, so no bucket is capped.
 
 Every link is confirmed on the two full sets. Only texts that share a bucket with another are compared at all.
 """
@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import annotate
@@ -49,15 +49,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
     sketches = stored(_sketches(docs, similarity), "sketches")
     nodes = stored(_nodes(sketches), "shingle-sets")
-    members = stored(_bucket_members(nodes), "bucket-members")
+    members = stored(_with_leader(_bucket_members(nodes)), "bucket-members")
     texts = stored(_texts_of(docs, nodes.join(members.select("node").distinct(), "node")), "candidate-texts")
 
     links = stored(_confirmed(_leader_pairs(members, similarity), texts, similarity), "links")
     components = connected_components(links)
-    undecided = stored(_open_members(members, components), "open-buckets")
+    undecided = stored(_open_nodes(members, components), "open-nodes")
     if not undecided.isEmpty():
-        hopeful = stored(_with_reach(undecided, texts, similarity), "hopeful-members")
-        further = stored(_confirmed(_remaining_pairs(hopeful), texts, similarity), "links")
+        rarest = stored(_rarest_shingles(undecided.join(texts, "node"), similarity), "rarest-shingles")
+        further = stored(_confirmed(_remaining_pairs(rarest), texts, similarity), "links")
         if not further.isEmpty():
             components = connected_components(links.unionByName(further))
     return _label(sketches, nodes, components)
@@ -108,16 +108,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return gathered.withColumn("bucket", F.explode("bucket"))
 
 
-def _followers(members: DataFrame) -> DataFrame:
-    """The members that do not lead their bucket, each with its ``leader``."""
+def _with_leader(members: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "n_shingles")).alias("leader"))
-    return attach(members, leaders, ["bucket"]).where("node != leader.node")
+    return attach(members, leaders, ["bucket"])
 
 
 def _leader_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = ["n_shingles", "leader.n_shingles"]
-    comparable = _followers(members).where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-    return comparable.select(F.col("node").alias("src"), F.col("leader.node").alias("dst"))
+    comparable = members.where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
+    return comparable.selectExpr("node as src", "leader.node as dst").where("src != dst")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -140,54 +139,57 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component."""
-    spread = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("mixed"))
-    return attach(rows, spread.where("mixed").select(key), [key], "left_semi")
+    """The rows whose ``key`` occurs in more than one component, with its number of ``holders``."""
+    is_mixed = (F.min("component") != F.max("component")).alias("mixed")
+    spread = rows.groupBy(key).agg(F.count("*").alias("holders"), is_mixed)
+    return attach(rows, spread.where("mixed").drop("mixed"), [key])
 
 
-def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
-    followers = _followers(members).select("bucket", "node", "n_shingles")
-    return _across_components(with_component(followers, "node", components), "bucket")
+def _open_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+    followers = with_component(members.where("node != leader.node").select("bucket", "node"), "node", components)
+    return _across_components(followers, "bucket").select("node", "component").distinct()
 
 
-def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may still link to another component, with ``reach``, the largest set that they could link to.
+def _rarest_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node, the shingles that could be the rarest that it shares with a partner in another component.
 
-    Sets of sizes ``m`` and ``n`` are linked at similarity ``s`` if they have ``(m + n) * s / (1 + s)`` shingles in
-    common. A node has no more in common with any one node outside its component than with all of them together.
+    This is the prefix and position filter of Xiao et al. ("Efficient Similarity Joins for Near Duplicate Detection",
+    2008). Sets of sizes ``m`` and ``n`` are linked at similarity ``s`` if they have ``(m + n) * s / (1 + s)`` shingles
+    in common, and they have no more than the rarest of those and all that are commoner. That gives ``reach``, the
+    largest set to which the node can be linked by way of the shingle.
     """
 
     def list_shingles(texts: pa.Array) -> tuple:
         return ([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)],)
 
-    nodes = texts.join(members.select("node", "component").distinct(), "node")
-    sets = stored(annotate(nodes, list_shingles, "shingle array<bigint>").drop("text"), "open-shingles")
-    foreign = _across_components(sets.withColumn("shingle", F.explode("shingle")), "shingle")
-    counted = members.join(foreign.groupBy("node").agg(F.count("*").alias("shared")), "node")
-    reach = F.expr(f"shared * {100 + similarity.percent} div {similarity.percent} - n_shingles")
-    return counted.where(100 * F.col("shared") >= similarity.percent * F.col("n_shingles")).withColumn("reach", reach)
+    sets = stored(annotate(nodes, list_shingles, "shingles array<bigint>").drop("text"), "open-shingles")
+    held = sets.selectExpr("node", "component", "bigint(size(shingles)) as n_shingles", "explode(shingles) as shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    ranked = _across_components(held, "shingle").withColumn("overlap", F.row_number().over(commonest_first))
+    enough = ranked.where(f"100L * overlap >= {similarity.percent} * n_shingles")
+    return enough.withColumn("reach", F.expr(f"overlap + 100L * overlap div {similarity.percent} - n_shingles"))
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """The pairs of a bucket that lie in different components and within each other's reach.
+def _remaining_pairs(holders: DataFrame) -> DataFrame:
+    """The holders of a rare shingle that lie in different components and within each other's reach.
 
-    One of the two is always outside the bucket's largest component, so that component is never joined with itself. A
-    large bucket is cut into blocks, and each outsider visits all of them.
+    One of the two is always outside the largest of their components, so that one is never joined with itself. Many
+    holders are cut into blocks, and each outsider visits all of them.
     """
     extremes = [F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach")]
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), *extremes)
-    buckets = parts.groupBy("bucket").agg(
+    parts = holders.groupBy("shingle", "component").agg(F.count("*").alias("size"), *extremes)
+    shingles = parts.groupBy("shingle").agg(
         F.max(F.struct("size", "component"))["component"].alias("largest"),
         F.ceil(F.sum("size") / _NODES_PER_BLOCK).alias("blocks"),
         F.min("n_shingles").alias("least_shingles"),
         F.max("reach").alias("most_reach"),
     )
-    placed = attach(members, buckets, ["bucket"]).where("reach >= least_shingles and n_shingles <= most_reach")
+    placed = attach(holders, shingles, ["shingle"]).where("reach >= least_shingles and n_shingles <= most_reach")
     hosts = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).alias("host")
     visitors = placed.where("component != largest").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     return (
         visitors.alias("visitor")
-        .join(hosts, ["bucket", "block"])
+        .join(hosts, ["shingle", "block"])
         .where("host.component = host.largest or visitor.component < host.component")
         .where("host.n_shingles <= visitor.reach and visitor.n_shingles <= host.reach")
         .selectExpr("least(visitor.node, host.node) as src", "greatest(visitor.node, host.node) as dst")

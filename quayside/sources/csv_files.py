@@ -165,10 +165,11 @@ def _first_lines(lines: DataFrame) -> pa.Table:
     """
     observation = Observation()
     numbered = lines.select(F.struct(F.monotonically_increasing_id(), "file_id", "line").alias("entry"))
-    with session_settings(lines.sparkSession, _TASK_PER_FILE):
+    # Adaptive execution would drop the observation together with a stage that turns out to have no rows.
+    with session_settings(lines.sparkSession, {**_TASK_PER_FILE, "spark.sql.adaptive.enabled": "false"}):
         watched = numbered.observe(observation, F.collect_set("entry").alias("entries"))
         watched.limit(1).write.format("noop").mode("append").save()
-    headers = {file_id: line for _, file_id, line in sorted(observation.get.get("entries", []), reverse=True)}
+    headers = {file_id: line for _, file_id, line in sorted(observation.get["entries"], reverse=True)}
     return pa.table({"file_id": pa.array(headers, pa.string()), "header": pa.array(headers.values(), pa.string())})
 
 

@@ -82,6 +82,11 @@ def test_weighted_records_add_up_to_the_records_in_one_scan(spark, tmp_path):
         assert executed_plan(totals).count("FileScan") == 1
 
 
+def test_a_folder_without_any_header_has_no_weighted_records(spark, tmp_path):
+    for texts in ({}, {"blank": " \n"}):
+        assert_rows(weighted_records(scan_lines(spark, write_files(tmp_path, **texts)), COLUMNS), [])
+
+
 def test_looking_for_headers_does_not_read_files_to_their_end(spark, tmp_path):
     lines = scan_lines(spark, write_files(tmp_path, large="State,Count\n" + "CA,1\n" * 5_000_000 + "the end"))
     guarded = F.when(F.col("line") == "the end", F.raise_error(F.lit("read too far"))).otherwise(F.col("line"))

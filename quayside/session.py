@@ -73,9 +73,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, and the named aggregates of the rows, which are taken on the way and cost no further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    observation, named = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    stored = materialize(rows.observe(observation, *named))
+    # Spark Connect reports nothing from a checkpoint, so there the stored rows are read once more.
+    return stored, observation.get or stored.agg(*named).first().asDict()
 
 
 @contextmanager

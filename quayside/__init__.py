@@ -1,3 +1,3 @@
 """Spark jobs that turn landed files and message streams into typed, checked and searchable tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

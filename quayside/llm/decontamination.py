@@ -21,10 +21,11 @@ from quayside.llm.frames import keyed_texts, private_name, row_key, stored, whol
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 * 1024**2
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_LOWER_CASE_WORD = r"[a-z0-9\P{ASCII}]+"
+_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*"
 
-# Allowances for a row of the broadcast table, and for an element of one of its arrays beyond the element's text.
-_BYTES_PER_ROW = 96
+# Allowances for a window's broadcast rows, and for an element of one of its arrays beyond the element's text.
+_BYTES_PER_ROW = 160
 _BYTES_PER_ELEMENT = 16
 
 
@@ -41,10 +42,10 @@ def find_contamination(
     windows = stored(_benchmark_windows(benchmark, window_words), "benchmark-windows")
     elements = F.concat("window", "item_ids")
     row_bytes = _BYTES_PER_ROW + _BYTES_PER_ELEMENT * F.size(elements) + F.octet_length(F.array_join(elements, ""))
-    size, lengths = windows.agg(F.sum(row_bytes), F.collect_set(F.size("window"))).first()
+    size, shortest = windows.agg(F.sum(row_bytes), F.min(F.size("window"))).first()
     parts = math.ceil((size or 1) / broadcast_bytes)
     shares = [windows.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts)]
-    scans = [stored(_scan(docs, share, sorted(lengths) or [window_words]), "benchmark-hits") for share in shares]
+    scans = [stored(_scan(docs, share, shortest or window_words), "benchmark-hits") for share in shares]
     return _summarize(reduce(DataFrame.unionByName, scans))
 
 
@@ -63,11 +64,11 @@ def remove_contaminated_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Cut each hit word, with the separators after it, out of ``text``. Texts without hits stay as they are."""
     spans, pieces = private_name(), private_name()
     hit = F.col(spans).isNotNull()
-    split = F.when(hit, F.regexp_extract_all("text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0))
+    split = F.when(hit, F.regexp_extract_all("text", F.lit(f"(?i){_LOWER_CASE_WORD}{_SEPARATORS}"), 0))
     starts = F.array_prepend(F.col(spans)["end"], 0)
     ends = F.array_append(F.col(spans)["start"], F.size(pieces))
     between = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start)))
-    rest = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(between, ""))
+    rest = F.concat(F.regexp_extract("text", f"^{_SEPARATORS}", 0), F.array_join(between, ""))
     marked = _with_spans(docs, found, spans).withColumn(pieces, split)
     return marked.withColumn("text", F.when(hit, rest).otherwise(F.col("text"))).drop(spans, pieces)
 
@@ -79,32 +80,42 @@ def _with_spans(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
 
 def _words() -> Column:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(_LOWER_CASE_WORD), 0)
 
 
-def _with_windows(rows: DataFrame) -> DataFrame:
-    """One row for each ``start`` of a ``window`` of ``length`` words. Fewer words than that make one short window."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("length"), F.lit(0)))
-    window = F.slice("words", F.col("start") + 1, F.col("length"))
-    return rows.withColumn("start", F.explode(starts)).withColumn("window", window)
+def _with_starts(rows: DataFrame, length: int) -> DataFrame:
+    """One row for each ``start`` of ``length`` words, and one in any case."""
+    return rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))))
+
+
+def _window(length: Column | int) -> Column:
+    return F.slice("words", F.col("start") + 1, length)
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words"), F.lit(window_words).alias("length"))
-    windows = _with_windows(items.where(F.size("words") > 0)).groupBy("window")
+    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    windows = _with_starts(items, window_words).groupBy(_window(window_words).alias("window"))
     listed = windows.agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
     return listed.withColumn("hash", F.xxhash64("window"))
 
 
-def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each document's verified hits, and its first window in any case, which carries its number of words."""
-    split = keyed_texts(docs).select(*row_key(), _words().alias("words"))
-    candidates = _with_windows(split.withColumn("length", F.explode(F.lit(lengths))))
-    known = F.broadcast(windows.withColumnRenamed("window", "expected"))
-    verified = F.col("hash").isNotNull() & (F.col("window") == F.col("expected"))
+def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
+    """Each document's verified hits, and its first place in any case, which carries its number of words.
+
+    A place is first looked up by as many words as the shortest window has. That tells which lengths are worth trying
+    there, so short items of many lengths do not multiply the work.
+    """
+    openings = windows.groupBy(F.xxhash64(F.slice("window", 1, shortest)).alias("opening"))
+    lengths = F.broadcast(openings.agg(F.collect_set(F.size("window")).alias("lengths")))
+    is_first = F.col("start") == 0
+    verified = F.col("hash").isNotNull() & (_window(F.col("length")) == F.col("window"))
     return (
-        candidates.join(known, F.xxhash64("window") == F.col("hash"), "left")
-        .where(verified | (F.col("start") == 0))
+        _with_starts(keyed_texts(docs).select(*row_key(), _words().alias("words")), shortest)
+        .join(lengths, F.xxhash64(_window(shortest)) == F.col("opening"), "left")
+        .where(F.col("opening").isNotNull() | is_first)
+        .withColumn("length", F.explode_outer("lengths"))
+        .join(F.broadcast(windows), F.xxhash64(_window(F.col("length"))) == F.col("hash"), "left")
+        .where(verified | is_first)
         .select(
             *row_key(),
             F.size("words").cast("long").alias("n_words"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -90,3 +91,20 @@ def many_tasks(spark) -> Iterator[None]:
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Make Spark forget all shuffle output three times, as if its executors had died. It gives a stage four tries."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(3):
+            if not finished.wait(timeout=0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

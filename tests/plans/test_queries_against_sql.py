@@ -1,7 +1,5 @@
 """Every query that SQL can state gives the rows of its statement, on ordinary, awkward and empty tables."""
 
-import threading
-
 import pytest
 
 from quayside.operators import joins, skew
@@ -33,23 +31,6 @@ def test_hot_keys_take_another_way_to_the_same_rows(spark, awkward_dir, monkeypa
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Make Spark forget all shuffle output three times, as if its executors had died. It gives a stage four tries."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose() -> None:
-        for _ in range(3):
-            if not finished.wait(timeout=0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("many_tasks", "losing_executors")
 @pytest.mark.parametrize(("query", "sql"), [case for case in STATED_QUERIES if case.id in MANY_STAGES])
 def test_lost_executors_change_no_row(spark, awkward_dir, query, sql):

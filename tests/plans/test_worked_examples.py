@@ -48,6 +48,67 @@ def test_fact_reports(run):
     assert_rows(run("match_keyword"), [(*row, 3) for row in tallies[:3]])
     states = run("shared_scan_summaries").where("dimension = 'state'")
     assert_rows(states, [("state", "CA", 3, 3), ("state", "ca", 1, 3), ("state", None, 1, 3)])
+    assert_rows(run("color_summary"), [("red", 1, 12, 1), ("Blue", 1, 7, 2), ("Red", 3, 4, 3)])
+    assert_rows(run("top_documents").select("rank", "doc_id"), enumerate([4, 3, 1, 5, 2], start=1))
+    assert_rows(run("derive_squared").select("squared"), [(25,), (None,), (49,), (144,), (1,)])
+    leaders = run("published_verification").where("rank = 1").drop("rank")
+    assert_rows(leaders, [("state_summary", "CA", 12, 6.0, 3), ("color_summary", "red", 12, None, 3)])
+
+
+def test_quality_reports(run):
+    tallies = [(1, " ca", None, -1), (2, " ca", None, 9), (3, "", None, 0), (4, None, None, None)]
+    tallies += [(5, "CA", "null", 10)]
+    nulls = run("expect_not_null", tallies=tallies, readings=[], state_codes=[("CA", "West")])
+    expected = [("tallies", "color", 5, 4, 0.8, False), ("readings", "ts", 0, 0, None, True)]
+    assert_rows(nulls.where("column_name in ('color', 'ts')"), expected)
+    assert_rows(run("expect_in_domain"), [(" ca", 2, 1, "CA"), ("", 1, 3, None)])
+    expected = [(None, -10, 1, 0.25), (None, 0, 2, 0.5), (None, None, 1, 0.25), ("null", 10, 1, 1.0)]
+    assert_rows(run("value_distribution"), expected)
+    lines = ["", "a,b,c,,e", '+1,1,"2", 3', ",2147483648,1e3,4,"]
+    types = run("csv_schema_report", tally_lines=[(1, *line) for line in enumerate(lines)]).drop("file_id", "column_no")
+    numeric = [("a", "int", 1), ("b", "bigint", 2), ("c", "double", 2)]
+    assert_rows(types, [*numeric, (None, "string", 2), ("e", "string", 0)])
+
+
+def test_document_reports(run):
+    raw_docs = [
+        (1, "", "DAMAGED, damaged", None, None, " 2024 ", " true"),
+        (2, None, "no_refund", None, None, "2024-01-02T00:30+01:00", "true"),
+        (3, "CA", "refunds", None, None, "-1000", "true"),
+        (4, "CA", "refund", None, None, "2024-02-30", "TRUE"),
+    ]
+    assert_rows(run("faceted_search", raw_docs=raw_docs), [(1, "", 1, 2)])
+    expected = [
+        ("iso", date(2024, 1, 1), 2, datetime(2024, 1, 1), datetime(2024, 1, 1, 23, 30)),
+        ("epoch_millis", date(1969, 12, 31), 1, *[datetime(1969, 12, 31, 23, 59, 59)] * 2),
+        ("invalid", None, 1, None, None),
+    ]
+    assert_rows(run("parse_dates_histogram"), expected)
+    terms = run("term_index", documents=[{"doc_id": 1, "text": "É's é"}, {"doc_id": 2, "text": "S"}, {"doc_id": 3}])
+    assert_rows(terms, [("é", 1, 2, 3, 1), ("s", 1, 1, 3, 2), ("s", 2, 1, 1, 2)])
+
+
+def test_payment_reports(run):
+    def payment(tx_id: int, user_id: int | None, minute: int, amount: int, memo: str) -> dict:
+        return {"tx_id": tx_id, "user_id": user_id, "ts": at(minute), "amount": Decimal(amount), "memo": memo}
+
+    payments = [payment(1, 7, 0, -2, "URGENT: transfer"), payment(2, 7, 1440, 0, "transfer, urgent")]
+    payments += [payment(3, 7, 1441, 2, "urgent transfer " * 2), payment(4, None, 0, 9, "urgent transfer")]
+    expected = [(7, 3, Decimal(0), 0.0, 2.0, Decimal(2), at(0), at(1441))]
+    assert_rows(run("user_profile", payments=payments * 2), expected)
+    terms = [(1, -1.0, 1, -4.9), (2, 0.0, 2, -3.8), (3, 1.0, 2, -2.8)]
+    assert_rows(run("risk_score"), [(tx_id, 7, z, recent, 1 / (1 + math.exp(-x))) for tx_id, z, recent, x in terms])
+    hits = run("payment_history_search").select("tx_id", "occurrences", "hit_no")
+    assert_rows(hits, [(3, 2, 1), (1, 1, 2), (4, 1, None)])
+
+
+def test_device_reports(run):
+    readings = [reading(1, "a", 1.0, 0, 12.4, 34.6), *[reading(2, "a", 5.0, 0, -0.1, 180.0)] * 2]
+    readings += [(3, "a", 9.0, None, at(0), None), (4, "b", math.inf, at(0), at(61), {"lat": 12.5, "lon": 34.6})]
+    assert_rows(run("device_summary", readings=readings), [("a", 3, 1.0, 9.0, 5.0, 5.0, at(0))])
+    assert_rows(run("reading_delivery_audit"), [("a", 4, 3, 1, 0, 0, 0.0), ("b", 1, 1, 0, 1, 0, 3660.0)])
+    assert_rows(run("geo_grid"), [(24, 69, 1, 1, 1.0), (-1, 360, 1, 1, 5.0), (25, 69, 1, 1, None)])
+    assert_rows(run("geo_radius_search"), [("b", at(0), 12.5, 34.6, 6371 * math.radians(0.1))])
 
 
 def test_sales_reports(run):
@@ -69,6 +130,8 @@ def test_sales_reports(run):
     shares = run("revenue_by_category").select("category", "revenue", "share")
     assert_rows(shares, [("home", Decimal("5.00"), 2 / 3), (None, Decimal("2.50"), 1 / 3)])
     assert_rows(run("best_sellers").select("rank", "product_id", "units"), [(1, 1, 1), (2, 2, 1)])
+    expected = [(date(2025, 3, 28), 1, Decimal(-5), datetime(2025, 3, 28)), (None, 1, Decimal(0), None)]
+    assert_rows(run("warehouse_round_trip").where("state = 'WA'").drop("state"), expected)
 
 
 def test_load_figures_and_alerts(run):
@@ -157,6 +220,9 @@ def test_log_reports(run):
     assert_rows(run("log_endpoint_performance"), [("GET", "/basket/:id", 2, 1, 20.0, 30.0)])
     assert_rows(run("log_error_signatures"), [("Timeout after # s", 2, 2, at(0.5), at(0.5), 2)])
     assert_rows(run("log_error_context").select("error_id", "log_id"), [(3, 4)])
+    assert_rows(run("log_error_search").select("rank", "log_id", "total_hits"), [(1, 3, 2), (2, 2, 2)])
+    expected = [(at(0).date(), "INFO", 1, 0.5), (at(0).date(), "WARN", 1, 0.5), (None, "INFO", 1, 1.0)]
+    assert_rows(run("log_severity_counts").where("service = 'web'").drop("service"), expected)
 
 
 def test_a_copy_that_is_not_faithful_shows_its_differing_rows(spark):

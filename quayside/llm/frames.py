@@ -35,6 +35,18 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """``doc_id``, ``text`` and the needed columns, with all others put where an operator cannot replace them."""
+    return docs.select("doc_id", "text", *needed, F.struct("*").dropFields("text").alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
+    """Give rows that were `packed` the columns of ``docs`` again, with their present ``text`` and ``results``."""
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns |= {name: F.col(name) for name in ("text", *results)}
+    return rows.select(*[value.alias(name) for name, value in columns.items()])
+
+
 def whole_text() -> Column:
     """The ``text`` column with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
@@ -64,10 +76,11 @@ def with_results(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows, chosen by hash so that reruns agree. All of them, if there are no more."""
-    distinct = stored(rows.distinct(), "sample")
-    total = distinct.count()
-    if total <= limit:
-        return distinct
-    draw = F.pmod(F.xxhash64(*distinct.columns), F.lit(total))
-    return distinct.where(draw < 2 * limit).orderBy(draw, *distinct.columns).limit(limit)
+    """The ``limit`` distinct rows of least hash, so that reruns agree; all of them, if there are no more.
+
+    An estimate of their number lets the scan drop all but about twice that many before anything is shuffled.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    (distinct,) = rows.agg(F.approx_count_distinct(draw)).first()
+    candidates = rows.where(draw / 2.0**63 * distinct <= 2 * limit + 100).distinct()
+    return candidates.orderBy(draw, *rows.columns).limit(limit)

@@ -140,6 +140,7 @@ class LineIndex:
         tasks = int(self.references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         per_lane = min(self.references.count() // (4 * tasks) + 1, _REFERENCES_PER_TASK)
         references = self.references.withColumn("shard", _shard(self.shards))
+        # Two numbers for each of the index's fixed number of shards.
         lanes = F.broadcast(references.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes")))
         probes = references.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64(*row_key(), *_KEY), "lanes"))
         copies = self.filters.join(lanes, "shard").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import private_name, stored, whole_text, with_results
+from quayside.llm.frames import packed, private_name, stored, unpacked, whole_text, with_results
 from quayside.operators.joins import attach
 from quayside.operators.ranking import with_rank
 
@@ -73,10 +73,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: each document once for every time it is taken, numbered by ``epoch`` from 0."""
     plan = plan_mix(measure_documents(docs, size, seed), weights, [budget], max_epochs)
-    planned = with_copies(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"), plan, draw(seed))
-    taken = planned.where("copies > 0").select("row", F.expr("explode(sequence(0, copies - 1))").alias("epoch"))
-    epoch = private_name()
-    return taken.select("row.*", F.col("epoch").alias(epoch)).withColumn("epoch", F.col(epoch)).drop(epoch)
+    planned = with_copies(packed(docs, "source"), plan, draw(seed)).where("copies > 0")
+    return unpacked(planned.withColumn("epoch", F.expr("explode(sequence(0, copies - 1))")), docs, "epoch")
 
 
 def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:

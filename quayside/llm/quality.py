@@ -4,8 +4,8 @@ Two multinomials over hashed n-grams are counted in one pass: one on trusted doc
 (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A document's score is the mean
 log ratio of the two over its n-grams, and a fixed threshold takes the place of resampling. No text is shuffled.
 
-The n-grams are words, pairs of words, and the same for the words' shapes, such as "capitalised, ends in a comma".
-Shapes recur in every language, so they expose junk even where the trusted documents are few.
+The n-grams are words, pairs of words, and the same for the words' shapes, such as "capitalised, ends in a comma" or
+"repeats the word before". Shapes recur in every language, so they expose junk even where trusted documents are few.
 """
 
 from __future__ import annotations
@@ -47,13 +47,18 @@ _MEASURES = (
 )
 
 
-def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each label that says ``quality`` is 1 and does not say that ``toxic`` is."""
+    return labels.where("quality = 1 and not toxic <=> 1").select("doc_id")
+
+
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
     """For each hash bucket, the log of its n-grams' probability in trusted documents over that in all of ``docs``.
 
-    ``trusted_ids`` has a ``doc_id`` column. At most ``max_trusted`` of them are used, which bounds their broadcast;
+    ``trusted`` has a ``doc_id`` column. At most ``max_trusted`` of these ids are used, which bounds their broadcast;
     the corpus side counts every document. Without trusted documents, all ratios are zero.
     """
-    sample = bounded_sample(trusted_ids.select("doc_id").dropna(), max_trusted).withColumn("trusted", F.lit(True))
+    sample = bounded_sample(trusted.select("doc_id").dropna(), max_trusted).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
     partial = extract(marked, _count_ngrams, "bucket int, raw bigint, target bigint", F.col("trusted").isNotNull())
     counts = partial.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
@@ -88,7 +93,9 @@ def with_quality(docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN
 def _ngram_buckets(words: Words, vocabulary: pa.Array, places: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
     """For each kind of n-gram, the bucket of every occurrence and the text that it is in."""
     owners, paired = words.owners(), words.begins_window(2)
-    for units in (hashes, _shapes(vocabulary)[places]):
+    shapes = _shapes(vocabulary)[places] << np.uint64(1)
+    shapes[1:] |= paired[:-1] & (places[1:] == places[:-1])
+    for units in (hashes, shapes):
         yield _bucket(units), owners
         yield _bucket(window_hashes(units, 2)[paired]), owners[paired]
 

@@ -18,7 +18,7 @@ from quayside.llm.lines import LineIndex
 from quayside.llm.mixing import measure_documents, plan_mix, with_copies
 from quayside.llm.near_duplicates import Similarity, find_near_duplicates
 from quayside.llm.privacy import find_disclosing_terms, sanitize
-from quayside.llm.quality import fit_log_ratios, with_quality
+from quayside.llm.quality import fit_log_ratios, trusted_ids, with_quality
 from quayside.llm.tokens import read_piece_scores, with_token_counts
 from quayside.llm.urls import Rule, judge_urls, label_by_words, train_url_model
 from quayside.llm.warc import read_archives, with_originals, write_archives
@@ -36,11 +36,6 @@ MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the documents that are labelled as good and not as toxic."""
-    return read_corpus_table(spark, data_dir, "labels").where("quality = 1 and not toxic <=> 1").select("doc_id")
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by `URL_RULES` or else by trees that learnt what abusive hosts' URLs look like."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -170,9 +165,9 @@ FROM split LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its pre-tokens and tokens under the default vocabulary."""
+    """Per document: its bytes, and its tokens under the default vocabulary."""
     counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), read_piece_scores())
-    return counted.select("doc_id", "n_pretokens", "n_tokens")
+    return counted.select("doc_id", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"), "n_tokens")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +209,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the measures of the quality rules, the verdict, and the likelihood ratio that it rests on."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    judged = with_quality(docs, fit_log_ratios(docs, trusted_documents(spark, data_dir)))
+    judged = with_quality(docs, fit_log_ratios(docs, trusted_ids(read_corpus_table(spark, data_dir, "labels"))))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
 

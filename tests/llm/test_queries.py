@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import queries
+from quayside.llm.__main__ import main
 from tests.building import frame, write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpora import text_of
 
 
+@pytest.mark.usefixtures("losing_executors")
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -20,7 +22,7 @@ from tests.llm.corpora import text_of
         pytest.param(queries.near_duplicates, queries.NEAR_DUPLICATES_SQL, id="near_duplicates"),
     ],
 )
-def test_query_matches_its_sql(spark, sample_dir, query, sql):
+def test_query_matches_its_sql_although_executors_are_lost(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
 
 
@@ -33,7 +35,8 @@ def test_spans_are_reported_as_text(spark, tmp_path):
     expected = [(1, 1, 0, 0, 1, digests[0], spans), (2, 0, 0, 0, 0, digests[1], "")]
     assert_rows(queries.personal_data(spark, folder), expected)
     expected = [(1, 1, "LicenseRef-Reserved", 1.0, "LicenseRef-Reserved:34:53:1.0"), (2, 0, "", None, "")]
-    assert_rows(queries.license_scan(spark, folder), expected)
+    main(["license_scan", folder, str(tmp_path / "result")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
 
 
 def test_each_stage_of_the_pipeline_takes_out_what_was_planted_for_it(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_pages_come_back_from_files_that_plain_zstandard_can_read(spark, tmp_pat
 
 
 def test_equal_payloads_are_stored_once_under_the_smallest_id(spark, tmp_path):
-    rows = [(5, "u", "é"), (3, None, "é"), (3, None, "é"), (None, "v", "é"), (7, "", None), (8, "", ""), (None, "", "x")]
+    rows = [(5, "u", "é"), (3, None, "é"), (3, None, "é"), (None, "v", "é")]
+    rows += [(7, "", None), (8, "", ""), (None, "", "x")]
     frame(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
 
     def report(page_id: int | None, payload: bytes, refers_to: int | None = None) -> tuple:

@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import drop_contaminated, find_contamination
-from quayside.llm.frames import read_corpus_table, stored
+from quayside.llm.frames import packed, read_corpus_table, stored, unpacked
 from quayside.llm.lines import LineIndex
 from quayside.llm.mixing import mix_sources
 from quayside.llm.near_duplicates import drop_near_duplicates
-from quayside.llm.quality import fit_log_ratios, with_quality
-from quayside.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS, trusted_documents
+from quayside.llm.quality import fit_log_ratios, trusted_ids, with_quality
+from quayside.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS
 from quayside.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or unlike the trusted ones. Null and empty texts go."""
-    log_ratios = fit_log_ratios(docs, trusted_documents(spark, sf_dir))
-    return _unpacked(with_quality(_packed(docs), log_ratios).where("kept"), docs)
+    log_ratios = fit_log_ratios(docs, trusted_ids(read_corpus_table(spark, sf_dir, "labels")))
+    return unpacked(with_quality(packed(docs), log_ratios).where("kept"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +34,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that loses its last word goes. One that loses nothing stays as it is, even if it is null or empty.
     """
-    cut = LineIndex.build(docs).deduplicate(_packed(docs))
+    cut = LineIndex.build(docs).deduplicate(packed(docs))
     changed = F.size("removed") > 0
+    remaining = cut.where(~changed | F.col("text").rlike(r"\S"))
+    if "n_chars" not in docs.columns:
+        return unpacked(remaining, docs)
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
-    remaining = cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _unpacked(remaining.withColumn("others", F.col("others").withField("n_chars", n_chars)), docs)
+    return unpacked(remaining.withColumn("n_chars", n_chars), docs, "n_chars")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,15 +78,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """The documents with all other columns in one struct, where an operator's results cannot replace them."""
-    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-
-
-def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
-    return rows.select(*[F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in like.columns])
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")

@@ -34,7 +34,7 @@ def draw(seed: int = 0) -> Column:
 
 def measure_documents(docs: DataFrame, size: Column | None = None, seed: int = 0) -> DataFrame:
     """``(doc_id, source, size, draw)`` for each row. ``size`` defaults to the number of words, and null counts as 0."""
-    size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")) if size is None else size
+    size = F.regexp_count(whole_text(), F.lit(r"\S+")) if size is None else size
     sizes = docs.select("doc_id", "source", F.zeroifnull(size).cast("long").alias("size"), draw(seed).alias("draw"))
     return stored(sizes, "document-sizes")
 

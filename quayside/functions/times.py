@@ -60,13 +60,8 @@ def floor_micros(time: Column, step: timedelta) -> Column:
     return count - F.pmod(count, F.lit(micros(step)))
 
 
-def as_instant(time: Column) -> Column:
-    """The same moment as a zoned ``timestamp``."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: Column) -> Column:
-    """The inverse of `as_instant`."""
+    """The UTC time of a zoned ``timestamp``."""
     return from_epoch_micros(F.unix_micros(instant))
 
 

@@ -35,10 +35,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(name)))
 
-    def size(self, name: str = "") -> int:
-        """The bytes in all files under the folder or its named subfolder."""
-        return self._file_system.getContentSummary(self._path(name)).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace another."""
         if self.exists(new_name):

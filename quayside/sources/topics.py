@@ -17,7 +17,7 @@ from quayside.functions.times import from_instant
 from quayside.sources.files import Folder, literal_path, require_input
 from quayside.sources.tables import SCHEMAS
 
-# How much of a backlog one batch takes. No job's result depends on where batches are cut.
+# How much of a backlog one batch takes. It is cut by file time or offset, so batches need not be in event order.
 FILES_PER_BATCH = 10_000
 MESSAGES_PER_BATCH = 100_000_000
 

@@ -48,7 +48,7 @@ def summarize_windows(
     *,
     length: timedelta = timedelta(hours=1),
     tolerance: timedelta = timedelta(hours=1),
-    disorder: timedelta = timedelta(days=1),
+    disorder: timedelta = timedelta(days=3),
     strict: bool = False,
 ) -> StreamingQuery:
     """Keep temperature statistics per device and hour of device time, and set untimely readings aside.

@@ -51,7 +51,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     def results(time):
         hour_start = times.from_epoch_micros(times.floor_micros(time, timedelta(hours=1)))
         earlier = times.shifted(time, timedelta(hours=-1))
-        return F.struct(hour_start, earlier, times.from_instant(times.as_instant(time)), times.month_of(time))
+        instant = F.timestamp_micros(times.epoch_micros(time))
+        return F.struct(hour_start, earlier, times.from_instant(instant), times.month_of(time))
 
     before_1970 = datetime(1969, 12, 31, 23, 30)
     cases = {

@@ -7,8 +7,10 @@ and Batet ("C-sanitized: a privacy model for document redaction and sanitization
 
 of a protected entity ``e``: 0 if it tells nothing, and 1 if it occurs only beside the entity. Probabilities are shares
 of all documents. A term that discloses too much of any entity is replaced by its *generalisation*, its first letters
-and a star. Generalisations are measured like terms, and where one is just as telling, the term is removed. That
-happens in every document, since the term points at the person even where the entity is not written out.
+and a star. Generalisations are measured like terms, and where one is just as telling, the term is removed.
+
+That happens in the documents that hold an entity. A term that keeps turning up beside one, in different surroundings,
+is an *alias*: it points at the person even where the entity is not written out, and is sanitised in every document.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +47,7 @@ class Policy(NamedTuple):
 
     Entities are the identifiers of `find_identifiers` and the phrases in ``names``, in any case. A term occurs with an
     entity if it is among the ``window`` terms on either side. It is sanitised if it discloses ``max_disclosure`` or
-    more, on the evidence of at least ``min_contexts`` different surroundings, so copies of one text prove nothing.
+    more. It is an alias if it does so in ``min_contexts`` different surroundings, which copies of one text are not.
     """
 
     names: Sequence[str] = ()
@@ -54,7 +57,7 @@ class Policy(NamedTuple):
 
 
 def find_disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``(term, word, disclosure)``: the hash and text of each term or generalisation that reveals some entity.
+    """``(term, word, disclosure, is_alias)``: the hash and text of each term or generalisation that reveals an entity.
 
     Counts cover all rows, repeated ones too. An entity that every document holds has nothing left to disclose.
     """
@@ -65,13 +68,13 @@ def find_disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFra
     entities = counts.where("term is null").select("entity", F.col("documents").alias("with_entity"))
     terms = counts.where("entity is null").select("term", F.col("documents").alias("with_term"))
     corpus = overall(counts.where("entity is null and term is null"), F.sum("documents"))
-    pairs = counts.where(F.col("contexts") >= policy.min_contexts).join(entities, "entity").join(terms, "term")
+    pairs = counts.join(entities, "entity").join(terms, "term")
     information = F.log(corpus / F.col("with_entity"))
     mutual_information = F.log(F.col("documents") / F.col("with_term")) + information
-    strongest = pairs.groupBy("term", "word").agg(
-        F.max(F.try_divide(mutual_information, information)).alias("disclosure")
-    )
-    return stored(strongest.where(F.col("disclosure") >= policy.max_disclosure), "disclosing-terms")
+    measured = pairs.withColumn("disclosure", F.try_divide(mutual_information, information))
+    telling = measured.where(F.col("disclosure") >= policy.max_disclosure).groupBy("term", "word")
+    is_alias = (F.max("contexts") >= policy.min_contexts).alias("is_alias")
+    return stored(telling.agg(F.max("disclosure").alias("disclosure"), is_alias), "disclosing-terms")
 
 
 def sanitize(
@@ -83,24 +86,44 @@ def sanitize(
     ``name``, ``generalised`` and ``removed``. An entity becomes its kind in brackets, and overlapping ones become one.
     A null text stays null and has no spans. More than ``max_broadcast`` terms are joined rather than broadcast.
     """
-    joined, clean = private_name(), private_name()
-    if disclosing.count() <= max_broadcast:
-        everywhere = np.sort(disclosing.select("term").toArrow()["term"].to_numpy())
-        marked = docs.withColumn(joined, F.lit(None).cast("array<bigint>"))
-    else:
-        everywhere = np.empty(0, dtype=np.int64)
-        held = extract(docs, _terms_by_row, "doc_id bigint, text_hash bigint, term bigint", *row_key().values())
-        per_row = held.join(disclosing, "term", "left_semi").groupBy(*row_key())
-        marked = with_results(docs, per_row.agg(F.collect_set("term").alias(joined)), row_key())
-    shared = docs.sparkSession.sparkContext.broadcast(everywhere)
-
-    def rewrite(texts: pa.Array, own_terms: pa.Array) -> tuple:
-        risky = shared.value if len(shared.value) else np.sort(own_terms.flatten().to_numpy())
-        return _sanitize(texts, risky, policy)
+    terms, aliases, clean = private_name(), private_name(), private_name()
+    marked, all_terms = _hand_out(docs, disclosing, terms, max_broadcast, holding=policy)
+    marked, all_aliases = _hand_out(marked, disclosing.where("is_alias"), aliases, max_broadcast)
+
+    def rewrite(texts: pa.Array, own_terms: pa.Array, own_aliases: pa.Array) -> tuple:
+        return _sanitize(texts, _received(all_terms, own_terms), _received(all_aliases, own_aliases), policy)
 
     schema = f"{clean} string, spans array<struct<kind: string, start: int, end: int>>"
-    rewritten = annotate(marked, rewrite, schema, F.col(joined))
-    return rewritten.withColumn("text", F.coalesce(clean, "text")).drop(joined, clean)
+    rewritten = annotate(marked, rewrite, schema, F.col(terms), F.col(aliases))
+    return rewritten.withColumn("text", F.coalesce(clean, "text")).drop(terms, aliases, clean)
+
+
+def _hand_out(
+    docs: DataFrame, terms: DataFrame, column: str, max_broadcast: int, holding: Policy | None = None
+) -> tuple[DataFrame, Broadcast]:
+    """Broadcast the terms' hashes or, if they are too many, give each document those that it has in ``column``.
+
+    With ``holding``, only the documents that hold one of its entities need theirs.
+    """
+
+    def terms_by_row(texts: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array) -> tuple:
+        if holding:
+            texts = pc.if_else([bool(spans) for spans in _entities(texts.to_pylist(), holding)], texts, "")
+        hashes, owners, places = _document_terms(texts)
+        return doc_ids.take(owners), text_hashes.take(owners), hashes[places]
+
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    if terms.count() <= max_broadcast:
+        hashes = np.sort(terms.select("term").toArrow()["term"].to_numpy())
+        return docs.withColumn(column, F.lit(None).cast("array<bigint>")), broadcast(hashes)
+    held = extract(docs, terms_by_row, "doc_id bigint, text_hash bigint, term bigint", *row_key().values())
+    per_row = held.join(terms, "term", "left_semi").groupBy(*row_key()).agg(F.collect_set("term").alias(column))
+    return with_results(docs, stored(per_row, "held-terms"), row_key()), broadcast(None)
+
+
+def _received(shared: Broadcast, own: pa.Array) -> np.ndarray:
+    """The sorted hashes that `_hand_out` gave to some documents, in whichever way."""
+    return np.sort(own.flatten().to_numpy()) if shared.value is None else shared.value
 
 
 def _hash(text: str) -> int:
@@ -140,11 +163,6 @@ def _document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hashes, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _terms_by_row(texts: pa.Array, doc_ids: pa.Array, text_hashes: pa.Array) -> tuple:
-    hashes, owners, places = _document_terms(texts)
-    return doc_ids.take(owners), text_hashes.take(owners), hashes[places]
-
-
 def _sightings(texts: pa.Array, policy: Policy) -> tuple:
     """The rows of `_SIGHTINGS`. Terms are counted outside entities only."""
     plain = texts.to_pylist()
@@ -179,18 +197,17 @@ def _canonical(kind: str, value: str) -> str:
     return re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value.casefold()
 
 
-def _sanitize(texts: pa.Array, risky: np.ndarray, policy: Policy) -> tuple:
-    suspect = np.zeros(len(texts), dtype=bool)
-    if len(risky):
-        terms = split_terms(texts)
-        vocabulary, places = terms.encoded()
-        suspect = terms.totals(is_among(hash_strings(vocabulary).view(np.int64), risky)[places]) > 0
-    plain, results = texts.to_pylist(), []
-    for text, spans, has_risky_term in zip(plain, _entities(plain, policy), suspect, strict=True):
-        if has_risky_term:
-            spans += _term_spans(_blank_out(text, spans), risky)
-        results.append((_rewrite(text, spans) if spans else None, spans))
-    return tuple(zip(*results, strict=True))
+def _sanitize(texts: pa.Array, disclosing: np.ndarray, aliases: np.ndarray, policy: Policy) -> tuple:
+    plain = texts.to_pylist()
+    found = list(_entities(plain, policy))
+    has_entity = np.array([bool(spans) for spans in found])
+    for risky, numbers in ((disclosing, np.flatnonzero(has_entity)), (aliases, np.flatnonzero(~has_entity))):
+        if len(risky) and len(numbers):
+            terms = split_terms(texts.take(numbers))
+            vocabulary, places = terms.encoded()
+            for number in numbers[terms.totals(is_among(hash_strings(vocabulary).view(np.int64), risky)[places]) > 0]:
+                found[number] += _term_spans(_blank_out(plain[number], found[number]), risky)
+    return [_rewrite(text, spans) if spans else None for text, spans in zip(plain, found, strict=True)], found
 
 
 def _term_spans(blanked: str, risky: np.ndarray) -> list[Span]:

@@ -32,7 +32,9 @@ def test_spans_are_reported_as_text(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[{"doc_id": 1, "text": text}, {"doc_id": 2}])
     spans = "email:21:32,phone:0:17"
     digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in (spans, "")]
-    expected = [(1, 1, 0, 0, 1, digests[0], spans), (2, 0, 0, 0, 0, digests[1], "")]
+    # In so small a corpus, each of the four other words points at the person.
+    words = "removed:18:20,removed:34:37,removed:38:44,removed:45:53"
+    expected = [(1, 1, 0, 0, 1, digests[0], f"{spans},{words}"), (2, 0, 0, 0, 0, digests[1], "")]
     assert_rows(queries.personal_data(spark, folder), expected)
     expected = [(1, 1, "LicenseRef-Reserved", 1.0, "LicenseRef-Reserved:34:53:1.0"), (2, 0, "", None, "")]
     main(["license_scan", folder, str(tmp_path / "result")], spark)

@@ -28,6 +28,7 @@ from quayside.operators.components import connected_components, with_component
 from quayside.operators.joins import attach
 
 _NODES_PER_BLOCK = 1_000
+_PARITY_WORDS = 16
 
 
 class Similarity(NamedTuple):
@@ -57,7 +58,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     undecided = stored(_open_nodes(members, components), "open-nodes")
     if not undecided.isEmpty():
         rarest = stored(_rarest_shingles(undecided.join(texts, "node"), similarity), "rarest-shingles")
-        further = stored(_confirmed(_remaining_pairs(rarest), texts, similarity), "links")
+        further = stored(_confirmed(_remaining_pairs(rarest, similarity), texts, similarity), "links")
         if not further.isEmpty():
             components = connected_components(links.unionByName(further))
     return _label(sketches, nodes, components)
@@ -157,21 +158,27 @@ def _rarest_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     2008). Sets of sizes ``m`` and ``n`` are linked at similarity ``s`` if they have ``(m + n) * s / (1 + s)`` shingles
     in common, and they have no more than the rarest of those and all that are commoner. That gives ``reach``, the
     largest set to which the node can be linked by way of the shingle.
+
+    Each shingle also flips one bit of its node's ``parity``, so two sets differ at least as much as their parities.
     """
 
-    def list_shingles(texts: pa.Array) -> tuple:
-        return ([shingles.view(np.int64) for shingles in shingle_sets(texts, similarity.shingle_words)],)
+    def describe(texts: pa.Array) -> tuple:
+        sets, bits = [own.view(np.int64) for own in shingle_sets(texts, similarity.shingle_words)], 64 * _PARITY_WORDS
+        parities = [np.packbits(np.bincount(own % bits, minlength=bits) % 2).view(np.int64) for own in sets]
+        return sets, [len(own) for own in sets], parities
 
-    sets = stored(annotate(nodes, list_shingles, "shingles array<bigint>").drop("text"), "open-shingles")
-    held = sets.selectExpr("node", "component", "bigint(size(shingles)) as n_shingles", "explode(shingles) as shingle")
+    described = annotate(nodes, describe, "shingles array<bigint>, n_shingles bigint, parity array<bigint>")
+    sets = stored(described.drop("text"), "open-shingles")
+    held = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     ranked = _across_components(held, "shingle").withColumn("overlap", F.row_number().over(commonest_first))
     enough = ranked.where(f"100L * overlap >= {similarity.percent} * n_shingles")
-    return enough.withColumn("reach", F.expr(f"overlap + 100L * overlap div {similarity.percent} - n_shingles"))
+    reach = F.expr(f"overlap + 100L * overlap div {similarity.percent} - n_shingles")
+    return enough.withColumn("reach", reach).join(sets.select("node", "parity"), "node")
 
 
-def _remaining_pairs(holders: DataFrame) -> DataFrame:
-    """The holders of a rare shingle that lie in different components and within each other's reach.
+def _remaining_pairs(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The holders of a rare shingle that lie in different components, within each other's reach and near in parity.
 
     One of the two is always outside the largest of their components, so that one is never joined with itself. Many
     holders are cut into blocks, and each outsider visits all of them.
@@ -187,11 +194,14 @@ def _remaining_pairs(holders: DataFrame) -> DataFrame:
     placed = attach(holders, shingles, ["shingle"]).where("reach >= least_shingles and n_shingles <= most_reach")
     hosts = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).alias("host")
     visitors = placed.where("component != largest").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    differing = " + ".join(f"bit_count(host.parity[{at}] ^ visitor.parity[{at}])" for at in range(_PARITY_WORDS))
+    allowed = f"(host.n_shingles + visitor.n_shingles) * {100 - similarity.percent} div {100 + similarity.percent}"
     return (
         visitors.alias("visitor")
         .join(hosts, ["shingle", "block"])
         .where("host.component = host.largest or visitor.component < host.component")
         .where("host.n_shingles <= visitor.reach and visitor.n_shingles <= host.reach")
+        .where(f"{differing} <= {allowed}")
         .selectExpr("least(visitor.node, host.node) as src", "greatest(visitor.node, host.node) as dst")
     )
 

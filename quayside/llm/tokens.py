@@ -1,16 +1,17 @@
 """Counting tokens under a unigram model, sharing the dynamic programme among pre-tokens with a common prefix.
 
-A text is cut at spaces into pre-tokens, and each is segmented into the pieces of greatest total log probability
-(Kudo, "Subword Regularization", 2018). The best segmentation of a prefix does not depend on what follows it. So each
-task keeps a trie of the distinct pre-tokens that it has met: a node's forward score is computed once, when the node is
-made, and the node where a pre-token ends holds its token count. Nothing is shuffled.
+A text is cut into pre-tokens before each space, and also wherever no piece could reach across, which changes no count.
+Each is segmented into the pieces of greatest total log probability (Kudo, "Subword Regularization", 2018). The best
+segmentation of a prefix does not depend on what follows it. So each task keeps a trie of the distinct pre-tokens that
+it has met: a node's forward score is computed once, when the node is made, and the node where a pre-token ends holds
+its token count. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from quayside.llm.batches import annotate
-from quayside.llm.words import Words
+from quayside.llm.words import Words, string_bytes
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 MAX_TRIE_NODES = 600_000
 
-# SentencePiece's stand-in for a space, with which every pre-token begins.
+# SentencePiece's stand-in for a space.
 WORD_START = "▁"
 
 # How far below the rarest piece SentencePiece scores a character that is not in the vocabulary.
@@ -50,26 +51,25 @@ def read_piece_scores(model_file: str | None = None) -> dict[str, float]:
 
 
 def with_token_counts(docs: DataFrame, scores: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES) -> DataFrame:
-    """Add ``n_pretokens`` and ``n_tokens``, given the log probability of each piece of a vocabulary.
+    """Add ``n_tokens``, given the log probability of each piece of a vocabulary.
 
-    The text, and every space in it, starts a pre-token. A character outside the vocabulary takes one token for each of
-    its bytes. Of equally likely segmentations, the one with the longer last piece wins. A null or empty text has no
-    tokens. A task starts a new trie when its trie has ``max_nodes`` nodes, which costs time but changes no count.
+    A text is read with a space before it. A character outside the vocabulary takes one token for each of its bytes. Of
+    equally likely segmentations, the one with the longer last piece wins. A null or empty text has no tokens. A task
+    starts a new trie when its trie has ``max_nodes`` nodes, which costs time but changes no count.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(scores))
+    spaced = {piece.replace(WORD_START, " "): score for piece, score in scores.items()}
+    shared, bridged = docs.sparkSession.sparkContext.broadcast(spaced), _bridged_bytes(spaced)
     trie = None
 
     def count(texts: pa.Array) -> tuple:
         nonlocal trie
         trie = trie or PrefixTrie(shared.value, max_nodes)
-        chunks = pc.split_pattern(pc.replace_substring(texts, WORD_START, " "), " ")
-        pretokens = Words(chunks.values, chunks.offsets.to_numpy())
+        pretokens = _pretokens(texts, bridged)
         distinct, places = pretokens.encoded()
-        counts = [trie.count_tokens(WORD_START + chunk) for chunk in distinct.to_numpy(zero_copy_only=False)]
-        filled = pc.binary_length(texts).to_numpy() > 0
-        return pretokens.counts() * filled, pretokens.totals(np.array(counts)[places]) * filled
+        counts = np.array([trie.count_tokens(pretoken) for pretoken in distinct.to_numpy(zero_copy_only=False)])
+        return (pretokens.totals(counts[places]) * (pc.binary_length(texts).to_numpy() > 0),)
 
-    return annotate(docs, count, "n_pretokens bigint, n_tokens bigint")
+    return annotate(docs, count, "n_tokens bigint")
 
 
 class PrefixTrie:
@@ -122,3 +122,20 @@ class PrefixTrie:
         scores.append(best)
         self._counts.append(self._counts[before] + tokens)
         return len(scores) - 1
+
+
+def _bridged_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether a character or a piece can hold the one just before the other."""
+    bridged = np.zeros((256, 256), dtype=bool)
+    bridged[:, 0x80:0xC0] = True
+    data = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
+    bridged[data[:-1], data[1:]] = True
+    bridged[:, ord(" ")] = False
+    return bridged
+
+
+def _pretokens(texts: pa.Array, bridged: np.ndarray) -> Words:
+    offsets, data = string_bytes(pc.binary_replace_slice(pc.replace_substring(texts, WORD_START, " "), 0, 0, " "))
+    cuts = np.flatnonzero(np.concatenate([[True], ~bridged[data[:-1], data[1:]], [True]]))
+    flat = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return Words(flat, np.searchsorted(cuts, offsets))

@@ -26,9 +26,9 @@ def test_counts_equal_those_of_a_tokenizer_even_if_the_trie_starts_over(spark, s
     tokenizer = Tokenizer(models.Unigram([*fallback, *scores.items()], unk_id=0, byte_fallback=True))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="never")
 
-    def count(text: str | None) -> tuple[int, int]:
-        return (text.replace("▁", " ").count(" ") + 1, len(tokenizer.encode(f" {text}"))) if text else (0, 0)
+    def count(text: str | None) -> int:
+        return len(tokenizer.encode(f" {text}")) if text else 0
 
     texts = [text for (text,) in sql_rows(sample_dir, "SELECT text FROM documents")] + [*ODD_TEXTS, "  a▁b  𓀀 "]
     counted = with_token_counts(documents(spark, enumerate(texts)), scores, max_nodes=20_000)
-    assert_rows(counted.drop("text"), [(doc_id, *count(text)) for doc_id, text in enumerate(texts)])
+    assert_rows(counted.drop("text"), [(doc_id, count(text)) for doc_id, text in enumerate(texts)])

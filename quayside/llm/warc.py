@@ -6,12 +6,15 @@ and a retried task leaves nothing behind.
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,28 +80,36 @@ def write_archives(
             folder.rename(name, name.removesuffix(".txt") + SUFFIX)
 
 
-def read_archives(spark: SparkSession, location: str, strict: bool = False) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, strict: bool = False, stream_above: int = 2 * ARCHIVE_BYTES
+) -> DataFrame:
     """One row for each record of the ``.warc.zst`` files in a folder, with its ``archive`` and ``offset``.
 
     A frame or record that fails a check gives a row with ``error`` and no fields, and reading goes on after it. With
-    ``strict``, it fails the job. An empty file has no records. A task holds one compressed archive in memory.
+    ``strict``, it fails the job. An empty file has no records.
+
+    Spark can only hand a task a binary file whole. So a task opens an archive of over ``stream_above`` bytes itself and
+    reads it frame by frame, which takes a store that Arrow reaches too: local, S3, GCS, Azure or HDFS.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for offset, record in read_archive(content.as_py()):
-                    if strict and isinstance(record, str):
-                        raise ValueError(f"{path}, byte {offset}: {record}")
-                    row = {"archive": path, **_columns(record)}
-                    yield {**row, "offset": offset}, sum(map(len, filter(None, row.values())))
+                with _open(path, content.as_py()) as archive:
+                    for offset, record in read_archive(archive):
+                        if strict and isinstance(record, str):
+                            raise ValueError(f"{path}, byte {offset}: {record}")
+                        row = {"archive": path, **_columns(record)}
+                        yield {**row, "offset": offset}, sum(map(len, filter(None, row.values())))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(group, schema) for group in _in_groups(rows(batches), _BATCH_BYTES))
 
     files = read_files(spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}"), location)
-    return files.select("path", "content").mapInArrow(unpack, _RECORDS)
+    path, is_large = F.col("_metadata.file_path").alias("path"), F.col("length") > stream_above
+    loaded, streamed = files.where(~is_large).select(path, "content"), files.where(is_large).select(path)
+    return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(unpack, _RECORDS)
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
@@ -108,6 +119,13 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return records.drop("original").join(originals, "refers_to", "left")
 
 
+def _open(uri: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
+
+
 def _in_groups(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
     group, filled = [], 0
     for item, size in sized:

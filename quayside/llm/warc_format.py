@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -29,6 +30,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _DICTIONARY_BYTES = 32 * 1024
 _DICTIONARY_SAMPLES = 256
 _RLE_BLOCK = 1
+_LONGEST_FRAME_HEADER = 18
+_SEARCH_BYTES = 64 * 1024
 
 
 class BrokenRecord(ValueError):
@@ -68,25 +71,27 @@ def compress_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([leading, *map(compressor.compress, records)])
 
 
-def read_archive(archive: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[tuple[int, Record | str]]:
-    """The offset of each frame with its record, or with what is wrong with it. Reading resumes at the next frame."""
-    data, offset = memoryview(archive), 0
+def read_archive(archive: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[tuple[int, Record | str]]:
+    """The offset of each frame with its record, or with what is wrong with it. Reading resumes at the next frame.
+
+    Only one frame of the seekable ``archive`` is in memory at a time.
+    """
+    offset, length = 0, archive.seek(0, io.SEEK_END)
     decompressor = zstandard.ZstdDecompressor()
-    while offset < len(data):
+    while offset < length:
         try:
-            magic, size = struct.unpack_from("<II", data, offset)
-            end = offset + 8 + size if magic in _SKIPPABLE else _frame_end(data, offset)
-            if end > len(data):
+            magic, size = struct.unpack("<II", _read(archive, offset, offset + 8))
+            end = offset + 8 + size if magic in _SKIPPABLE else _frame_end(archive, offset, length)
+            if end > length:
                 raise BrokenRecord("the frame is cut off")
             content = None
             if magic not in _SKIPPABLE:
-                content = _decompress(decompressor, data[offset:end], max_record_bytes)
+                content = _decompress(decompressor, _read(archive, offset, end), max_record_bytes)
             elif magic == _DICTIONARY_FRAME and offset == 0:
-                decompressor = _with_dictionary(data[8:end], max_record_bytes)
+                decompressor = _with_dictionary(_read(archive, 8, end), max_record_bytes)
         except (BrokenRecord, struct.error, zstandard.ZstdError) as error:
             yield offset, str(error)
-            following = archive.find(zstandard.FRAME_HEADER, offset + 1)
-            offset = following if following > 0 else len(data)
+            offset = _next_frame(archive, offset + 1, length)
             continue
         if content is not None:
             try:
@@ -129,27 +134,41 @@ def _check_digest(fields: Mapping[str, str], name: str, data: bytes) -> None:
             raise BrokenRecord(f"wrong {name}")
 
 
-def _frame_end(data: memoryview, offset: int) -> int:
+def _read(archive: BinaryIO, start: int, end: int) -> bytes:
+    archive.seek(start)
+    return archive.read(end - start)
+
+
+def _frame_end(archive: BinaryIO, offset: int, length: int) -> int:
     """Follows the frame's three-byte block headers, without decompressing."""
-    if data[offset : offset + 4] != zstandard.FRAME_HEADER:
+    head = _read(archive, offset, offset + _LONGEST_FRAME_HEADER)
+    if not head.startswith(zstandard.FRAME_HEADER):
         raise BrokenRecord("not a Zstandard frame")
-    end, last = offset + zstandard.frame_header_size(data[offset:]), False
-    while not last and end <= len(data):
-        header = int.from_bytes(data[end : end + 3], "little")
+    end, last = offset + zstandard.frame_header_size(head), False
+    while not last and end <= length:
+        header = int.from_bytes(_read(archive, end, end + 3), "little")
         last, kind, size = header & 1, header >> 1 & 3, header >> 3
         end += 3 + (1 if kind == _RLE_BLOCK else size)
-    return end + 4 * zstandard.get_frame_parameters(data[offset:]).has_checksum
+    return end + 4 * zstandard.get_frame_parameters(head).has_checksum
+
+
+def _next_frame(archive: BinaryIO, offset: int, length: int) -> int:
+    for start in range(offset, length, _SEARCH_BYTES):
+        found = _read(archive, start, start + _SEARCH_BYTES + 3).find(zstandard.FRAME_HEADER)
+        if found >= 0:
+            return start + found
+    return length
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: memoryview, limit: int) -> bytes:
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
     if not 0 <= zstandard.frame_content_size(frame) <= limit:
         raise BrokenRecord(f"the frame does not declare a size of at most {limit} bytes")
     return decompressor.decompress(frame)
 
 
-def _with_dictionary(content: memoryview, limit: int) -> zstandard.ZstdDecompressor:
+def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
     if content[:4] == zstandard.FRAME_HEADER:
         content = _decompress(zstandard.ZstdDecompressor(), content, limit)
     if content[:4] != _DICTIONARY_START:
         raise BrokenRecord("the leading frame holds no dictionary")
-    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content)))
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import struct
 from datetime import UTC, datetime
 
@@ -9,8 +10,9 @@ import pytest
 import zstandard
 
 from quayside.llm.queries import warc_round_trip
-from quayside.llm.warc import read_archives, write_archives
+from quayside.llm.warc import ARCHIVE_BYTES, read_archives, write_archives
 from quayside.llm.warc_format import EMPTY_FRAME, compress_archive, format_record, read_archive
+from quayside.session import session_settings
 from tests.building import frame
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, text_of
@@ -21,7 +23,8 @@ SOUND = format_record(FIELDS, b"hello")
 
 
 def outcomes(archive: bytes, **limits: int) -> list:
-    return [record if isinstance(record, str) else record.payload for _, record in read_archive(archive, **limits)]
+    records = read_archive(io.BytesIO(archive), **limits)
+    return [record if isinstance(record, str) else record.payload for _, record in records]
 
 
 def test_pages_come_back_from_files_that_plain_zstandard_can_read(spark, tmp_path):
@@ -30,9 +33,11 @@ def test_pages_come_back_from_files_that_plain_zstandard_can_read(spark, tmp_pat
     folder = tmp_path / "crawl [1]"
     write_archives(pages.coalesce(1), str(folder), datetime(2025, 3, 1, tzinfo=UTC), archive_bytes=300_000)
 
-    records = read_archives(spark, str(folder), strict=True).select("page_id", "url", "date", "payload")
     expected = [(str(at), f"http://a.example/{at}%20%C3%A9%0D%0A", "2025-03-01T00:00:00Z") for at in range(len(htmls))]
-    assert_rows(records, [(*fields, html.encode()) for fields, html in zip(expected, htmls, strict=True)])
+    for limit in (ARCHIVE_BYTES, 1):
+        with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(limit)}):
+            records = read_archives(spark, str(folder), stream_above=limit).select("page_id", "url", "date", "payload")
+            assert_rows(records, [(*fields, html.encode()) for fields, html in zip(expected, htmls, strict=True)])
 
     first, *others = [path.read_bytes() for path in sorted(folder.glob("*.warc.zst"))]
     magic, size = struct.unpack_from("<II", first)
@@ -99,7 +104,7 @@ def test_broken_records_are_rows_unless_the_reader_is_strict(spark, tmp_path):
     sound = zstandard.compress(SOUND)
     (tmp_path / "cut.warc.zst").write_bytes(sound + sound[:-3])
     (tmp_path / "empty.warc.zst").write_bytes(b"")
-    records = read_archives(spark, str(tmp_path)).select("offset", "payload", "error")
+    records = read_archives(spark, str(tmp_path), stream_above=1).select("offset", "payload", "error")
     assert_rows(records, [(0, b"hello", None), (len(sound), None, "the frame is cut off")])
     with pytest.raises(Exception, match=f"cut.warc.zst, byte {len(sound)}"):
         read_archives(spark, str(tmp_path), strict=True).collect()

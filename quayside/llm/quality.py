@@ -6,12 +6,16 @@ log ratio of the two over its n-grams, and a fixed threshold takes the place of
 
 The n-grams are words, pairs of words, and the same for the words' shapes, such as "capitalised, ends in a comma" or
 "repeats the word before". Shapes recur in every language, so they expose junk even where trusted documents are few.
+
+A few insults in sound prose hardly move that mean. So the ratio is also taken over the *avoided* words alone: those
+that the corpus uses in many different surroundings and trusted documents next to never. No list of words is needed.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import sum_or_zero
 from quayside.llm.batches import annotate, extract
-from quayside.llm.frames import bounded_sample
-from quayside.llm.words import HASH_MULTIPLIER, Words, as_bytes, hash_strings, split_words, string_bytes, window_hashes
+from quayside.llm.frames import bounded_sample, stored
+from quayside.llm.words import (
+    HASH_MULTIPLIER,
+    Words,
+    as_bytes,
+    hash_strings,
+    is_among,
+    sorted_distinct,
+    split_words,
+    string_bytes,
+    window_hashes,
+)
 
 MAX_TRUSTED = 500_000
 MIN_SCORE = -0.5
+MIN_AVOIDED_SCORE = -0.015
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -36,41 +52,63 @@ _BUCKETS = 1 << _BUCKET_BITS
 # Counts added to both sides of each ratio, which pull the n-grams that were hardly seen towards "no evidence".
 _PRIOR_COUNT = 5.0
 
+# Words are counted once more, bare of case and punctuation, in finer buckets that follow those of the n-grams. There
+# a document counts once however often it has the word, or else the topic of a few long texts would seem to be avoided.
+_WORD_BUCKET_BITS = 24
+
+# An avoided word has at most this log ratio and, but for one stray use, this share of the trusted counts. Its
+# surroundings set at least so many of 64 bits, which the copies of one passage cannot do however many they are.
+_AVOIDED_LOG_RATIO = -2.0
+_AVOIDED_SHARE = 1e-6
+_AVOIDED_CONTEXT_BITS = 20
+
 # A shape keeps punctuation as it is and reduces other bytes to lower case, upper case or digit.
 _BYTE_CLASSES = np.arange(256, dtype=np.uint64)
 _BYTE_CLASSES[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
 _BYTE_CLASSES[[*string.ascii_uppercase.encode()]] = ord("A")
 _BYTE_CLASSES[[*string.digits.encode()]] = ord("0")
 
+_COUNTS = "bucket int, raw bigint, target bigint, contexts bigint"
 _MEASURES = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, score double"
+    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+    "score double, avoided_score double"
 )
 
 
+class LogRatios(NamedTuple):
+    """The log ratio of every n-gram bucket, and the sorted buckets of the avoided words with theirs.
+
+    The fixed numbers of buckets bound its size.
+    """
+
+    ngrams: np.ndarray
+    avoided_buckets: np.ndarray
+    avoided: np.ndarray
+
+
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """The ``doc_id`` of each label that says ``quality`` is 1 and does not say that ``toxic`` is."""
     return labels.where("quality = 1 and not toxic <=> 1").select("doc_id")
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> LogRatios:
     """For each hash bucket, the log of its n-grams' probability in trusted documents over that in all of ``docs``.
 
     ``trusted`` has a ``doc_id`` column. At most ``max_trusted`` of these ids are used, which bounds their broadcast;
-    the corpus side counts every document. Without trusted documents, all ratios are zero.
+    the corpus side counts every document. Without trusted documents, all ratios are zero and no word is avoided.
     """
     sample = bounded_sample(trusted.select("doc_id").dropna(), max_trusted).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    partial = extract(marked, _count_ngrams, "bucket int, raw bigint, target bigint", F.col("trusted").isNotNull())
-    counts = partial.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    partial = extract(marked, _count, _COUNTS, F.col("trusted").isNotNull())
+    totals = [F.sum("raw").alias("raw"), F.sum("target").alias("target"), F.bit_or("contexts").alias("contexts")]
+    counts = stored(partial.groupBy("bucket").agg(*totals), "ngram-counts")
+    is_word = F.col("bucket") >= _BUCKETS
+    return LogRatios(_ngram_ratios(counts.where(~is_word)), *_avoided_words(counts.where(is_word)))
 
-    raw, target = np.zeros((2, _BUCKETS))
-    raw[counts["bucket"].to_numpy()] = counts["raw"].to_numpy()
-    target[counts["bucket"].to_numpy()] = counts["target"].to_numpy()
-    expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
 
-
-def with_quality(docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
+def with_quality(
+    docs: DataFrame, log_ratios: LogRatios, min_score: float = MIN_SCORE, min_avoided_score: float = MIN_AVOIDED_SCORE
+) -> DataFrame:
     """Add each document's measures and the verdict ``kept``. Words are what ASCII white space separates.
 
     - ``n_words``, and ``word_chars``, the code points in them;
@@ -78,16 +116,40 @@ def with_quality(docs: DataFrame, log_ratios: np.ndarray, min_score: float = MIN
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in any window of `REPEAT_WINDOW` words that the text has twice or more;
     - ``score``: the mean of ``log_ratios`` over its n-grams;
+    - ``avoided_score``: the sum of ``log_ratios`` over its avoided words, divided by ``n_words``;
     - ``base_failed``: it has under `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them are repeats;
-    - ``kept``: it has not failed, and its score is ``min_score`` or more.
+    - ``kept``: it has not failed, and its two scores reach ``min_score`` and ``min_avoided_score``.
 
     A null or empty text has zeros and fails. Each row is judged by its whole text alone, so repeated rows agree.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    measured = annotate(docs, lambda texts: _measure(texts, shared.value), _MEASURES)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(log_ratios))
+    measured = annotate(docs, lambda texts: _measure(texts, LogRatios(*shared.value)), _MEASURES)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
+    is_likely = (F.col("score") >= min_score) & (F.col("avoided_score") >= min_avoided_score)
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely})
+
+
+def _ngram_ratios(counts: DataFrame) -> np.ndarray:
+    seen = counts.drop("contexts").toArrow()
+    raw, target = np.zeros((2, _BUCKETS))
+    raw[seen["bucket"].to_numpy()] = seen["raw"].to_numpy()
+    target[seen["bucket"].to_numpy()] = seen["target"].to_numpy()
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    return np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
+
+
+def _avoided_words(counts: DataFrame) -> list[np.ndarray]:
+    """Their sorted buckets and their log ratios."""
+    all_words, trusted_words = counts.agg(sum_or_zero("raw"), sum_or_zero("target")).first()
+    expected = F.col("raw") * (trusted_words / max(all_words, 1))
+    log_ratio = F.log((F.col("target") + 1) / (expected + 1))
+    avoided = counts.where(
+        (log_ratio <= _AVOIDED_LOG_RATIO)
+        & (F.col("target") <= 1 + _AVOIDED_SHARE * trusted_words)
+        & (F.bit_count("contexts") >= _AVOIDED_CONTEXT_BITS)
+    )
+    return [column.to_numpy() for column in avoided.select("bucket", log_ratio).toArrow().sort_by("bucket").columns]
 
 
 def _ngram_buckets(words: Words, vocabulary: pa.Array, places: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
@@ -104,6 +166,11 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return ((hashes * HASH_MULTIPLIER) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
+def _word_buckets(vocabulary: pa.Array) -> np.ndarray:
+    bare = pc.ascii_trim(pc.ascii_lower(vocabulary), string.punctuation)
+    return _BUCKETS + (hash_strings(bare) >> np.uint64(64 - _WORD_BUCKET_BITS)).view(np.int64)
+
+
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
     """The classes of each word's first byte and last two bytes, as one number."""
     offsets, data = string_bytes(vocabulary)
@@ -112,25 +179,46 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return head << np.uint64(16) | inner << np.uint64(8) | tail
 
 
-def _count_ngrams(texts: pa.Array, trusted: pa.Array) -> tuple:
+def _count(texts: pa.Array, trusted: pa.Array) -> list[np.ndarray]:
+    """The rows of `_COUNTS`: first those of the n-grams, which have no contexts, and then those of the words."""
     words, is_trusted = split_words(texts), trusted.to_numpy(zero_copy_only=False)
     vocabulary, places = words.encoded()
+    hashes = hash_strings(vocabulary)[places]
+    of_ngrams = _count_ngrams(_ngram_buckets(words, vocabulary, places, hashes), is_trusted)
+    buckets, bucket_places = np.unique(_word_buckets(vocabulary), return_inverse=True)
+    of_words = _count_words(words, buckets, bucket_places[places], hashes, is_trusted)
+    return [np.concatenate(parts) for parts in zip(of_ngrams, of_words, strict=True)]
+
+
+def _count_ngrams(occurrences: Iterator[tuple], is_trusted: np.ndarray) -> tuple:
     raw, target = np.zeros((2, _BUCKETS), dtype=np.int64)
-    for buckets, owners in _ngram_buckets(words, vocabulary, places, hash_strings(vocabulary)[places]):
+    for buckets, owners in occurrences:
         raw += np.bincount(buckets, minlength=_BUCKETS)
         target += np.bincount(buckets[is_trusted[owners]], minlength=_BUCKETS)
     seen = np.flatnonzero(raw)
-    return seen, raw[seen], target[seen]
+    return seen, raw[seen], target[seen], np.zeros_like(seen)
+
 
+def _count_words(
+    words: Words, buckets: np.ndarray, places: np.ndarray, hashes: np.ndarray, is_trusted: np.ndarray
+) -> tuple:
+    """The texts that have each bucket, and its 64 bits, of which each run of three words that it begins sets one."""
+    owners, held = np.divmod(sorted_distinct(words.owners() << 32 | places), 1 << 32)
+    raw, target = (np.bincount(chosen, minlength=len(buckets)) for chosen in (held, held[is_trusted[owners]]))
+    followed, bits = words.begins_window(3), np.zeros((len(buckets), 64), dtype=bool)
+    bits[places[followed], _bucket(window_hashes(hashes, 3)[followed]) % 64] = True
+    return buckets, raw, target, np.packbits(bits).view(np.int64)
 
-def _measure(texts: pa.Array, log_ratios: np.ndarray) -> tuple:
+
+def _measure(texts: pa.Array, log_ratios: LogRatios) -> tuple:
     words = split_words(texts)
     vocabulary, places = words.encoded()
     hashes = hash_strings(vocabulary)[places]
     evidence, ngrams = np.zeros((2, len(texts)))
     for buckets, owners in _ngram_buckets(words, vocabulary, places, hashes):
-        evidence += np.bincount(owners, log_ratios[buckets], len(texts))
+        evidence += np.bincount(owners, log_ratios.ngrams[buckets], len(texts))
         ngrams += np.bincount(owners, minlength=len(texts))
+    avoided = np.bincount(words.owners(), _avoided_ratios(vocabulary, log_ratios)[places], len(texts))
     encoded = as_bytes(texts)
     return (
         words.counts(),
@@ -139,9 +227,18 @@ def _measure(texts: pa.Array, log_ratios: np.ndarray) -> tuple:
         [_duplicate_lines(text) for text in encoded],
         words.totals(_in_repeated_window(words, hashes)),
         evidence / np.maximum(ngrams, 1),
+        avoided / np.maximum(words.counts(), 1),
     )
 
 
+def _avoided_ratios(vocabulary: pa.Array, log_ratios: LogRatios) -> np.ndarray:
+    """The log ratio of each word that is avoided, and zero for the others."""
+    buckets, ratios = _word_buckets(vocabulary), np.zeros(len(vocabulary))
+    found = is_among(buckets, log_ratios.avoided_buckets)
+    ratios[found] = log_ratios.avoided[np.searchsorted(log_ratios.avoided_buckets, buckets[found])]
+    return ratios
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

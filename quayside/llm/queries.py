@@ -207,11 +207,11 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the measures of the quality rules, the verdict, and the likelihood ratio that it rests on."""
+    """Per document: the measures of the quality rules, the verdict, and the likelihood ratios that it rests on."""
     docs = read_corpus_table(spark, data_dir, "documents")
     judged = with_quality(docs, fit_log_ratios(docs, trusted_ids(read_corpus_table(spark, data_dir, "labels"))))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "score")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "score", "avoided_score")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

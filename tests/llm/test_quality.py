@@ -1,12 +1,13 @@
 """Quality rules against brute force, and the likelihood ratio on documents that it was not fitted on."""
 
+import os
 import re
 from collections import Counter
 from random import Random
 
 from quayside.llm import batches
 from quayside.llm.frames import read_corpus_table
-from quayside.llm.quality import fit_log_ratios, with_quality
+from quayside.llm.quality import fit_log_ratios, trusted_ids, with_quality
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of
 
@@ -19,7 +20,8 @@ def measure_by_hand(text: str) -> tuple:
     repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, 0.0, failed, not failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, duplicates, repeats, 0.0, 0.0, failed, not failed
 
 
 def test_measures_agree_with_brute_force_however_texts_are_sliced(spark, monkeypatch):
@@ -50,6 +52,31 @@ def test_held_out_junk_is_dropped_and_held_out_prose_is_kept(spark, sample_dir):
     assert outcomes[0, True] <= 1
 
 
+def test_most_held_out_toxic_prose_is_dropped_and_held_out_clean_prose_is_kept(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    judged = with_quality(docs, fit_log_ratios(docs, trusted_ids(labels.where("doc_id % 2 = 0"))))
+    held_out = judged.join(labels.where("doc_id % 2 = 1 and quality = 1"), "doc_id").where("not base_failed")
+    outcomes = Counter(map(tuple, held_out.select("toxic", "kept").collect()))
+    assert outcomes[0, False] <= 0.002 * outcomes[0, True]
+    # So few labels cannot yet show that the insults of the smaller languages are avoided.
+    assert outcomes[1, False] >= 2 * outcomes[1, True]
+
+
+def test_a_word_is_avoided_for_its_many_surroundings_but_not_for_copies_of_one_text(spark):
+    # "Snark" is an insult that is made up for the test.
+    trusted = [text_of(seed, 100) for seed in range(100)]
+    insulting = [f"{text_of(seed, 50)} snark {text_of(seed + 100, 50)}" for seed in range(100, 160)]
+    copies = [f"{text_of(300, 50)} heron {text_of(301, 50)}"] * 60
+    corpus = documents(spark, enumerate([*trusted, *insulting, *copies]))
+    log_ratios = fit_log_ratios(corpus, corpus.where("doc_id < 100"))
+
+    unseen = [f"Snark, {text_of(400, 60)}", f"heron {text_of(400, 60)}", f"snark {text_of(400, 2000)}"]
+    judged = with_quality(documents(spark, enumerate(unseen)), log_ratios)
+    expected = [(0, True, False), (1, False, True), (2, True, True)]
+    assert_rows(judged.selectExpr("doc_id", "avoided_score < 0", "kept"), expected)
+
+
 def test_filtering_runs_the_kernel_once_and_shuffles_nothing(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
     plan = executed_plan(with_quality(docs, fit_log_ratios(docs, docs)).where("kept").select("doc_id", "score"))

@@ -161,9 +161,16 @@ def _next_frame(archive: BinaryIO, offset: int, length: int) -> int:
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
-    if not 0 <= zstandard.frame_content_size(frame) <= limit:
-        raise BrokenRecord(f"the frame does not declare a size of at most {limit} bytes")
-    return decompressor.decompress(frame)
+    """A frame that declares no size, as a streaming writer leaves it, is unpacked piece by piece up to the limit."""
+    declared = zstandard.frame_content_size(frame)
+    if 0 <= declared <= limit:
+        return decompressor.decompress(frame)
+    content = io.BytesIO()
+    for piece in decompressor.read_to_iter(frame):
+        if max(content.tell() + len(piece), declared) > limit:
+            raise BrokenRecord(f"a frame may hold at most {limit} bytes")
+        content.write(piece)
+    return content.getvalue()
 
 
 def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:

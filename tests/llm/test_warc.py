@@ -94,6 +94,16 @@ def test_damage_is_named_and_reading_goes_on(damaged, reason):
     assert reason in problem
 
 
+def test_frames_that_declare_no_size_are_read_and_checked_like_others():
+    compressor = zstandard.ZstdCompressor(write_content_size=False, write_checksum=True)
+    small, large = (compressor.compress(format_record(FIELDS, block)) for block in (b"hello", bytes(400_000)))
+    assert outcomes(small + large) == [b"hello", bytes(400_000)]
+    too_large, damaged, sound = outcomes(large + small[:-1] + b"?" + small, max_record_bytes=200_000)
+    assert "at most 200000 bytes" in too_large
+    assert "checksum" in damaged
+    assert sound == b"hello"
+
+
 def test_an_archive_that_is_cut_off_anywhere_never_passes_as_whole():
     archive = compress_archive([SOUND])
     for length in range(1, len(archive)):

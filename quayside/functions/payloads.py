@@ -6,8 +6,9 @@ string of the payload, keys included, gets `_TAG` as its first character, so tha
 values afterwards. The payload is then parsed as the first element of an array whose second element has an untagged
 key, which no payload can imitate. The parser reaches that element only if the payload was exactly one value.
 
-The parser also refuses valid numbers of over 1,000 digits and over 1,000 levels of nesting. The rare payloads that
-could hold either are first rewritten so that they do not.
+The parser also refuses valid numbers of over 1,000 digits, over 1,000 levels of nesting, and keys of over 50,000
+characters. The rare payloads that could hold any of these are first rewritten so that they do not. Only where all
+fields are asked for, and so their keys have to stay as they are, is a payload with such a key still refused.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ _ELEMENT = rf"{_SPACE}(?>{_STRING}|{_NUMBER}|true|false|null|\[]|\{{}}){_SPACE}"
 _MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_ELEMENT}"
 _FLAT_PATTERN = rf"\A(?:\[(?:{_ELEMENT}(?:,{_ELEMENT})*+|{_SPACE})]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})}})\z"
 
+# A string, with its content in the first group if it is short and in the second if it is long but not a key.
+_LONG_KEY = 10_000
+_SIZED_STRING = rf'"((?:[^"\\]|\\.){{0,{_LONG_KEY}}}+)"|{_STRING}(?={_SPACE}:)|"((?:[^"\\]++|\\.)*+)"'
+
 # Marks where each container that is still open begins. JSON cannot hold this character unescaped.
 _OPEN = "\x00"
 
@@ -62,7 +67,7 @@ def parse_json(text: Column, names: Sequence[str] | None = None) -> Column:
         fields = MapType(StringType(), StringType())
     else:
         fields = StructType([StructField(key, StringType()) for key in [*(_TAG + name for name in names), _END_KEY]])
-    tagged = F.regexp_replace(_within_limits(text), r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
+    tagged = F.regexp_replace(_within_limits(text, keep_keys=names is None), r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
     return F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(fields), _STANDARD_JSON)
 
@@ -139,8 +144,10 @@ def json_number(value: Column) -> Column:
     return parse_float(value, "double")
 
 
-def _within_limits(text: Column) -> Column:
+def _within_limits(text: Column, keep_keys: bool) -> Column:
     tamed = F.transform(F.array(with_short_numbers(text)), _without_depth)[0]
+    if not keep_keys:
+        tamed = F.regexp_replace(tamed, _SIZED_STRING, '"$1$2"')
     return F.when(F.octet_length(text) > _PARSER_LIMIT, tamed).otherwise(text)
 
 

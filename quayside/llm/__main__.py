@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     commands = parser.add_subparsers(dest="name", metavar="QUERY", required=True)
     for name, query in queries_in(queries).items():
         command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"))
-        command.add_argument("tables", help="folder with documents, pages, labels and benchmark as <name>.parquet")
+        command.add_argument("tables", help="folder with the tables that the query reads, each as <name>.parquet")
         command.add_argument("output", help="new folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with a compact report on every row.
 
-The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``. Long results, such as texts and lists, are
-reported as SHA-256 digests, so that two runs can be compared row by row.
+The folder holds ``documents``, ``pages``, ``labels``, ``url_labels`` and ``benchmark``. Long results, such as texts and
+lists, are reported as SHA-256 digests, so that two runs can be compared row by row.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from quayside.llm.near_duplicates import Similarity, find_near_duplicates
 from quayside.llm.privacy import find_disclosing_terms, sanitize
 from quayside.llm.quality import fit_log_ratios, trusted_ids, with_quality
 from quayside.llm.tokens import read_piece_scores, with_token_counts
-from quayside.llm.urls import Rule, judge_urls, label_by_words, train_url_model
+from quayside.llm.urls import Rule, judge_urls, train_url_model
 from quayside.llm.warc import read_archives, with_originals, write_archives
 from quayside.session import scratch_folder
 
@@ -30,6 +30,7 @@ URL_RULES = (
     Rule("example.com", "/de/", "block"),
     Rule("org", "/fr/", "allow"),
 )
+URL_REPORT_COLUMNS = ("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -37,10 +38,9 @@ MAX_EPOCHS = 2
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page, by `URL_RULES` or else by trees that learnt what abusive hosts' URLs look like."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, URL_RULES, train_url_model(label_by_words(pages)))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+    """Allow or block each page, by `URL_RULES` or else by trees fitted on ``url_labels (url, blocked)``."""
+    model = train_url_model(read_corpus_table(spark, data_dir, "url_labels"))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES, model).select(*URL_REPORT_COLUMNS)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

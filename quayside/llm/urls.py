@@ -21,9 +21,6 @@ from quayside.session import materialize
 
 MAX_TRAINING_ROWS = 50_000
 
-# Words in host names that mark gambling, adult, drug, spam and advertising sites.
-ABUSE_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "track", "viagra", "xxx")
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # A suffix's share of blocked URLs is pulled towards the overall share with the weight of so many URLs.
@@ -61,12 +58,6 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def label_by_words(pages: DataFrame, words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """``(url, blocked)`` for a crawl that nobody has reviewed: blocked if its host has one of the words."""
-    parts = F.split(host_of(F.col("url")), "[^a-z]+")
-    return pages.select("url", F.arrays_overlap(parts, F.lit(list(words))).alias("blocked"))
-
-
 def train_url_model(
     labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, trees: int = 12, depth: int = 4
 ) -> UrlModel:

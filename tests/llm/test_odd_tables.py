@@ -15,7 +15,7 @@ from quayside.llm.near_duplicates import find_near_duplicates
 from quayside.llm.privacy import find_disclosing_terms, sanitize
 from quayside.llm.quality import fit_log_ratios, with_quality
 from quayside.llm.tokens import with_token_counts
-from quayside.llm.urls import judge_urls, label_by_words, train_url_model
+from quayside.llm.urls import judge_urls, train_url_model
 from quayside.llm.warc import read_archives, write_archives
 from quayside.session import scratch_folder
 from tests.building import frame
@@ -29,6 +29,10 @@ CLASHING = (
 ).split()
 
 
+def judged(pages: DataFrame) -> DataFrame:
+    return judge_urls(pages, [], train_url_model(pages.withColumn("blocked", F.length("url") > 10), trees=2))
+
+
 def archived(pages: DataFrame) -> DataFrame:
     location = scratch_folder(pages.sparkSession, "archives")
     write_archives(pages, location)
@@ -46,7 +50,7 @@ def contamination(docs: DataFrame) -> DataFrame:
 
 # Each operator, and which of the clashing columns it replaces. None for those whose result is a table of its own.
 OPERATORS = {
-    "urls": (lambda docs: judge_urls(docs, [], train_url_model(label_by_words(docs))), {"host", "verdict"}),
+    "urls": (judged, {"host", "verdict"}),
     "privacy": (lambda docs: sanitize(docs, find_disclosing_terms(docs)), {"spans"}),
     "warc": (archived, None),
     "lines": (lambda docs: LineIndex.build(docs).deduplicate(docs), {"removed"}),

@@ -9,8 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from quayside.llm import urls
-from quayside.llm.queries import URL_RULES
-from quayside.llm.urls import Rule, judge_urls, label_by_words, train_url_model
+from quayside.llm.queries import URL_RULES, url_verdicts
+from quayside.llm.urls import Rule, judge_urls, train_url_model
 from tests.building import evaluate, frame
 from tests.comparison import assert_rows, executed_plan
 
@@ -71,6 +71,13 @@ def test_trees_judge_unseen_urls_and_their_sql_equals_the_fitted_model(spark, mo
 
 def test_with_one_kind_of_label_that_is_the_verdict(spark):
     pages = frame(spark, "url string", [(f"http://Free-BETS{number}.invalid/",) for number in range(9)])
-    model = train_url_model(label_by_words(pages), max_rows=3)
+    model = train_url_model(pages.withColumn("blocked", F.lit(True)), max_rows=3)
     assert_rows(judge_urls(pages, [], model).select("block_probability", "verdict").distinct(), [(1.0, "block")])
-    assert not label_by_words(frame(spark, "url string", [("http://alphabets.invalid/bets",)])).first().blocked
+
+
+def test_the_query_learns_from_the_table_of_labels_and_lets_rules_overrule_it(spark, tmp_path):
+    pages = [(1, "https://news.example/a/1?k0=1"), (2, "https://news.test/a/1?k0=1"), (3, "https://news.net/")]
+    frame(spark, "page_id bigint, url string", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(spark, LABELLED, labelled_urls(1, 300)).write.parquet(str(tmp_path / "url_labels.parquet"))
+    verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict")
+    assert_rows(verdicts, [(1, None, "allow"), (2, None, "block"), (3, "net/", "block")])

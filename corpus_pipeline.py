@@ -24,7 +24,10 @@ from quayside.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or unlike the trusted ones. Null and empty texts go."""
+    """Drop the documents that are too short, repetitive or unlike the trusted ones, or use words that those avoid.
+
+    Null and empty texts go.
+    """
     log_ratios = fit_log_ratios(docs, trusted_ids(read_corpus_table(spark, sf_dir, "labels")))
     return unpacked(with_quality(packed(docs), log_ratios).where("kept"), docs)
 

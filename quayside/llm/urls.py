@@ -26,6 +26,10 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A suffix's share of blocked URLs is pulled towards the overall share with the weight of so many URLs.
 _SUFFIX_PRIOR_ROWS = 20
 
+# A training URL gets its suffix statistics from the other folds. Else a rare suffix would tell the trees the URL's own
+# label, and they would learn nothing else. URLs that are judged form one more fold, and so get those of all labels.
+_FOLDS = 5
+
 
 class Rule(NamedTuple):
     """The ``verdict``, allow or block, for a host and its subdomains, if the URL's path starts with ``path``."""
@@ -68,19 +72,14 @@ def train_url_model(
     usable = labelled.select("url", F.col("blocked").cast("double")).dropna()
     sample = stored(bounded_sample(usable, max_rows), "url-sample")
     size, share = sample.agg(F.count("*"), F.zeroifnull(F.avg("blocked"))).first()
-    smoothed = (F.sum("blocked") + _SUFFIX_PRIOR_ROWS * share) / (F.count("*") + _SUFFIX_PRIOR_ROWS)
-    figures = F.array(smoothed, F.count("*") / size).alias("figures")
-    statistics = {
-        kind: stored(sample.groupBy(suffix.alias("suffix")).agg(figures), "url-suffixes")
-        for kind, suffix in _suffixes().items()
-    }
+    statistics = {kind: _suffix_statistics(sample, suffix, size, share) for kind, suffix in _suffixes().items()}
     model = UrlModel("double('inf')" if share == 1 else "double('-inf')", statistics, share)
     if share in (0, 1):
         return model
 
     # Fitting takes a job for each level of each tree. For a bounded sample, one task in a fixed order is the quickest
     # and gives the same trees on any cluster.
-    ordered = _with_features(sample, model, "features").orderBy("url", "blocked").limit(max_rows)
+    ordered = _with_features(sample, model, "features", _training_fold()).orderBy("url", "blocked").limit(max_rows)
     examples = materialize(ordered.select(array_to_vector("features").alias("features"), "blocked"))
     fitted = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0).fit(examples)
     # MLlib's margin is half the log odds.
@@ -128,15 +127,29 @@ def _suffixes() -> dict[str, Column]:
     }
 
 
-def _with_features(rows: DataFrame, model: UrlModel, name: str) -> DataFrame:
+def _training_fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
+def _suffix_statistics(sample: DataFrame, suffix: Column, size: int, share: float) -> DataFrame:
+    """``(suffix, fold, figures)``: a suffix's blocked share and frequency among the labelled URLs outside each fold."""
+    fold, urls = F.col("fold"), F.count("*")
+    outside = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1))))).where(fold != _training_fold())
+    smoothed = (F.sum("blocked") + _SUFFIX_PRIOR_ROWS * share) / (urls + _SUFFIX_PRIOR_ROWS)
+    frequency = urls / F.when(fold == _FOLDS, size).otherwise(size * (1 - 1 / _FOLDS))
+    figures = F.array(smoothed, frequency).alias("figures")
+    return stored(outside.groupBy(suffix.alias("suffix"), fold).agg(figures), "url-suffixes")
+
+
+def _with_features(rows: DataFrame, model: UrlModel, name: str, fold: Column | int = _FOLDS) -> DataFrame:
     """Add an array of the lexical features, followed by the blocked share and the frequency of each suffix."""
     host, path = private_name(), private_name()
     rows = rows.withColumns({host: host_of(F.col("url")), path: path_of(F.col("url"))})
     statistics = {kind: private_name() for kind in model.suffix_statistics}
     for kind, suffix in _suffixes().items():
-        # There is at most one short row for each row of the bounded training sample.
+        # Each fold has at most one short row for each row of the bounded training sample.
         known = F.broadcast(model.suffix_statistics[kind].withColumnRenamed("figures", statistics[kind]))
-        rows = with_results(rows, known, {"suffix": suffix})
+        rows = with_results(rows, known, {"suffix": suffix, "fold": F.lit(fold)})
     unseen = F.lit([model.blocked_share, 0.0])
     lexical = _lexical_features(F.coalesce("url", F.lit("")), F.col(host), F.col(path))
     features = F.concat(lexical, *[F.coalesce(column, unseen) for column in statistics.values()])

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from quayside.llm import urls
@@ -55,14 +55,15 @@ def test_trees_judge_unseen_urls_and_their_sql_equals_the_fitted_model(spark, mo
     fit, fitted = GBTClassifier.fit, []
 
     def keeping(classifier, examples):
-        model = fit(classifier, examples)
-        fitted.append(model.transform(examples).select(vector_to_array("probability")[1]))
-        return model
+        fitted.append(fit(classifier, examples))
+        return fitted[0]
 
     monkeypatch.setattr(GBTClassifier, "fit", keeping)
     training = frame(spark, LABELLED, labelled_urls(1, 600))
     model = train_url_model(training.union(frame(spark, LABELLED, [(None, True), ("x", None)])), trees=4)
-    assert_rows(judge_urls(training, [], model).select("block_probability"), fitted[0].collect())
+    examples = urls._with_features(training, model, "features").select(array_to_vector("features").alias("features"))
+    expected = fitted[0].transform(examples).select(vector_to_array("probability")[1])
+    assert_rows(judge_urls(training, [], model).select("block_probability"), expected.collect())
 
     held_out = judge_urls(frame(spark, LABELLED, labelled_urls(2, 400)), [], model)
     assert held_out.where((F.col("verdict") == "block") == F.col("blocked")).count() >= 0.98 * 400
@@ -81,3 +82,15 @@ def test_the_query_learns_from_the_table_of_labels_and_lets_rules_overrule_it(sp
     frame(spark, LABELLED, labelled_urls(1, 300)).write.parquet(str(tmp_path / "url_labels.parquet"))
     verdicts = url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict")
     assert_rows(verdicts, [(1, None, "allow"), (2, None, "block"), (3, "net/", "block")])
+
+
+def test_rare_suffixes_do_not_give_their_own_labels_away(spark):
+    def with_own_suffixes(seed: int, size: int) -> list[tuple]:
+        rows = enumerate(labelled_urls(seed, size))
+        return [(url.replace("?", f".s{seed}x{number:04}?"), blocked) for number, (url, blocked) in rows]
+
+    # A tenth of the labels are wrong, so only a statistic that holds the row's own label could fit them all.
+    noisy = [(url, blocked != (number % 10 == 0)) for number, (url, blocked) in enumerate(with_own_suffixes(1, 1500))]
+    model = train_url_model(frame(spark, LABELLED, noisy), trees=4)
+    held_out = judge_urls(frame(spark, LABELLED, with_own_suffixes(2, 400)), [], model)
+    assert held_out.where((F.col("verdict") == "block") == F.col("blocked")).count() >= 0.95 * 400

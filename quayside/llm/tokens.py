@@ -24,6 +24,7 @@ from quayside.llm.words import Words, string_bytes
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 MAX_TRIE_NODES = 600_000
+MAX_TRIE_DEPTH = 4096
 
 # SentencePiece's stand-in for a space.
 WORD_START = "▁"
@@ -73,13 +74,19 @@ def with_token_counts(docs: DataFrame, scores: Mapping[str, float], max_nodes: i
 
 
 class PrefixTrie:
-    """Pre-tokens by prefix. Each node has the score and the token count of its prefix's best segmentation."""
+    """Pre-tokens by prefix. Each node has the score and the token count of its prefix's best segmentation.
 
-    def __init__(self, scores: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES) -> None:
+    Prefixes of over ``max_depth`` characters are scored alike but not kept, so a pre-token of any length fits.
+    """
+
+    def __init__(
+        self, scores: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES, max_depth: int = MAX_TRIE_DEPTH
+    ) -> None:
         # Endings of pieces are listed too, as impossible, so that a search to the left knows when to stop.
         self._endings = {piece[cut:]: -math.inf for piece in scores for cut in range(1, len(piece))} | dict(scores)
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._max_nodes = max_nodes
+        self._longest_piece = max(map(len, scores), default=1)
+        self._max_nodes, self._max_depth = max_nodes, max_depth
         self._clear()
 
     @property
@@ -92,13 +99,28 @@ class PrefixTrie:
         if len(self._scores) >= self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for character in pretoken:
+        for character in pretoken[: self._max_depth]:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(pretoken, path)
             path.append(node)
-        return self._counts[node]
+        return self._counts[node] if len(pretoken) < len(path) else self._count_below_trie(pretoken, path)
+
+    def _count_below_trie(self, pretoken: str, path: list[int]) -> int:
+        """Score the rest of a pre-token stretch by stretch, keeping only the nodes that a piece can reach back to."""
+        lasting = len(self._scores)
+        for start in range(self._max_depth, len(pretoken), self._max_depth):
+            recent = path[-self._longest_piece :]
+            for values in (self._scores, self._counts):
+                values[lasting:] = [values[node] for node in recent]
+            path = list(range(lasting, len(self._scores)))
+            stretch = pretoken[start + 1 - len(recent) : start + self._max_depth]
+            while len(path) <= len(stretch):
+                path.append(self._add_node(stretch, path))
+        count = self._counts[-1]
+        del self._scores[lasting:], self._counts[lasting:]
+        return count
 
     def _clear(self) -> None:
         self._children: dict[int, int] = {}

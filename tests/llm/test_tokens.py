@@ -1,5 +1,8 @@
 """Token counts against an independent unigram tokenizer."""
 
+from random import Random
+
+import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quayside.llm.tokens import PrefixTrie, read_piece_scores, with_token_counts
@@ -19,6 +22,16 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.nodes == len(["", "a", "ab", "abc", "abcd", "abce"])
 
 
+@pytest.mark.parametrize("depth", [1, 3, 16])
+def test_a_pretoken_deeper_than_the_trie_is_counted_whole_and_adds_no_nodes(depth):
+    random = Random(depth)
+    scores = {"".join(random.choices("abé", k=random.randint(1, 6))): -random.randint(1, 9) for _ in range(200)}
+    for length in range(120):
+        pretoken, shallow = "".join(random.choices("aabbé😀", k=length)), PrefixTrie(scores, max_depth=depth)
+        assert shallow.count_tokens(pretoken) == PrefixTrie(scores).count_tokens(pretoken)
+        assert shallow.nodes == 1 + min(depth, length)
+
+
 def test_counts_equal_those_of_a_tokenizer_even_if_the_trie_starts_over(spark, sample_dir):
     scores = read_piece_scores()
     lowest = min(scores.values())

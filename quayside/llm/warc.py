@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -28,6 +29,7 @@ ARCHIVE_BYTES = 32 * 1024**2
 SUFFIX = ".warc.zst"
 
 _BATCH_BYTES = 4 * 1024**2
+_PARALLEL_RENAMES = 32
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -74,16 +76,13 @@ def write_archives(
     # The text sink copies a value's bytes as they are and ends it with a separator, here a frame that readers skip.
     archives = planned.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(location, compression="none", lineSep=EMPTY_FRAME.decode())
-    folder = Folder(pages.sparkSession, location)
-    for name in folder.entries():
-        if name.endswith(".txt"):
-            folder.rename(name, name.removesuffix(".txt") + SUFFIX)
+    _name_as_archives(Folder(pages.sparkSession, location))
 
 
 def read_archives(
     spark: SparkSession, location: str, strict: bool = False, stream_above: int = 2 * ARCHIVE_BYTES
 ) -> DataFrame:
-    """One row for each record of the ``.warc.zst`` files in a folder, with its ``archive`` and ``offset``.
+    """One row for each record of the ``.warc.zst`` files in or below a folder, with its ``archive`` and ``offset``.
 
     A frame or record that fails a check gives a row with ``error`` and no fields, and reading goes on after it. With
     ``strict``, it fails the job. An empty file has no records.
@@ -106,7 +105,8 @@ def read_archives(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(group, schema) for group in _in_groups(rows(batches), _BATCH_BYTES))
 
-    files = read_files(spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}"), location)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    files = read_files(reader, location)
     path, is_large = F.col("_metadata.file_path").alias("path"), F.col("length") > stream_above
     loaded, streamed = files.where(~is_large).select(path, "content"), files.where(is_large).select(path)
     return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(unpack, _RECORDS)
@@ -119,6 +119,13 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return records.drop("original").join(originals, "refers_to", "left")
 
 
+def _name_as_archives(folder: Folder) -> None:
+    """Give the text sink's files their suffix, many at a time, since an object store takes long over each."""
+    stems = [name.removesuffix(".txt") for name in folder.entries() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda stem: folder.rename(f"{stem}.txt", stem + SUFFIX), stems))
+
+
 def _open(uri: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)

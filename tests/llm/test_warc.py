@@ -118,3 +118,11 @@ def test_broken_records_are_rows_unless_the_reader_is_strict(spark, tmp_path):
     assert_rows(records, [(0, b"hello", None), (len(sound), None, "the frame is cut off")])
     with pytest.raises(Exception, match=f"cut.warc.zst, byte {len(sound)}"):
         read_archives(spark, str(tmp_path), strict=True).collect()
+
+
+def test_archives_are_found_at_any_depth(spark, tmp_path):
+    names = ["a.warc.zst", "segments/1/warc/b.warc.zst", "path=2/c.warc.zst"]
+    for name in [*names, "segments/index.cdx.zst"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(compress_archive([format_record(FIELDS, name.encode())]))
+    assert_rows(read_archives(spark, str(tmp_path)).select("payload"), [(name.encode(),) for name in names])

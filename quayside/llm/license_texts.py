@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+RESERVED = "LicenseRef-Reserved"
+
 
 class Template(NamedTuple):
     """One wording of a licence. A match counts only if it holds the ``required`` phrases, which name the licence."""
@@ -65,7 +67,7 @@ _CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 
 
 def standard_templates() -> list[Template]:
-    """Licence texts, file headers and one-line notices. ``LicenseRef-Reserved`` stands for "All rights reserved"."""
+    """Licence texts, file headers, one-line notices, links and SPDX tags. `RESERVED` is "All rights reserved"."""
     templates = [
         Template("MIT", _MIT),
         Template("ISC", _ISC),
@@ -75,7 +77,8 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", _MOZILLA_HEADER, ("Mozilla Public License",)),
         Template("Unlicense", _UNLICENSE),
         Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0",)),
-        Template("LicenseRef-Reserved", "All rights reserved", ("All rights reserved",)),
+        _verbatim("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+        _verbatim(RESERVED, "All rights reserved"),
         _notice("MIT", "the MIT License"),
         _notice("BSD-2-Clause", "the BSD 2-Clause License"),
         _notice("BSD-3-Clause", "the BSD 3-Clause License"),
@@ -92,7 +95,14 @@ def standard_templates() -> list[Template]:
         for version in _CREATIVE_COMMONS_VERSIONS:
             templates.append(_notice(f"CC-{code}-{version}", f"CC {code} {version}"))
             templates.append(_notice(f"CC-{code}-{version}", f"a Creative Commons {name} {version}"))
-    return templates
+            link = f"creativecommons.org/licenses/{code.lower()}/{version}"
+            templates.append(_verbatim(f"CC-{code}-{version}", link))
+    tagged = sorted({template.license for template in templates} - {RESERVED})
+    return templates + [_verbatim(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in tagged]
+
+
+def _verbatim(license_id: str, text: str) -> Template:
+    return Template(license_id, text, (text,))
 
 
 def _notice(license_id: str, name: str) -> Template:

@@ -73,3 +73,14 @@ def test_coverage_tells_how_much_of_a_template_is_there(spark):
 def test_a_template_too_short_for_a_fingerprint_is_refused(spark):
     with pytest.raises(ValueError, match="15 letters"):
         with_licenses(documents(spark, []), [Template("MIT", "MIT License")])
+
+
+def test_tags_and_links_name_their_own_licence_only(spark):
+    cases = [
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}", ["LGPL-2.1"]),
+        ("# SPDX-License-Identifier: Zlib", []),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by-nc-sa/3.0/de/">', ["CC-BY-NC-SA-3.0"]),
+        ("See creativecommons.org/publicdomain/zero/1.0/ and creativecommons.org/licenses/", ["CC0-1.0"]),
+    ]
+    scanned = with_licenses(documents(spark, enumerate(text for text, _ in cases)), TEMPLATES)
+    assert_rows(scanned.select("text", "licenses.license"), cases)

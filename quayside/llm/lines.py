@@ -38,6 +38,9 @@ MIN_DOCUMENTS = 3
 _MIN_SHARDS = 16
 _REFERENCES_PER_TASK = 2_000_000
 
+# A change stores only what it touches, and adds a join to every later reading. So many are folded into new tables.
+_CHANGES_PER_FOLD = 8
+
 # The two halves of a key's hash. The first picks the shard, and the second goes into that shard's filter.
 _KEY = ["key_high", "key_low"]
 _REFERENCES = "doc_id bigint, text_hash bigint, key_high bigint, key_low bigint"
@@ -59,6 +62,7 @@ class LineIndex:
     shards: int
     min_length: int
     min_documents: int
+    unfolded_changes: int = 0
 
     @classmethod
     def build(
@@ -129,7 +133,11 @@ class LineIndex:
         if not full.isEmpty():
             outgrown = self._shared(counts).join(full, _shard(self.shards) == F.col("shard"), "left_semi")
             filters = filters.dropna().unionByName(_new_filters(outgrown, self.shards))
-        return replace(self, references=references, counts=counts, filters=filters)
+        tables = {"references": references, "counts": counts, "filters": filters}
+        unfolded = (self.unfolded_changes + 1) % _CHANGES_PER_FOLD
+        if not unfolded:
+            tables = {name: stored(table, f"line-{name}") for name, table in tables.items()}
+        return replace(self, **tables, unfolded_changes=unfolded)
 
     def _probe(self) -> DataFrame:
         """The references that their shard's filter lets through.

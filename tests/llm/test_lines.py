@@ -9,7 +9,7 @@ import pytest
 from quayside.llm.cuckoo import CuckooFilter, FilterFull
 from quayside.llm.lines import LineIndex, restore_lines
 from quayside.llm.words import ascii_lower
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents
 
 FOOTER = "Subscribe to the newsletter"
@@ -95,3 +95,14 @@ def test_insertions_and_deletions_give_what_a_new_index_would(spark, tmp_path):
         assert_rows(index.deduplicate(documents(spark, rows.items())).select("doc_id", "text"), dedup_by_hand(rows))
         held = sum(np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in index.filters.collect())
         assert held == index.counts.where("n_documents >= 3").count()
+
+
+def test_plans_do_not_grow_with_the_number_of_changes(spark, monkeypatch):
+    monkeypatch.setattr("quayside.llm.lines._CHANGES_PER_FOLD", 2)
+    texts = {doc_id: f"{FOOTER}\nThe own line of document {doc_id}" for doc_id in range(5)}
+    docs = documents(spark, texts.items())
+    folded = LineIndex.build(docs.where("doc_id < 2")).insert(docs.where("doc_id > 0")).delete(docs.where("doc_id = 4"))
+    assert "Join" not in executed_plan(folded.references) + executed_plan(folded.counts)
+
+    cut = folded.delete(docs.where("doc_id = 3")).deduplicate(docs.where("doc_id < 3"))
+    assert_rows(cut.select("doc_id", "text"), dedup_by_hand({doc_id: texts[doc_id] for doc_id in range(3)}))

@@ -7,8 +7,8 @@ values afterwards. The payload is then parsed as the first element of an array w
 key, which no payload can imitate. The parser reaches that element only if the payload was exactly one value.
 
 The parser also refuses valid numbers of over 1,000 digits, over 1,000 levels of nesting, and keys of over 50,000
-characters. The rare payloads that could hold any of these are first rewritten so that they do not. Only where all
-fields are asked for, and so their keys have to stay as they are, is a payload with such a key still refused.
+characters. The rare payloads that could hold any of these are first rewritten so that they do not. A field with such
+a key becomes two, under untagged keys: one has its name as a value, and the next has its value.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from quayside.functions.numbers import INTEGER_PATTERN, parse_float, parse_integer
 
 _TAG = "s"
-_END_KEY = "end"
+_END_KEY, _NAME_KEY, _VALUE_KEY = "end", "name", "value"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # An opening brace, and no string that is unclosed or badly escaped. ``from_json`` would skip just that field.
@@ -38,9 +38,9 @@ _ELEMENT = rf"{_SPACE}(?>{_STRING}|{_NUMBER}|true|false|null|\[]|\{{}}){_SPACE}"
 _MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_ELEMENT}"
 _FLAT_PATTERN = rf"\A(?:\[(?:{_ELEMENT}(?:,{_ELEMENT})*+|{_SPACE})]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})}})\z"
 
-# A string, with its content in the first group if it is short and in the second if it is long but not a key.
+# All from the last match up to the next long key, and that key.
 _LONG_KEY = 10_000
-_SIZED_STRING = rf'"((?:[^"\\]|\\.){{0,{_LONG_KEY}}}+)"|{_STRING}(?={_SPACE}:)|"((?:[^"\\]++|\\.)*+)"'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+"|{_STRING}(?!{_SPACE}:))*+)({_STRING})'
 
 # Marks where each container that is still open begins. JSON cannot hold this character unescaped.
 _OPEN = "\x00"
@@ -67,7 +67,7 @@ def parse_json(text: Column, names: Sequence[str] | None = None) -> Column:
         fields = MapType(StringType(), StringType())
     else:
         fields = StructType([StructField(key, StringType()) for key in [*(_TAG + name for name in names), _END_KEY]])
-    tagged = F.regexp_replace(_within_limits(text, keep_keys=names is None), r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
+    tagged = F.when(F.octet_length(text) > _PARSER_LIMIT, _tagged_within_limits(text)).otherwise(_tagged(text))
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_KEY}":""}}]'))
     return F.from_json(F.when(text.rlike(_SOUND_STRINGS_PATTERN), framed), ArrayType(fields), _STANDARD_JSON)
 
@@ -98,10 +98,15 @@ def json_field(fields: Column, name: str) -> Column:
 
 def json_field_kinds(fields: Column) -> Column:
     """``(field, kind)`` for each field of a `json_object` that was parsed without names, repeats included."""
-    return F.transform(
-        F.map_entries(fields),
-        lambda entry: F.struct(json_string(entry["key"]).alias("field"), json_kind(entry["value"]).alias("kind")),
-    )
+
+    def entries_but(key: str) -> Column:
+        return F.filter(F.map_entries(fields), lambda entry: entry["key"] != key)
+
+    def describe(naming: Column, holding: Column) -> Column:
+        name = F.when(naming["key"] == _NAME_KEY, naming["value"]).otherwise(naming["key"])
+        return F.struct(json_string(name).alias("field"), json_kind(holding["value"]).alias("kind"))
+
+    return F.zip_with(entries_but(_VALUE_KEY), entries_but(_NAME_KEY), describe)
 
 
 def json_outline(text: Column) -> Column:
@@ -144,11 +149,13 @@ def json_number(value: Column) -> Column:
     return parse_float(value, "double")
 
 
-def _within_limits(text: Column, keep_keys: bool) -> Column:
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', f'"{_TAG}$1')
+
+
+def _tagged_within_limits(text: Column) -> Column:
     tamed = F.transform(F.array(with_short_numbers(text)), _without_depth)[0]
-    if not keep_keys:
-        tamed = F.regexp_replace(tamed, _SIZED_STRING, '"$1$2"')
-    return F.when(F.octet_length(text) > _PARSER_LIMIT, tamed).otherwise(text)
+    return F.regexp_replace(_tagged(tamed), _NEXT_LONG_KEY, f'$1"{_NAME_KEY}":$2,"{_VALUE_KEY}"')
 
 
 def _without_depth(text: Column) -> Column:

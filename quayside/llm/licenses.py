@@ -42,7 +42,7 @@ class _Index(NamedTuple):
     licenses: list[str]
     terms: list[list[str]]
     required: list[list[str]]
-    fingerprint_counts: list[int]
+    votes_needed: list[float]
     postings: dict[int, list[tuple[int, int]]]
     sieve: np.ndarray
 
@@ -104,7 +104,7 @@ def _build_index(templates: Sequence[Template]) -> _Index:
         index.licenses.append(template.license)
         index.terms.append(_terms_of(terms, 0))
         index.required.append([_phrase(_terms_of(split_terms(pa.array([text])), 0)) for text in template.required])
-        index.fingerprint_counts.append(len(set(fingerprints.tolist())))
+        index.votes_needed.append(_MIN_VOTE_SHARE * len(set(fingerprints.tolist())))
         index.sieve[fingerprints % _SIEVE_SIZE] = True
         for fingerprint, (_, term) in zip(fingerprints.tolist(), _locate(terms, places), strict=True):
             index.postings.setdefault(fingerprint, []).append((number, term))
@@ -115,10 +115,10 @@ def _scan(texts: pa.Array, index: _Index, min_coverage: float) -> list[list[tupl
     terms = split_terms(texts)
     fingerprints, places = winnow(terms)
     passed = index.sieve[fingerprints % _SIEVE_SIZE]
-    seeds = defaultdict(list)
+    seeds = defaultdict(lambda: defaultdict(list))
     for fingerprint, (text, term) in zip(fingerprints[passed].tolist(), _locate(terms, places[passed]), strict=True):
         if fingerprint in index.postings:
-            seeds[text].append((fingerprint, term))
+            seeds[text][fingerprint].append(term)
 
     results = [[] for _ in range(len(texts))]
     for text, own_seeds in seeds.items():
@@ -131,23 +131,39 @@ def _scan(texts: pa.Array, index: _Index, min_coverage: float) -> list[list[tupl
 
 
 def _matches(
-    terms: list[str], seeds: list[tuple[int, int]], index: _Index, min_coverage: float
+    terms: list[str], seeds: dict[int, list[int]], index: _Index, min_coverage: float
 ) -> Iterator[tuple[Alignment, int]]:
-    votes = defaultdict(lambda: defaultdict(set))
-    for fingerprint, term in seeds:
-        for template, template_term in index.postings[fingerprint]:
-            votes[template][term - template_term].add(fingerprint)
-    for template, diagonals in votes.items():
+    """Votes are counted for one template at a time, so a file of nothing but notices needs little memory."""
+    for template, postings in _candidates(terms, seeds, index):
+        diagonals = defaultdict(set)
+        for fingerprint, template_term in postings:
+            for term in seeds[fingerprint]:
+                diagonals[term - template_term].add(fingerprint)
         pattern = index.terms[template]
         band = min(_MAX_BAND, 2 + len(pattern) // 5)
-        for diagonal in _agreed(diagonals, band, _MIN_VOTE_SHARE * index.fingerprint_counts[template]):
+        for diagonal in _agreed(diagonals, band, index.votes_needed[template]):
             aligned = align_in_band(pattern, terms, diagonal, band)
             passage = _phrase(terms[aligned.start : aligned.end])
-            named = all(phrase in passage for phrase in index.required[template])
-            if named and aligned.matched >= min_coverage * len(pattern):
+            if _names(passage, index.required[template]) and aligned.matched >= min_coverage * len(pattern):
                 yield aligned, template
 
 
+def _candidates(terms: list[str], seeds: dict[int, list[int]], index: _Index) -> Iterator[tuple[int, list]]:
+    """The templates for which the text as a whole has enough votes and the required phrases, with their postings."""
+    shared = defaultdict(list)
+    for fingerprint in seeds:
+        for template, template_term in index.postings[fingerprint]:
+            shared[template].append((fingerprint, template_term))
+    whole = _phrase(terms)
+    for template, postings in shared.items():
+        if len(postings) >= index.votes_needed[template] and _names(whole, index.required[template]):
+            yield template, postings
+
+
+def _names(passage: str, required: list[str]) -> bool:
+    return all(phrase in passage for phrase in required)
+
+
 def _agreed(diagonals: dict[int, set[int]], band: int, votes_needed: float) -> Iterator[int]:
     """The diagonals, strongest first, whose band gathers enough distinct fingerprints. Each vote is used once."""
     for diagonal in sorted(diagonals, key=lambda diagonal: (-len(diagonals[diagonal]), diagonal)):

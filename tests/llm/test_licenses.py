@@ -5,6 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from quayside.llm import licenses
 from quayside.llm.alignment import align_in_band
 from quayside.llm.license_texts import Template, standard_templates
 from quayside.llm.licenses import winnow, with_licenses
@@ -84,3 +85,12 @@ def test_tags_and_links_name_their_own_licence_only(spark):
     ]
     scanned = with_licenses(documents(spark, enumerate(text for text, _ in cases)), TEMPLATES)
     assert_rows(scanned.select("text", "licenses.license"), cases)
+
+
+def test_a_file_of_notices_takes_one_alignment_for_each(monkeypatch):
+    calls = []
+    monkeypatch.setattr(licenses, "align_in_band", lambda *arguments: calls.append(1) or align_in_band(*arguments))
+    notices = "".join(f"Photo {number} is licensed under CC BY-SA 4.0. {text_of(number, 5)}\n" for number in range(500))
+    (found,) = licenses._scan(pa.array([notices]), licenses._build_index(TEMPLATES), licenses.MIN_COVERAGE)
+    assert [match[0] for match in found] == ["CC-BY-SA-4.0"] * 500
+    assert len(calls) == 500

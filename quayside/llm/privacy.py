@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +39,7 @@ from quayside.operators.joins import overall
 MAX_BROADCAST_TERMS = 4_000_000
 
 _GENERAL_LETTERS = 2
+_ROWS_PER_CHUNK = 10_000
 
 # A row with neither entity nor term counts all documents. ``word`` and ``context`` are given for pairs only.
 _SIGHTINGS = "entity bigint, term bigint, word string, context bigint, documents bigint"
@@ -163,34 +166,40 @@ def _document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return hashes, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _sightings(texts: pa.Array, policy: Policy) -> tuple:
+def _sightings(texts: pa.Array, policy: Policy) -> list[pa.Array]:
     """The rows of `_SIGHTINGS`. Terms are counted outside entities only."""
     plain = texts.to_pylist()
-    rows = [(None, None, None, None, len(plain))]
-    for number, entities in enumerate(_entities(plain, policy)):
-        if entities:
-            original, plain[number] = plain[number], _blank_out(plain[number], entities)
-            rows += _entity_sightings(original, plain[number], entities, policy.window)
-    hashes, _, places = _document_terms(pa.array(plain, pa.large_string()))
-    absent = pa.nulls(len(hashes), pa.int64())
-    term_rows = (absent, pa.array(hashes), absent.cast(pa.string()), absent, pa.array(np.bincount(places), pa.int64()))
-    columns = zip(zip(*rows, strict=True), term_rows, strict=True)
-    return tuple(pa.concat_arrays([pa.array(values, terms.type), terms]) for values, terms in columns)
-
-
-def _entity_sightings(text: str, blanked: str, entities: list[Span], window: int) -> list[tuple]:
+    found = list(_entities(plain, policy))
+    blanked = list(map(_blank_out, plain, found))
+    hashes, _, places = _document_terms(pa.array(blanked, pa.large_string()))
+    absent, holders = pa.nulls(len(hashes), pa.int64()), pa.array(np.bincount(places), pa.int64())
+    columns = [[values] for values in (absent, pa.array(hashes), absent.cast(pa.string()), absent, holders)]
+
+    holding = [document for document in zip(plain, blanked, found, strict=True) if document[-1]]
+    rows = chain([(None, None, None, None, len(plain))], *[_entity_sightings(*one, policy.window) for one in holding])
+    # A list of contacts gives about a row for each byte, which is too many to hold as Python objects.
+    while chunk := list(islice(rows, _ROWS_PER_CHUNK)):
+        for parts, values in zip(columns, zip(*chunk, strict=True), strict=True):
+            parts.append(pa.array(values, parts[0].type))
+    return [pa.concat_arrays(parts) for parts in columns]
+
+
+def _entity_sightings(text: str, blanked: str, entities: list[Span], window: int) -> Iterator[tuple]:
     """One row for each entity of a text, and one for each of its neighbours."""
     matches = list(TERM.finditer(ascii_lower(blanked)))
-    rows = {}
+    mentions = defaultdict(list)
     for span in entities:
         entity = _hash(span.kind + _canonical(span.kind, text[span.start : span.end]))
-        place = bisect_left(matches, span.start, key=re.Match.start)
-        near = [match.group() for match in matches[max(0, place - window) : place + window]]
-        context = _hash(" ".join(near))
-        rows[entity, None] = (entity, None, None, None, 1)
-        for word in [*near, *map(_generalise, near)]:
-            rows.setdefault((entity, word), (entity, _hash(word), word, context, 1))
-    return list(rows.values())
+        mentions[entity].append(bisect_left(matches, span.start, key=re.Match.start))
+    for entity, places in mentions.items():
+        contexts = {}
+        for place in places:
+            near = [match.group() for match in matches[max(0, place - window) : place + window]]
+            context = _hash(" ".join(near))
+            for word in [*near, *map(_generalise, near)]:
+                contexts.setdefault(word, context)
+        yield entity, None, None, None, 1
+        yield from ((entity, _hash(word), word, context, 1) for word, context in contexts.items())
 
 
 def _canonical(kind: str, value: str) -> str:

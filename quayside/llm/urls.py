@@ -169,13 +169,10 @@ def _lexical_features(url: Column, host: Column, path: Column) -> Column:
 
 
 def _entropy(text: Column) -> Column:
-    """Shannon's entropy of the text's characters, in bits."""
-
-    def add(total: Column, character: Column) -> Column:
-        share = 1 - F.try_divide(F.length(F.replace(text, character)), F.length(text))
-        return total - F.zeroifnull(share * F.log2(share))
-
-    return F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add)
+    """Shannon's entropy of the text's characters, in bits. Once they are sorted, each run of equal ones is a count."""
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(text, "")), ""), F.lit(r"(?s)(.)\1*+"), 0)
+    weighted = F.aggregate(runs, F.lit(0.0), lambda total, run: total + F.length(run) * F.log2(F.length(run)))
+    return F.zeroifnull(F.log2(F.length(text)) - F.try_divide(weighted, F.length(text)))
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

@@ -49,6 +49,8 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_entropy_is_in_bits_per_character(spark):
     assert evaluate(spark, urls._entropy, ["", "aaaa", "ab", "a😀bb"]) == pytest.approx([0, 0, 1, 1.5])
+    varied = "".join(chr(0x4E00 + place % 4096) for place in range(32 * 4096))
+    assert evaluate(spark, urls._entropy, ["😀\n😀\n", varied]) == pytest.approx([1, 12])
 
 
 def test_trees_judge_unseen_urls_and_their_sql_equals_the_fitted_model(spark, monkeypatch):

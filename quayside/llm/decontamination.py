@@ -4,6 +4,9 @@ The benchmark's word windows are hashed and broadcast. Every window of every doc
 the document is read, and a hit counts only if the words themselves are equal. Nothing but hits and one row for each
 document is shuffled. A benchmark too large for one broadcast is cut into parts, each of which takes one scan.
 
+A window may be in very many items, as their common instruction is. So windows and hits carry only a digest of their
+list of items, and a list is looked up once for each document that it concerns.
+
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
 """
 
@@ -24,9 +27,9 @@ BROADCAST_BYTES = 128 * 1024**2
 _LOWER_CASE_WORD = r"[a-z0-9\P{ASCII}]+"
 _SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*"
 
-# Allowances for a window's broadcast rows, and for an element of one of its arrays beyond the element's text.
-_BYTES_PER_ROW = 160
-_BYTES_PER_ELEMENT = 16
+# Allowances for a window's broadcast rows, and for each of its words beyond the word's text.
+_BYTES_PER_ROW = 176
+_BYTES_PER_WORD = 16
 
 
 def find_contamination(
@@ -40,13 +43,13 @@ def find_contamination(
     items found, as sorted distinct strings; an item without an id causes hits but is not listed.
     """
     windows = stored(_benchmark_windows(benchmark, window_words), "benchmark-windows")
-    elements = F.concat("window", "item_ids")
-    row_bytes = _BYTES_PER_ROW + _BYTES_PER_ELEMENT * F.size(elements) + F.octet_length(F.array_join(elements, ""))
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_WORD * F.size("window") + F.octet_length(F.array_join("window", ""))
     size, shortest = windows.agg(F.sum(row_bytes), F.min(F.size("window"))).first()
     parts = math.ceil((size or 1) / broadcast_bytes)
-    shares = [windows.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts)]
+    shares = [windows.drop("item_ids").where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts)]
     scans = [stored(_scan(docs, share, shortest or window_words), "benchmark-hits") for share in shares]
-    return _summarize(reduce(DataFrame.unionByName, scans))
+    hits = reduce(DataFrame.unionByName, scans)
+    return _summarize(hits.unionByName(_item_lists(hits, windows), allowMissingColumns=True))
 
 
 def with_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -95,8 +98,8 @@ def _window(length: Column | int) -> Column:
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     windows = _with_starts(items, window_words).groupBy(_window(window_words).alias("window"))
-    listed = windows.agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
-    return listed.withColumn("hash", F.xxhash64("window"))
+    listed = windows.agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    return listed.withColumns({"hash": F.xxhash64("window"), "items_digest": F.unhex(F.md5(F.to_json("item_ids")))})
 
 
 def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
@@ -120,11 +123,17 @@ def _scan(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
             *row_key(),
             F.size("words").cast("long").alias("n_words"),
             F.when(verified, F.struct("start", F.size("window").alias("length"))).alias("hit"),
-            F.when(verified, F.col("item_ids")).alias("item_ids"),
+            F.when(verified, F.col("items_digest")).alias("items_digest"),
         )
     )
 
 
+def _item_lists(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """A row with ``item_ids`` for each document and each different list of items among its hits."""
+    lists = windows.select("items_digest", "item_ids").distinct()
+    return hits.where(F.isnotnull("items_digest")).drop("hit").distinct().join(lists, "items_digest")
+
+
 def _summarize(hits: DataFrame) -> DataFrame:
     covered = F.transform(F.collect_set("hit"), lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
     per_document = hits.groupBy(*row_key(), "n_words").agg(

@@ -62,3 +62,13 @@ def test_either_the_spans_or_the_documents_are_removed(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), frame(spark, ITEMS, []))
     assert_rows(found.drop("text_hash"), [(1, 2, 0, [], [])])
+
+
+def test_an_instruction_that_all_items_share_names_them_all(spark):
+    instruction = "answer the following question about the passage below in one word"
+    items = [(item_id, f"{instruction} q{item_id}") for item_id in range(600)]
+    rows = [(1, f"{instruction}. " * 200), (2, "following question about the passage below in one word, Q7 q8")]
+    rows += [(3, "The following question about the passage below, in one word: q7")]
+    docs = documents(spark, rows)
+    found = with_contamination(docs, find_contamination(docs, frame(spark, ITEMS, items)))
+    assert_rows(found.drop("text", "spans"), [(doc_id, *search_by_hand(text, items)) for doc_id, text in rows])

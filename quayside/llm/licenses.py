@@ -1,20 +1,23 @@
 """Finding licence texts and notices in documents, despite changed layout, case and odd words.
 
-Texts are reduced to their terms, and the letters of those are winnowed to a few fingerprints (Schleimer, Wilkerson and
-Aiken, 2003). An inverted index of the templates' fingerprints is broadcast. Each fingerprint of a document that is in
-it votes for a template and for the place where that template would begin. Where enough votes agree, the template is
-aligned with the document in a narrow band, which gives its coverage and its span. Nothing is shuffled.
+Texts are reduced to their terms, and an index of the templates is broadcast. A template is aligned with a document in a
+band around each place where it could begin, which gives its coverage and its span. Nothing is shuffled.
+
+A short template is placed by every one of its terms, so no passage that the alignment accepts is passed over. A long
+one is placed by the fingerprints to which its letters are winnowed (Schleimer, Wilkerson and Aiken, 2003), of which one
+is enough. A place is ruled out only if it lacks a required phrase or has too few of the terms to reach the coverage.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quayside.llm.alignment import Alignment, align_in_band
@@ -29,22 +32,29 @@ MAX_TEMPLATE_CHARACTERS = 8 * 1024**2
 _GRAM = 8
 _WINDOW = 8
 
-_MIN_VOTE_SHARE = 0.25
+# A few changed words can take all fingerprints from a template of up to this many terms.
+_SHORT_TERMS = 256
 _MAX_BAND = 48
-_SIEVE_SIZE = 1 << 20
 
 _MATCHES = "licenses array<struct<license: string, start: int, end: int, coverage: double>>"
 
 
+class _Pattern(NamedTuple):
+    """A template, with the numbers of the terms at which each of its ``seeds`` lies: its terms, or its fingerprints."""
+
+    license: str
+    terms: list[str]
+    counts: Counter[str]
+    required: list[str]
+    seeds: dict[str | int, list[int]]
+
+
 class _Index(NamedTuple):
-    """``postings`` gives, for a fingerprint, each template that has it and the number of the term where it lies."""
+    """``codes`` gives, for each pattern, the places in ``vocabulary`` of the terms in its ``counts``."""
 
-    licenses: list[str]
-    terms: list[list[str]]
-    required: list[list[str]]
-    votes_needed: list[float]
-    postings: dict[int, list[tuple[int, int]]]
-    sieve: np.ndarray
+    patterns: list[_Pattern]
+    vocabulary: list[str]
+    codes: list[np.ndarray]
 
 
 def with_licenses(docs: DataFrame, templates: Sequence[Template], min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -79,11 +89,12 @@ def winnow(terms: Words) -> tuple[np.ndarray, np.ndarray]:
     return least[places], places
 
 
-def _locate(terms: Words, places: np.ndarray) -> Iterator[tuple[int, int]]:
-    """For each byte of the terms, the number of its text and that of its term within the text."""
-    numbers = np.searchsorted(string_bytes(terms.flat)[0], places, side="right") - 1
-    owners = np.searchsorted(terms.bounds, numbers, side="right") - 1
-    return zip(owners.tolist(), (numbers - terms.bounds[owners]).tolist(), strict=True)
+def _fingerprints(terms: list[str]) -> list[tuple[int, int]]:
+    """The fingerprints of one text, each after the number of the term in which it begins."""
+    words = Words(pa.array(terms, pa.large_string()), np.array([0, len(terms)]))
+    fingerprints, places = winnow(words)
+    numbers = np.searchsorted(string_bytes(words.flat)[0], places, side="right") - 1
+    return list(zip(numbers.tolist(), fingerprints.tolist(), strict=True))
 
 
 def _terms_of(terms: Words, number: int) -> list[str]:
@@ -95,82 +106,118 @@ def _phrase(terms: Sequence[str]) -> str:
 
 
 def _build_index(templates: Sequence[Template]) -> _Index:
-    index = _Index([], [], [], [], {}, np.zeros(_SIEVE_SIZE, dtype=bool))
-    for number, template in enumerate(templates):
-        terms = split_terms(pa.array([template.text]))
-        fingerprints, places = winnow(terms)
-        if not len(fingerprints):
+    patterns, vocabulary, codes = [], {}, []
+    for template in templates:
+        terms = _terms_of(split_terms(pa.array([template.text])), 0)
+        fingerprints = _fingerprints(terms)
+        if not fingerprints:
             raise ValueError(f"A template needs {_GRAM + _WINDOW - 1} letters or digits: {template.text!r}")
-        index.licenses.append(template.license)
-        index.terms.append(_terms_of(terms, 0))
-        index.required.append([_phrase(_terms_of(split_terms(pa.array([text])), 0)) for text in template.required])
-        index.votes_needed.append(_MIN_VOTE_SHARE * len(set(fingerprints.tolist())))
-        index.sieve[fingerprints % _SIEVE_SIZE] = True
-        for fingerprint, (_, term) in zip(fingerprints.tolist(), _locate(terms, places), strict=True):
-            index.postings.setdefault(fingerprint, []).append((number, term))
-    return index
+        seeds = {}
+        for number, seed in enumerate(terms) if len(terms) <= _SHORT_TERMS else fingerprints:
+            seeds.setdefault(seed, []).append(number)
+        required = [_phrase(_terms_of(split_terms(pa.array([text])), 0)) for text in template.required]
+        counts = Counter(terms)
+        patterns.append(_Pattern(template.license, terms, counts, required, seeds))
+        codes.append(np.array([vocabulary.setdefault(term, len(vocabulary)) for term in counts]))
+    return _Index(patterns, list(vocabulary), codes)
 
 
 def _scan(texts: pa.Array, index: _Index, min_coverage: float) -> list[list[tuple]]:
     terms = split_terms(texts)
-    fingerprints, places = winnow(terms)
-    passed = index.sieve[fingerprints % _SIEVE_SIZE]
-    seeds = defaultdict(lambda: defaultdict(list))
-    for fingerprint, (text, term) in zip(fingerprints[passed].tolist(), _locate(terms, places[passed]), strict=True):
-        if fingerprint in index.postings:
-            seeds[text][fingerprint].append(term)
-
     results = [[] for _ in range(len(texts))]
-    for text, own_seeds in seeds.items():
-        found = _without_overlaps(_matches(_terms_of(terms, text), own_seeds, index, min_coverage))
+    for text, templates in _candidates(terms, index, min_coverage).items():
+        own = _terms_of(terms, text)
+        whole = _phrase(own)
+        found = _without_overlaps(
+            (aligned, template)
+            for template in templates
+            if _names(whole, index.patterns[template].required)
+            for aligned in _matches(own, index.patterns[template], min_coverage)
+        )
         spans = [match.span() for match in TERM.finditer(texts[text].as_py())] if found else []
         for aligned, template in found:
+            pattern = index.patterns[template]
             start, end = spans[aligned.start][0], spans[aligned.end - 1][1]
-            results[text].append((index.licenses[template], start, end, aligned.matched / len(index.terms[template])))
+            results[text].append((pattern.license, start, end, aligned.matched / len(pattern.terms)))
     return results
 
 
-def _matches(
-    terms: list[str], seeds: dict[int, list[int]], index: _Index, min_coverage: float
-) -> Iterator[tuple[Alignment, int]]:
-    """Votes are counted for one template at a time, so a file of nothing but notices needs little memory."""
-    for template, postings in _candidates(terms, seeds, index):
-        diagonals = defaultdict(set)
-        for fingerprint, template_term in postings:
-            for term in seeds[fingerprint]:
-                diagonals[term - template_term].add(fingerprint)
-        pattern = index.terms[template]
-        band = min(_MAX_BAND, 2 + len(pattern) // 5)
-        for diagonal in _agreed(diagonals, band, index.votes_needed[template]):
-            aligned = align_in_band(pattern, terms, diagonal, band)
-            passage = _phrase(terms[aligned.start : aligned.end])
-            if _names(passage, index.required[template]) and aligned.matched >= min_coverage * len(pattern):
-                yield aligned, template
-
-
-def _candidates(terms: list[str], seeds: dict[int, list[int]], index: _Index) -> Iterator[tuple[int, list]]:
-    """The templates for which the text as a whole has enough votes and the required phrases, with their postings."""
-    shared = defaultdict(list)
-    for fingerprint in seeds:
-        for template, template_term in index.postings[fingerprint]:
-            shared[template].append((fingerprint, template_term))
-    whole = _phrase(terms)
-    for template, postings in shared.items():
-        if len(postings) >= index.votes_needed[template] and _names(whole, index.required[template]):
-            yield template, postings
+def _candidates(terms: Words, index: _Index, min_coverage: float) -> dict[int, list[int]]:
+    """For each text, the templates of whose terms it has enough, in any order, to reach the coverage."""
+    codes = pc.index_in(terms.flat, pa.array(index.vocabulary, terms.flat.type)).fill_null(-1).to_numpy()
+    known = codes >= 0
+    pairs, counts = np.unique(codes[known].astype(np.int64) << 32 | terms.owners()[known], return_counts=True)
+    bounds = np.searchsorted(pairs >> 32, np.arange(len(index.vocabulary) + 1))
+    candidates = defaultdict(list)
+    for template, (pattern, own) in enumerate(zip(index.patterns, index.codes, strict=True)):
+        sizes = bounds[own + 1] - bounds[own]
+        rows = np.arange(sizes.sum()) + np.repeat(bounds[own + 1] - np.cumsum(sizes), sizes)
+        usable = np.minimum(counts[rows], np.repeat(list(pattern.counts.values()), sizes))
+        held = np.bincount(pairs[rows] & 0xFFFFFFFF, usable)
+        for text in np.flatnonzero(held >= _needed(pattern, min_coverage)).tolist():
+            candidates[text].append(template)
+    return candidates
+
+
+def _needed(pattern: _Pattern, min_coverage: float) -> float:
+    return max(1, min_coverage * len(pattern.terms))
+
+
+def _matches(terms: list[str], pattern: _Pattern, min_coverage: float) -> Iterator[Alignment]:
+    """The occurrences of one template. Each is blanked once found, so it hides no other and is aligned just once."""
+    length, needed = len(pattern.terms), _needed(pattern, min_coverage)
+    band = min(_MAX_BAND, 2 + length // 5)
+    if length <= _SHORT_TERMS:
+        diagonals = _placed_by_terms(terms, pattern, band, needed)
+    else:
+        diagonals = _placed_by_fingerprints(terms, pattern, band)
+    left = list(terms)
+    for diagonal in diagonals:
+        while _could_match(left[max(0, diagonal - band) : diagonal + band + length], pattern, needed):
+            aligned = align_in_band(pattern.terms, left, diagonal, band)
+            passage = left[aligned.start : aligned.end]
+            if aligned.matched < needed or not _names(_phrase(passage), pattern.required):
+                break
+            left[aligned.start : aligned.end] = [""] * len(passage)
+            yield aligned
+
+
+def _could_match(passage: list[str], pattern: _Pattern, needed: float) -> bool:
+    return _names(_phrase(passage), pattern.required) and (pattern.counts & Counter(passage)).total() >= needed
 
 
 def _names(passage: str, required: list[str]) -> bool:
     return all(phrase in passage for phrase in required)
 
 
-def _agreed(diagonals: dict[int, set[int]], band: int, votes_needed: float) -> Iterator[int]:
-    """The diagonals, strongest first, whose band gathers enough distinct fingerprints. Each vote is used once."""
-    for diagonal in sorted(diagonals, key=lambda diagonal: (-len(diagonals[diagonal]), diagonal)):
-        if diagonal in diagonals:
-            nearby = [diagonals.pop(other, ()) for other in range(diagonal - band, diagonal + band + 1)]
-            if len(set().union(*nearby)) >= votes_needed:
-                yield diagonal
+def _placed_by_terms(terms: list[str], pattern: _Pattern, band: int, needed: float) -> list[int]:
+    """Every diagonal, strongest first, in whose band ``needed`` terms of the template meet their like."""
+    places = defaultdict(list)
+    for place, term in enumerate(terms):
+        if term in pattern.seeds:
+            places[term].append(place)
+    shift = len(pattern.terms) + band
+    in_band, on_diagonal = np.zeros((2, shift + len(terms) + band), dtype=np.int32)
+    for term, own in places.items():
+        exact = np.array(own) + shift
+        reached = np.zeros(len(in_band), dtype=bool)
+        np.lib.stride_tricks.sliding_window_view(reached, 2 * band + 1, writeable=True)[exact - band] = True
+        near = np.flatnonzero(reached)
+        for number in pattern.seeds[term]:
+            on_diagonal[exact - number] += 1
+            in_band[near - number] += 1
+    enough = np.flatnonzero(in_band >= needed)
+    return (enough[np.lexsort((-on_diagonal[enough], -in_band[enough]))] - shift).tolist()
+
+
+def _placed_by_fingerprints(terms: list[str], pattern: _Pattern, band: int) -> Iterator[int]:
+    """Diagonals, strongest first, whose bands take in every fingerprint that the text shares with the template."""
+    votes = Counter(place - number for place, seed in _fingerprints(terms) for number in pattern.seeds.get(seed, ()))
+    for diagonal in sorted(votes, key=lambda diagonal: (-votes[diagonal], diagonal)):
+        if diagonal in votes:
+            for other in range(diagonal - band, diagonal + band + 1):
+                votes.pop(other, None)
+            yield diagonal
 
 
 def _without_overlaps(matches: Iterator[tuple[Alignment, int]]) -> list[tuple[Alignment, int]]:

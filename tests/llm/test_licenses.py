@@ -94,3 +94,49 @@ def test_a_file_of_notices_takes_one_alignment_for_each(monkeypatch):
     (found,) = licenses._scan(pa.array([notices]), licenses._build_index(TEMPLATES), licenses.MIN_COVERAGE)
     assert [match[0] for match in found] == ["CC-BY-SA-4.0"] * 500
     assert len(calls) == 500
+
+
+def test_short_notices_are_found_after_any_verb_and_at_the_end_of_a_text(spark):
+    cases = [
+        ("Content is available under CC BY-SA 4.0 unless otherwise noted.", [("CC-BY-SA-4.0", 21, 39, 6 / 7)]),
+        ("It is distributed under the CC BY 4.0 license.", [("CC-BY-4.0", 18, 37, 5 / 6)]),
+        ("under CC BY 2.0", [("CC-BY-2.0", 0, 15, 5 / 6)]),
+        ("CC BY 2.0", []),
+    ]
+    scanned = with_licenses(documents(spark, enumerate(text for text, _ in cases)), TEMPLATES)
+    assert_rows(scanned.select("text", "licenses"), cases)
+
+
+def passes_on_some_diagonal(template: Template, terms: list[str]) -> bool:
+    pattern = words_of(template.text, "[a-z0-9]+")
+    required = [f" {' '.join(words_of(phrase, '[a-z0-9]+'))} " for phrase in template.required]
+    band = 2 + len(pattern) // 5
+    for diagonal in range(-len(pattern) - band, len(terms) + band):
+        aligned = align_in_band(pattern, terms, diagonal, band)
+        passage = f" {' '.join(terms[aligned.start : aligned.end])} "
+        if aligned.matched >= licenses.MIN_COVERAGE * len(pattern) and all(phrase in passage for phrase in required):
+            return True
+    return False
+
+
+def test_the_scan_finds_what_alignment_on_every_diagonal_finds():
+    # The notices are made up for the test, and corrupted on purpose.
+    random, wrong, accepted = Random(3), [], 0
+    for template in (template for template in TEMPLATES if len(template.text) < 300):
+        texts = []
+        for _ in range(12):
+            terms = words_of(template.text, "[a-z0-9]+")
+            terms[0] = random.choice([terms[0], "available", "distributed", "shared"])
+            for _ in range(random.randrange(2 + len(terms) // 3)):
+                at = random.randrange(len(terms))
+                terms[at : at + random.randrange(2)] = random.choices(["the", "x", "under"], k=random.randrange(3))
+            before, after = (random.choices(["see", "the", "by", "4"], k=random.randrange(4)) for _ in range(2))
+            texts.append(" ".join([*before, *terms, *after]))
+        scanned = licenses._scan(pa.array(texts), licenses._build_index([template]), licenses.MIN_COVERAGE)
+        for text, found in zip(texts, scanned, strict=True):
+            passes = passes_on_some_diagonal(template, text.split())
+            accepted += passes
+            if bool(found) != passes:
+                wrong.append(text)
+    assert accepted > 300
+    assert not wrong, f"{len(wrong)} texts differ, where alignment accepts {accepted}"

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 _MATCH = 2
 _EDIT = -1
 
+# From this band on, arrays are faster than a loop over the cells of a row.
+_WIDE_BAND = 24
+
 
 class Alignment(NamedTuple):
     """``matched`` items of the pattern were found, in order, in ``text[start:end]``."""
@@ -23,6 +28,11 @@ def align_in_band(pattern: Sequence, text: Sequence, diagonal: int, band: int) -
 
     It takes time in proportion to the pattern's length times the band, however long the text is.
     """
+    align = _align_by_cells if band < _WIDE_BAND else _align_by_rows
+    return align(pattern, text, diagonal, band)
+
+
+def _align_by_cells(pattern: Sequence, text: Sequence, diagonal: int, band: int) -> Alignment:
     best = Alignment(0, 0, 0, 0)
     above: dict[int, tuple[int, int, int]] = {}
     for row, item in enumerate(pattern):
@@ -40,3 +50,30 @@ def align_in_band(pattern: Sequence, text: Sequence, diagonal: int, band: int) -
                 cells[column] = (score + _EDIT, matched, start)
         above = cells
     return best
+
+
+def _align_by_rows(pattern: Sequence, text: Sequence, diagonal: int, band: int) -> Alignment:
+    """A cell is its score, matches and start packed into one number, so that the greater of two cells is the better."""
+    first = max(0, diagonal - band)
+    codes = {item: code for code, item in enumerate(pattern)}
+    window = np.array([codes.get(item, -1) for item in text[first : max(0, diagonal + band + len(pattern))]])
+    one_match = len(window) + 1
+    one_point = one_match * (len(pattern) + 1)
+    fits = one_point * (_MATCH * len(pattern) - _EDIT * one_match) < 2**63
+    empty = np.arange(one_match, dtype=np.int64 if fits else object)
+    gaps = empty * (_EDIT * one_point)
+
+    best, cells = Alignment(0, 0, 0, 0), empty.copy()
+    for middle, item in enumerate(pattern, diagonal - first):
+        low, high = max(0, middle - band), min(len(window), middle + band + 1)
+        if low >= high:
+            continue
+        edited = np.maximum(cells[low:high], cells[low + 1 : high + 1]) + _EDIT * one_point
+        row = np.where(window[low:high] == codes[item], cells[low:high] + (_MATCH * one_point + one_match), edited)
+        row = np.maximum.accumulate(row - gaps[low:high]) + gaps[low:high]
+        cells[low + 1 : high + 1] = np.where(row >= one_point, row, empty[low + 1 : high + 1])
+        if (score := int(row.max()) // one_point) > best.score:
+            column = int(np.argmax(row >= score * one_point))
+            matched, start = divmod(int(row[column]) % one_point, one_match)
+            best = Alignment(score, matched, first + start, first + low + column + 1)
+    return best

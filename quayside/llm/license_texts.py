@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+from importlib.resources import files
 from typing import NamedTuple
 
 RESERVED = "LicenseRef-Reserved"
@@ -16,7 +18,7 @@ class Template(NamedTuple):
 
 
 # The grant and the conditions of short licences, and the standard file headers of long ones, as their stewards publish
-# them. Warranty disclaimers are left out, because many licences have the same.
+# them. Warranty disclaimers stand apart, because a licence is often quoted without its own.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -35,6 +37,26 @@ provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 
@@ -47,6 +69,19 @@ version."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# The licences whose whole text is in the folder ``legal_texts``, with the words that tell each from its close relatives.
+_LEGAL_TEXTS = {
+    "Apache-2.0": "Apache License",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",
+    "CC0-1.0": "CC0",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "refers to version 3 of the GNU General Public License",
+    "LGPL-2.1": "GNU Lesser General Public License",
+    "LGPL-3.0": "version 3 of the GNU Lesser General Public License",
+    "MPL-2.0": "Mozilla",
+    "Unlicense": "public domain",
+}
+
 # The full names and the versions of the GNU licences.
 _GNU = {
     "GPL": ("GNU General Public License", ("2", "3")),
@@ -85,6 +120,7 @@ def standard_templates() -> list[Template]:
         _notice("Apache-2.0", "the Apache License, Version 2.0"),
         _notice("Apache-2.0", "the Apache License 2.0"),
     ]
+    templates += _whole_texts()
     for code, (name, versions) in _GNU.items():
         for version in versions:
             license_id = f"{code}-{float(version)}"
@@ -101,6 +137,19 @@ def standard_templates() -> list[Template]:
     return templates + [_verbatim(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in tagged]
 
 
+def _whole_texts() -> list[Template]:
+    templates = [
+        Template("MIT", f"{_MIT} {_MIT_DISCLAIMER}", ("permission notice",)),
+        Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}", ("appear in all copies",)),
+        Template("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}", ("in binary form",)),
+        Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", ("endorse or promote",)),
+    ]
+    for license_id, required in _LEGAL_TEXTS.items():
+        text = (files(__package__) / "legal_texts" / f"{license_id}.txt").read_text(encoding="utf-8")
+        templates.append(Template(license_id, text.strip(string.whitespace + string.punctuation), (required,)))
+    return templates
+
+
 def _verbatim(license_id: str, text: str) -> Template:
     return Template(license_id, text, (text,))
 

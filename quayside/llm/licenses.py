@@ -34,7 +34,6 @@ _WINDOW = 8
 
 # A few changed words can take all fingerprints from a template of up to this many terms.
 _SHORT_TERMS = 256
-_MAX_BAND = 48
 
 _MATCHES = "licenses array<struct<license: string, start: int, end: int, coverage: double>>"
 
@@ -166,7 +165,7 @@ def _needed(pattern: _Pattern, min_coverage: float) -> float:
 def _matches(terms: list[str], pattern: _Pattern, min_coverage: float) -> Iterator[Alignment]:
     """The occurrences of one template. Each is blanked once found, so it hides no other and is aligned just once."""
     length, needed = len(pattern.terms), _needed(pattern, min_coverage)
-    band = min(_MAX_BAND, 2 + length // 5)
+    band = 2 + length // 5
     if length <= _SHORT_TERMS:
         diagonals = _placed_by_terms(terms, pattern, band, needed)
     else:

@@ -1,11 +1,12 @@
 """Winnowing, banded alignment and the scan built on them."""
 
+from importlib.resources import files
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from quayside.llm import licenses
+from quayside.llm import alignment, licenses
 from quayside.llm.alignment import align_in_band
 from quayside.llm.license_texts import Template, standard_templates
 from quayside.llm.licenses import winnow, with_licenses
@@ -140,3 +141,40 @@ def test_the_scan_finds_what_alignment_on_every_diagonal_finds():
                 wrong.append(text)
     assert accepted > 300
     assert not wrong, f"{len(wrong)} texts differ, where alignment accepts {accepted}"
+
+
+def scan(*texts: str) -> list[list[tuple]]:
+    return licenses._scan(pa.array(texts), licenses._build_index(TEMPLATES), licenses.MIN_COVERAGE)
+
+
+def legal_text(name: str) -> str:
+    return (files("quayside.llm") / "legal_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"])
+def test_a_whole_licence_is_one_match_even_with_a_long_insertion(name):
+    terms = words_of(legal_text(name), "[a-z0-9]+")
+    # The inserted words are made up for the test.
+    texts = [" ".join(terms), " ".join([*terms[:600], text_of(1, 150), *terms[600:]])]
+    assert scan(*texts) == [[(name, 0, len(text), 1.0)] for text in texts]
+
+
+def test_a_whole_licence_is_found_with_every_fifth_word_changed():
+    # The corruption is made up for the test.
+    terms = words_of(legal_text("LGPL-3.0"), "[a-z0-9]+")
+    ((match,),) = scan(" ".join("xx" if at % 5 == 1 and at > 120 else term for at, term in enumerate(terms)))
+    assert (match[0], match[3]) == ("LGPL-3.0", pytest.approx(0.82, abs=0.01))
+
+
+def test_a_disclaimer_belongs_to_its_licence_but_names_none_alone():
+    whole = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
+    assert scan(whole, whole[whole.index("THE SOFTWARE IS PROVIDED") :]) == [[("MIT", 0, len(whole) - 1, 1.0)], []]
+
+
+def test_alignment_by_rows_scores_as_alignment_by_cells():
+    random = Random(8)
+    for _ in range(500):
+        pattern, text = random.choices("abc", k=20), random.choices("abcd", k=random.randrange(40))
+        arguments = (pattern, text, random.randint(-30, 45), random.randrange(12))
+        by_rows, by_cells = alignment._align_by_rows(*arguments), alignment._align_by_cells(*arguments)
+        assert (by_rows.score, by_rows.end) == (by_cells.score, by_cells.end)

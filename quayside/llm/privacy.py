@@ -49,8 +49,11 @@ class Policy(NamedTuple):
     """What is protected, and how strictly.
 
     Entities are the identifiers of `find_identifiers` and the phrases in ``names``, in any case. A term occurs with an
-    entity if it is among the ``window`` terms on either side. It is sanitised if it discloses ``max_disclosure`` or
-    more. It is an alias if it does so in ``min_contexts`` different surroundings, which copies of one text are not.
+    entity that recurs in different texts if it is anywhere in the same document. Where an entity is in just one text,
+    counts cannot tell which of its rare terms belong to it, so those are the ``window`` terms on either side.
+
+    A term is sanitised if it discloses ``max_disclosure`` or more. It is an alias if it does so in ``min_contexts``
+    different surroundings, which copies of one text are not.
     """
 
     names: Sequence[str] = ()
@@ -71,7 +74,8 @@ def find_disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFra
     entities = counts.where("term is null").select("entity", F.col("documents").alias("with_entity"))
     terms = counts.where("entity is null").select("term", F.col("documents").alias("with_term"))
     corpus = overall(counts.where("entity is null and term is null"), F.sum("documents"))
-    pairs = counts.join(entities, "entity").join(terms, "term")
+    anywhere = _document_sightings(docs, policy).groupBy("entity", "term", "word").agg(*totals)
+    pairs = counts.unionByName(anywhere).join(entities, "entity").join(terms, "term")
     information = F.log(corpus / F.col("with_entity"))
     mutual_information = F.log(F.col("documents") / F.col("with_term")) + information
     measured = pairs.withColumn("disclosure", F.try_divide(mutual_information, information))
@@ -101,6 +105,42 @@ def sanitize(
     return rewritten.withColumn("text", F.coalesce(clean, "text")).drop(terms, aliases, clean)
 
 
+def _document_sightings(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Rows of `_SIGHTINGS` that pair each recurring entity with all terms of the documents that hold it."""
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("holder"), "text")
+    recurring = stored(_recurring_entities(keyed, policy), "recurring-entities")
+    terms = extract(
+        keyed.join(recurring, "holder", "left_semi"),
+        lambda texts, holders: _terms_in_context(texts, holders, policy),
+        "holder bigint, term bigint, word string, context bigint",
+        F.col("holder"),
+    )
+    return terms.join(recurring, "holder").withColumn("documents", F.lit(1)).drop("holder")
+
+
+def _recurring_entities(keyed: DataFrame, policy: Policy) -> DataFrame:
+    """``(holder, entity)`` for the entities that are in different texts.
+
+    Entities of the very same documents, as in two editions of a contact list, are disclosed alike. One stands for all.
+    """
+
+    def entities_by_row(texts: pa.Array, holders: pa.Array) -> tuple:
+        plain = texts.to_pylist()
+        found = zip(plain, _entities(plain, policy), strict=True)
+        own = [{_entity_hash(text, span) for span in spans} for text, spans in found]
+        owners = np.repeat(np.arange(len(own)), list(map(len, own)))
+        return holders.take(owners), hash_strings(texts).view(np.int64)[owners], list(chain.from_iterable(own))
+
+    schema = "holder bigint, text_hash bigint, entity bigint"
+    held = stored(extract(keyed, entities_by_row, schema, F.col("holder")), "held-entities")
+    spread = held.groupBy("entity").agg(
+        (F.min("text_hash") < F.max("text_hash")).alias("recurs"),
+        F.sum(F.col("holder").cast("decimal(38, 0)")).alias("holders"),
+    )
+    chosen = spread.where("recurs").groupBy("holders").agg(F.min("entity").alias("entity"))
+    return held.join(chosen, "entity", "left_semi").select("holder", "entity").distinct()
+
+
 def _hand_out(
     docs: DataFrame, terms: DataFrame, column: str, max_broadcast: int, holding: Policy | None = None
 ) -> tuple[DataFrame, Broadcast]:
@@ -189,8 +229,7 @@ def _entity_sightings(text: str, blanked: str, entities: list[Span], window: int
     matches = list(TERM.finditer(ascii_lower(blanked)))
     mentions = defaultdict(list)
     for span in entities:
-        entity = _hash(span.kind + _canonical(span.kind, text[span.start : span.end]))
-        mentions[entity].append(bisect_left(matches, span.start, key=re.Match.start))
+        mentions[_entity_hash(text, span)].append(bisect_left(matches, span.start, key=re.Match.start))
     for entity, places in mentions.items():
         contexts = {}
         for place in places:
@@ -202,6 +241,26 @@ def _entity_sightings(text: str, blanked: str, entities: list[Span], window: int
         yield from ((entity, _hash(word), word, context, 1) for word, context in contexts.items())
 
 
+def _terms_in_context(texts: pa.Array, holders: pa.Array, policy: Policy) -> tuple:
+    """Each text's distinct terms and generalisations outside entities, with the surroundings of their first use."""
+    plain = texts.to_pylist()
+    owners, words, contexts = [], [], []
+    for number, blanked in enumerate(map(_blank_out, plain, _entities(plain, policy))):
+        terms, first = TERM.findall(ascii_lower(blanked)), {}
+        for place, term in enumerate(terms):
+            if term not in first:
+                first[term] = _hash(" ".join(terms[max(0, place - policy.window) : place + policy.window + 1]))
+                first.setdefault(_generalise(term), first[term])
+        owners += [number] * len(first)
+        words += first
+        contexts += first.values()
+    return holders.take(pa.array(owners, pa.int64())), list(map(_hash, words)), words, contexts
+
+
+def _entity_hash(text: str, span: Span) -> int:
+    return _hash(span.kind + _canonical(span.kind, text[span.start : span.end]))
+
+
 def _canonical(kind: str, value: str) -> str:
     return re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value.casefold()
 

@@ -14,8 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.cells import cell_value, split_cells
@@ -66,12 +65,11 @@ def weighted_records(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Each file is first opened for its header alone. The scan cannot tell that line from a record that repeats it, so it
     gives every non-blank line with a ``weight`` of 1, and each header follows once more with a weight of -1.
     """
-    filled = lines.where(~is_blank(F.col("line"))).select("file_id", "line")
-    first_lines = _first_lines(filled)
-    headers = lines.sparkSession.createDataFrame(first_lines)
+    filled = lines.where(~is_blank(F.col("line")))
+    headers, size = _stored_headers(filled)
     places = headers.withColumns({**_places(columns), "header": F.lit(True)})
-    weighted = filled.withColumn("weight", F.lit(1)).union(headers.withColumn("weight", F.lit(-1)))
-    placed = weighted.join(F.broadcast(places) if fits_broadcast(first_lines.nbytes) else places, "file_id", "left")
+    weighted = filled.select("file_id", "line", F.lit(1).alias("weight")).union(headers.withColumn("weight", F.lit(-1)))
+    placed = weighted.join(F.broadcast(places) if fits_broadcast(size) else places, "file_id", "left")
     cells = F.when(F.col("header"), split_cells(F.col("line"))).otherwise(F.raise_error(F.lit(_INPUT_CHANGED)))
     return _with_values(placed.withColumn("cells", cells), columns).select("values.*", "weight")
 
@@ -158,19 +156,35 @@ def _as_lines(text: DataFrame, line_separator: str | None) -> DataFrame:
     )
 
 
-def _first_lines(lines: DataFrame) -> pa.Table:
-    """``(file_id, header)`` with the first line of each file, read without the rest.
+def _stored_headers(lines: DataFrame) -> tuple[DataFrame, int]:
+    """``(file_id, header)`` with the first line of each file, and the `estimated_bytes` of the ids.
 
-    A limit stops every task after its first row and then keeps just one of those, so they are observed on their way.
+    Each file gets a task that stops after its first line. If that leaves out a file, which may be blank or have
+    been packed behind another by the session's settings, all lines are searched.
     """
-    observation = Observation()
-    numbered = lines.select(F.struct(F.monotonically_increasing_id(), "file_id", "line").alias("entry"))
-    # Adaptive execution would drop the observation together with a stage that turns out to have no rows.
-    with session_settings(lines.sparkSession, {**_TASK_PER_FILE, "spark.sql.adaptive.enabled": "false"}):
-        watched = numbered.observe(observation, F.collect_set("entry").alias("entries"))
-        watched.limit(1).write.format("noop").mode("append").save()
-    headers = {file_id: line for _, file_id, line in sorted(observation.get["entries"], reverse=True)}
-    return pa.table({"file_id": pa.array(headers, pa.string()), "header": pa.array(headers.values(), pa.string())})
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    figures = {"files": F.count("*"), "size": estimated_bytes("file_id")}
+    with session_settings(lines.sparkSession, _TASK_PER_FILE):
+        openings = _first_of_each_task(numbered.where("split = 0"))
+        headers, totals = materialize_measuring(_first_lines(openings), **figures)
+    if totals["files"] != len(lines.inputFiles()):
+        headers, totals = materialize_measuring(_first_lines(numbered), **figures)
+    return headers, totals["size"]
+
+
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """The half of ``limit(1)`` that stops each task after one row. Spark's public API offers only both halves."""
+    spark = rows.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    one = spark._jsparkSession.sessionState().sqlParser().parseExpression("1")
+    limited = sql.catalyst.plans.logical.LocalLimit(one, rows._jdf.logicalPlan())
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, limited), spark)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    # As in `_describe_splits`, the mode of a constant keeps Spark from sorting the lines.
+    header = F.min_by("line", F.struct("split", "position")).alias("header")
+    return lines.groupBy(F.col("file_id").alias("key")).agg(F.mode("file_id").alias("file_id"), header).drop("key")
 
 
 def _places(columns: Mapping[str, str]) -> dict[str, Column]:

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quayside.operators import joins
@@ -93,6 +94,32 @@ def test_looking_for_headers_does_not_read_files_to_their_end(spark, tmp_path):
     assert weighted_records(lines.withColumn("line", guarded), COLUMNS).columns == [*COLUMNS, "weight"]
 
 
+def test_headers_are_not_collected(spark, tmp_path, monkeypatch):
+    lines = scan_lines(spark, write_files(tmp_path, unbroken="x" * 1_000_000, facts="State,Count\nCA,1\n"))
+    sizes = [0]
+
+    def measured(fetch):
+        def run(source):
+            fetched = fetch(source)
+            sizes.append(len(repr(fetched)))
+            return fetched
+
+        return run
+
+    monkeypatch.setattr(Observation, "get", property(measured(Observation.get.fget)))
+    monkeypatch.setattr(type(lines), "collect", measured(type(lines).collect))
+    totals = weighted_records(lines, COLUMNS).groupBy(*COLUMNS).agg(F.sum("weight").alias("records"))
+    assert_rows(totals.where("records != 0"), [("CA", "1", 1)])
+    assert max(sizes) < 1000
+
+
+def test_files_that_share_a_task_keep_their_own_headers(spark, tmp_path):
+    texts = {"one": "State,Count\nCA,1\n", "two": "\nCount,State\n1,CA\n", "three": "State,x,Count\nCA,,1\n"}
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        records = weighted_records(scan_lines(spark, write_files(tmp_path, **texts)), COLUMNS)
+        assert_rows(records.groupBy(*COLUMNS).sum("weight"), [("CA", "1", 3), ("State", "Count", 0)])
+
+
 def test_a_change_of_splits_is_noticed(spark, tmp_path):
     files = CsvFiles(scan_lines(spark, write_files(tmp_path, large="State,Count\n" + "CA,1\n" * 500)))
     with session_settings(spark, SMALL_SPLITS), pytest.raises(Exception, match="changed"):

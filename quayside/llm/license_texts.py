@@ -69,7 +69,7 @@ version."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-# The licences whose whole text is in the folder ``legal_texts``, with the words that tell each from its close relatives.
+# The licences whose whole text is in the folder ``legal_texts``, with the words that tell each from its relatives.
 _LEGAL_TEXTS = {
     "Apache-2.0": "Apache License",
     "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0",

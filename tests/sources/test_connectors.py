@@ -1,5 +1,6 @@
 """The lake, the warehouse and topics."""
 
+import time
 from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import MagicMock
@@ -59,6 +60,21 @@ def test_an_update_that_the_warehouse_refuses_changes_nothing(spark):
     assert_rows(warehouse.read("numbers"), [(0,), (1,)])
 
 
+def test_an_update_does_not_compare_every_stored_row_with_every_new_one(spark):
+    def devices(day: date | None, count: int):
+        return spark.range(count).select(F.lit(day).cast("date").alias("day"), F.hex("id").alias("name"))
+
+    first, second, size = date(2025, 3, 1), date(2025, 3, 2), 50_000
+    warehouse = embedded_warehouse(spark)
+    warehouse.create("devices", like=devices(None, 0))
+    warehouse.replace_by("devices", devices(first, size).union(devices(second, 3)).union(devices(None, 2)), "day")
+    start = time.monotonic()
+    assert warehouse.replace_by("devices", devices(second, size).union(devices(None, 1)), "day") == size + 1
+    seconds = time.monotonic() - start
+    assert_rows(warehouse.read("devices").groupBy("day").count(), [(first, size), (second, size), (None, 3)])
+    assert seconds < 30
+
+
 def test_a_topic_keeps_all_that_was_ever_published(spark, tmp_path):
     payloads = [(None,), (b"",), (b"\xff\n",)]
     topic = open_topic(spark, str(tmp_path / "topic [1]"))

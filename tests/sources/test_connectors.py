@@ -1,8 +1,11 @@
 """The lake, the warehouse and topics."""
 
+import atexit
+import tempfile
 import time
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from unittest.mock import MagicMock
 
 import pytest
@@ -39,6 +42,21 @@ def test_the_warehouse_returns_rows_unchanged_and_once(spark):
     assert warehouse.read("sales").where(F.col("state") == "").count() == 1
 
 
+def test_an_embedded_warehouse_keeps_its_rows_on_disk_until_exit(spark, tmp_path, monkeypatch):
+    at_exit, neighbour = [], tmp_path / "neighbour"
+    neighbour.touch()
+    with monkeypatch.context() as patch:
+        patch.setattr(tempfile, "tempdir", str(tmp_path))
+        patch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+        warehouse = embedded_warehouse(spark)
+    size, length = 2_000, 1_000
+    assert warehouse.replace("texts", spark.range(size).select(F.lpad(F.hex("id"), length, "0").alias("text"))) == size
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()) > size * length
+    for call in at_exit:
+        call()
+    assert list(tmp_path.iterdir()) == [neighbour]
+
+
 def test_a_warehouse_load_that_doubled_rows_is_repeated(spark, monkeypatch):
     load, loads = Warehouse._load, []
 
